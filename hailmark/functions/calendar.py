@@ -5,6 +5,8 @@ time into an instant of the session time zone, which shifts times in a daylight-
 hour. Nothing here does, so the session time zone never changes a result.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,14 @@ MONTHS_PER_YEAR = 12
 ALL_TIME = "all"
 
 
+def wall_clock(time: datetime) -> Column:
+    """A wall-clock literal; `lit` would make an instant of it."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def _since_year_one(timestamp: ColumnOrName) -> Column:
     # Never negative, so cutting toward zero rounds down for times before 1970 too.
-    return as_column(timestamp) - F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")
+    return as_column(timestamp) - wall_clock(datetime.min)
 
 
 def clock_seconds(timestamp: ColumnOrName) -> Column:

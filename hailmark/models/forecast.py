@@ -62,7 +62,9 @@ def _weekly_pattern(history: DataFrame) -> DataFrame:
     long_weight = F.pow(F.lit(0.5), weeks_ago / LONG_HALF_LIFE_WEEKS)
     recent_weight = F.pow(F.lit(0.5), weeks_ago / RECENT_HALF_LIFE_WEEKS)
     alike = Window.partitionBy("pu_id", "slot")
-    usual = F.try_divide(F.sum(long_weight * F.col("trips")).over(alike), F.sum(long_weight).over(alike))
+    # A geometric mean, which the crowd that is to be cut off hardly moves.
+    log_sum = F.sum(long_weight * F.ln("trips")).over(alike)
+    usual = F.exp(F.try_divide(log_sum, F.sum(long_weight).over(alike)))
     days = history.withColumn("slot", F.pmod("day", F.lit(DAYS_PER_WEEK))).withColumn(
         "calm", F.least("trips", SURGE_FACTOR * usual)
     )

@@ -34,24 +34,39 @@ class Redelivery:
 
 @dataclass(frozen=True)
 class _Edition:
-    delivered_at: datetime
+    delivered_at: datetime | None
     months: set[Month]
 
+    def is_newer_than(self, other: "_Edition") -> bool:
+        """Rows without a delivery time are the first edition of their file."""
+        return (self.delivered_at or datetime.min) > (other.delivered_at or datetime.min)
+
 
 def _newest_editions(trips: DataFrame) -> dict[str, _Edition]:
-    """The newest edition of each file. Rows without `delivered_at` are older than any other."""
     spread = trips.select(*LINEAGE_COLUMNS, "year_month").distinct()
-    editions: dict[str, _Edition] = {}
+    newest: dict[str, _Edition] = {}
     for name, delivered_at, month in collect_bounded(spread, "editions", MAX_EDITION_MONTHS):
-        delivered_at = delivered_at or datetime.min
-        if name not in editions or editions[name].delivered_at < delivered_at:
-            editions[name] = _Edition(delivered_at, set())
-        if editions[name].delivered_at == delivered_at:
-            editions[name].months.add(month)
-    return editions
+        edition = _Edition(delivered_at, {month})
+        if name not in newest or edition.is_newer_than(newest[name]):
+            newest[name] = edition
+        elif delivered_at == newest[name].delivered_at:
+            newest[name].months.add(month)
+    return newest
+
+
+def _rows_of(editions: dict[str, _Edition], deliveries: DataFrame) -> DataFrame:
+    keys = local_rows(
+        deliveries.sparkSession,
+        ({"name": name, "at": edition.delivered_at} for name, edition in editions.items()),
+        schema_of(name=STRING, at=TIMESTAMP),
+    )
+    matches = [F.col("file_name") == F.col("name"), F.equal_null("delivered_at", "at")]
+    return deliveries.join(F.broadcast(keys), matches, "left_semi")
 
 
-def plan_redelivery(current: DataFrame, deliveries: DataFrame, *, in_parts: bool = False) -> Redelivery:
+def plan_redelivery(
+    current: DataFrame, deliveries: DataFrame, *, in_parts: bool = False
+) -> Redelivery:
     """What `deliveries` make of the `current` trips; both are decoded trips or base rows.
 
     An edition older than the current one is ignored. The current edition delivered again replaces
@@ -60,25 +75,19 @@ def plan_redelivery(current: DataFrame, deliveries: DataFrame, *, in_parts: bool
     current, deliveries = base_rows(current), base_rows(deliveries)
     offered = _newest_editions(deliveries)
     held = _newest_editions(current.where(is_any_of("file_name", offered)))
-    accepted = {
+    arriving = {
         name: edition
         for name, edition in offered.items()
-        if name not in held or edition.delivered_at >= held[name].delivered_at
+        if not (name in held and held[name].is_newer_than(edition))
     }
-    replaced = {
-        name: held[name]
-        for name, edition in accepted.items()
-        if name in held and not (in_parts and edition.delivered_at == held[name].delivered_at)
+    leaving = {
+        name: edition
+        for name, edition in held.items()
+        if name in arriving and (arriving[name].is_newer_than(edition) or not in_parts)
     }
-    months = set().union(*(edition.months for edition in [*accepted.values(), *replaced.values()]))
-    winners = local_rows(
-        deliveries.sparkSession,
-        ({"file_name": name, "delivered_at": new.delivered_at} for name, new in accepted.items()),
-        schema_of(file_name=STRING, delivered_at=TIMESTAMP),
-    )
-    staying = current.where(is_any_of("year_month", months) & ~is_any_of("file_name", replaced))
-    arriving = deliveries.join(F.broadcast(winners), list(LINEAGE_COLUMNS), "left_semi")
-    return Redelivery(months, staying.unionByName(arriving))
+    months = set().union(*(edition.months for edition in [*arriving.values(), *leaving.values()]))
+    staying = current.where(is_any_of("year_month", months) & ~is_any_of("file_name", leaving))
+    return Redelivery(months, staying.unionByName(_rows_of(arriving, deliveries)))
 
 
 def upsert_history(history: PartitionedTable, redelivery: Redelivery) -> DataFrame:

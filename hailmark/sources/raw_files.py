@@ -5,9 +5,8 @@ ignores other columns. But it fills any absent column with nulls without a word,
 wrong type only hours into a job. So the footer of every file is checked first.
 """
 
-import logging
 from collections.abc import Collection, Iterator, Sequence
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from hailmark.runtime import collect_bounded, local_rows
-from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TRIPS, schema_of
+from hailmark.sources.schemas import (
+    BIGINT,
+    DOUBLE,
+    STRING,
+    TIMESTAMP,
+    TRIP_UPDATES,
+    TRIPS,
+    schema_of,
+)
 
 # Without these a row is no trip. Any other column may be absent from a file and is then null.
 REQUIRED_COLUMNS = ("hvfhs_license_num", "request_datetime", "pulocationid", "dolocationid")
@@ -29,8 +36,6 @@ FOOTERS_PER_TASK = 256
 # Arrow's name for each Hadoop URI scheme that it can open.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
-_log = logging.getLogger(__name__)
-
 
 class SchemaError(ValueError):
     """A raw file cannot be read with the declared schema."""
@@ -41,14 +46,14 @@ def read_raw_trips(
     path: str,
     *,
     columns: Collection[str] = tuple(TRIPS.names),
-    keep_undeclared: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """All Parquet files at or below `path` as one table of raw trips.
 
-    Only `columns` and `file_name` are checked and returned, and with `keep_undeclared` also the
-    columns that the schema does not know. Raises `SchemaError`, naming file and column.
+    `columns` and `file_name` are checked; any other column of the files is left out unless
+    `keep_others` is set. Raises `SchemaError`, naming file and column.
     """
-    declared = [field for field in TRIPS if field.name in columns or field.name == "file_name"]
+    declared = [field for field in TRIP_UPDATES if field.name in (*columns, "file_name")]
     reader = spark.read.option("recursiveFileLookup", True)
     trips = reader.schema(StructType(declared)).parquet(path)
     layouts = _distinct_layouts(spark, sorted(trips.inputFiles()))
@@ -59,8 +64,9 @@ def read_raw_trips(
     ]
     if problems:
         raise SchemaError("\n".join(problems))
-    if keep_undeclared:
-        trips = reader.schema(StructType(declared + _undeclared(layouts.values()))).parquet(path)
+    if keep_others:
+        others = _other_columns(layouts.values(), trips.columns)
+        trips = reader.schema(StructType(declared + others)).parquet(path)
     return with_file_name(trips)
 
 
@@ -96,12 +102,12 @@ def _is_readable(found: pa.DataType, declared: DataType) -> bool:
     return found in readable[declared]
 
 
-def _undeclared(layouts: Collection[pa.Schema]) -> list[StructField]:
+def _other_columns(layouts: Collection[pa.Schema], known: Collection[str]) -> list[StructField]:
     columns = {
         column.name.lower(): column
         for layout in layouts
         for column in layout
-        if column.name.lower() not in TRIPS.names and not pa.types.is_null(column.type)
+        if column.name.lower() not in known and not pa.types.is_null(column.type)
     }
     return [
         StructField(column.name, from_arrow_type(column.type, prefer_timestamp_ntz=True))
@@ -112,8 +118,9 @@ def _undeclared(layouts: Collection[pa.Schema]) -> list[StructField]:
 def _distinct_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, pa.Schema]:
     """Each different schema among `files`, under the first file that has it."""
     if files and urlsplit(files[0]).scheme not in _ARROW_SCHEMES:
-        _log.warning("Arrow cannot open %s; only this file is checked, through Spark", files[0])
-        return {files[0]: to_arrow_schema(spark.read.parquet(files[0]).schema)}
+        # Works with any store that Spark can read, but takes a small job per file.
+        inferred = {spark.read.parquet(unquote(file)).schema: file for file in reversed(files)}
+        return {file: to_arrow_schema(schema) for schema, file in inferred.items()}
     if len(files) <= FOOTERS_PER_TASK:
         examples = {_read_layout(file): file for file in reversed(files)}.items()
     else:

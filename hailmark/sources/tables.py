@@ -11,9 +11,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet files at `path`, read with the declared schema of the table `name`."""
+    return spark.read.schema(SCHEMA_BY_TABLE[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`, read with its declared schema."""
-    return spark.read.schema(SCHEMA_BY_TABLE[name]).parquet(table_path(data_dir, name))
+    """The table `name` of a data folder."""
+    return read_as(spark, name, table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -43,3 +43,24 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Runs a test on both the realistic and the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets session options for one test."""
+    earlier = {}
+
+    def apply(options):
+        for key, value in options.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

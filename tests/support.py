@@ -1,22 +1,48 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hailmark.definitions import sql_definition
 from hailmark.runtime import local_rows
 from hailmark.sources.schemas import SCHEMA_BY_TABLE, TRIP_UPDATES, TRIPS
 from hailmark.sources.tables import table_path
 from hailmark.trips import decode_trips
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before it makes that `call` of `owner.function`."""
+    original, calls = getattr(owner, function), count(1)
+
+    def stop_or_call(*arguments, **options):
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*arguments, **options)
+
+    with patch.object(owner, function, stop_or_call):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def trip(requested: str | None = "2022-03-05 10:00", wait: float | None = 120, **columns) -> dict:
     """A raw trip, requested at that time and waiting that many seconds, in its month's file."""
     request = requested and datetime.fromisoformat(requested)
@@ -74,6 +100,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def decoded_rows(data_dir: str, condition: str) -> list[SimpleNamespace]:
+    """The trips that meet an SQL condition, decoded by DuckDB and not by the code under test."""
+    sql = f"SELECT * FROM ({sql_definition('decoded_trips')}) WHERE {condition}"
+    return [SimpleNamespace(**row) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls first and floats last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
