@@ -1,8 +1,8 @@
 """Calendar arithmetic on wall-clock (TIMESTAMP_NTZ) times of the years 1 to 9999.
 
-Spark's `date_format`, `date_trunc`, `unix_timestamp` and `timestampdiff` first turn a wall-clock
-time into an instant of the session time zone, which shifts times in a daylight-saving gap by an
-hour. Nothing here does, so the session time zone never changes a result.
+Spark's `date_format`, `date_trunc` and `timestampdiff` first turn a wall-clock time into an instant
+of the session time zone, which shifts times in a daylight-saving gap by an hour. Nothing here
+does, so the session time zone never changes a result.
 """
 
 from datetime import datetime
@@ -18,25 +18,25 @@ DAYS_PER_WEEK = 7
 MONTHS_PER_YEAR = 12
 ALL_TIME = "all"
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def wall_clock(time: datetime) -> Column:
     """A wall-clock literal; `lit` would make an instant of it."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
-def _since_year_one(timestamp: ColumnOrName) -> Column:
-    # Never negative, so cutting toward zero rounds down for times before 1970 too.
-    return as_column(timestamp) - wall_clock(datetime.min)
+    return F.expr(f"TIMESTAMP_NTZ'{time.isoformat()}'")
 
 
 def clock_seconds(timestamp: ColumnOrName) -> Column:
-    """The time as a count of whole seconds."""
-    return _since_year_one(timestamp).cast("long")
+    """Seconds since 1970 on the wall clock, without the fraction that the clock shows."""
+    timestamp = as_column(timestamp)
+    # `unix_timestamp` cuts toward zero, which before 1970 is up to the next second.
+    rounded_up = (timestamp < wall_clock(_EPOCH)) & (clock_micros(timestamp) % 1_000_000 != 0)
+    return F.unix_timestamp(timestamp) - rounded_up.cast("int")
 
 
 def clock_micros(timestamp: ColumnOrName) -> Column:
-    """The time as a count of microseconds."""
-    return quotient(_since_year_one(timestamp), F.expr("INTERVAL 1 MICROSECOND"))
+    """Microseconds since 1970 on the wall clock."""
+    return quotient(as_column(timestamp) - wall_clock(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

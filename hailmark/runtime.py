@@ -70,7 +70,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect all of `rows`, or raise if there are more than `limit`. Never cuts them short."""
-    collected = rows.repartition(1).take(limit + 1)
+    collected = rows.take(limit + 1)
     if len(collected) > limit:
         raise TooLargeError(f"more than {limit:,} {what}")
     return collected
