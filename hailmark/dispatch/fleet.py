@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.dispatch.flows import flow_balance, travel_times
-from hailmark.functions.calendar import date_of, weekday
+from hailmark.functions.calendar import date_of, hour_of, weekday
 from hailmark.operators.apportion import apportion
 from hailmark.operators.transport import cheapest_transport
 from hailmark.runtime import materialize
@@ -15,8 +15,8 @@ def allocate_fleet(trips: DataFrame, vehicles: int = 1000) -> DataFrame:
     """Share out `vehicles` among the zones in each hour of the week, by their past requests."""
     demand = count_trips(
         having(trips, "request_ts", "pu_id"),
-        weekday("request_ts").alias("weekday"),
-        F.hour("request_ts").alias("hour"),
+        weekday("trip_date").alias("weekday"),
+        hour_of("request_ts").alias("hour"),
         "pu_id",
     )
     return apportion(demand, ["weekday", "hour"], "pu_id", "trips", vehicles, "vehicles")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import HOURS_PER_DAY
+from hailmark.functions.calendar import HOURS_PER_DAY, hour_of
 from hailmark.functions.columns import record
 from hailmark.operators.histograms import exact_percentiles
 from hailmark.operators.pagerank import pagerank
@@ -18,8 +18,8 @@ MAX_RIDE_SEC = 86_400
 def flow_balance(trips: DataFrame) -> DataFrame:
     """Each zone's drop-offs against its pick-ups in all 24 hours of the day."""
     ends = F.array(
-        record(zone_id="pu_id", hour=F.hour("pickup_ts"), arrives=F.lit(False)),
-        record(zone_id="do_id", hour=F.hour("dropoff_ts"), arrives=F.lit(True)),
+        record(zone_id="pu_id", hour=hour_of("pickup_ts"), arrives=F.lit(False)),
+        record(zone_id="do_id", hour=hour_of("dropoff_ts"), arrives=F.lit(True)),
     )
     arrives = F.col("arrives")
     busy_hours = (

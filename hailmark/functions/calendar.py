@@ -3,9 +3,12 @@
 Spark's `date_format`, `date_trunc` and `timestampdiff` first turn a wall-clock time into an instant
 of the session time zone, which shifts times in a daylight-saving gap by an hour. Nothing here
 does, so the session time zone never changes a result.
+
+Date, hour and month are derived for every trip, and Spark's own functions for them cost more than
+the scan. So they are worked out by division.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from hailmark.functions.columns import ColumnOrName, as_column
 from hailmark.functions.numbers import quotient
 
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 MONTHS_PER_YEAR = 12
@@ -21,8 +26,8 @@ ALL_TIME = "all"
 _EPOCH = datetime(1970, 1, 1)
 
 
-def wall_clock(time: datetime) -> Column:
-    """A wall-clock literal; `lit` would make an instant of it."""
+def wall_clock(time: date | datetime) -> Column:
+    """A wall-clock literal, at midnight for a date; `lit` would make an instant of it."""
     return F.expr(f"TIMESTAMP_NTZ'{time.isoformat()}'")
 
 
@@ -46,33 +51,42 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def date_of(timestamp: ColumnOrName) -> Column:
     """The calendar date."""
-    return as_column(timestamp).cast("date")
+    timestamp = as_column(timestamp)
+    days = quotient(F.unix_timestamp(timestamp), SECONDS_PER_DAY).cast("int")
+    before_1970 = timestamp < wall_clock(_EPOCH)
+    return F.when(before_1970, timestamp.cast("date")).otherwise(F.date_from_unix_date(days))
+
+
+def hour_of(timestamp: ColumnOrName) -> Column:
+    """The hour of the day, 0 to 23."""
+    since_midnight = F.pmod(clock_seconds(timestamp), F.lit(SECONDS_PER_DAY))
+    return quotient(since_midnight, SECONDS_PER_HOUR).cast("int")
 
 
-def hour_start(timestamp: ColumnOrName) -> Column:
-    """The time cut to the full hour."""
-    return date_of(timestamp).cast("timestamp_ntz") + F.hour(timestamp).cast("interval hour")
+def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
+    """The wall-clock time at which that hour of a date begins."""
+    return as_column(day).cast("timestamp_ntz") + as_column(hour).cast("interval hour")
 
 
-def weekday(timestamp: ColumnOrName) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(date_of(timestamp)) + 1
+def weekday(day: ColumnOrName) -> Column:
+    """A date's day of the week: 1 for Monday to 7 for Sunday."""
+    return F.weekday(day) + 1
 
 
-def week_start(timestamp: ColumnOrName) -> Column:
-    """The Monday on or before the date."""
-    date = date_of(timestamp)
-    return F.date_sub(date, F.weekday(date))
+def week_start(day: ColumnOrName) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))
 
 
-def _month_key(year: Column, month: Column) -> Column:
-    return F.lpad((year * 100 + month).cast("string"), 6, "0")
+def _month_key(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 6, "0")
 
 
-def year_month_of(timestamp: ColumnOrName) -> Column:
-    """The month key, yyyyMM as text."""
-    date = date_of(timestamp)
-    return _month_key(F.year(date), F.month(date))
+def year_month_of(day: ColumnOrName) -> Column:
+    """A date's month key, yyyyMM as text."""
+    number = F.year(day) * 100 + F.month(day)
+    needs_padding = as_column(day) < F.expr("DATE'1000-01-01'")
+    return F.when(needs_padding, _month_key(number)).otherwise(number.cast("string"))
 
 
 def year_of_month(year_month: ColumnOrName = "year_month") -> Column:
@@ -89,7 +103,7 @@ def month_number(year_month: ColumnOrName = "year_month") -> Column:
 def following_month(year_month: ColumnOrName = "year_month") -> Column:
     """The key of the next calendar month."""
     number = month_number(year_month) + 1
-    return _month_key(quotient(number, MONTHS_PER_YEAR), number % MONTHS_PER_YEAR + 1)
+    return _month_key(quotient(number, MONTHS_PER_YEAR) * 100 + number % MONTHS_PER_YEAR + 1)
 
 
 def enclosing_periods(year_month: ColumnOrName = "year_month") -> Column:

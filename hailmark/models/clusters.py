@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import HOURS_PER_DAY
+from hailmark.functions.calendar import HOURS_PER_DAY, hour_of
 from hailmark.operators.kmeans import weighted_kmeans
 from hailmark.runtime import cut_lineage
 from hailmark.trips import count_trips, having
@@ -11,7 +11,7 @@ from hailmark.trips import count_trips, having
 
 def demand_profiles(trips: DataFrame) -> DataFrame:
     """Per zone: its `trips`, its earliest `peak_hour` and its `profile` of 24 hourly fractions."""
-    hour = F.hour("request_ts").alias("hour")
+    hour = hour_of("request_ts").alias("hour")
     counts = count_trips(having(trips, "request_ts", "pu_id"), "pu_id", hour)
     zones = counts.groupBy("pu_id").agg(
         F.sum("trips").alias("trips"),

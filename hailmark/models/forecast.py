@@ -18,7 +18,7 @@ from hailmark.functions.calendar import DAYS_PER_WEEK
 from hailmark.functions.numbers import quotient
 from hailmark.operators.periods import fill_slots
 from hailmark.runtime import cut_lineage
-from hailmark.trips import count_trips, having
+from hailmark.trips import count_trips, having, requested_before
 
 LONG_HALF_LIFE_WEEKS = 26
 RECENT_HALF_LIFE_WEEKS = 3
@@ -38,7 +38,7 @@ def forecast_demand(trips: DataFrame, first_day: date, weeks: int = 4) -> DataFr
     data reach that far, and `naive_trips`, those of the same weekday in the last week before.
     """
     horizon = weeks * DAYS_PER_WEEK
-    requests = having(trips, "pu_id").where(F.col("trip_date") < first_day + timedelta(horizon))
+    requests = having(trips, "pu_id").where(requested_before(first_day + timedelta(horizon)))
     day = F.datediff("trip_date", F.lit(first_day)).alias("day")
     daily = cut_lineage(count_trips(requests, "pu_id", day))
     days_ahead = F.sequence("slot", F.lit(horizon - 1), F.lit(DAYS_PER_WEEK))

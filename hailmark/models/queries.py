@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hailmark.models import baseline, clusters, eta, forecast, latent_demand
 from hailmark.runtime import new_workspace
 from hailmark.sources.tables import read_trips
-from hailmark.trips import plausibly_timed_trips
+from hailmark.trips import plausibly_timed_trips, requested_before
 from hailmark.waits.monthly import training_rows
 
 
@@ -20,10 +20,10 @@ def eta_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 6, 1)) -> DataFrame:
     """Train and save an arrival-time model, load it back and predict the trips from a date on."""
-    rows, is_earlier = training_rows(read_trips(spark, data_dir)), F.col("trip_date") < cutoff
+    trips, is_earlier = read_trips(spark, data_dir), requested_before(cutoff)
     path = new_workspace(spark, "eta-model")
-    eta.train_eta_model(rows.where(is_earlier)).save(path)
-    return eta.score_eta_model(PipelineModel.load(path), rows.where(~is_earlier))
+    eta.train_eta_model(training_rows(trips.where(is_earlier))).save(path)
+    return eta.score_eta_model(PipelineModel.load(path), training_rows(trips.where(~is_earlier)))
 
 
 def eta_upper_bound_model(

@@ -1,16 +1,15 @@
-"""Running totals per key that hold up when one key, or one busy hour, has a third of the rows.
+"""Running totals per key that hold up when one key, hour or instant has a third of the rows.
 
 A window over a key sorts all of its rows in one task. Here the time line is first cut into
 slices of about equal row counts. Each key and slice is then a window of its own, which opens
-with the total of the key's earlier slices:
-
-    events = with_slices(events, "at")
-    subtotals = events.groupBy("key", "slice").agg(F.sum("n").alias("n"))
-    instants = events.groupBy("key", "slice", "at").agg(F.sum("n").alias("n"))
-    accumulate(instants, subtotals, ["key"], "at", {"n": F.sum})
+with the total of the key's earlier slices. No cut can part the rows of one instant, so those of
+a crowded instant are merged before the shuffle.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,46 +17,46 @@ from pyspark.sql import functions as F
 
 SLICES_PER_SHUFFLE_PARTITION = 4
 
+# The part of the events from which the cuts are estimated. All events are totalled.
+_FRACTION_FOR_CUTS = 0.01
 
-def with_slices(events: DataFrame, position: str, slices: int | None = None) -> DataFrame:
-    """Add `slice`, which never falls as the non-null number `position` rises.
+Aggregates = Mapping[str, Callable[[str], Column]]
 
-    Reads that column once for its quantiles. The cuts are then constants, so a task that is run
-    again assigns the same slices. They decide the balance of the work, never its result.
-    """
+
+def balanced_cuts(events: DataFrame, position: str, slices: int | None = None) -> list[float]:
+    """Quantiles of `position`; a position that fills more than a slice is listed repeatedly."""
     if slices is None:
         partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = partitions * SLICES_PER_SHUFFLE_PARTITION
     fractions = [number / slices for number in range(1, slices + 1)]
-    cuts = events.approxQuantile(position, fractions, 0.25 / slices) or [0.0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=position, outputCol="slice").transform(events)
-    return sliced.withColumn("slice", F.col("slice").cast("int"))
+    positions = events.select(position).sample(_FRACTION_FOR_CUTS, seed=1)
+    return positions.approxQuantile(position, fractions, 0.25 / slices)
 
 
-def accumulate(
-    rows: DataFrame,
-    subtotals: DataFrame,
+def running_totals(
+    events: DataFrame,
     keys: Sequence[str],
     position: str,
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Aggregates,
     *,
+    measures: Aggregates | None = None,
     inclusive: bool = True,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Replace each column of `totals` by its aggregate over the key's rows up to `position`.
+    """Replace each column of `totals` by its aggregate over the key's events up to `position`.
 
-    The aggregates must be associative, like `sum` and `max`. `subtotals` holds them for each key
-    and slice of `rows`. Rows at the same position count only if `inclusive`. No cut can part such
-    rows, so aggregate them beforehand. An aggregate over no rows is null.
+    `position` is a non-null integer. Events at the same position count only if `inclusive`, and
+    an aggregate over no events is null. Events that differ in nothing but `totals` and `measures`
+    may come back as one row with their `measures` aggregated. All aggregates must be associative,
+    like `sum` and `max`.
+
+    The `cuts` decide the balance of the work, never its result. They are constants, so a task
+    that is run again assigns the same slices.
     """
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = subtotals.select(
-        *keys,
-        "slice",
-        *(total(name).over(earlier_slices).alias(name) for name, total in totals.items()),
-    ).dropna(how="all", subset=list(totals))
+    cuts = balanced_cuts(events, position) if cuts is None else cuts
+    crowded = [cut for cut, times in Counter(cuts).items() if times > 1]
+    rows = _merge_at(events, position, crowded, {**totals, **(measures or {})})
+    openings = _opening_totals(_with_slice(events, position, cuts), keys, totals)
     # An opening row has no position, so it sorts before all other rows of its slice.
     so_far = (
         Window.partitionBy(*keys, "slice")
@@ -65,8 +64,40 @@ def accumulate(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
+        _with_slice(rows, position, cuts)
+        .unionByName(openings, allowMissingColumns=True)
         .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
         .where(F.isnotnull(position))
         .drop("slice")
     )
+
+
+def _with_slice(events: DataFrame, position: str, cuts: Sequence[float]) -> DataFrame:
+    splits = [float("-inf"), *sorted(set(cuts) or [0.0]), float("inf")]
+    sliced = Bucketizer(splits=splits, inputCol=position, outputCol="slice").transform(events)
+    return sliced.withColumn("slice", F.col("slice").cast("int"))
+
+
+def _merge_at(
+    events: DataFrame, position: str, crowded: Sequence[float], aggregates: Aggregates
+) -> DataFrame:
+    if not crowded:
+        return events
+    is_crowded = F.col(position).cast("double").isin(crowded)
+    merged = (
+        events.where(is_crowded)
+        .groupBy(*(name for name in events.columns if name not in aggregates))
+        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+    )
+    return events.where(~is_crowded).unionByName(merged)
+
+
+def _opening_totals(sliced: DataFrame, keys: Sequence[str], totals: Aggregates) -> DataFrame:
+    """Per key and slice, the `totals` over the key's earlier slices, if it has any."""
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*keys, "slice")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+        .withColumns({name: total(name).over(earlier) for name, total in totals.items()})
+        .where(reduce(or_, map(F.isnotnull, totals)))
+    )

@@ -19,17 +19,18 @@ _GAPS = {
 
 def license_census(trips: DataFrame) -> DataFrame:
     """Every licence code as delivered, with its company, trips, bases and first and last month."""
-    by_base = trips.groupBy(F.col("hvfhs_license_num").alias("license"), "dispatching_base_num").agg(
+    code = F.col("hvfhs_license_num").alias("license")
+    by_base = trips.groupBy(code, "dispatching_base_num").agg(
         F.count("*").alias("trips"),
-        F.min("request_ts").alias("first_request"),
-        F.max("request_ts").alias("last_request"),
+        F.min("trip_date").alias("first_date"),
+        F.max("trip_date").alias("last_date"),
     )
     return by_base.groupBy("license").agg(
         company_of("license").alias("company"),
         F.sum("trips").alias("trips"),
         F.count("dispatching_base_num").alias("bases"),
-        year_month_of(F.min("first_request")).alias("first_month"),
-        year_month_of(F.max("last_request")).alias("last_month"),
+        year_month_of(F.min("first_date")).alias("first_month"),
+        year_month_of(F.max("last_date")).alias("last_month"),
     )
 
 

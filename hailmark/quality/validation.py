@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hailmark.functions.calendar import year_month_of
+from hailmark.functions.calendar import date_of, year_month_of
 from hailmark.functions.companies import company_of
 from hailmark.functions.file_names import file_month
 from hailmark.functions.waits import wait_seconds
@@ -45,7 +45,7 @@ def with_verdict(raw: DataFrame, zones: DataFrame) -> DataFrame:
         .when(F.isnull("request_datetime"), "no_request_time")
         .when(~F.coalesce(zones_known, F.lit(False)), "unknown_zone")
         .when(wait_seconds("request_datetime", "on_scene_datetime") < 0, "negative_wait")
-        .when(year_month_of("request_datetime") != file_month(), "wrong_month")
+        .when(year_month_of(date_of("request_datetime")) != file_month(), "wrong_month")
         .otherwise(ACCEPTED)
     )
     return raw.withColumn("verdict", verdict)

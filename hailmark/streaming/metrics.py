@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import hour_start, year_month_of
+from hailmark.functions.calendar import at_hour, hour_of, year_month_of
 from hailmark.functions.waits import wait_seconds
 from hailmark.market.share import company_totals
 from hailmark.operators.keyed import upsert
@@ -73,26 +73,36 @@ def keep_hourly_demand(trips: DataFrame, demand: PartitionedTable, checkpoint: s
     def apply(batch: DataFrame, change_id: str) -> None:
         if demand.has_applied(change_id):
             return
-        with cached(_add_up_hours(batch)) as arrived:
+        with cached(_hourly_totals(batch)) as arrived:
             months = distinct_values(arrived, "year_month")
-            merged = _add_up_hours(demand.read(months, missing_ok=True).unionByName(arrived))
-            demand.replace(months, merged, change_id=change_id)
-
-    single_trips = having(trips, "request_ts", "pu_id").select(
-        "pu_id",
-        hour_start("request_ts").alias("hour_start"),
-        F.lit(1).alias("trips"),
-        F.isnotnull("on_scene_ts").cast("int").alias("timed_trips"),
-        wait_seconds().alias("wait_sum_sec"),
-        wait_seconds().alias("max_wait_sec"),
+            stored = demand.read(months, missing_ok=True).select(arrived.columns)
+            demand.replace(months, _add_up_hours(stored.union(arrived)), change_id=change_id)
+
+    # A batch is handed over with all of its columns computed, so they are pruned here.
+    requests = having(trips, "request_ts", "pu_id").select(
+        "pu_id", "trip_date", hour_of("request_ts").alias("hour"), wait_seconds().alias("wait_sec")
+    )
+    for_new_rows(requests, checkpoint, apply)
+
+
+def _hourly_totals(requests: DataFrame) -> DataFrame:
+    return (
+        requests.groupBy("pu_id", "trip_date", "hour")
+        .agg(
+            at_hour("trip_date", "hour").alias("hour_start"),
+            year_month_of("trip_date").alias("year_month"),
+            F.count("*").alias("trips"),
+            F.count("wait_sec").alias("timed_trips"),
+            F.sum("wait_sec").alias("wait_sum_sec"),
+            F.max("wait_sec").alias("max_wait_sec"),
+        )
+        .drop("trip_date", "hour")
     )
-    for_new_rows(single_trips, checkpoint, apply)
 
 
 def _add_up_hours(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("pu_id", "hour_start").agg(
+    return totals.groupBy("year_month", "pu_id", "hour_start").agg(
         *(F.sum(name).alias(name) for name in ("trips", "timed_trips", "wait_sum_sec")),
         F.try_divide(F.sum("wait_sum_sec"), F.sum("timed_trips")).alias("avg_wait_sec"),
         F.max("max_wait_sec").alias("max_wait_sec"),
-        year_month_of("hour_start").alias("year_month"),
     )

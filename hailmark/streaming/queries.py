@@ -6,7 +6,6 @@ Each writes into a new workspace in the shared folder and returns its table once
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailmark.plans.preprocess import preprocess
 from hailmark.runtime import new_workspace
@@ -16,7 +15,7 @@ from hailmark.sources.schemas import DATASET_LOG
 from hailmark.sources.tables import read_table, read_trips, table_path
 from hailmark.streaming import base, metrics, quotes, status
 from hailmark.streaming.files import stream_files, stream_trips
-from hailmark.trips import count_with_on_scene
+from hailmark.trips import count_with_on_scene, requested_before
 
 
 def _table_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
@@ -84,7 +83,7 @@ def stream_eta_quotes(
 ) -> DataFrame:
     """Quote a wait for every streamed request from a date on, from the trips before it."""
     output, checkpoint = _table_and_checkpoint(spark)
-    means, is_earlier = new_workspace(spark, "mean-waits"), F.col("trip_date") < cutoff
+    means, is_earlier = new_workspace(spark, "mean-waits"), requested_before(cutoff)
     quotes.store_mean_waits(read_trips(spark, data_dir).where(is_earlier), means)
     requests = _arriving_trips(spark, data_dir).where(~is_earlier)
     quotes.quote_requests(requests, means, output, checkpoint)

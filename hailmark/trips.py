@@ -4,10 +4,12 @@ The stored base table has the same column names, so an analysis that needs no mo
 columns runs on either, and on the base table it prunes months.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import date_of, year_month_of
+from hailmark.functions.calendar import date_of, wall_clock, year_month_of
 from hailmark.functions.columns import ColumnOrName
 from hailmark.functions.companies import company_of
 from hailmark.functions.waits import wait_seconds
@@ -30,15 +32,19 @@ def decode_trips(raw: DataFrame) -> DataFrame:
 
     No row is dropped. Date and month follow the request time, not the file name.
     """
-    return raw.withColumnsRenamed(_DECODED_NAMES).withColumns(
-        {
-            "company": company_of("hvfhs_license_num"),
-            "trip_date": date_of("request_ts"),
-            "year_month": year_month_of("request_ts"),
-        }
+    return (
+        raw.withColumnsRenamed(_DECODED_NAMES)
+        .withColumn("company", company_of("hvfhs_license_num"))
+        .withColumn("trip_date", date_of("request_ts"))
+        .withColumn("year_month", year_month_of("trip_date"))
     )
 
 
+def requested_before(day: date) -> Column:
+    """Whether a trip is from before that day. Unlike a test of its date, this reaches the scan."""
+    return F.col("request_ts") < wall_clock(day)
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
     for column in columns:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import month_number
+from hailmark.functions.calendar import hour_of, month_number
 from hailmark.functions.companies import company_name, company_number
 from hailmark.functions.numbers import finite
 from hailmark.functions.waits import wait_seconds
@@ -48,7 +48,7 @@ def adjusted_waits(trips: DataFrame) -> DataFrame:
     """
     cells = cut_lineage(
         having(plausibly_timed_trips(trips), "company", "pu_id")
-        .groupBy("company", "pu_id", F.hour("request_ts").alias("hour"), "year_month")
+        .groupBy("company", "pu_id", hour_of("request_ts").alias("hour"), "year_month")
         .agg(F.count("*").alias("rows"), F.sum("wait_sec").alias("outcome_sum"))
         .withColumns({"company": company_number(), "year_month": month_number()})
     )

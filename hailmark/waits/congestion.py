@@ -5,13 +5,14 @@ quadratic in a crowd. Instead each span adds one where it opens and takes one of
 and a running total along the zone's time line gives the count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import clock_micros, year_month_of
+from hailmark.functions.calendar import clock_micros, date_of, year_month_of
 from hailmark.functions.columns import record
+from hailmark.functions.companies import company_name, company_number
 from hailmark.functions.waits import wait_seconds
-from hailmark.operators.running import accumulate, with_slices
+from hailmark.operators.running import running_totals
 from hailmark.trips import having
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -23,75 +24,62 @@ def waits_by_load(trips: DataFrame, lookback_min: int = 15) -> DataFrame:
     Requests at the very same instant are not before each other. Loads are grouped into bands
     that start at 0, 1, 2, 4, 8 and so on.
     """
-    requests = having(trips, "request_ts", "pu_id").withColumn("wait_sec", wait_seconds())
-    forgotten_at = clock_micros("request_ts") + lookback_min * _MICROS_PER_MINUTE
-    wait = _on_opening("wait_sec")
-    instants = _open_spans(
-        requests,
-        forgotten_at,
-        split_by=[_on_opening("company").alias("company")],
-        measures=[F.count(wait).alias("timed_trips"), F.sum(wait).alias("wait_sum")],
-        inclusive=False,
+    requests = having(trips, "request_ts", "pu_id").select(
+        "pu_id",
+        clock_micros("request_ts").alias("opens_at"),
+        company_number().alias("company"),
+        F.isnotnull("on_scene_ts").cast("long").alias("timed_trips"),
+        wait_seconds().alias("wait_sum"),
     )
-    highest_bit = F.pow(F.lit(2), F.length(F.bin("open")) - 1).cast("long")
-    return (
-        instants.where(F.col("timed_trips") > 0)
-        .groupBy("company", F.least("open", highest_bit).alias("load_band"))
-        .agg(
-            F.sum("timed_trips").alias("timed_trips"),
-            (F.sum("wait_sum") / F.sum("timed_trips")).alias("avg_wait_sec"),
-        )
+    spans = requests.withColumn("closes_at", F.col("opens_at") + lookback_min * _MICROS_PER_MINUTE)
+    loaded = _with_open_spans(spans, sums=("timed_trips", "wait_sum"), inclusive=False)
+    by_load = (
+        loaded.where(F.col("timed_trips") > 0)
+        .groupBy("company", F.zeroifnull("open").alias("load"))
+        .agg(F.sum("timed_trips").alias("timed_trips"), F.sum("wait_sum").alias("wait_sum"))
+    )
+    highest_bit = F.pow(F.lit(2), F.length(F.bin("load")) - 1).cast("long")
+    band = F.least("load", highest_bit).alias("load_band")
+    return by_load.groupBy(company_name("company").alias("company"), band).agg(
+        F.sum("timed_trips").alias("timed_trips"),
+        (F.sum("wait_sum") / F.sum("timed_trips")).alias("avg_wait_sec"),
     )
 
 
 def peak_waiting(trips: DataFrame) -> DataFrame:
     """Per zone and month, the most riders waiting at once and the request that first made it so."""
     waiting = having(trips, "pu_id").where(F.col("on_scene_ts") > F.col("request_ts"))
-    requested = _on_opening("request_ts")
-    instants = _open_spans(
-        waiting,
-        clock_micros("on_scene_ts"),
-        split_by=[],
-        measures=[F.count(requested).alias("requests"), F.min(requested).alias("request_ts")],
-        inclusive=True,
+    spans = waiting.select(
+        "pu_id",
+        clock_micros("request_ts").alias("opens_at"),
+        clock_micros("on_scene_ts").alias("closes_at"),
+        "request_ts",
+        F.lit(1).cast("long").alias("requests"),
     )
     levels = (
-        instants.where(F.col("requests") > 0)
-        .groupBy("pu_id", year_month_of("request_ts").alias("year_month"), "open")
+        having(_with_open_spans(spans, sums=("requests",), inclusive=True), "request_ts")
+        .groupBy("pu_id", F.trunc(date_of("request_ts"), "month").alias("month"), "open")
         .agg(F.sum("requests").alias("requests"), F.min("request_ts").alias("first_at"))
     )
-    return levels.groupBy("pu_id", "year_month").agg(
+    return levels.groupBy("pu_id", year_month_of("month").alias("year_month")).agg(
         F.sum("requests").alias("requests"),
         F.max("open").alias("peak_waiting"),
         F.max_by("first_at", "open").alias("peak_at"),
     )
 
 
-def _on_opening(column: str) -> Column:
-    return F.when(F.col("step") == 1, F.col(column))
-
+def _with_open_spans(spans: DataFrame, sums: tuple[str, ...], inclusive: bool) -> DataFrame:
+    """Both ends of each span, with the number of the zone's spans that are `open` then.
 
-def _open_spans(
-    trips: DataFrame,
-    closes_at: Column,
-    split_by: list[Column],
-    measures: list[Column],
-    inclusive: bool,
-) -> DataFrame:
-    """Per zone and instant, `measures` and the number of spans `open` from a request onward.
-
-    With `inclusive` a span covers its start and not its end; without, its end and not its start.
+    Only the opening end carries the span's other columns, of which `sums` may be added up over
+    alike spans. With `inclusive` a span covers its start and not its end; without, the reverse.
     """
-    ends = F.array(
-        record(at=clock_micros("request_ts"), step=F.lit(1)), record(at=closes_at, step=F.lit(-1))
+    carried = [name for name in spans.columns if name not in ("pu_id", "opens_at", "closes_at")]
+    ends = F.array(record(at="opens_at", open=F.lit(1)), record(at="closes_at", open=F.lit(-1)))
+    events = spans.select("pu_id", F.inline(ends), *carried).withColumns(
+        {name: F.when(F.col("open") == 1, F.col(name)) for name in carried}
+    )
+    measures = dict.fromkeys(sums, F.sum)
+    return running_totals(
+        events, ["pu_id"], "at", {"open": F.sum}, measures=measures, inclusive=inclusive
     )
-    steps = with_slices(trips.select("*", F.inline(ends)), "at")
-    net = F.sum("step").alias("open")
-    return accumulate(
-        steps.groupBy("pu_id", "slice", "at", *split_by).agg(net, *measures),
-        steps.groupBy("pu_id", "slice").agg(net),
-        ["pu_id"],
-        "at",
-        {"open": F.sum},
-        inclusive=inclusive,
-    ).fillna(0, ["open"])

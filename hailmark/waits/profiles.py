@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, enclosing_periods, weekday
+from hailmark.functions.calendar import (
+    DAYS_PER_WEEK,
+    HOURS_PER_DAY,
+    enclosing_periods,
+    hour_of,
+    weekday,
+)
 from hailmark.functions.numbers import percent, quotient
 from hailmark.functions.waits import wait_seconds, whole_minutes
 from hailmark.operators.histograms import cumulative_histogram
@@ -27,7 +33,7 @@ def minute_histogram(trips: DataFrame) -> DataFrame:
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
     """Each named company's requests and mean wait in all 168 hours of the week."""
-    hour_of_week = (weekday("request_ts") - 1) * HOURS_PER_DAY + F.hour("request_ts")
+    hour_of_week = (weekday("trip_date") - 1) * HOURS_PER_DAY + hour_of("request_ts")
     busy_hours = (
         having(trips, "company", "request_ts")
         .groupBy("company", hour_of_week.alias("slot"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import following_month
+from hailmark.functions.calendar import following_month, hour_of
 from hailmark.functions.columns import record
 from hailmark.functions.companies import company_name, company_number
 from hailmark.functions.numbers import exact_product, percent
@@ -15,7 +15,7 @@ def growth_sources(trips: DataFrame) -> DataFrame:
     """For each zone that grew in a month: the company, hour and destination that gained most."""
     dimensions = [
         company_number().alias("company"),
-        F.hour("request_ts").cast("long").alias("hour"),
+        hour_of("request_ts").cast("long").alias("hour"),
         F.col("do_id").alias("destination"),
     ]
     facets = having(trips, "request_ts", "pu_id").unpivot(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import DAYS_PER_WEEK, month_number, week_start
+from hailmark.functions.calendar import DAYS_PER_WEEK, date_of, month_number, week_start
 from hailmark.functions.numbers import percent
 from hailmark.operators.periods import with_rank_change
 from hailmark.operators.ranking import top_k, with_rank, with_share
@@ -38,7 +38,7 @@ def busiest_zones(ranking: DataFrame, k: int = 10) -> DataFrame:
 
 def weekly_destinations(trips: DataFrame) -> DataFrame:
     """Share and rank of the drop-off zones per week from Monday, against the week before."""
-    week = week_start("dropoff_ts").alias("week_start")
+    week = week_start(date_of("dropoff_ts")).alias("week_start")
     counts = count_trips(having(trips, "dropoff_ts", "do_id"), week, "do_id")
     ranked = with_rank(with_share(counts, "week_start"), "week_start")
     compared = with_rank_change(ranked, ["do_id"], F.unix_date("week_start"), DAYS_PER_WEEK)

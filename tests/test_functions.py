@@ -1,6 +1,6 @@
 """Column expressions on single, hand-picked values."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from hailmark.functions import calendar, file_names, messages, numbers, waits
 from hailmark.functions.companies import company_name, company_number, company_of
 from hailmark.months import month_range, shift_months
+from hailmark.runtime import local_rows
+from hailmark.sources.schemas import TIMESTAMP, schema_of
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -63,11 +66,22 @@ def test_waits_cut_each_time_to_seconds_and_know_no_daylight_saving(
 def test_calendar_ignores_the_session_time_zone(value, settings, zone):
     settings({"spark.sql.session.timeZone": zone})
     skipped_in_apia = at("2011-12-30 23:45:10.5")
-    assert value(calendar.date_of(skipped_in_apia)) == date(2011, 12, 30)
-    assert value(calendar.hour_start(skipped_in_apia)) == datetime(2011, 12, 30, 23)
-    assert value(calendar.week_start(skipped_in_apia)) == date(2011, 12, 26)
-    assert value(calendar.weekday(skipped_in_apia)) == 5
-    assert value(calendar.year_month_of(skipped_in_apia)) == "201112"
+    day, hour = calendar.date_of(skipped_in_apia), calendar.hour_of(skipped_in_apia)
+    assert value(day) == date(2011, 12, 30)
+    assert value(calendar.at_hour(day, hour)) == datetime(2011, 12, 30, 23)
+    assert value(calendar.week_start(day)) == date(2011, 12, 26)
+    assert value(calendar.weekday(day)) == 5
+    assert value(calendar.year_month_of(day)) == "201112"
+
+
+def test_date_hour_and_month_are_right_on_both_sides_of_midnight_in_any_year(spark):
+    midnights = [datetime(year, 1, 1) for year in (2, 1000, 1583, 1969, 1970, 2024, 9999)]
+    times = [time + timedelta(seconds=s) for time in midnights for s in (-1, -1e-6, 0, 3599.5)]
+    frame = local_rows(spark, ({"time": time} for time in times), schema_of(time=TIMESTAMP))
+    day = calendar.date_of("time")
+    assert rows_of(frame.select(day, calendar.hour_of("time"), calendar.year_month_of(day))) == [
+        (time.date(), time.hour, f"{time.year:04d}{time.month:02d}") for time in times
+    ]
 
 
 def test_months_follow_each_other_across_year_ends(value):

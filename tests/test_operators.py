@@ -19,7 +19,7 @@ from hailmark.operators.kmeans import weighted_kmeans
 from hailmark.operators.pagerank import pagerank
 from hailmark.operators.periods import with_values_at
 from hailmark.operators.ranking import with_rank, with_rank_among_many
-from hailmark.operators.running import accumulate, with_slices
+from hailmark.operators.running import balanced_cuts, running_totals
 from hailmark.operators.shortest_paths import shortest_paths
 from hailmark.operators.transport import cheapest_transport
 from hailmark.runtime import TooLargeError
@@ -50,25 +50,39 @@ def test_both_rankings_share_ties_without_gaps(frame):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("slices", [1, 7, 500])
-def test_running_totals_do_not_depend_on_the_slices(frame, slices, inclusive):
-    rng = random.Random(1)
-    rows = [(rng.choice([1, 1, 2, None]), rng.randrange(60), rng.randint(-5, 9)) for _ in range(300)]
-    events = with_slices(frame("key at n", rows), "at", slices)
-    subtotals = events.groupBy("key", "slice").agg(F.sum("n").alias("n"))
-    result = accumulate(events, subtotals, ["key"], "at", {"n": F.sum}, inclusive=inclusive)
+@pytest.mark.parametrize("cuts", [None, [], [9, 9.5, 40], [0, 0, 17, 17, 30], list(range(60)) * 2])
+def test_running_totals_do_not_depend_on_the_cuts(frame, cuts, inclusive):
+    rng, keys = random.Random(1), [1, 1, 2, None]
+    rows = [(rng.choice(keys), rng.randrange(60), rng.randint(-5, 9)) for _ in range(300)]
+    result = running_totals(
+        frame("key at n", rows).withColumn("rows", F.lit(1)),
+        ["key"],
+        "at",
+        {"n": F.sum},
+        measures={"rows": F.sum},
+        inclusive=inclusive,
+        cuts=cuts,
+    )
 
     def total(key, at):
         earlier = [n for k, a, n in rows if k == key and a < at + inclusive]
         return sum(earlier) if earlier else None
 
-    assert Counter(rows_of(result)) == Counter((key, at, total(key, at)) for key, at, _ in rows)
+    found = Counter(row[:3] for row in result.collect() for _ in range(row.rows))
+    assert found == Counter((key, at, total(key, at)) for key, at, _ in rows)
+
+
+def test_cuts_split_a_burst(spark):
+    at = F.when(F.col("id") < 10**5, 5 * 10**12 + F.col("id")).otherwise(F.col("id") * 10**8)
+    events = spark.range(300_000).select(at.alias("at"))
+    slices = np.searchsorted(balanced_cuts(events, "at", 30), events.toArrow()["at"])
+    assert np.bincount(slices).max() <= 15_000
 
 
-def test_slices_split_a_burst_of_one_key(spark):
-    at = F.when(F.col("id") < 10_000, 5 * 10**11 + F.col("id")).otherwise(F.col("id") * 10**8)
-    sizes = with_slices(spark.range(30_000).select(at.alias("at")), "at", 30).groupBy("slice").count()
-    assert max(size for _, size in sizes.collect()) <= 1500
+def test_the_events_of_a_crowded_instant_are_merged_before_the_window(spark):
+    events = spark.range(300_000).selectExpr("0 AS key", "greatest(id, 99999) AS at", "1L AS n")
+    crowd = running_totals(events, ["key"], "at", {"n": F.sum}).where("at = 99999")
+    assert rows_of(crowd) == [(0, 99_999, 100_000)]
 
 
 def test_percentiles_are_values_of_the_data(frame):
