@@ -17,20 +17,26 @@ from pyspark.sql import functions as F
 
 SLICES_PER_SHUFFLE_PARTITION = 4
 
-# The part of the events from which the cuts are estimated. All events are totalled.
-_FRACTION_FOR_CUTS = 0.01
+# The cuts are estimated from a sample, as for Spark's own range partitioning; all events are
+# totalled. These two bound the sample to four million numbers, whatever the size of the table.
+MAX_SLICES = 10_000
+_SAMPLE_PER_SLICE = 400
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 
 
 def balanced_cuts(events: DataFrame, position: str, slices: int | None = None) -> list[float]:
-    """Quantiles of `position`; a position that fills more than a slice is listed repeatedly."""
+    """Quantiles of `position`; a position that fills more than a slice is listed repeatedly.
+
+    Slices typically differ in size by a twentieth.
+    """
     if slices is None:
         partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = partitions * SLICES_PER_SHUFFLE_PARTITION
+        slices = min(partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
+    wanted = slices * _SAMPLE_PER_SLICE
+    sample = events.select(position).sample(wanted / max(events.count(), wanted), seed=1)
     fractions = [number / slices for number in range(1, slices + 1)]
-    positions = events.select(position).sample(_FRACTION_FOR_CUTS, seed=1)
-    return positions.approxQuantile(position, fractions, 0.25 / slices)
+    return sample.approxQuantile(position, fractions, 0.05 / slices)
 
 
 def running_totals(
