@@ -1,18 +1,20 @@
 """Trained arrival-time models: the expected wait, and a wait that most pick-ups stay within.
 
 A slow company is slower by a factor in a slow zone, not by a fixed number of minutes, so both
-models regress the wait on its terms with a log link. They are plain MLlib pipelines, which can be
-saved, loaded and served without this library.
+models are MLlib regressions of the wait on categorical terms with a log link. The fitted effects
+become one SQL expression, which scores trips at the speed of the scan. It is wrapped in a plain
+`PipelineModel`, which can be saved, loaded and served without this library.
 """
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailmark.functions.companies import COMPANIES
 from hailmark.operators.histograms import exact_percentiles
 from hailmark.runtime import cut_lineage
 from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC
@@ -25,18 +27,21 @@ MAX_EFFECTS = 1024
 # Every effect is pulled toward the average as if by this many further, average trips.
 PRIOR_TRIPS = 20
 
+# A term is an SQL expression with integer values; null is a value of its own.
+_COMPANY_TERM = f"array_position(array({', '.join(map(repr, COMPANIES))}), company)"
+
 _ETA_TERMS = {
-    "company": "company",
+    "company": _COMPANY_TERM,
     "pickup": "pu_id",
     "dropoff": "do_id",
     "weekday": "weekday(trip_date)",
 }
 
 _PROMISE_TERMS = {
-    "company": "company",
+    "company": _COMPANY_TERM,
     "pickup": "pu_id",
     "hour": "hour(request_ts)",
-    "month": "year(date(request_ts)) * 100 + month(date(request_ts))",
+    "month": "unix_date(trunc(date(request_ts), 'month'))",
 }
 
 # The safety margin is found to a thousandth.
@@ -53,8 +58,8 @@ def train_eta_model(training_rows: DataFrame) -> PipelineModel:
 
     Without any row to learn from, it predicts null.
     """
-    stages = _fit_mean_wait(plausible_rows(training_rows), _ETA_TERMS, "wait_min")
-    return PipelineModel([*stages, _output("predicted_wait_min", 1.0, MAX_PLAUSIBLE_WAIT_MIN)])
+    mean_wait = _fit_mean_wait(plausible_rows(training_rows), _ETA_TERMS, "wait_min")
+    return _as_model("predicted_wait_min", mean_wait, MAX_PLAUSIBLE_WAIT_MIN)
 
 
 def score_eta_model(model: PipelineModel, training_rows: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def score_eta_model(model: PipelineModel, training_rows: DataFrame) -> DataFrame
         .groupBy("company", "trip_date", "pu_id", "do_id")
         .agg(F.count("*").alias("trips"), F.avg("wait_min").alias("actual_wait_min"))
     )
-    return model.transform(actual).select(*actual.columns, "predicted_wait_min")
+    return model.transform(actual)
 
 
 def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineModel:
@@ -73,45 +78,55 @@ def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineMod
     `waits` are plausibly timed trips. The promise is the expected wait times a safety margin: the
     least factor by which that many of the training trips would have been on time.
     """
-    stages = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
-    overrun = F.ceil(F.try_divide("wait_sec", "mean_wait") * _MARGIN_STEPS)
-    overruns = PipelineModel(stages).transform(waits).select(overrun.alias("overrun"))
-    steps = exact_percentiles(overruns, [], "overrun", {"steps": coverage_pct}).first().steps
-    margin = (steps or 0) / _MARGIN_STEPS
-    return PipelineModel([*stages, _output("promise_sec", margin, MAX_PLAUSIBLE_WAIT_SEC)])
+    promise = mean_wait = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
+    if mean_wait is not None:
+        overrun = F.ceil(F.try_divide("wait_sec", F.expr(mean_wait)) * _MARGIN_STEPS)
+        overruns = waits.select(overrun.alias("overrun"))
+        steps = exact_percentiles(overruns, [], "overrun", {"steps": coverage_pct}).first().steps
+        promise = f"{mean_wait} * {(steps or 0) / _MARGIN_STEPS}D"
+    return _as_model("promise_sec", promise, MAX_PLAUSIBLE_WAIT_SEC)
 
 
-def _fit_mean_wait(rows: DataFrame, terms: Mapping[str, str], wait: str) -> list[Transformer]:
-    """Stages that add `mean_wait`.
+def _fit_mean_wait(rows: DataFrame, terms: Mapping[str, str], wait: str) -> str | None:
+    """The SQL expression of the expected `wait`, or None if there are no rows.
 
     Trips with equal terms are merged into one weighted row first. That gives the same fit, and
     the iterations cost no more for a trillion trips than for a billion.
     """
-    values = (F.expr(sql).alias(name) for name, sql in terms.items())
-    cells = rows.groupBy(*values).agg(F.count("*").alias("trips"), F.avg(wait).alias("label"))
-    cells = cut_lineage(_labeller({name: name for name in terms}).transform(cells))
+    labels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in terms))
+    cells = cut_lineage(
+        rows.groupBy(*(F.expr(sql).alias(name) for name, sql in terms.items()))
+        .agg(F.count("*").alias("trips"), F.avg(wait).alias("mean_wait"))
+        .select(labels.alias("labels"), "trips", "mean_wait")
+    )
     trips = cells.agg(F.sum("trips")).first()[0]
     if not trips:
-        return [SQLTransformer(statement="SELECT *, double(NULL) AS mean_wait FROM __THIS__")]
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_EFFECTS).fit(cells)
-    regression = GeneralizedLinearRegression(
+        return None
+    vectorizer = CountVectorizer(inputCol="labels", outputCol="features", vocabSize=MAX_EFFECTS)
+    encoder = vectorizer.fit(cells)
+    fit = GeneralizedLinearRegression(
         family="poisson",
         link="log",
+        labelCol="mean_wait",
         weightCol="trips",
-        predictionCol="mean_wait",
         regParam=max(PRIOR_TRIPS / trips, 1e-9),
         tol=1e-4,
-    )
-    return [_labeller(terms), encoder, regression.fit(encoder.transform(cells))]
+    ).fit(encoder.transform(cells))
+    effects = {name: {} for name in terms}
+    for label, effect in zip(encoder.vocabulary, fit.coefficients.toArray().tolist()):
+        name, _, value = label.partition("=")
+        effects[name][int(value) if value else None] = effect
+    summands = (_effect_sql(sql, effects[name]) for name, sql in terms.items())
+    return f"exp({fit.intercept}D + {' + '.join(summands)})"
 
 
-def _labeller(terms: Mapping[str, str]) -> SQLTransformer:
-    """A stage that adds `terms`, like ['company=Via', 'pickup=47']; a null is a value of its own."""
-    labels = ", ".join(f"concat_ws('=', '{name}', string({sql}))" for name, sql in terms.items())
-    return SQLTransformer(statement=f"SELECT *, array({labels}) AS terms FROM __THIS__")
+def _effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
+    """SQL that looks up the effect of the term's value; a value without one has the effect 0."""
+    entries = [f"{value}L, {effect}D" for value, effect in effects.items() if value is not None]
+    lookup = f"coalesce(map({', '.join(entries)})[{term}], 0D)" if entries else "0D"
+    return f"if({term} IS NULL, {effects[None]}D, {lookup})" if None in effects else lookup
 
 
-def _output(name: str, factor: float, ceiling: int) -> SQLTransformer:
-    value = f"mean_wait * {factor}D"
-    capped = f"if({value} > {ceiling}, {ceiling}D, {value})"
-    return SQLTransformer(statement=f"SELECT *, {capped} AS {name} FROM __THIS__")
+def _as_model(name: str, prediction: str | None, ceiling: int) -> PipelineModel:
+    value = "double(NULL)" if prediction is None else f"least({prediction}, {ceiling}D)"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS {name} FROM __THIS__")])
