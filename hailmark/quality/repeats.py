@@ -1,32 +1,31 @@
 """Trips that were delivered more than once.
 
 Trips have no id, so two rows are the same trip if they agree in every column but those that say
-how they were delivered. The columns themselves are compared, not a hash of them. Copies are
-counted before each shuffle, so one trip repeated a billion times costs a row per task.
+how they were delivered. Rows are shuffled as fingerprints of those columns. Copies are counted
+before each shuffle, so one trip repeated a billion times costs a row per task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.operators.fingerprints import FINGERPRINT, fingerprint
 from hailmark.runtime import materialize
 from hailmark.sources.base_table import LINEAGE_COLUMNS
 from hailmark.trips import count_trips, decode_trips
 
 
-def _trip_columns(raw: DataFrame) -> list[str]:
-    return [name for name in raw.columns if name not in LINEAGE_COLUMNS]
+def _trip_fingerprint(raw: DataFrame) -> list[Column]:
+    return fingerprint([name for name in raw.columns if name not in LINEAGE_COLUMNS])
 
 
 def repeat_counts(raw: DataFrame) -> DataFrame:
     """Per company and month: different trips, and repeats within a file and across files."""
-    trip = _trip_columns(raw)
-    copies = (
-        count_trips(raw, *trip, "file_name")
+    trips = decode_trips(raw.select("*", *_trip_fingerprint(raw)))
+    trip = ["company", "year_month", *FINGERPRINT]
+    return (
+        count_trips(trips, *trip, "file_name")
         .groupBy(*trip)
         .agg(F.sum("trips").alias("rows"), F.count("*").alias("files"))
-    )
-    return (
-        decode_trips(copies)
         .groupBy("company", "year_month")
         .agg(
             F.sum("rows").alias("trips"),
@@ -43,7 +42,7 @@ def edition_differences(raw: DataFrame, raw_updates: DataFrame) -> DataFrame:
     The first of a file is compared with its rows in `raw`. A mended row is one dropped and one
     added; a trip that came twice and now comes once is one kept and one dropped.
     """
-    edition = ["file_name", "delivered_at"]
+    edition = list(LINEAGE_COLUMNS)
     previous = F.lag("delivered_at").over(Window.partitionBy("file_name").orderBy("delivered_at"))
     successors = materialize(
         raw_updates.select(edition).distinct().withColumn("previous_at", previous)
@@ -52,15 +51,13 @@ def edition_differences(raw: DataFrame, raw_updates: DataFrame) -> DataFrame:
         {"file_name": "own_file", "delivered_at": "own_at"}
     )
     superseded = delivered.join(
-        successors,
-        (F.col("own_file") == F.col("file_name")) & F.col("own_at").eqNullSafe(F.col("previous_at")),
+        successors, [F.col("own_file") == F.col("file_name"), F.equal_null("own_at", "previous_at")]
     )
-    keys = [*edition, *_trip_columns(raw)]
-    is_new = F.col("is_new")
+    keys, is_new = [*edition, *_trip_fingerprint(raw)], F.col("is_new")
     copies = (
         raw_updates.select(*keys, F.lit(True).alias("is_new"))
         .union(superseded.select(*keys, F.lit(False)))
-        .groupBy(*keys)
+        .groupBy(*edition, *FINGERPRINT)
         .agg(F.count_if(is_new).alias("now"), F.count_if(~is_new).alias("before"))
     )
     kept = F.least("now", "before")

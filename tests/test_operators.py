@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hailmark.operators.apportion import apportion
 from hailmark.operators.correlation import linear_relation
+from hailmark.operators.fingerprints import fingerprint
 from hailmark.operators.histograms import exact_percentiles
 from hailmark.operators.keyed import upsert, with_change
 from hailmark.operators.kmeans import weighted_kmeans
@@ -106,7 +107,20 @@ def test_a_constant_side_has_no_correlation(frame):
     rows = [("line", 1.0, 5.0), ("line", 2.0, 3.0), ("one", 1.0, 1.0)]
     rows += [("flat", 1.0, 0.1 + 0.2 + 0.3), ("flat", 2.0, 0.3 + 0.2 + 0.1)]
     relation = linear_relation(frame("key x y", rows), ["key"], "x", "y")
-    assert rows_of(relation) == [("flat", 2, None, None), ("line", 2, -1, -2), ("one", 1, None, None)]
+    assert rows_of(relation) == [
+        ("flat", 2, None, None),
+        ("line", 2, -1, -2),
+        ("one", 1, None, None),
+    ]
+
+
+def test_fingerprints_equate_the_same_rows_as_grouping_does(frame):
+    texts, numbers = [None, "", "a", "ab", "b"], [None, 0.0, -0.0, 1.0, math.nan, -math.nan]
+    rows = frame("a b x y", list(itertools.product(texts, texts, numbers, numbers)))
+    different = rows.distinct().count()
+    assert different == 5 * 5 * 4 * 4
+    assert rows.select(fingerprint(rows.columns)).distinct().count() == different
+    assert rows.select("*", *fingerprint(rows.columns)).distinct().count() == different
 
 
 def test_upserts_and_changes_match_null_keys_and_null_values(frame):
@@ -128,9 +142,10 @@ def random_edges(seed, nodes, edges, heaviest):
 @pytest.mark.parametrize("max_edges_per_task", [0, 1000])
 def test_pagerank_is_the_stationary_distribution(frame, max_edges_per_task):
     graphs = {"dense": random_edges(3, 8, 70, 9), "loop": {(5, 5): 2}}
-    rows = [(name, *pair, weight) for name, edges in graphs.items() for pair, weight in edges.items()]
+    rows = [(name, *pair, edges[pair]) for name, edges in graphs.items() for pair in edges]
     edges = frame("graph source target weight", rows)
-    result = pagerank(edges, "graph", tolerance=1e-7, max_edges_per_task=max_edges_per_task).collect()
+    ranks = pagerank(edges, "graph", tolerance=1e-7, max_edges_per_task=max_edges_per_task)
+    result = ranks.collect()
     for name, graph in graphs.items():
         scores = {row.node: row.score for row in result if row.graph == name}
         assert scores == pytest.approx(brute_force.stationary_distribution(graph), abs=1e-6)
@@ -140,7 +155,8 @@ def test_pagerank_is_the_stationary_distribution(frame, max_edges_per_task):
 def test_shortest_paths_prefer_fewer_hops_at_equal_cost(frame, max_broadcast_edges):
     graph = random_edges(4, 14, 40, 3)
     edges = frame("source target cost", [(*pair, cost) for pair, cost in graph.items()])
-    found = {(s, t): (cost, hops) for s, t, cost, hops in rows_of(shortest_paths(edges, max_broadcast_edges))}
+    paths = rows_of(shortest_paths(edges, max_broadcast_edges))
+    found = {(source, target): (cost, hops) for source, target, cost, hops in paths}
     assert found == brute_force.all_shortest_paths(graph)
 
 
