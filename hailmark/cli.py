@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from types import NoneType
 from typing import get_args
@@ -10,16 +11,19 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from hailmark.commands import COMMANDS, OPTION_HELP
-from hailmark.queries import all_queries
+from hailmark.queries import all_queries, parameters_of, purpose_of
 from hailmark.session import build_session
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, help_text = f"--{parameter.name.replace('_', '-')}", OPTION_HELP[parameter.name]
-    (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
-    if kind is bool:
+    if parameter.annotation is bool:
         parser.add_argument(flag, action="store_true", help=help_text)
         return
+    if parameter.annotation == Sequence[str]:
+        parser.add_argument(flag, action="append", default=[], help=help_text)
+        return
+    (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
     parse = datetime.fromisoformat if kind is datetime else kind
     if parameter.default is parameter.empty:
         parser.add_argument(flag, type=parse, required=True, help=help_text)
@@ -28,8 +32,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=parse, default=parameter.default, help=help_text + shown)
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _query_listing() -> str:
+    lines = ["queries:"]
+    for name, query in all_queries().items():
+        lines.append(f"  {name:27}{purpose_of(query)}")
+        lines += (f"{'':31}--param {key}={value}" for key, value in parameters_of(query).items())
+    return "\n".join(lines)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,15 +47,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         command = commands.add_parser(
             name,
-            help=_summary(function),
+            help=purpose_of(function),
             description=inspect.getdoc(function),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _, *options = inspect.signature(function).parameters.values()
         for parameter in options:
             _add_option(command, parameter)
-    listing = (f"  {name:27}{_summary(query)}" for name, query in all_queries().items())
-    commands.choices["query"].epilog = "\n".join(["queries:", *listing])
+    commands.choices["query"].epilog = _query_listing()
     return parser
 
 
@@ -55,5 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hailmark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"hailmark {name}")
     COMMANDS[name](spark, **options)

@@ -1,6 +1,6 @@
 """The jobs as a scheduler starts them: with nothing but locations and numbers as arguments."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -14,14 +14,17 @@ from hailmark.market.share import company_metrics
 from hailmark.models import eta
 from hailmark.plans import compaction, publish, redelivery, yearly
 from hailmark.plans import preprocess as preprocessing
+from hailmark.plans.history import publish_history
 from hailmark.plans.ingest import FILES_PER_STEP, IngestRun
 from hailmark.quality import validation
-from hailmark.queries import all_queries
+from hailmark.queries import all_queries, parse_parameters
 from hailmark.sources import schemas
-from hailmark.sources.base_table import base_table
+from hailmark.sources.base_table import base_table, read_base_trips
+from hailmark.sources.database import read_records
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
+from hailmark.sources.publishers import PublishedFolder
 from hailmark.sources.raw_files import read_raw_trips
 from hailmark.sources.tables import read_as
 from hailmark.streaming import base as base_streams
@@ -46,7 +49,7 @@ OPTION_HELP = {
     "base": "root of the base table",
     "batch_id": "name of this append; a name that was used before appends nothing",
     "batch_size": "catalog ids per run",
-    "catalog": "Parquet table of the files to load: id, dataset_link",
+    "catalog": "the files to load (id, dataset_link): a Parquet table or a JDBC URL",
     "checkpoint": "folder in which the stream keeps its progress",
     "data": "folder of the input tables, each as NAME.parquet",
     "delivered_at": "delivery time of the rows that carry none",
@@ -61,6 +64,7 @@ OPTION_HELP = {
     "name": "which one",
     "only_named_months": "drop trips of months that no file is named for",
     "output": "where to write",
+    "param": "NAME=VALUE for a parameter of the query; may be given several times",
     "published": "folder of the raw files on offer",
     "ranking": "root of the zone ranking table",
     "rejected": "table of the quarantined trips",
@@ -89,8 +93,8 @@ def _ingest_run(
 ) -> IngestRun:
     return IngestRun(
         Lake(spark, lake),
-        read_as(spark, "dataset_meta", catalog),
-        read_raw_trips(spark, published, keep_others=True),
+        read_records(spark, "dataset_meta", catalog),
+        PublishedFolder(spark, published),
         logical_date or datetime.now(),
     )
 
@@ -141,7 +145,7 @@ def land(spark: SparkSession, src: str, lake: str) -> None:
 def analyze(spark: SparkSession, lake: str, year: int | None = None) -> None:
     """Write the base table and the four metric outputs of one source year."""
     if year is None:
-        print("analysed:", yearly.analyze_latest(Lake(spark, lake)))
+        yearly.analyze_latest(Lake(spark, lake))
     else:
         yearly.analyze_year(Lake(spark, lake), year)
 
@@ -149,7 +153,13 @@ def analyze(spark: SparkSession, lake: str, year: int | None = None) -> None:
 @command
 def backfill(spark: SparkSession, lake: str, name: str) -> None:
     """Analyse every source year; the same name resumes a stopped backfill."""
-    print("analysed:", yearly.backfill(Lake(spark, lake), name))
+    yearly.backfill(Lake(spark, lake), name)
+
+
+@command
+def combine_years(spark: SparkSession, lake: str, output: str) -> None:
+    """Join the market shares and zone rankings of all analysed years into one history."""
+    publish_history(Lake(spark, lake), output)
 
 
 @command
@@ -183,7 +193,7 @@ def daily(
     batch_size: int = BATCH_SIZE,
 ) -> None:
     """Land the next batch, then analyse the latest year."""
-    print("analysed:", _ingest_run(spark, lake, catalog, published, logical_date).daily(batch_size))
+    _ingest_run(spark, lake, catalog, published, logical_date).daily(batch_size)
 
 
 @command
@@ -192,10 +202,16 @@ def append_log(
 ) -> None:
     """Append the messages of a table of finished fetches to the lake's ingest log."""
     reports = read_as(spark, "fetch_reports", src)
-    messages = report_messages(reports, read_as(spark, "dataset_meta", catalog))
+    messages = report_messages(reports, read_records(spark, "dataset_meta", catalog))
     Lake(spark, lake).log.append(messages, batch_id)
 
 
+@command
+def import_log(spark: SparkSession, src: str, lake: str, batch_id: str = "import") -> None:
+    """Copy an ingest log from Parquet or a JDBC URL into the lake, to go on from its cursor."""
+    Lake(spark, lake).log.append(read_records(spark, "dataset_log", src), batch_id)
+
+
 @command
 def quarantine(spark: SparkSession, src: str, zones: str, accepted: str, rejected: str) -> None:
     """Split raw trip files into a table of sound trips and one of rejected trips."""
@@ -206,7 +222,7 @@ def quarantine(spark: SparkSession, src: str, zones: str, accepted: str, rejecte
 @command
 def store_metrics(spark: SparkSession, base: str, history: str, ranking: str) -> None:
     """Build the company metrics and zone ranking tables that apply-deliveries maintains."""
-    trips = base_table(spark, base).read()
+    trips = read_base_trips(spark, base)
     company_metrics_table(spark, history).overwrite(company_metrics(trips))
     zone_ranking_table(spark, ranking).overwrite(zone_ranking(trips))
 
@@ -224,13 +240,12 @@ def apply_deliveries(
     raw = read_raw_trips(spark, src, columns=(*preprocessing.SOURCE_COLUMNS, "delivered_at"))
     if delivered_at:
         raw = raw.withColumn("delivered_at", F.coalesce("delivered_at", wall_clock(delivered_at)))
-    months = redelivery.apply_deliveries(
+    redelivery.apply_deliveries(
         base_table(spark, base),
         decode_trips(raw),
         company_metrics_table(spark, history) if history else None,
         zone_ranking_table(spark, ranking) if ranking else None,
     )
-    print("rewritten:", sorted(months, key=str))
 
 
 @command
@@ -256,17 +271,19 @@ def stream(
 
 
 @command
-def stream_status(spark: SparkSession, lake: str, catalog: str, output: str, checkpoint: str) -> None:
+def stream_status(
+    spark: SparkSession, lake: str, catalog: str, output: str, checkpoint: str
+) -> None:
     """Bring the table of loading states up to date with the lake's ingest log."""
     log = stream_files(spark, Lake(spark, lake).log.root, schemas.DATASET_LOG)
     table = status.loading_status_table(spark, output)
-    status.keep_loading_status(log, read_as(spark, "dataset_meta", catalog), table, checkpoint)
+    status.keep_loading_status(log, read_records(spark, "dataset_meta", catalog), table, checkpoint)
 
 
 @command
 def store_means(spark: SparkSession, base: str, means: str) -> None:
     """Store the mean waits of a base table, from which stream-quotes quotes."""
-    quotes.store_mean_waits(base_table(spark, base).read(), means)
+    quotes.store_mean_waits(read_base_trips(spark, base), means)
 
 
 @command
@@ -288,9 +305,16 @@ def score_eta(spark: SparkSession, src: str, model: str, output: str) -> None:
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run a query on a folder of tables; write it to a new Parquet folder or show its first rows."""
-    result = _choose(all_queries(), name)(spark, data)
+def query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, param: Sequence[str] = ()
+) -> None:
+    """Run a query on a folder of tables; write it as a new Parquet folder or show some rows."""
+    chosen = _choose(all_queries(), name)
+    try:
+        arguments = parse_parameters(chosen, param)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    result = chosen(spark, data, **arguments)
     if output:
         result.write.parquet(output)
     else:

@@ -5,7 +5,8 @@ WITH demand AS (
     WHERE request_datetime IS NOT NULL AND pulocationid IS NOT NULL
     GROUP BY ALL
 ), quotas AS (
-    SELECT *, 1000 * trips // sum(trips) OVER slot AS whole, 1000 * trips % sum(trips) OVER slot AS rest
+    SELECT *, 1000 * trips // sum(trips) OVER slot AS whole,
+        1000 * trips % sum(trips) OVER slot AS rest
     FROM demand
     WINDOW slot AS (PARTITION BY weekday, hour)
 )

@@ -30,9 +30,10 @@ def rebalancing_moves(balance: DataFrame, times: DataFrame) -> DataFrame:
     other plan moves that many in less total driving time.
     """
     balance, net = materialize(balance.select("zone_id", "hour", "net_inflow")), F.col("net_inflow")
-    surplus = balance.where(net > 0).toDF("source", "hour", "supply")
-    shortage = balance.where(net < 0).select("zone_id", "hour", -net).toDF("target", "hour", "demand")
-    roads = times.select("from_id", "to_id", "best_sec").toDF("source", "target", "cost")
+    gaining, losing = balance.where(net > 0), balance.where(net < 0)
+    surplus = gaining.selectExpr("hour", "zone_id AS source", "net_inflow AS supply")
+    shortage = losing.selectExpr("hour", "zone_id AS target", "-net_inflow AS demand")
+    roads = times.selectExpr("from_id AS source", "to_id AS target", "best_sec AS cost")
     lanes = roads.join(surplus, "source").join(shortage, ["hour", "target"])
     return cheapest_transport(lanes, "hour").select(
         "hour",

@@ -21,9 +21,9 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.travel_times(read_trips(spark, data_dir))
 
 
-def dispatch_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fleet of 1,000 spread over the zones for each hour of the week."""
-    return fleet.allocate_fleet(read_trips(spark, data_dir))
+def dispatch_allocation(spark: SparkSession, data_dir: str, vehicles: int = 1000) -> DataFrame:
+    """A fleet spread over the zones for each hour of the week."""
+    return fleet.allocate_fleet(read_trips(spark, data_dir), vehicles)
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

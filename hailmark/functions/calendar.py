@@ -5,7 +5,7 @@ of the session time zone, which shifts times in a daylight-saving gap by an hour
 does, so the session time zone never changes a result.
 
 Date, hour and month are derived for every trip, and Spark's own functions for them cost more than
-the scan. So they are worked out by division.
+the scan. So they are worked out by division. A `timestamp` is always the name of a column.
 """
 
 from datetime import date, datetime
@@ -23,7 +23,7 @@ DAYS_PER_WEEK = 7
 MONTHS_PER_YEAR = 12
 ALL_TIME = "all"
 
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
 
 def wall_clock(time: date | datetime) -> Column:
@@ -31,17 +31,16 @@ def wall_clock(time: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{time.isoformat()}'")
 
 
-def clock_seconds(timestamp: ColumnOrName) -> Column:
+def clock_seconds(timestamp: str) -> Column:
     """Seconds since 1970 on the wall clock, without the fraction that the clock shows."""
-    timestamp = as_column(timestamp)
     # `unix_timestamp` cuts toward zero, which before 1970 is up to the next second.
-    rounded_up = (timestamp < wall_clock(_EPOCH)) & (clock_micros(timestamp) % 1_000_000 != 0)
-    return F.unix_timestamp(timestamp) - rounded_up.cast("int")
+    rounded_up = f"{timestamp} < {_EPOCH} AND extract(SECOND FROM {timestamp}) % 1 != 0"
+    return F.expr(f"unix_timestamp({timestamp}) - int({rounded_up})")
 
 
-def clock_micros(timestamp: ColumnOrName) -> Column:
+def clock_micros(timestamp: str) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    return quotient(as_column(timestamp) - wall_clock(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
+    return F.expr(f"({timestamp} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -49,15 +48,13 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("long")
 
 
-def date_of(timestamp: ColumnOrName) -> Column:
+def date_of(timestamp: str) -> Column:
     """The calendar date."""
-    timestamp = as_column(timestamp)
-    days = quotient(F.unix_timestamp(timestamp), SECONDS_PER_DAY).cast("int")
-    before_1970 = timestamp < wall_clock(_EPOCH)
-    return F.when(before_1970, timestamp.cast("date")).otherwise(F.date_from_unix_date(days))
+    by_division = f"date_from_unix_date(int(unix_timestamp({timestamp}) div {SECONDS_PER_DAY}))"
+    return F.expr(f"if({timestamp} < {_EPOCH}, date({timestamp}), {by_division})")
 
 
-def hour_of(timestamp: ColumnOrName) -> Column:
+def hour_of(timestamp: str) -> Column:
     """The hour of the day, 0 to 23."""
     since_midnight = F.pmod(clock_seconds(timestamp), F.lit(SECONDS_PER_DAY))
     return quotient(since_midnight, SECONDS_PER_HOUR).cast("int")
@@ -78,7 +75,7 @@ def week_start(day: ColumnOrName) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def _month_key(number: Column) -> Column:
+def _six_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 6, "0")
 
 
@@ -86,7 +83,12 @@ def year_month_of(day: ColumnOrName) -> Column:
     """A date's month key, yyyyMM as text."""
     number = F.year(day) * 100 + F.month(day)
     needs_padding = as_column(day) < F.expr("DATE'1000-01-01'")
-    return F.when(needs_padding, _month_key(number)).otherwise(number.cast("string"))
+    return F.when(needs_padding, _six_digits(number)).otherwise(number.cast("string"))
+
+
+def is_month_key(text: ColumnOrName) -> Column:
+    """Whether the text is four digits followed by 01 to 12."""
+    return as_column(text).rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
 
 
 def year_of_month(year_month: ColumnOrName = "year_month") -> Column:
@@ -100,10 +102,15 @@ def month_number(year_month: ColumnOrName = "year_month") -> Column:
     return quotient(key, 100) * MONTHS_PER_YEAR + key % 100 - 1
 
 
+def month_key(number: ColumnOrName) -> Column:
+    """The inverse of `month_number`."""
+    number = as_column(number)
+    return _six_digits(quotient(number, MONTHS_PER_YEAR) * 100 + number % MONTHS_PER_YEAR + 1)
+
+
 def following_month(year_month: ColumnOrName = "year_month") -> Column:
     """The key of the next calendar month."""
-    number = month_number(year_month) + 1
-    return _month_key(quotient(number, MONTHS_PER_YEAR) * 100 + number % MONTHS_PER_YEAR + 1)
+    return month_key(month_number(year_month) + 1)
 
 
 def enclosing_periods(year_month: ColumnOrName = "year_month") -> Column:

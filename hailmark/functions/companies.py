@@ -15,10 +15,10 @@ COMPANY_BY_LICENSE = {
 COMPANIES = sorted(COMPANY_BY_LICENSE.values())
 
 
-def company_of(license_code: ColumnOrName) -> Column:
-    """The company that holds exactly this licence code, else null."""
-    code = as_column(license_code)
-    return F.coalesce(*(F.when(code == known, name) for known, name in COMPANY_BY_LICENSE.items()))
+def company_of(license_column: str) -> Column:
+    """The company that holds exactly the licence code in that column, else null."""
+    cases = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in COMPANY_BY_LICENSE.items())
+    return F.expr(f"CASE {license_column} {cases} END")
 
 
 def company_number(company: ColumnOrName = "company") -> Column:

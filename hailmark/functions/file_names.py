@@ -6,6 +6,7 @@ A missing separator leaves the text whole; nothing is trimmed or changed in case
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hailmark.functions.calendar import is_month_key
 from hailmark.functions.columns import ColumnOrName, as_column
 
 SOURCE_PREFIX = "source/"
@@ -35,8 +36,7 @@ def file_month(file_name: ColumnOrName = "file_name") -> Column:
 def is_well_formed(file_name: ColumnOrName = "file_name") -> Column:
     """Whether the name holds a four-digit year and a month of that year. Never null."""
     month = file_month(file_name)
-    is_month = month.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
-    return F.coalesce(is_month & month.startswith(valid_year(file_name)), F.lit(False))
+    return F.coalesce(is_month_key(month) & month.startswith(valid_year(file_name)), F.lit(False))
 
 
 def target_key(file_name: ColumnOrName = "file_name") -> Column:

@@ -8,9 +8,7 @@ from hailmark.functions.columns import ColumnOrName, as_column
 from hailmark.functions.numbers import quotient
 
 
-def wait_seconds(
-    request: ColumnOrName = "request_ts", on_scene: ColumnOrName = "on_scene_ts"
-) -> Column:
+def wait_seconds(request: str = "request_ts", on_scene: str = "on_scene_ts") -> Column:
     """Seconds between the two times, each first cut to whole seconds. May be negative or null."""
     return clock_seconds(on_scene) - clock_seconds(request)
 

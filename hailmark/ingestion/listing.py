@@ -16,6 +16,23 @@ def _year_below(prefix: str) -> Column:
     return F.when(key.startswith(prefix), digits.try_cast("int"))
 
 
+def _objects(listing: DataFrame) -> DataFrame:
+    """Per key: its `versions`, the `size_bytes` of the latest and the `total_bytes` of all.
+
+    Rows of a key with the same time are one version, which has the greatest of their sizes.
+    """
+    return (
+        listing.groupBy("object_key", "last_modified")
+        .agg(F.max("size_bytes").alias("size"))
+        .groupBy("object_key")
+        .agg(
+            F.count("*").alias("versions"),
+            F.max_by("size", "last_modified").alias("size_bytes"),
+            F.sum("size").alias("total_bytes"),
+        )
+    )
+
+
 def latest_year_paths(listing: DataFrame) -> DataFrame:
     """One row: the greatest source year and the folders its analysis reads and writes, or nulls."""
     sources = listing.where(F.col("object_key").startswith(SOURCE_PREFIX))
@@ -44,13 +61,7 @@ def reconcile(catalog: DataFrame, log: DataFrame, listing: DataFrame) -> DataFra
         .agg(F.max("id").alias("dataset_id"), (F.count("logged") > 0).alias("logged"))
     )
     key = F.col("object_key")
-    stored = (
-        listing.where(key.startswith(SOURCE_PREFIX))
-        .groupBy("object_key", "last_modified")
-        .agg(F.max("size_bytes").alias("size"))
-        .groupBy("object_key")
-        .agg(F.count("*").alias("versions"), F.max_by("size", "last_modified").alias("size_bytes"))
-    )
+    stored = _objects(listing.where(key.startswith(SOURCE_PREFIX)))
     status = (
         F.when(F.isnull("dataset_id"), "stray")
         .when(F.isnull("versions") & F.col("logged"), "lost")
@@ -77,7 +88,11 @@ def year_freshness(listing: DataFrame) -> DataFrame:
     or a corrected older file, leaves its year 'stale' until a backfill. A year without a base
     table or without metrics is 'missing', any other 'current'.
     """
-    stages = {"landed_at": SOURCE_PREFIX, "preprocessed_at": BASE_PREFIX, "analyzed_at": METRICS_PREFIX}
+    stages = {
+        "landed_at": SOURCE_PREFIX,
+        "preprocessed_at": BASE_PREFIX,
+        "analyzed_at": METRICS_PREFIX,
+    }
     key = F.col("object_key")
     last_writes = (
         F.max(F.when(key.startswith(prefix), F.col("last_modified"))).alias(name)
@@ -95,3 +110,24 @@ def year_freshness(listing: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return having(years, "year", "landed_at").withColumn("status", status)
+
+
+def footprint(listing: DataFrame) -> DataFrame:
+    """Per area and year of the lake: its objects, their bytes, and the bytes of older versions.
+
+    Every daily run overwrites a year's outputs, so a versioned store fills up with what nobody
+    reads. Keys outside the year folders count under the null area and year.
+    """
+    years = {area: _year_below(area) for area in (SOURCE_PREFIX, BASE_PREFIX, METRICS_PREFIX)}
+    own_area = F.coalesce(*(F.when(year.isNotNull(), area) for area, year in years.items()))
+    current, total = (F.zeroifnull(F.sum(name)) for name in ("size_bytes", "total_bytes"))
+    return (
+        _objects(listing.where(~F.col("object_key").endswith("/")))
+        .groupBy(own_area.alias("area"), F.coalesce(*years.values()).alias("year"))
+        .agg(
+            F.count("*").alias("objects"),
+            F.sum("versions").alias("versions"),
+            current.alias("current_bytes"),
+            (total - current).alias("superseded_bytes"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailmark.ingestion import catalog, listing, log
+from hailmark.ingestion.catalog import BATCH_SIZE
 from hailmark.sources.tables import read_table, read_tables
 
 
@@ -11,14 +12,16 @@ def latest_dataset_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.cursor(read_table(spark, data_dir, "dataset_log"))
 
 
-def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_batch(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The catalog links that the next ingestion run will fetch."""
-    return catalog.after_cursor(*read_tables(spark, data_dir, "dataset_meta", "dataset_log"))
+    tables = read_tables(spark, data_dir, "dataset_meta", "dataset_log")
+    return catalog.after_cursor(*tables, batch_size)
 
 
-def pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_datasets(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Every catalog file not loaded yet, skipped failures included, in retry order."""
-    return catalog.retry_queue(*read_tables(spark, data_dir, "dataset_meta", "dataset_log"))
+    tables = read_tables(spark, data_dir, "dataset_meta", "dataset_log")
+    return catalog.retry_queue(*tables, batch_size)
 
 
 def dataset_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,11 @@ def fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.attempts(read_table(spark, data_dir, "dataset_log"))
 
 
+def fetch_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's fetch tasks were retried, refused or cut off."""
+    return log.daily_health(read_table(spark, data_dir, "dataset_log"))
+
+
 def latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year in the store and the folders of its analysis."""
     return listing.latest_year_paths(read_table(spark, data_dir, "lake_objects"))
@@ -55,3 +63,8 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source years have outputs older than their files and need a backfill."""
     return listing.year_freshness(read_table(spark, data_dir, "lake_objects"))
+
+
+def store_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes in each area and year of the store, and those that old versions still take."""
+    return listing.footprint(read_table(spark, data_dir, "lake_objects"))

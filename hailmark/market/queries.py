@@ -6,9 +6,9 @@ from hailmark.market import competition, share
 from hailmark.sources.tables import read_trips
 
 
-def share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily market share with a seven-day trend."""
-    return share.daily_shares(read_trips(spark, data_dir))
+def share_by_day(spark: SparkSession, data_dir: str, trend_days: int = 7) -> DataFrame:
+    """Daily market share with its trend over the last days."""
+    return share.daily_shares(read_trips(spark, data_dir), trend_days)
 
 
 def market_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,6 @@ def share_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.attribute_share_change(read_trips(spark, data_dir))
 
 
-def target_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's ten zones with the most competitors' trips to win, month by month."""
-    return competition.zones_to_win(read_trips(spark, data_dir))
+def target_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The zones where each company has the most competitors' trips to win, month by month."""
+    return competition.zones_to_win(read_trips(spark, data_dir), k)

@@ -28,7 +28,8 @@ WITH own AS (
     LEFT JOIN own n ON n.company = p.company AND n.pu_id = p.pu_id
         AND n.month_start = p.month_start + INTERVAL 1 MONTH
     WHERE loss > 0
-    QUALIFY row_number() OVER (PARTITION BY p.company, p.month_start ORDER BY loss DESC, p.pu_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY p.company, p.month_start ORDER BY loss DESC, p.pu_id) = 1
 )
 SELECT company, strftime(month_start, '%Y%m') AS year_month,
     100 * e.fraction AS prev_share_pct, 100 * coalesce(f.fraction, 0) AS share_pct,

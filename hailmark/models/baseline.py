@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailmark.functions.columns import record
@@ -18,14 +18,15 @@ MEANS_SCHEMA = schema_of(basis=STRING, company=STRING, pu_id=BIGINT, eta_sec=DOU
 _SCOPE = ("basis", "company", "pu_id")
 
 
+def _scope_on(basis: str) -> Column:
+    """The group that a trip belongs to on that basis; keys that the basis ignores are null."""
+    keys = {key: F.when(F.lit(key in BASES[basis]), F.col(key)) for key in BASES["zone"]}
+    return record(basis=F.lit(basis), **keys)
+
+
 def _wait_totals(trips: DataFrame, *by: str) -> DataFrame:
-    """Number and sum of the plausible waits on every basis; keys that a basis ignores are null."""
-    scopes = F.array(
-        *(
-            record(basis=F.lit(basis), **{key: F.when(F.lit(key in keys), F.col(key)) for key in _SCOPE[1:]})
-            for basis, keys in BASES.items()
-        )
-    )
+    """Number and sum of the plausible waits on every basis."""
+    scopes = F.array(*map(_scope_on, BASES))
     return (
         plausibly_timed_trips(trips)
         .groupBy("company", "pu_id", *by)

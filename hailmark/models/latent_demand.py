@@ -30,7 +30,8 @@ def estimate_requests(
         "est_requests_high": half_life_min * 30,
     }
     wait = F.col("wait_sec")
-    excess = F.when(wait.between(0, MAX_PLAUSIBLE_WAIT_SEC), F.greatest(wait - grace_min * 60, F.lit(0)))
+    is_plausible = wait.between(0, MAX_PLAUSIBLE_WAIT_SEC)
+    excess = F.when(is_plausible, F.greatest(wait - grace_min * 60, F.lit(0)))
     weights = (
         F.sum(F.pow(F.lit(2), F.col("excess") / half_life)).alias(name)
         for name, half_life in half_lives_sec.items()

@@ -39,17 +39,19 @@ def eta_upper_bound_model(
 
 
 def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2023, 8, 1)
+    spark: SparkSession, data_dir: str, first_day: date = date(2023, 8, 1), weeks: int = 4
 ) -> DataFrame:
-    """Each zone's daily requests four weeks ahead, beside the actual and a naive forecast."""
-    return forecast.forecast_demand(read_trips(spark, data_dir), first_day)
+    """Each zone's daily requests some weeks ahead, beside the actual and a naive forecast."""
+    return forecast.forecast_demand(read_trips(spark, data_dir), first_day, weeks)
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of zones with a like shape of demand over the day."""
-    return clusters.cluster_zones(read_trips(spark, data_dir))
+def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Groups of zones with a like shape of demand over the day."""
+    return clusters.cluster_zones(read_trips(spark, data_dir), k)
 
 
-def true_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def true_demand_estimate(
+    spark: SparkSession, data_dir: str, grace_min: float = 3.0, half_life_min: float = 20.0
+) -> DataFrame:
     """Monthly requests per zone with those lost to long waits, under an assumed rider patience."""
-    return latent_demand.estimate_requests(read_trips(spark, data_dir))
+    return latent_demand.estimate_requests(read_trips(spark, data_dir), grace_min, half_life_min)

@@ -50,9 +50,8 @@ def fit_fixed_effects(cells: DataFrame, factors: Sequence[str], absorbed: str) -
     `cells` has one row per combination of their non-null integer levels, with its number of
     `rows` and their `outcome_sum`. It is read twice, so pass a stored frame.
     """
-    sizes = (
-        cells.unpivot("rows", list(factors), "factor", "level").groupBy("factor", "level").sum("rows")
-    )
+    memberships = cells.unpivot("rows", list(factors), "factor", "level")
+    sizes = memberships.groupBy("factor", "level").sum("rows")
     levels = sorted(collect_bounded(sizes, "factor levels", MAX_LEVELS))
     index = {(factor, level): place for place, (factor, level, _) in enumerate(levels)}
     equations = _normal_equations(cells, factors, absorbed, index)

@@ -55,6 +55,7 @@ def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE)
         table.replace(
             untidy,
             spread_groups(table.read(untidy), table.partition_column, untidy, rows_per_task),
+            arranged=True,
             rows_per_file=max_rows_per_file,
             verify=partial(_check_row_counts, table.partition_column, untidy),
         )
@@ -63,9 +64,10 @@ def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE)
 
 def compact_base(base: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Compact the base table; returns each month's trips and its files before and after."""
-    before = compact(base, max_rows_per_file).select("year_month", F.col("files").alias("files_before"))
+    before = compact(base, max_rows_per_file).selectExpr("year_month", "files AS files_before")
     after = file_statistics(base).withColumnsRenamed({"rows": "trips", "files": "files_after"})
-    sources = base.read().groupBy("year_month").agg(F.count_distinct("file_name").alias("source_files"))
+    source_files = F.count_distinct("file_name").alias("source_files")
+    sources = base.read().groupBy("year_month").agg(source_files)
     figures = ("trips", "source_files", "files_before", "files_after", "largest_file_rows")
     return line_up([before, after, sources], ["year_month"]).select("year_month", *figures)
 

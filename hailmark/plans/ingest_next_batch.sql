@@ -7,5 +7,6 @@ WITH landed AS (
 ), done_after AS (
     SELECT id FROM completed_ids UNION SELECT id FROM landed WHERE landed_rows > 0
 )
-SELECT *, landed_rows > 0 AS completed, (SELECT coalesce(max(id), 1) FROM done_after) AS cursor_after
+SELECT *, landed_rows > 0 AS completed,
+    (SELECT coalesce(max(id), 1) FROM done_after) AS cursor_after
 FROM landed

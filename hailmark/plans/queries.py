@@ -15,7 +15,7 @@ from hailmark.ingestion.catalog import BATCH_SIZE
 from hailmark.ingestion.log import report_messages
 from hailmark.market.share import company_metrics
 from hailmark.operators.periods import with_values_at
-from hailmark.plans import publish, redelivery, yearly
+from hailmark.plans import history, publish, redelivery, yearly
 from hailmark.plans.ingest import IngestRun, landing_status
 from hailmark.plans.preprocess import preprocess
 from hailmark.runtime import new_workspace
@@ -28,6 +28,7 @@ from hailmark.sources.base_table import (
 )
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_tables import ZONE_RANKING, company_metrics_table, zone_ranking_table
+from hailmark.sources.publishers import PublishedTable
 from hailmark.sources.tables import read_deliveries, read_table, read_tables, read_trips, table_path
 from hailmark.trips import count_trips, count_with_on_scene
 from hailmark.zones.popularity import zone_counts, zone_ranking
@@ -63,8 +64,8 @@ def _lake_with_log(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _ingest_run(spark: SparkSession, data_dir: str) -> IngestRun:
-    catalog, published = read_tables(spark, data_dir, "dataset_meta", "trips")
-    return IngestRun(_lake_with_log(spark, data_dir), catalog, published)
+    catalog, raw = read_tables(spark, data_dir, "dataset_meta", "trips")
+    return IngestRun(_lake_with_log(spark, data_dir), catalog, PublishedTable(raw))
 
 
 def preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,14 @@ def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.read_metric(lake, metric_files.MARKET_SHARE, lake.store.years())
 
 
+def combine_yearly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse every year, then join their zone rankings so that January compares with December."""
+    lake, output = _lake_with_all_files(spark, data_dir), new_workspace(spark, "history")
+    yearly.backfill(lake, "initial")
+    history.publish_history(lake, output)
+    return metric_files.POPULAR_LOCATION.read(spark, output)
+
+
 def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the messages of the finished fetches to a copy of the ingest log."""
     log = _lake_with_log(spark, data_dir).log
@@ -143,7 +152,9 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("logged_at")
 
 
-def ingest_next_batch(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def ingest_next_batch(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Land and log the catalog files after the cursor."""
     return _ingest_run(spark, data_dir).next_batch(batch_size)
 
@@ -152,12 +163,12 @@ def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every pending file, in one run that stops early and one that resumes from the log."""
     first = _ingest_run(spark, data_dir)
     first.catch_up(files_per_step=BATCH_SIZE, max_steps=1)
-    IngestRun(first.lake, first.catalog, first.published).catch_up()
+    IngestRun(first.lake, first.catalog, first.publisher).catch_up()
     return landing_status(first.lake, first.catalog, read_table(spark, data_dir, "dataset_log"))
 
 
 def daily_ingest_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run on a store of the files loaded so far: land a batch, analyse the latest year."""
+    """The daily run on the files loaded so far: land a batch, then analyse the latest year."""
     run = _ingest_run(spark, data_dir)
     run.restore_store()
     return yearly.company_overview(run.lake, run.daily())
@@ -173,10 +184,10 @@ def merge_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the company metrics, apply the redelivered files to them and report what changed."""
     trips = read_trips(spark, data_dir)
-    history = company_metrics_table(spark, new_workspace(spark, "company-metrics"))
-    history.overwrite(company_metrics(trips))
+    metrics = company_metrics_table(spark, new_workspace(spark, "company-metrics"))
+    metrics.overwrite(company_metrics(trips))
     plan = redelivery.plan_redelivery(trips, read_deliveries(spark, data_dir))
-    return redelivery.upsert_history(history, plan)
+    return redelivery.upsert_history(metrics, plan)
 
 
 def refresh_popular_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hailmark.market.share import company_metrics
 from hailmark.months import Month, shift_months
 from hailmark.operators.keyed import with_change
 from hailmark.runtime import collect_bounded, cut_lineage, local_rows
-from hailmark.sources.base_table import LINEAGE_COLUMNS, base_rows
+from hailmark.sources.base_table import LINEAGE_COLUMNS, arrange_by_month, base_rows
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import STRING, TIMESTAMP, schema_of
 from hailmark.zones.popularity import rank_zones, zone_counts
@@ -26,10 +26,21 @@ MAX_EDITION_MONTHS = 100_000
 
 @dataclass(frozen=True)
 class Redelivery:
-    """The `months` that lose or gain trips, and all of their `trips` afterwards."""
+    """The `months` that lose or gain trips, the base rows `staying` there and those `arriving`."""
 
     months: set[Month]
-    trips: DataFrame
+    staying: DataFrame
+    arriving: DataFrame
+
+    @property
+    def trips(self) -> DataFrame:
+        """All trips of those months afterwards."""
+        return self.staying.unionByName(self.arriving)
+
+    def merge_into(self, base: PartitionedTable, change_id: str | None = None) -> None:
+        """Rewrite those months of the base table; its own rows lie by month and need no shuffle."""
+        rows = self.staying.unionByName(arrange_by_month(self.arriving))
+        base.replace(self.months, rows, change_id=change_id, arranged=True)
 
 
 @dataclass(frozen=True)
@@ -87,7 +98,7 @@ def plan_redelivery(
     }
     months = set().union(*(edition.months for edition in [*arriving.values(), *leaving.values()]))
     staying = current.where(is_any_of("year_month", months) & ~is_any_of("file_name", leaving))
-    return Redelivery(months, staying.unionByName(_rows_of(arriving, deliveries)))
+    return Redelivery(months, staying, _rows_of(arriving, deliveries))
 
 
 def upsert_history(history: PartitionedTable, redelivery: Redelivery) -> DataFrame:
@@ -101,7 +112,9 @@ def upsert_history(history: PartitionedTable, redelivery: Redelivery) -> DataFra
     return with_change(before, history.read(), ["company", "year_month"])
 
 
-def refresh_ranking(ranking: PartitionedTable, touched: set[Month], counts: DataFrame) -> set[Month]:
+def refresh_ranking(
+    ranking: PartitionedTable, touched: set[Month], counts: DataFrame
+) -> set[Month]:
     """Store new `zone_counts` for the `touched` months; returns all months it rewrote.
 
     The month after a touched one compares itself with it and is rewritten too. Its counts, and
@@ -132,5 +145,5 @@ def apply_deliveries(
         upsert_history(history, redelivery)
     if ranking:
         refresh_ranking(ranking, redelivery.months, zone_counts(redelivery.trips))
-    base.replace(redelivery.months, redelivery.trips)
+    redelivery.merge_into(base)
     return redelivery.months

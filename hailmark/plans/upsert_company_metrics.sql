@@ -6,7 +6,8 @@ WITH merged AS (
     FROM trips_after_updates
     GROUP BY company, year_month
 )
-SELECT coalesce(a.company, b.company) AS company, coalesce(a.year_month, b.year_month) AS year_month,
+SELECT coalesce(a.company, b.company) AS company,
+    coalesce(a.year_month, b.year_month) AS year_month,
     a.trips, a.share_pct, a.wait_min,
     CASE
         WHEN b.trips IS NULL THEN 'inserted'

@@ -7,6 +7,8 @@ from hailmark.functions.calendar import month_number, year_month_of
 from hailmark.functions.companies import company_of
 from hailmark.functions.file_names import file_month, is_well_formed
 from hailmark.functions.numbers import percent
+from hailmark.quality.validation import in_named_months, named_months
+from hailmark.runtime import cut_lineage
 from hailmark.trips import count_trips, having
 
 _GAPS = {
@@ -87,3 +89,42 @@ def column_coverage(raw: DataFrame) -> DataFrame:
         F.count_distinct("pulocationid").alias("pu_zones"),
         F.max("dolocationid").alias("max_do_id"),
     )
+
+
+def company_absences(trips: DataFrame) -> DataFrame:
+    """Every run of delivered months in which a company that had trips before has none.
+
+    A company left out of a file inflates all other shares without any error. The run is a 'gap'
+    if the company came back, and 'stopped' if it has not. Only months that a file is named for
+    count, so neither wrong clocks nor files still to come make a run.
+    """
+    counts = cut_lineage(count_trips(trips, "file_name", "company", "year_month"))
+    # The calendar bounds this list.
+    delivered = named_months(counts).select(F.array_sort(F.collect_list("year_month")))
+    active = (
+        having(in_named_months(counts), "company")
+        .groupBy("company", "year_month")
+        .agg(F.sum("trips").alias("trips_before"))
+    )
+    history = Window.partitionBy("company").orderBy("year_month")
+    neighbours = active.withColumns(
+        {
+            "back_in": F.lead("year_month").over(history),
+            "trips_after": F.lead("trips_before").over(history),
+        }
+    ).withColumn("delivered", delivered.scalar())
+    has_stopped = F.isnull("back_in")
+    missed = F.filter(
+        "delivered",
+        lambda month: (month > F.col("year_month")) & (has_stopped | (month < F.col("back_in"))),
+    )
+    runs = neighbours.withColumn("missed", missed).select(
+        "company",
+        F.array_min("missed").alias("first_month"),
+        F.array_max("missed").alias("last_month"),
+        F.size("missed").alias("months"),
+        F.when(has_stopped, "stopped").otherwise("gap").alias("kind"),
+        "trips_before",
+        "trips_after",
+    )
+    return runs.where(F.col("months") > 0)

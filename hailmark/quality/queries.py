@@ -22,6 +22,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.completeness_by_delay(read_trips(spark, data_dir))
 
 
+def missing_company_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered months from which a company is missing, and whether it came back."""
+    return audits.company_absences(read_trips(spark, data_dir))
+
+
 def month_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips left when only the months that the files are named for are kept."""
     return validation.named_month_counts(read_trips(spark, data_dir))

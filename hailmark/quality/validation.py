@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hailmark.functions.calendar import date_of, year_month_of
+from hailmark.functions.calendar import date_of, is_month_key, year_month_of
 from hailmark.functions.companies import company_of
 from hailmark.functions.file_names import file_month
 from hailmark.functions.waits import wait_seconds
-from hailmark.runtime import materialize, run_together
+from hailmark.runtime import cut_lineage, run_together
 from hailmark.sources.schemas import STRING, TRIPS
 from hailmark.trips import count_trips
 
@@ -17,19 +17,26 @@ ACCEPTED = "accepted"
 _QUARANTINE_SCHEMA = StructType([*TRIPS, StructField("verdict", STRING)])
 
 
+def named_months(trips: DataFrame) -> DataFrame:
+    """Each `year_month` that a file is named for. The calendar bounds them to 120,000."""
+    # Without the cut, Spark would move the parsing of the name down to every single trip.
+    names = cut_lineage(trips.select("file_name").distinct())
+    months = names.select(file_month().alias("year_month"))
+    return months.where(is_month_key("year_month")).distinct()
+
+
 def in_named_months(trips: DataFrame) -> DataFrame:
     """The decoded trips of the months that any of their files is named for.
 
     Drops the tiny extra months that wrong clocks make, but keeps rows that came a file late.
     """
-    names = trips.select("file_name").distinct()
-    months = materialize(names.select(file_month().alias("year_month")))
+    months = F.broadcast(named_months(trips))
     return trips.join(months, "year_month", "left_semi").select(trips.columns)
 
 
 def named_month_counts(trips: DataFrame) -> DataFrame:
     """Per month, the trips that `in_named_months` keeps and how many came in another's file."""
-    kept = in_named_months(count_trips(trips, "file_name", "year_month"))
+    kept = in_named_months(cut_lineage(count_trips(trips, "file_name", "year_month")))
     foreign = F.when(file_month() != F.col("year_month"), F.col("trips")).otherwise(0)
     return kept.groupBy("year_month").agg(
         F.sum("trips").alias("trips"), F.sum(foreign).alias("from_other_files")
@@ -52,7 +59,7 @@ def with_verdict(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, zones: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Overwrite one table with the sound trips, unchanged, and one with the rest and their verdicts.
+    """Overwrite one table with the sound trips, unchanged, and one with the rest and its verdicts.
 
     The sound trips go straight from scan to file. Only the few others are shuffled, so that they
     don't end up as a tiny file per task.

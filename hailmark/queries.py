@@ -1,12 +1,13 @@
 """The index of all queries: functions of a session and a data folder that return a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 # Each of these packages has a module `queries`, whose public functions are its queries.
 AREAS = (
@@ -31,3 +32,26 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def purpose_of(function: Callable) -> str:
+    """The first line of the function's docstring."""
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """What a query takes besides the session and the folder, each with its default."""
+    _, _, *others = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in others}
+
+
+def parse_parameters(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Texts like 'k=5' as keyword arguments for the query, each in the type of its default."""
+    defaults, arguments = parameters_of(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}")
+        kind = type(defaults[name])
+        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+    return arguments

@@ -1,20 +1,32 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line.
+
+Results depend on none of these settings, so the library also works in a session built elsewhere.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these, so the library also works in a session built elsewhere.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A task meets only a few months or files, so it keeps a writer open for each and does not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master and sizing come from spark-submit or from `settings`."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailmark.functions.calendar import year_of_month
+from hailmark.functions.file_names import file_month
 from hailmark.months import month_range
+from hailmark.sources.footers import distinct_layouts
 from hailmark.sources.partitioned import PartitionedTable
-from hailmark.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
+from hailmark.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, SchemaError, schema_of
 
 BASE_SCHEMA = schema_of(
     company=STRING,
@@ -23,12 +25,41 @@ BASE_SCHEMA = schema_of(
 # The file and edition a row came in, by which a corrected edition finds the rows it replaces.
 LINEAGE_COLUMNS = ("file_name", "delivered_at")
 
+# What the metrics' columns are called in base tables that keep the spelling of the raw files.
+_LEGACY_NAMES = {
+    "company": "Company",
+    "trip_date": "Date",
+    "pu_id": "PULocationID",
+    "do_id": "DOLocationID",
+    "request_ts": "request_datetime",
+    "on_scene_ts": "on_scene_datetime",
+}
+
+# Up to this many tasks, the small files that stray rows make are too few to be worth a second scan.
+MAX_TASKS_WITH_STRAYS = 64
+
 
 def base_table(spark: SparkSession, root: str) -> PartitionedTable:
     """The base table at `root`."""
     return PartitionedTable(spark, root, BASE_SCHEMA)
 
 
+def read_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trips of a base table, under this library's column names or under the legacy ones.
+
+    Raises `SchemaError` for any other table, which the declared schema would read as all nulls.
+    """
+    trips = base_table(spark, root).read()
+    for file, layout in distinct_layouts(spark, trips.inputFiles()[:1]).items():
+        stored = {name.lower() for name in layout.names}
+        if stored.issuperset(map(str.lower, _LEGACY_NAMES.values())):
+            types = {_LEGACY_NAMES.get(f.name, f.name): f.dataType for f in BASE_SCHEMA}
+            return PartitionedTable(spark, root, schema_of(**types)).read().toDF(*trips.columns)
+        if missing := sorted(_LEGACY_NAMES.keys() - stored):
+            raise SchemaError(f"{file}: not a base table, it lacks {', '.join(missing)}")
+    return trips
+
+
 def base_rows(trips: DataFrame) -> DataFrame:
     """Decoded trips as rows of the base table. First editions have no `delivered_at`."""
     if "delivered_at" not in trips.columns:
@@ -36,12 +67,25 @@ def base_rows(trips: DataFrame) -> DataFrame:
     return trips.select(BASE_SCHEMA.names)
 
 
+def arrange_by_month(rows: DataFrame) -> DataFrame:
+    """Base rows from a scan of monthly files, laid out to be written by month into few files.
+
+    About 99 in 100 rows are of the month that their file is named for. They stay in the task that
+    read them, so the table is never shuffled and a huge month is written by as many tasks as read
+    it. Only the strays are gathered, as each task would add a tiny file to each of their months.
+    """
+    if rows.rdd.getNumPartitions() <= MAX_TASKS_WITH_STRAYS:
+        return rows
+    is_at_home = F.col("year_month").eqNullSafe(file_month())
+    return rows.where(is_at_home).union(rows.where(~is_at_home).hint("rebalance", "year_month"))
+
+
 def write_by_year_and_month(trips: DataFrame, root: str) -> None:
     """Store decoded trips as `year=…/year_month=…`, in place of the months they fall in.
 
     All years share one root, so that one read can span them and a year is still one folder.
     """
-    rows = base_rows(trips).hint("rebalance", "year_month").withColumn("year", year_of_month())
+    rows = arrange_by_month(base_rows(trips)).withColumn("year", year_of_month())
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("year", "year_month").parquet(root)
 

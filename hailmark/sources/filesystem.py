@@ -1,8 +1,15 @@
 """Listing and renaming through Hadoop, so that any store Spark can write to will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(name: str) -> str:
+    """A file name in the form in which Spark's readers take it literally, not as a pattern."""
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", name)
+
+
 class Folder:
     """A folder in any store. Methods take paths relative to it; none of them deletes."""
 

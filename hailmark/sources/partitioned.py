@@ -1,5 +1,6 @@
 """A Parquet table with one folder per partition, maintained partition by partition."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -11,12 +12,18 @@ from hailmark.runtime import no_rows
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain `partitionBy` folders, which any Parquet reader can read."""
+    """Plain `partitionBy` folders, which any Parquet reader can read.
+
+    A write first rebalances its rows by partition, which splits a huge partition over many tasks
+    and packs small ones. Rows that are `arranged` already are written by the tasks they are in.
+    """
 
     spark: SparkSession
     root: str
@@ -41,21 +48,25 @@ class PartitionedTable:
         """Whether the table holds the change with that id."""
         return StagedChange(self.spark, self.root, change_id).is_published()
 
-    def overwrite(self, rows: DataFrame, *, keep_other_partitions: bool = False) -> None:
+    def overwrite(
+        self, rows: DataFrame, *, keep_other_partitions: bool = False, arranged: bool = False
+    ) -> None:
         """Write rows derived from elsewhere, in place of the table or just of their partitions."""
         self.recover()
         mode = "dynamic" if keep_other_partitions else "static"
-        writer = self._writer(rows).option("partitionOverwriteMode", mode)
-        writer.parquet(self.root)
+        self._writer(rows, arranged).option("partitionOverwriteMode", mode).parquet(self.root)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, change_id: str | None = None, *, arranged: bool = False
+    ) -> None:
         """Add rows. A second call with the same `change_id` does nothing."""
         change = StagedChange(self.spark, self.root, change_id)
         if change.is_published():
             return
-        self._writer(rows).parquet(change.path)
+        self._writer(rows, arranged).parquet(change.path)
         files = [f"{part}/{name}" for part in change.staged() for name in change.staged(part)]
         change.publish({file: file for file in files})
+        logger.info("appended %d files to %s", len(files), self.root)
 
     def replace(
         self,
@@ -63,17 +74,20 @@ class PartitionedTable:
         rows: DataFrame,
         *,
         change_id: str | None = None,
+        arranged: bool = False,
         rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make `rows`, which may derive from the table itself, the whole content of `partitions`.
 
         A partition that gets no rows disappears; the files of all others are left untouched.
-        `verify` sees the rows as written and may raise to call the change off. With
-        `rows_per_file`, the rows are written as the caller has distributed and sorted them.
+        `verify` sees the rows as written and may raise to call the change off.
         """
         change = StagedChange(self.spark, self.root, change_id)
-        self._writer(rows, rows_per_file).parquet(change.path)
+        writer = self._writer(rows, arranged)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(change.path)
         folders = {self._folder_name(partition) for partition in partitions}
         written = set(change.staged())
         if written - folders:
@@ -81,15 +95,15 @@ class PartitionedTable:
         if verify:
             verify(self.spark.read.schema(self.schema).parquet(change.path))
         change.publish({name: name if name in written else None for name in sorted(folders)})
+        logger.info("replaced %d partitions of %s", len(folders), self.root)
 
-    def _writer(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         rows = rows.select(self.schema.names)
-        if rows_per_file:
-            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        else:
-            # Adaptive execution splits a huge partition over many tasks and packs small ones.
-            writer = rows.hint("rebalance", self.partition_column).write
-        return writer.mode("overwrite").partitionBy(self.partition_column)
+        if not arranged:
+            rows = rows.hint("rebalance", self.partition_column)
+        # Static in any session, so that a replay inherits nothing that a stopped try has staged.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        return writer.partitionBy(self.partition_column)
 
     def _folder_name(self, partition: str | int | None) -> str:
         return f"{self.partition_column}={_NULL_PARTITION if partition is None else partition}"

@@ -6,17 +6,14 @@ wrong type only hours into a job. So the footer of every file is checked first.
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from hailmark.runtime import collect_bounded, local_rows
+from hailmark.sources.footers import distinct_layouts
 from hailmark.sources.schemas import (
     BIGINT,
     DOUBLE,
@@ -24,21 +21,28 @@ from hailmark.sources.schemas import (
     TIMESTAMP,
     TRIP_UPDATES,
     TRIPS,
-    schema_of,
+    SchemaError,
 )
 
 # Without these a row is no trip. Any other column may be absent from a file and is then null.
 REQUIRED_COLUMNS = ("hvfhs_license_num", "request_datetime", "pulocationid", "dolocationid")
 
-# One task reads this many footers; fewer than that are not worth a job.
-FOOTERS_PER_TASK = 256
-
-# Arrow's name for each Hadoop URI scheme that it can open.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
-
-
-class SchemaError(ValueError):
-    """A raw file cannot be read with the declared schema."""
+_NARROW_INTEGERS = (pa.int8(), pa.int16(), pa.int32())
+
+# The stored types that Spark reads as each declared type without loss.
+_READABLE_AS = {
+    STRING: (pa.string(), pa.large_string(), pa.string_view()),
+    BIGINT: (pa.null(), *_NARROW_INTEGERS, pa.uint32(), pa.int64()),
+    DOUBLE: (pa.null(), *_NARROW_INTEGERS, pa.float32(), pa.float64()),
+    TIMESTAMP: (pa.timestamp("ms"), pa.timestamp("us")),
+}
+
+# The metadata column is percent-encoded; `url_decode` alone would turn a '+' into a blank.
+_OWN_FILE_NAME = """
+    if(contains(_metadata.file_name, '%'),
+       url_decode(replace(_metadata.file_name, '+', '%2B')),
+       _metadata.file_name)
+"""
 
 
 def read_raw_trips(
@@ -56,30 +60,28 @@ def read_raw_trips(
     declared = [field for field in TRIP_UPDATES if field.name in (*columns, "file_name")]
     reader = spark.read.option("recursiveFileLookup", True)
     trips = reader.schema(StructType(declared)).parquet(path)
-    layouts = _distinct_layouts(spark, sorted(trips.inputFiles()))
+    layouts = distinct_layouts(spark, trips.inputFiles())
+    others = _other_columns(layouts.values(), trips.columns) if keep_others else []
     problems = [
         f"{file}: {problem}"
-        for file, layout in layouts.items()
-        for problem in _problems(layout, declared)
+        for file, layout in sorted(layouts.items())
+        for problem in _problems(layout, declared + others)
     ]
     if problems:
         raise SchemaError("\n".join(problems))
-    if keep_others:
-        others = _other_columns(layouts.values(), trips.columns)
+    if others:
         trips = reader.schema(StructType(declared + others)).parquet(path)
     return with_file_name(trips)
 
 
 def with_file_name(scan: DataFrame) -> DataFrame:
     """Give rows that carry no `file_name` the name of the file they are read from."""
-    # The metadata column is percent-encoded; `url_decode` alone would turn a '+' into a blank.
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return scan.withColumn("file_name", F.coalesce("file_name", own_name))
+    return scan.withColumn("file_name", F.coalesce("file_name", F.expr(_OWN_FILE_NAME)))
 
 
 def _problems(layout: pa.Schema, declared: Sequence[StructField]) -> Iterator[str]:
     for field in declared:
-        found = [column.type for column in layout if column.name.lower() == field.name]
+        found = _stored_types([layout], field.name)
         if len(found) > 1:
             yield f"column {field.name} occurs in {len(found)} spellings"
         elif found and not _is_readable(found[0], field.dataType):
@@ -88,61 +90,30 @@ def _problems(layout: pa.Schema, declared: Sequence[StructField]) -> Iterator[st
             yield f"required column {field.name} is missing"
 
 
+def _stored_types(layouts: Collection[pa.Schema], name: str) -> list[pa.DataType]:
+    columns = (column for layout in layouts for column in layout)
+    return [column.type for column in columns if column.name.lower() == name.lower()]
+
+
 def _is_readable(found: pa.DataType, declared: DataType) -> bool:
-    """Whether Spark reads a column of the type found as the declared type without loss."""
     if pa.types.is_dictionary(found):
         found = found.value_type
-    narrow_integers = [pa.int8(), pa.int16(), pa.int32()]
-    readable = {
-        STRING: [pa.string(), pa.large_string(), pa.string_view()],
-        BIGINT: [*narrow_integers, pa.uint32(), pa.int64()],
-        DOUBLE: [*narrow_integers, pa.float32(), pa.float64()],
-        TIMESTAMP: [pa.timestamp("ms"), pa.timestamp("us")],
-    }
-    return found in readable[declared]
+    if declared in _READABLE_AS:
+        return found in _READABLE_AS[declared]
+    return from_arrow_type(found, prefer_timestamp_ntz=True) == declared
 
 
 def _other_columns(layouts: Collection[pa.Schema], known: Collection[str]) -> list[StructField]:
-    columns = {
-        column.name.lower(): column
+    """The undeclared columns that hold any values, each in the type that fits the most layouts."""
+    spellings = {
+        column.name.lower(): column.name
         for layout in layouts
         for column in layout
         if column.name.lower() not in known and not pa.types.is_null(column.type)
-    }
-    return [
-        StructField(column.name, from_arrow_type(column.type, prefer_timestamp_ntz=True))
-        for column in columns.values()
-    ]
+    }.values()
+    return [StructField(name, _common_type(_stored_types(layouts, name))) for name in spellings]
 
 
-def _distinct_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, pa.Schema]:
-    """Each different schema among `files`, under the first file that has it."""
-    if files and urlsplit(files[0]).scheme not in _ARROW_SCHEMES:
-        # Works with any store that Spark can read, but takes a small job per file.
-        inferred = {spark.read.parquet(unquote(file)).schema: file for file in reversed(files)}
-        return {file: to_arrow_schema(schema) for schema, file in inferred.items()}
-    if len(files) <= FOOTERS_PER_TASK:
-        examples = {_read_layout(file): file for file in reversed(files)}.items()
-    else:
-        listing = local_rows(spark, ({"file": file} for file in files), schema_of(file=STRING))
-        footers = listing.repartition(len(files) // FOOTERS_PER_TASK + 1).mapInArrow(
-            _add_layouts, "file string, layout binary"
-        )
-        examples = collect_bounded(footers.groupBy("layout").agg(F.min("file")), "file layouts")
-    return {file: pa.ipc.read_schema(pa.py_buffer(layout)) for layout, file in examples}
-
-
-def _add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_read_layout(file) for file in batch["file"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.binary()))
-
-
-def _read_layout(file: str) -> bytes:
-    uri = urlsplit(file)
-    store, path = FileSystem.from_uri(uri._replace(scheme=_ARROW_SCHEMES[uri.scheme]).geturl())
-    try:
-        layout = pq.read_schema(path, filesystem=store)
-    except pa.ArrowInvalid as error:
-        raise SchemaError(f"{file}: not a Parquet file") from error
-    return layout.remove_metadata().serialize().to_pybytes()
+def _common_type(stored: Sequence[pa.DataType]) -> DataType:
+    candidates = [from_arrow_type(found, prefer_timestamp_ntz=True) for found in stored]
+    return max(candidates, key=lambda kind: sum(_is_readable(found, kind) for found in stored))

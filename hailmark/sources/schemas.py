@@ -23,6 +23,10 @@ DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 
 
+class SchemaError(ValueError):
+    """A file or table cannot be read with its declared schema."""
+
+
 def schema_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -1,6 +1,11 @@
-"""The store of landed raw files: `ROOT/YEAR/FILE_NAME/`, a folder of Parquet parts per file."""
+"""The store of landed raw files: `ROOT/YEAR/FILE_NAME`.
+
+Landing writes each file as a folder of Parquet parts. A plain Parquet file that some other tool
+has copied to such a path is read just the same.
+"""
 
 import hashlib
+import logging
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -12,9 +17,12 @@ from pyspark.sql import functions as F
 from hailmark.functions.file_names import valid_year
 from hailmark.runtime import collect_bounded, no_rows
 from hailmark.sources.filesystem import Folder
+from hailmark.sources.raw_files import with_file_name
 from hailmark.sources.schemas import BIGINT, INT, STRING, TRIPS, schema_of
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
 
+logger = logging.getLogger(__name__)
+
 # Takes the place of the year for files whose name holds none.
 NO_YEAR_FOLDER = "unrouted"
 
@@ -55,6 +63,7 @@ class SourceStore:
             raise RuntimeError("two file names share a landing slot; land them one after the other")
         paths = {name: stored_path(year, name) for name, _, year in files}
         change.publish({paths[name]: f"landing_slot={slot}" for name, slot, _ in files})
+        logger.info("landed %d files in %s", len(paths), self.root)
         return paths
 
     def recover(self) -> None:
@@ -86,4 +95,5 @@ class SourceStore:
         present = [f"{self.root}/{path}" for path in sorted(set(paths)) if folder.exists(path)]
         if not present:
             return no_rows(self.spark, TRIPS)
-        return self.spark.read.schema(TRIPS).option("recursiveFileLookup", True).parquet(*present)
+        reader = self.spark.read.schema(TRIPS).option("recursiveFileLookup", True)
+        return with_file_name(reader.parquet(*present))

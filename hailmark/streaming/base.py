@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hailmark.plans.redelivery import plan_redelivery
-from hailmark.sources.base_table import base_rows
+from hailmark.sources.base_table import arrange_by_month, base_rows
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.streaming.files import for_new_rows
 
@@ -14,7 +14,11 @@ def append_to_base(trips: DataFrame, base: PartitionedTable, checkpoint: str) ->
     Spark's file sink would do that too, but it ties the table to a log of its own files, after
     which neither a merge nor a compaction could touch it.
     """
-    for_new_rows(base_rows(trips), checkpoint, base.append)
+
+    def append(batch: DataFrame, change_id: str) -> None:
+        base.append(arrange_by_month(batch), change_id, arranged=True)
+
+    for_new_rows(base_rows(trips), checkpoint, append)
 
 
 def apply_editions(deliveries: DataFrame, base: PartitionedTable, checkpoint: str) -> None:
@@ -27,6 +31,6 @@ def apply_editions(deliveries: DataFrame, base: PartitionedTable, checkpoint: st
     def apply(batch: DataFrame, change_id: str) -> None:
         if not base.has_applied(change_id):
             plan = plan_redelivery(base.read(missing_ok=True), batch, in_parts=True)
-            base.replace(plan.months, plan.trips, change_id=change_id)
+            plan.merge_into(base, change_id)
 
     for_new_rows(base_rows(deliveries), checkpoint, apply)

@@ -3,15 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hailmark.runtime import cached
-from hailmark.sources.filesystem import Folder
+from hailmark.sources.filesystem import Folder, escape_glob
 from hailmark.sources.raw_files import with_file_name
 from hailmark.sources.schemas import TRIP_UPDATES
 from hailmark.trips import decode_trips
 
+# Totals per month or dataset are megabytes however many rows they count. Left to itself, Spark
+# would keep a state store for each of the cluster's shuffle partitions and commit all every batch.
+STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -20,7 +26,7 @@ def stream_files(
     if Folder(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
+        path = f"{parent}{slash}{{{escape_glob(name)}}}"
     # By default Spark ignores files whose modification time is a week behind the newest.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
@@ -35,11 +41,7 @@ def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream until all waiting files are in."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _await_end(_start(writer, checkpoint))
 
 
 def for_new_rows(
@@ -54,14 +56,40 @@ def for_new_rows(
     drain(stream.writeStream.foreachBatch(apply_with_id), checkpoint)
 
 
-def for_changed_totals(totals: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None]) -> None:
+def for_changed_totals(
+    totals: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame], None],
+    state_partitions: int = STATE_PARTITIONS,
+) -> None:
     """Call `apply` with the rows of a streaming aggregate that each batch has changed.
 
-    They hold the totals since the start of the stream, so storing them twice does no harm.
+    They hold the totals since the start of the stream, so storing them twice does no harm. The
+    scan is as parallel as ever: each of its tasks sends just its own totals to the state.
     """
 
     def apply_cached(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
             apply(changed)
 
-    drain(totals.writeStream.outputMode("update").foreachBatch(apply_cached), checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(apply_cached)
+    # A stream copies the session's settings as it starts, so the session gets its own value back.
+    settings = totals.sparkSession.conf
+    own_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        query = _start(writer, checkpoint)
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, own_partitions)
+    _await_end(query)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _await_end(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

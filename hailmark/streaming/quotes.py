@@ -12,7 +12,7 @@ QUOTES = schema_of(
 
 
 def store_mean_waits(history: DataFrame, path: str) -> None:
-    """Store the means of past trips. Quotes repeat after a restart only while these stay as they are."""
+    """Store the means of past trips. A replayed batch quotes the same while these are unchanged."""
     mean_waits(history).write.mode("overwrite").parquet(path)
 
 

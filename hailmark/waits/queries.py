@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailmark.sources.tables import read_trips
-from hailmark.waits import comparison, congestion, monthly, profiles
+from hailmark.waits import comparison, congestion, monthly, options, profiles
 
 
 def wait_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def wait_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.weekly_profile(read_trips(spark, data_dir))
 
 
+def wait_by_ride_option(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often shared and wheelchair requests are granted, and how much longer they wait."""
+    return options.option_service(read_trips(spark, data_dir))
+
+
 def wait_gap_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a company arrives later than its competitors."""
     return comparison.gap_to_rivals(read_trips(spark, data_dir))
@@ -56,9 +61,9 @@ def wait_revenue_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.wait_against_revenue(read_trips(spark, data_dir))
 
 
-def wait_by_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How waits hold up when the zone had many requests in the last 15 minutes."""
-    return congestion.waits_by_load(read_trips(spark, data_dir))
+def wait_by_zone_load(spark: SparkSession, data_dir: str, lookback_min: int = 15) -> DataFrame:
+    """How waits hold up when the zone had many requests in the minutes before."""
+    return congestion.waits_by_load(read_trips(spark, data_dir), lookback_min)
 
 
 def peak_waiting_requests(spark: SparkSession, data_dir: str) -> DataFrame:

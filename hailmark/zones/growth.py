@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import following_month, hour_of
+from hailmark.functions.calendar import hour_of, year_month_of
 from hailmark.functions.columns import record
 from hailmark.functions.companies import company_name, company_number
 from hailmark.functions.numbers import exact_product, percent
@@ -12,24 +12,30 @@ from hailmark.trips import count_trips, having
 
 
 def growth_sources(trips: DataFrame) -> DataFrame:
-    """For each zone that grew in a month: the company, hour and destination that gained most."""
-    dimensions = [
-        company_number().alias("company"),
-        hour_of("request_ts").cast("long").alias("hour"),
-        F.col("do_id").alias("destination"),
-    ]
-    facets = having(trips, "request_ts", "pu_id").unpivot(
-        ["year_month", "pu_id"], dimensions, "dimension", "value"
-    )
-    keys = ["pu_id", "dimension", "value"]
-    changes = now_and_before(
-        count_trips(facets, "year_month", *keys), keys, "year_month", following_month()
+    """For each zone that grew in a month: the company, hour and destination that gained most.
+
+    Every trip is counted once per dimension, so all keys stay numbers until the winners are known.
+    """
+    dimensions = {
+        "company": company_number(),
+        "hour": hour_of("request_ts"),
+        "destination": F.col("do_id"),
+    }
+    facet_values = F.posexplode(F.array(*dimensions.values())).alias("facet", "value")
+    facets = (
+        having(trips, "request_ts", "pu_id")
+        .withColumn("month", F.trunc("trip_date", "month"))
+        .select("month", "pu_id", facet_values)
     )
+    keys = ["pu_id", "facet", "value"]
+    counts = count_trips(facets, "month", *keys)
     gain = F.col("now") - F.col("before")
     candidate = F.when((gain > 0) & F.isnotnull("value"), record(loss=-gain, value="value"))
     grown = (
-        changes.groupBy("year_month", "pu_id", "dimension")
+        now_and_before(counts, keys, "month", F.add_months("month", 1))
+        .groupBy("month", "pu_id", "facet")
         .agg(
+            F.get(F.lit(list(dimensions)), "facet").alias("dimension"),
             F.min(candidate).alias("best"),
             F.sum(gain).alias("zone_gain"),
             F.sum("before").alias("zone_before"),
@@ -39,7 +45,7 @@ def growth_sources(trips: DataFrame) -> DataFrame:
     value = F.col("best.value")
     label = F.when(F.col("dimension") == "company", company_name(value))
     return grown.select(
-        "year_month",
+        year_month_of("month").alias("year_month"),
         "pu_id",
         "dimension",
         label.otherwise(value.cast("string")).alias("top_value"),

@@ -30,8 +30,9 @@ def busiest_zones(ranking: DataFrame, k: int = 10) -> DataFrame:
     """The first `k` zones of each month of a ranking, each with its lead over the next."""
     order = [F.desc("trips"), "pu_id"]
     runner_up = F.lead("trips").over(Window.partitionBy("year_month").orderBy(*order))
-    zones = having(ranking, "year_month", "pu_id").withColumn("lead_trips", F.col("trips") - runner_up)
-    return top_k(zones, ["year_month"], order, k).select(
+    zones = having(ranking, "year_month", "pu_id")
+    leads = zones.withColumn("lead_trips", F.col("trips") - runner_up)
+    return top_k(leads, ["year_month"], order, k).select(
         "year_month", "pos", "pu_id", "trips", "rank", "share_pct", "lead_trips"
     )
 

@@ -11,14 +11,14 @@ def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.zone_ranking(read_trips(spark, data_dir))
 
 
-def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten busiest pick-up zones and their leads."""
-    return popularity.busiest_zones(_ranking(spark, data_dir))
+def top_locations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each month's busiest pick-up zones and their leads."""
+    return popularity.busiest_zones(_ranking(spark, data_dir), k)
 
 
-def top_risers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten zones that climbed the most ranks."""
-    return risers.steepest_climbs(_ranking(spark, data_dir))
+def top_risers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The zones that climbed the most ranks in each month."""
+    return risers.steepest_climbs(_ranking(spark, data_dir), k)
 
 
 def significant_risers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def riser_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return risers.staying_power(_ranking(spark, data_dir))
 
 
-def top_rank_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken runs of months in the top ten."""
-    return risers.streaks_at_the_top(_ranking(spark, data_dir))
+def top_rank_streaks(spark: SparkSession, data_dir: str, worst_rank: int = 10) -> DataFrame:
+    """Unbroken runs of months at the top of the ranking."""
+    return risers.streaks_at_the_top(_ranking(spark, data_dir), worst_rank)
 
 
 def zone_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,11 @@ def zone_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.growth_sources(read_trips(spark, data_dir))
 
 
-def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a zone's share of requests is over three times its recent level."""
-    return growth.surges(read_trips(spark, data_dir))
+def demand_surges(
+    spark: SparkSession, data_dir: str, baseline_days: int = 28, factor: int = 3
+) -> DataFrame:
+    """Days on which a zone's share of requests jumps far above its recent level."""
+    return growth.surges(read_trips(spark, data_dir), baseline_days, factor)
 
 
 def weekly_dropoff_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_ranking(read_trips(spark, data_dir))
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes with at least a thousandth of a company's trips."""
-    return routes.heavy_routes(read_trips(spark, data_dir))
+def approx_heavy_routes(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+    """Each company's heavily used routes over the whole history."""
+    return routes.heavy_routes(read_trips(spark, data_dir), one_in)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH facets AS (
     SELECT month_start, pu_id, 'company' AS dimension, company AS top_value, 0 AS number
     FROM decoded_trips
     UNION ALL
-    SELECT month_start, pu_id, 'hour', hour(request_ts)::VARCHAR, hour(request_ts) FROM decoded_trips
+    SELECT month_start, pu_id, 'hour', hour(request_ts)::VARCHAR, hour(request_ts)
+    FROM decoded_trips
     UNION ALL
     SELECT month_start, pu_id, 'destination', do_id::VARCHAR, do_id FROM decoded_trips
 ), signed AS (

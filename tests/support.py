@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -92,6 +93,13 @@ def data_files(root: str | Path) -> dict[str, int]:
     }
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -110,7 +118,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls first and floats last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in fields], null_placement="at_start")
+    order = [(field.name, "ascending") for field in fields]
+    table = table.sort_by(order, null_placement="at_start")
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from hailmark.cli import main
 from hailmark.commands import COMMANDS
+from hailmark.functions.messages import UPLOAD_COMPLETED
 from tests.support import rows_of, trip, write_file, write_tables
 
 MONTHS = ["2021-12", "2022-01", "2022-02"]
@@ -32,7 +33,10 @@ def cli(spark, tmp_path):
 
 @pytest.fixture
 def read(spark, tmp_path):
-    return lambda folder, *columns: rows_of(spark.read.parquet(f"{tmp_path}/{folder}").select(*columns))
+    def read_columns(folder, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/{folder}").select(*columns))
+
+    return read_columns
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -53,6 +57,19 @@ def test_from_published_files_to_yearly_metrics(cli, read, tmp_path):
     cli("backfill --lake @/lake --name all")
     assert read("lake/source/2022/rides_2022-02.parquet", "airport_fee") == [(2.5,), (2.5,)]
     assert len(list(tmp_path.glob("lake/output/analyze/*/*/_SUCCESS"))) == 8
+    cli("combine-years --lake @/lake --output @/history")
+    (ranking,) = tmp_path.glob("history/popular_location/*.csv")
+    assert ranking.read_text().splitlines()[2] == "202201,1,2,100.0,1,100.0,1,0.0,0"
+
+
+def test_ingestion_goes_on_from_an_imported_log(cli, tmp_path):
+    done = {"dataset_id": 2, "message": UPLOAD_COMPLETED}
+    write_file(tmp_path / "old_log.parquet", "dataset_log", [done])
+    for _ in range(2):
+        cli("import-log --src @/old_log.parquet --lake @/lake")
+    assert len(list(tmp_path.glob("lake/dataset_log/append-*"))) == 1
+    cli("ingest --lake @/lake --catalog @/dataset_meta.parquet --published @/published")
+    assert [file.name for file in tmp_path.glob("lake/source/2*/*")] == ["rides_2022-02.parquet"]
 
 
 def test_single_jobs_and_models(cli, read, tmp_path):
@@ -78,7 +95,8 @@ def test_keeping_tables_current(cli, read, tmp_path):
     cli(f"apply-deliveries {tables} --src @/corrected.parquet --delivered-at 2024-01-01T06:00")
     cli("compact --base @/base")
     expected = [(202112, 2), (202201, 3), (202202, 2)]
-    assert read("history", "year_month", "trips") == read("ranking", "year_month", "trips") == expected
+    assert read("history", "year_month", "trips") == expected
+    assert read("ranking", "year_month", "trips") == expected
 
 
 def test_quarantine_and_queries(cli, read):
@@ -88,3 +106,11 @@ def test_quarantine_and_queries(cli, read):
     assert read("batch", "id") == [(1,), (2,)]
     with pytest.raises(SystemExit, match="'nothing' is none of"):
         cli("query --name nothing --data @")
+
+
+def test_a_query_takes_parameters(cli, read):
+    cli("query --name next_batch --data @ --output @/batch --param batch_size=3")
+    assert read("batch", "id") == [(1,), (2,), (3,)]
+    cli("query --name zone_demand_forecast --data @ --param first_day=2022-02-01 --param weeks=1")
+    with pytest.raises(SystemExit, match="next_batch has no parameter 'k'"):
+        cli("query --name next_batch --data @ --param k=3")

@@ -28,7 +28,8 @@ def test_flow_rank_is_each_months_stationary_distribution(spark, data_dir):
     for month, edges in sorted(months.items()):
         starts, ends = (Counter(pair[side] for pair in edges.elements()) for side in (0, 1))
         for zone, score in brute_force.stationary_distribution(edges).items():
-            expected.append((month, zone, starts[zone], ends[zone], pytest.approx(score, abs=1e-11)))
+            near_score = pytest.approx(score, abs=1e-11)
+            expected.append((month, zone, starts[zone], ends[zone], near_score))
     result = zone_flow_rank(spark, data_dir)
     assert result.columns == ["year_month", "zone_id", "out_trips", "in_trips", "score"]
     assert rows_of(result) == expected
@@ -39,7 +40,7 @@ def test_travel_times_are_shortest_paths_over_median_legs(spark, data_dir):
     paths = brute_force.all_shortest_paths(legs)
     result = zone_travel_times(spark, data_dir)
     assert result.columns == ["from_id", "to_id", "best_sec", "legs", "direct_sec"]
-    assert rows_of(result) == [(*pair, *path, legs.get(pair)) for pair, path in sorted(paths.items())]
+    assert rows_of(result) == [(*pair, *paths[pair], legs.get(pair)) for pair in sorted(paths)]
 
 
 def test_rebalancing_stays_within_each_zones_balance_and_leaves_nothing_movable(spark, data_dir):

@@ -1,6 +1,7 @@
 """Column expressions on single, hand-picked values."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tests.support import rows_of
 
 @pytest.fixture
 def value(spark):
-    return lambda column: spark.range(1).select(column).first()[0]
+    """Evaluates an expression on one row, whose columns are given by name."""
+    return lambda column, **row: spark.range(1).withColumns(row).select(column).first()[0]
 
 
 def at(text):
@@ -35,9 +37,9 @@ def at(text):
     ],
 )
 def test_licence_codes_decode_exactly(value, code, company):
-    decoded = company_of(F.lit(code))
-    assert value(decoded) == company
-    assert value(company_name(company_number(decoded))) == company
+    decoded = company_of("code")
+    assert value(decoded, code=F.lit(code)) == company
+    assert value(company_name(company_number(decoded)), code=F.lit(code)) == company
 
 
 def test_whole_minutes_round_half_away_from_zero(spark):
@@ -59,14 +61,16 @@ def test_whole_minutes_round_half_away_from_zero(spark):
 def test_waits_cut_each_time_to_seconds_and_know_no_daylight_saving(
     value, requested, on_scene, seconds
 ):
-    assert value(waits.wait_seconds(at(requested), at(on_scene))) == seconds
+    wait = value(waits.wait_seconds(), request_ts=at(requested), on_scene_ts=at(on_scene))
+    assert wait == seconds
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Apia", "Asia/Kathmandu"])
 def test_calendar_ignores_the_session_time_zone(value, settings, zone):
     settings({"spark.sql.session.timeZone": zone})
     skipped_in_apia = at("2011-12-30 23:45:10.5")
-    day, hour = calendar.date_of(skipped_in_apia), calendar.hour_of(skipped_in_apia)
+    value = partial(value, asked_at=skipped_in_apia)
+    day, hour = calendar.date_of("asked_at"), calendar.hour_of("asked_at")
     assert value(day) == date(2011, 12, 30)
     assert value(calendar.at_hour(day, hour)) == datetime(2011, 12, 30, 23)
     assert value(calendar.week_start(day)) == date(2011, 12, 26)
@@ -105,8 +109,8 @@ def test_products_of_huge_counts_are_exact(value):
 @pytest.mark.parametrize(
     ("link", "key", "month", "well_formed"),
     [
-        ("https://h/a-b_c/rides_2019-02.parquet", "source/2019/rides_2019-02.parquet", "201902", True),
-        ("https://h/hv-rides_2024-03.parquet", "source/hv/hv-rides_2024-03.parquet", "202403", False),
+        ("https://h/a-b_c/hv_2019-02.parquet", "source/2019/hv_2019-02.parquet", "201902", True),
+        ("https://h/hv-x_2024-03.parquet", "source/hv/hv-x_2024-03.parquet", "202403", False),
         ("rides_2024-13.parquet", "source/2024/rides_2024-13.parquet", "202413", False),
         ("https://h/", "source//", "", False),
         (None, None, None, False),
@@ -120,7 +124,8 @@ def test_links_are_routed_by_their_file_name(value, link, key, month, well_forme
 
 
 def test_messages_are_read_as_they_are_written(value):
-    receipt = messages.render(messages.CHUNK_RECEIPT, F.lit(7), messages.escape_quotes(F.lit('"a\\')))
+    etag = messages.escape_quotes(F.lit('"a\\'))
+    receipt = messages.render(messages.CHUNK_RECEIPT, F.lit(7), etag)
     assert value(receipt) == r'{"PartNumber": 7, "ETag": "\"a\\"}'
     assert value(messages.number_in(messages.CHUNK_RECEIPT, receipt)) == 7
     assert value(messages.number_in(messages.CHUNK_RECEIPT, F.substring(receipt, 1, 30))) is None

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from hailmark.functions.messages import FETCH_ENDED, FETCH_STARTED, UPLOAD_COMPLETED
@@ -12,11 +14,13 @@ from hailmark.ingestion.log import attempts
 from hailmark.plans import ingest
 from hailmark.plans.ingest import IngestRun
 from hailmark.runtime import local_rows
+from hailmark.sources.database import read_records
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.lake import Lake
-from hailmark.sources.schemas import DATASET_LOG, DATASET_META
+from hailmark.sources.publishers import PublishedFolder, PublishedTable
+from hailmark.sources.schemas import DATASET_LOG, DATASET_META, SchemaError
 from hailmark.sources.source_store import SourceStore
-from tests.support import data_files, raw_frame, rows_of, stopped_at, trip
+from tests.support import data_files, raw_frame, rows_of, stopped_at, trip, write_file
 
 MONTHS = ["2021-11", "2021-12", "2022-01", "2022-02", "2022-03", "2021-11"]
 SIZES = {"2021-11": 1, "2021-12": 2, "2022-02": 4, "2022-03": 5}
@@ -32,7 +36,8 @@ def catalog(spark):
 @pytest.fixture
 def run(spark, catalog, tmp_path):
     trips = [trip(f"{month}-01") for month, size in SIZES.items() for _ in range(size)]
-    return IngestRun(Lake(spark, str(tmp_path)), catalog, raw_frame(spark, trips), datetime(2024, 1, 1))
+    publisher = PublishedTable(raw_frame(spark, trips))
+    return IngestRun(Lake(spark, str(tmp_path)), catalog, publisher, datetime(2024, 1, 1))
 
 
 def next_day(run):
@@ -111,3 +116,34 @@ def test_a_daily_run_stopped_after_landing_resumes_with_the_analysis(run):
     assert run.daily() == [2021]
     assert data_files(run.lake.store.root) == landed
     assert next_day(run).daily() == [2022]
+
+
+def test_a_folder_of_files_is_read_only_where_asked(spark, tmp_path):
+    odd_name = "a [1]{2,3}*%20_2022-01.parquet"
+    for name in (odd_name, "a 12%20_2022-01.parquet", "b.parquet"):
+        write_file(tmp_path / name, "trips", [trip(file_name=None)])
+    raw = PublishedFolder(spark, str(tmp_path)).read({odd_name, "absent.parquet", "", ".."})
+    assert len(raw.inputFiles()) == 1
+    assert rows_of(raw.select("file_name")) == [(odd_name,)]
+
+
+def test_a_broken_file_stays_pending_and_does_not_stop_the_others(spark, run, tmp_path, caplog):
+    folder = tmp_path / "published"
+    write_file(folder / "rides_2022-02.parquet", "trips", [trip("2022-02-01")])
+    (folder / "rides_2021-12.parquet").write_text("Made up for the test: an error page.")
+    replace(run, publisher=PublishedFolder(spark, str(folder))).catch_up()
+    assert stored(run) == {"2022-02": 1}
+    assert logged(run, UPLOAD_COMPLETED) == [4]
+    assert "rides_2021-12.parquet: not a Parquet file" in caplog.text
+
+
+def test_database_rows_are_taken_by_position_and_given_the_declared_types(spark):
+    noon = "2022-03-05 12:00:00"
+    rows = [(known, "loader", "run", "task", noon, "text", noon) for known in ("7", "NA")]
+    with patch.object(DataFrameReader, "jdbc", return_value=spark.createDataFrame(rows)):
+        log = read_records(spark, "dataset_log", "jdbc:made-up")
+        with pytest.raises(SchemaError, match="dataset_link"):
+            read_records(spark, "dataset_meta", "jdbc:made-up")
+    assert log.schema == DATASET_LOG
+    at = datetime.fromisoformat(noon)
+    assert rows_of(log.select("dataset_id", "logged_at")) == [(None, at), (7, at)]

@@ -16,12 +16,17 @@ from hailmark.zones.popularity import zone_ranking
 from tests.support import assert_same_rows, data_files, decoded_frame, rows_of, stopped_at, trip
 
 MARCH = "rides_2022-03.parquet"
-OTHERS = [trip(f"2022-{month}-01", pulocationid=zone) for month in ("01", "02", "04", "05") for zone in (1, 2, 2)]
+OTHERS = [
+    trip(f"2022-{month}-01", pulocationid=zone)
+    for month in ("01", "02", "04", "05")
+    for zone in (1, 2, 2)
+]
 FIRST_EDITION = [trip(day, file_name=MARCH) for day in ("2022-03-01", "2012-03-01", None)]
 
 
 def edition(day, zones):
-    return [trip("2022-03-02", pulocationid=zone, delivered_at=datetime(2023, 1, day)) for zone in zones]
+    delivered_at = datetime(2023, 1, day)
+    return [trip("2022-03-02", pulocationid=zone, delivered_at=delivered_at) for zone in zones]
 
 
 OLDER, NEWER = edition(1, [3]), edition(2, [1, 1, 2])

@@ -6,10 +6,24 @@ import pytest
 
 from hailmark.plans import publish, yearly
 from hailmark.plans.preprocess import preprocess
-from hailmark.sources.base_table import base_table, read_month_range, write_by_year_and_month
+from hailmark.sources.base_table import (
+    MAX_TASKS_WITH_STRAYS,
+    base_table,
+    read_month_range,
+    write_by_year_and_month,
+)
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import MARKET_SHARE
-from tests.support import data_files, decoded_frame, raw_frame, rows_of, stopped_at, trip, write_file
+from hailmark.sources.schemas import SchemaError
+from tests.support import (
+    data_files,
+    decoded_frame,
+    raw_frame,
+    rows_of,
+    stopped_at,
+    trip,
+    write_file,
+)
 
 TRIPS = [
     trip("2019-12-31 23:59", wait=29, pulocationid=1),
@@ -93,6 +107,38 @@ def test_eta_rows_go_into_as_many_files_as_asked(spark, base, tmp_path, sizing,
     ]
 
 
+def test_a_base_table_with_the_legacy_column_names_gives_the_same_files(
+    spark, base, output, tmp_path
+):
+    legacy = base_table(spark, base).read().drop("file_name", "delivered_at")
+    names = "Company Date year_month PULocationID DOLocationID request_datetime on_scene_datetime"
+    legacy.toDF(*names.split()).write.partitionBy("year_month").parquet(f"{tmp_path}/legacy")
+    publish.publish_all(spark, f"{tmp_path}/legacy", str(tmp_path))
+    for folder in output.iterdir():
+        found, expected = (csv_files(root / folder.name) for root in (tmp_path, output))
+        assert set().union(*found) == set().union(*expected)
+
+
+def test_a_metric_job_refuses_a_table_that_is_no_base_table(spark, tmp_path):
+    write_file(tmp_path / "raw" / "trips.parquet", "trips", TRIPS)
+    with pytest.raises(SchemaError, match="trips.parquet: not a base table, it lacks company"):
+        publish.publish_market_share(spark, f"{tmp_path}/raw", str(tmp_path))
+
+
+def test_many_tasks_write_a_file_each_and_the_strays_of_a_month_share_one(spark, tmp_path):
+    parts, name = MAX_TASKS_WITH_STRAYS + 6, "rides_2020-01.parquet"
+    rows = [trip(day, file_name=name) for day in ("2020-01-05", "2020-01-06", "2019-12-31", None)]
+    for part in range(parts):
+        write_file(tmp_path / "raw" / f"{part}.parquet", "trips", rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    root = tmp_path / "base"
+    preprocess(session, f"{tmp_path}/raw", str(root))
+    assert months_of(spark, root) == [(None, parts), ("201912", parts), ("202001", 2 * parts)]
+    assert len(data_files(root / "year_month=202001")) == parts
+    assert len(data_files(root)) == parts + 2
+
+
 def test_preprocessing_again_replaces_only_the_months_it_writes(spark, tmp_path):
     root = tmp_path / "base"
     preprocess(spark, write_file(tmp_path / "all.parquet", "trips", TRIPS), str(root))
@@ -129,7 +175,8 @@ def test_analysing_again_overwrites_the_latest_year_and_no_other(spark, lake):
     lake.store.land(raw_frame(spark, [trip("2020-01-09")]))
     assert yearly.analyze_latest(lake) == [2020]
     assert months_of(spark, lake.base_folder(2020)) == [("202001", 1)]
-    assert rows_of(yearly.read_metric(lake, MARKET_SHARE, [2020])) == [(2020, "Uber", "202001", 1, 100)]
+    shares = yearly.read_metric(lake, MARKET_SHARE, [2020])
+    assert rows_of(shares) == [(2020, "Uber", "202001", 1, 100)]
     assert [data_files(lake.base_folder(2019)), data_files(lake.metrics_folder(2019))] == earlier
 
 

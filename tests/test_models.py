@@ -21,10 +21,11 @@ from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, decoded_frame, decoded_rows, rows_of, trip, write_tables
 
 PLAUSIBLE = "wait_sec BETWEEN 0 AND 3600"
+PLAUSIBLE_MINUTES = "trip_wait_min BETWEEN 0 AND 60"
 
 
 def test_eta_model_beats_the_training_mean(spark, sample_dir):
-    training = decoded_rows(sample_dir, "trip_wait_min BETWEEN 0 AND 60 AND trip_date < '2023-06-01'")
+    training = decoded_rows(sample_dir, f"{PLAUSIBLE_MINUTES} AND trip_date < '2023-06-01'")
     mean = np.mean([row.trip_wait_min for row in training])
     scored = queries.eta_model(spark, sample_dir).toPandas()
 
@@ -36,7 +37,7 @@ def test_eta_model_beats_the_training_mean(spark, sample_dir):
 
 def test_eta_model_scores_every_later_combination(spark, awkward_dir):
     waits = defaultdict(list)
-    for row in decoded_rows(awkward_dir, "trip_wait_min BETWEEN 0 AND 60 AND trip_date >= '2023-06-01'"):
+    for row in decoded_rows(awkward_dir, f"{PLAUSIBLE_MINUTES} AND trip_date >= '2023-06-01'"):
         waits[row.company, row.trip_date, row.pu_id, row.do_id].append(row.trip_wait_min)
     scored = queries.eta_model(spark, awkward_dir).collect()
     assert {row[:4]: row[4:6] for row in scored} == {
@@ -67,12 +68,15 @@ def test_promise_is_kept_nine_times_in_ten_and_beats_a_flat_one(spark, sample_di
         (queries.eta_upper_bound_model, lambda time: time.day > 24, "wait_sec"),
     ],
 )
-def test_held_out_waits_change_no_prediction(spark, awkward_dir, tmp_path, query, is_held_out, outcome):
+def test_held_out_waits_change_no_prediction(
+    spark, awkward_dir, tmp_path, query, is_held_out, outcome
+):
     trips = [dict(row) for row in awkward_tables()["trips"]]
     for row in trips:
         request, on_scene = row["request_datetime"], row["on_scene_datetime"]
         if request and on_scene and is_held_out(request) and on_scene > request:
-            row["on_scene_datetime"] += timedelta(seconds=500 if on_scene < request + timedelta(minutes=20) else 0)
+            is_short = on_scene < request + timedelta(minutes=20)
+            row["on_scene_datetime"] += timedelta(seconds=500 if is_short else 0)
     changed = query(spark, write_tables(tmp_path, trips=trips))
     assert_same_rows(changed.drop(outcome), query(spark, awkward_dir).drop(outcome))
 
@@ -82,7 +86,8 @@ def test_models_learn_from_next_to_nothing(spark, waits):
     known = decoded_frame(spark, [trip(wait=wait) for wait in waits])
     unseen = decoded_frame(spark, [trip("2031-01-01", hvfhs_license_num=None, pulocationid=None)])
     eta = train_eta_model(training_rows(known)).transform(unseen).first().predicted_wait_min
-    promise = train_promise_model(plausibly_timed_trips(known)).transform(unseen).first().promise_sec
+    promise_model = train_promise_model(plausibly_timed_trips(known))
+    promise = promise_model.transform(unseen).first().promise_sec
     if waits:
         assert eta == pytest.approx(waits[0] / 60, abs=0.01)
         assert promise == pytest.approx(waits[0], rel=0.002, abs=0.01)
@@ -160,9 +165,10 @@ def test_adjusted_waits_equal_a_regression_on_single_trips(spark, data_dir):
 def test_a_company_that_meets_no_other_has_no_adjusted_wait(spark):
     rides = [("HV0003", 1, 100), ("HV0003", 1, 100), ("HV0005", 1, 150), ("HV0005", 2, 550)]
     rides += [("HV0002", 2, 560), ("HV0004", 3, 900)]
-    trips = [trip(wait=wait, hvfhs_license_num=code, pulocationid=zone) for code, zone, wait in rides]
+    trips = [trip(wait=sec, hvfhs_license_num=code, pulocationid=zone) for code, zone, sec in rides]
     adjusted = adjusted_waits(decoded_frame(spark, trips)).select("company", "adjusted_wait_sec")
-    assert dict(adjusted.collect()) == pytest.approx({"Juno": 360, "Lyft": 350, "Uber": 300, "Via": None})
+    expected = {"Juno": 360, "Lyft": 350, "Uber": 300, "Via": None}
+    assert dict(adjusted.collect()) == pytest.approx(expected)
 
 
 def test_demand_estimate_recovers_the_requests_of_impatient_riders(spark):

@@ -1,14 +1,15 @@
 """Reading raw files whose columns drift."""
 
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hailmark.sources import raw_files
-from hailmark.sources.raw_files import SchemaError, read_raw_trips
-from hailmark.sources.schemas import TRIPS
+from hailmark.sources import footers, raw_files
+from hailmark.sources.raw_files import read_raw_trips
+from hailmark.sources.schemas import TRIPS, SchemaError
 from tests.support import rows_of
 
 NOON = datetime(2022, 3, 5, 12)
@@ -28,7 +29,7 @@ def write(path, drop=(), **changes):
 
 @pytest.fixture(params=[256, 1], ids=["few files", "many files"], autouse=True)
 def footers_per_task(request, monkeypatch):
-    monkeypatch.setattr(raw_files, "FOOTERS_PER_TASK", request.param)
+    monkeypatch.setattr(footers, "FOOTERS_PER_TASK", request.param)
 
 
 def test_layouts_of_all_years_read_as_the_declared_schema(spark, tmp_path):
@@ -75,8 +76,26 @@ def test_a_fault_in_an_unused_column_stops_nothing(spark, tmp_path):
     assert read_raw_trips(spark, str(tmp_path), columns=raw_files.REQUIRED_COLUMNS).count() == 1
 
 
-def test_a_store_that_arrow_cannot_open_is_checked_through_spark(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(raw_files, "_ARROW_SCHEMES", {})
+def test_an_undeclared_column_that_drifts_is_kept_in_its_widest_type(spark, tmp_path):
+    fees = {"a": pa.nulls(1), "b": pa.array([2.5]), "c": pa.array([3], pa.int32())}
+    for name, fee in fees.items():
+        write(tmp_path / f"{name}.parquet", airport_fee=fee, tolls=pa.nulls(1))
+    trips = read_raw_trips(spark, str(tmp_path), keep_others=True)
+    assert rows_of(trips.select("airport_fee", "tolls")) == [(None, None), (2.5, None), (3, None)]
+    write(tmp_path / "d.parquet", airport_fee=["none"])
+    with pytest.raises(SchemaError, match="d.parquet: column airport_fee is string"):
+        read_raw_trips(spark, str(tmp_path), keep_others=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "stand_in"),
+    [("_ARROW_SCHEMES", {}), ("FileSystem", Mock(**{"from_uri.side_effect": OSError}))],
+    ids=["unknown store", "no client"],
+)
+def test_a_store_that_arrow_cannot_open_is_checked_through_spark(
+    spark, tmp_path, monkeypatch, name, stand_in
+):
+    monkeypatch.setattr(footers, name, stand_in)
     write(tmp_path / "a.parquet")
     write(tmp_path / "bad.parquet", drop=["dolocationid"])
     with pytest.raises(SchemaError, match="bad.parquet: required column dolocationid"):

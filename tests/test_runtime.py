@@ -17,7 +17,13 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.new_workspace(spark, "a") != runtime.new_workspace(spark, "a")
     assert all(shared in file for file in runtime.materialize(spark.range(3)).inputFiles())
-    assert "ReliableCheckpointRDD" in runtime.cut_lineage(spark.range(3)).rdd.toDebugString().decode()
+    lineage = runtime.cut_lineage(spark.range(3)).rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+
+
+def test_default_settings_yield_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "16"
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

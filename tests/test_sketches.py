@@ -70,6 +70,6 @@ def test_routes_shared_by_months_count_once(spark):
         "id % 400 AS pu_id",
         "id div 400 % 500 AS do_id",
     )
-    estimates = {row.period: row.routes for row in distinct_routes(route_summaries(trips)).collect()}
+    estimates = dict(distinct_routes(route_summaries(trips)).select("period", "routes").collect())
     assert estimates["202203"] == pytest.approx(100_000, rel=0.05)
     assert estimates["all"] == pytest.approx(200_000, rel=0.05)

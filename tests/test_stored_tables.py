@@ -14,7 +14,15 @@ from hailmark.sources.schemas import BIGINT, DATASET_LOG, STRING, schema_of
 from hailmark.sources.source_store import SourceStore
 from hailmark.sources.staging import UnfinishedChangeError
 from hailmark.sources.tables import read_table
-from tests.support import assert_same_rows, data_files, raw_frame, rows_of, stopped_at, trip
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    raw_frame,
+    rows_of,
+    stopped_at,
+    trip,
+    write_file,
+)
 
 SCHEMA = schema_of(n=BIGINT, year_month=STRING)
 BEFORE = [(1, "098706"), (2, "202202"), (3, "202203"), (4, None)]
@@ -100,6 +108,14 @@ def test_landing_a_file_again_replaces_only_that_file(spark, tmp_path):
     assert january and data_files(tmp_path / "2022" / "rides_2022-01.parquet") == january
 
 
+def test_a_file_copied_into_the_store_by_another_tool_is_read_and_replaced(spark, tmp_path):
+    store, name = SourceStore(spark, str(tmp_path)), "rides_2022-03.parquet"
+    write_file(tmp_path / "2022" / name, "trips", [trip(file_name=None)] * 2)
+    assert rows_of(store.read().select("year", "file_name")) == [(2022, name)] * 2
+    store.land(raw_frame(spark, [trip()]))
+    assert rows_of(store.read().select("year", "file_name")) == [(2022, name)]
+
+
 def test_log_appends_are_stamped_whole_and_leave_earlier_files_alone(spark, tmp_path):
     log, long_ago = IngestLog(spark, str(tmp_path / "log")), datetime(2020, 1, 1)
     assert log.read().isEmpty()
