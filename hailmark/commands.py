@@ -25,7 +25,7 @@ from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
 from hailmark.sources.publishers import PublishedFolder
-from hailmark.sources.raw_files import read_raw_trips
+from hailmark.sources.raw_files import METRIC_COLUMNS, read_raw_trips
 from hailmark.sources.tables import read_as
 from hailmark.streaming import base as base_streams
 from hailmark.streaming import metrics as metric_streams
@@ -237,7 +237,7 @@ def apply_deliveries(
     delivered_at: datetime | None = None,
 ) -> None:
     """Merge corrected and new raw files into the base table and the metric tables."""
-    raw = read_raw_trips(spark, src, columns=(*preprocessing.SOURCE_COLUMNS, "delivered_at"))
+    raw = read_raw_trips(spark, src, columns=(*METRIC_COLUMNS, "delivered_at"))
     if delivered_at:
         raw = raw.withColumn("delivered_at", F.coalesce("delivered_at", wall_clock(delivered_at)))
     redelivery.apply_deliveries(

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.functions.companies import COMPANIES
-from hailmark.operators.histograms import exact_percentiles
 from hailmark.runtime import cut_lineage
 from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC
 
@@ -44,7 +43,7 @@ _PROMISE_TERMS = {
     "month": "unix_date(trunc(date(request_ts), 'month'))",
 }
 
-# The safety margin is found to a thousandth.
+# The safety margin is found to a thousandth, which leaves `percentile` few values to count.
 _MARGIN_STEPS = 1000
 
 
@@ -76,13 +75,12 @@ def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineMod
     """A model that adds `promise_sec`, a wait that `coverage_pct` of the pick-ups stay within.
 
     `waits` are plausibly timed trips. The promise is the expected wait times a safety margin: the
-    least factor by which that many of the training trips would have been on time.
+    factor by which that many of the training trips would have been on time.
     """
     promise = mean_wait = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
     if mean_wait is not None:
         overrun = F.ceil(F.try_divide("wait_sec", F.expr(mean_wait)) * _MARGIN_STEPS)
-        overruns = waits.select(overrun.alias("overrun"))
-        steps = exact_percentiles(overruns, [], "overrun", {"steps": coverage_pct}).first().steps
+        steps = waits.agg(F.percentile(overrun, coverage_pct / 100)).first()[0]
         promise = f"{mean_wait} * {(steps or 0) / _MARGIN_STEPS}D"
     return _as_model("promise_sec", promise, MAX_PLAUSIBLE_WAIT_SEC)
 

@@ -1,7 +1,7 @@
 """Rewriting the partitions of a table that many small appends have fragmented."""
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,6 @@ from hailmark.sources.partitioned import PartitionedTable
 
 MAX_ROWS_PER_FILE = 1_000_000
 
-# New files are planned this full, which leaves room for rows falling unevenly among them.
-_PLANNED_FILL = 0.75
-
 
 class RowCountError(RuntimeError):
     """Rewritten partitions do not hold as many rows as the ones they were to replace."""
@@ -51,10 +48,9 @@ def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE)
         if largest > max_rows_per_file or files > math.ceil(2 * rows / max_rows_per_file)
     }
     if untidy:
-        rows_per_task = max_rows_per_file * _PLANNED_FILL
         table.replace(
             untidy,
-            spread_groups(table.read(untidy), table.partition_column, untidy, rows_per_task),
+            _regrouped(table, untidy, max_rows_per_file),
             arranged=True,
             rows_per_file=max_rows_per_file,
             verify=partial(_check_row_counts, table.partition_column, untidy),
@@ -72,6 +68,25 @@ def compact_base(base: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_F
     return line_up([before, after, sources], ["year_month"]).select("year_month", *figures)
 
 
+def _regrouped(table: PartitionedTable, sizes: dict, max_rows_per_file: int) -> DataFrame:
+    """The partitions of those `sizes`, each in as many tasks as it takes full files.
+
+    Only partitions that fit into one file are shuffled. A larger one is coalesced: however its rows
+    fall among the tasks, each leaves at most one file that is not full, so on average the files are
+    at least half full.
+    """
+    small = {partition: rows for partition, rows in sizes.items() if rows <= max_rows_per_file}
+    parts = [
+        table.read([partition]).coalesce(math.ceil(rows / max_rows_per_file))
+        for partition, rows in sizes.items()
+        if partition not in small
+    ]
+    if small:
+        column = table.partition_column
+        parts.append(spread_groups(table.read(small), column, small, max_rows_per_file))
+    return reduce(DataFrame.union, parts)
+
+
 def _check_row_counts(partition_column: str, expected: dict, written: DataFrame) -> None:
     found = dict(written.groupBy(partition_column).count().collect())
     if found != expected:

@@ -8,8 +8,9 @@ before each shuffle, so one trip repeated a billion times costs a row per task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.functions.columns import is_any_of
 from hailmark.operators.fingerprints import FINGERPRINT, fingerprint
-from hailmark.runtime import materialize
+from hailmark.runtime import distinct_values, materialize
 from hailmark.sources.base_table import LINEAGE_COLUMNS
 from hailmark.trips import count_trips, decode_trips
 
@@ -47,7 +48,9 @@ def edition_differences(raw: DataFrame, raw_updates: DataFrame) -> DataFrame:
     successors = materialize(
         raw_updates.select(edition).distinct().withColumn("previous_at", previous)
     )
-    delivered = raw.unionByName(raw_updates, allowMissingColumns=True).withColumnsRenamed(
+    # Unlike the join below, this filter reaches the scan, which then skips all other files.
+    originals = raw.where(is_any_of("file_name", distinct_values(successors, "file_name")))
+    delivered = originals.unionByName(raw_updates, allowMissingColumns=True).withColumnsRenamed(
         {"file_name": "own_file", "delivered_at": "own_at"}
     )
     superseded = delivered.join(

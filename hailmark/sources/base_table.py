@@ -91,5 +91,10 @@ def write_by_year_and_month(trips: DataFrame, root: str) -> None:
 
 
 def read_month_range(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
-    """The months `first` to `last` of a base table of either layout; no other file is opened."""
-    return base_table(spark, root).read(month_range(first, last))
+    """The months `first` to `last` of a base table of either layout; no other month is touched."""
+    folders = (
+        f"{parent}year_month={month}"
+        for month in month_range(first, last)
+        for parent in ("", f"year={month[:-2]}/")
+    )
+    return base_table(spark, root).read_folders(folders)

@@ -15,11 +15,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._root = root
+        self.root = root
         self._store = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _path(self, relative: str):
-        return self._path_class(f"{self._root}/{relative}")
+        return self._path_class(f"{self.root}/{relative}")
 
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at that path."""
@@ -40,11 +40,11 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""
         if self.exists(target):
-            raise FileExistsError(f"{self._root}/{target}")
+            raise FileExistsError(f"{self.root}/{target}")
         destination = self._path(target)
         self._store.mkdirs(destination.getParent())
         if not self._store.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target} in {self._root}")
+            raise OSError(f"could not move {source} to {target} in {self.root}")
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a small UTF-8 file."""

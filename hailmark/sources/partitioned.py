@@ -1,13 +1,12 @@
 """A Parquet table with one folder per partition, maintained partition by partition."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from hailmark.functions.columns import is_any_of
 from hailmark.runtime import no_rows
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
@@ -34,11 +33,18 @@ class PartitionedTable:
         """All rows, or those of some partitions. With `missing_ok`, an unwritten table is empty."""
         if missing_ok and not Folder(self.spark, self.root).exists():
             return no_rows(self.spark, self.schema)
-        require_settled(self.spark, self.root)
-        rows = self.spark.read.schema(self.schema).parquet(self.root).select(self.schema.names)
-        if partitions is None:
-            return rows
-        return rows.where(is_any_of(self.partition_column, partitions))
+        return self.read_folders(None if partitions is None else map(self._folder_name, partitions))
+
+    def read_folders(self, names: Iterable[str] | None) -> DataFrame:
+        """The rows in those folders below the root, or in all. No other folder is even listed."""
+        folder, paths = Folder(self.spark, self.root), [self.root]
+        require_settled(folder)
+        if names is not None and folder.exists():
+            paths = [f"{self.root}/{name}" for name in sorted(names) if folder.exists(name)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def recover(self) -> None:
         """Complete the change of a writer that stopped. Call before reading in order to write."""

@@ -27,6 +27,9 @@ from hailmark.sources.schemas import (
 # Without these a row is no trip. Any other column may be absent from a file and is then null.
 REQUIRED_COLUMNS = ("hvfhs_license_num", "request_datetime", "pulocationid", "dolocationid")
 
+# All that the base table and the metrics are made from.
+METRIC_COLUMNS = (*REQUIRED_COLUMNS, "on_scene_datetime")
+
 _NARROW_INTEGERS = (pa.int8(), pa.int16(), pa.int32())
 
 # The stored types that Spark reads as each declared type without loss.

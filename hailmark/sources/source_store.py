@@ -7,11 +7,11 @@ has copied to such a path is read just the same.
 import hashlib
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hailmark.functions.file_names import valid_year
@@ -47,13 +47,30 @@ class SourceStore:
     spark: SparkSession
     root: str
 
-    def land(self, raw: DataFrame) -> dict[str, str]:
+    def land(
+        self, raw: DataFrame, after_each: Callable[[str], None] | None = None
+    ) -> dict[str, str]:
         """Store raw trips unchanged, each file in place of its earlier rows.
 
-        One pass without a shuffle writes all files, a large one from many tasks. A file shows up
-        in its year only when it is complete. Returns the `stored_path` of each file name.
+        One pass without a shuffle writes all files, a large one from many tasks. They show up in
+        their years only when complete: all together, or one by one if there is an `after_each` to
+        call with each name. Returns the `stored_path` of each file name.
         """
         change = StagedChange(self.spark, self.root)
+        files = self._stage(raw, change)
+        paths = {file.file_name: stored_path(file.year, file.file_name) for file in files}
+        slots = {file.file_name: f"landing_slot={file.landing_slot}" for file in files}
+        if after_each:
+            for part, name in enumerate(sorted(paths)):
+                change.publish({paths[name]: slots[name]}, part)
+                after_each(name)
+        else:
+            change.publish({paths[name]: slots[name] for name in paths})
+        logger.info("landed %d files in %s", len(paths), self.root)
+        return paths
+
+    def _stage(self, raw: DataFrame, change: StagedChange) -> list[Row]:
+        """Write each file into a folder named by a hash, as its name may be unfit for a path."""
         slotted = raw.withColumn("landing_slot", F.xxhash64("file_name"))
         slotted.write.partitionBy("landing_slot").parquet(change.path)
         reader = self.spark.read.schema(schema_of(file_name=STRING, landing_slot=BIGINT))
@@ -61,10 +78,7 @@ class SourceStore:
         files = collect_bounded(written, "landed files")
         if len(files) != len(change.staged()):
             raise RuntimeError("two file names share a landing slot; land them one after the other")
-        paths = {name: stored_path(year, name) for name, _, year in files}
-        change.publish({paths[name]: f"landing_slot={slot}" for name, slot, _ in files})
-        logger.info("landed %d files in %s", len(paths), self.root)
-        return paths
+        return files
 
     def recover(self) -> None:
         """Complete a landing that stopped while its files were being moved in."""
@@ -72,9 +86,9 @@ class SourceStore:
 
     def years(self) -> list[int]:
         """The year folders, ascending."""
-        require_settled(self.spark, self.root)
-        names = Folder(self.spark, self.root).children()
-        return [int(name) for name in names if re.fullmatch("[0-9]{4}", name)]
+        folder = Folder(self.spark, self.root)
+        require_settled(folder)
+        return [int(name) for name in folder.children() if re.fullmatch("[0-9]{4}", name)]
 
     def year_folder(self, year: int) -> str:
         """The folder that holds the files of `year`."""

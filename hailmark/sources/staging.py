@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from hailmark.sources.filesystem import Folder
 
 _PENDING = "_changes/pending.json"
+_RECEIPT = "published.json"
 
 
 class UnfinishedChangeError(RuntimeError):
@@ -42,16 +43,21 @@ class StagedChange:
 
     def is_published(self) -> bool:
         """Whether a change with this id has been made before."""
-        return self._folder.exists(f"{self._home}/published.json")
+        return self._folder.exists(f"{self._home}/{_RECEIPT}")
 
     def staged(self, relative: str = "") -> list[str]:
         """The names written below `path`."""
         return self._folder.children(f"{self._home}/new/{relative}")
 
-    def publish(self, moves: Mapping[str, str | None]) -> None:
-        """Give each path below the root the content of a path below `path`; None vacates it."""
+    def publish(self, moves: Mapping[str, str | None], part: int | None = None) -> None:
+        """Give each path below the root the content of a path below `path`; None vacates it.
+
+        A change whose paths stand alone may be published in several calls, each a numbered `part`.
+        """
         draft = f"{self._home}/draft.json"
-        self._folder.write_text(draft, json.dumps({"home": self._home, "moves": dict(moves)}))
+        receipt = _RECEIPT if part is None else f"part-{part}-{_RECEIPT}"
+        record = {"home": self._home, "moves": dict(moves), "receipt": receipt}
+        self._folder.write_text(draft, json.dumps(record))
         self._folder.move(draft, _PENDING)
         finish_pending_change(self._folder)
 
@@ -70,12 +76,12 @@ def finish_pending_change(folder: Folder) -> None:
             folder.move(target, f"{home}/old/{target}")
         if staged:
             folder.move(staged, target)
-    folder.move(_PENDING, f"{home}/published.json")
+    folder.move(_PENDING, f"{home}/{change['receipt']}")
 
 
-def require_settled(spark: SparkSession, root: str) -> None:
+def require_settled(folder: Folder) -> None:
     """Raise rather than let a reader see half of a change."""
-    if Folder(spark, root).exists(_PENDING):
+    if folder.exists(_PENDING):
         raise UnfinishedChangeError(
-            f"{root} is being changed; if its writer has stopped, run that job again"
+            f"{folder.root} is being changed; if its writer has stopped, run that job again"
         )

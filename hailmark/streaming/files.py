@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from hailmark.runtime import cached
 from hailmark.sources.filesystem import Folder, escape_glob
-from hailmark.sources.raw_files import with_file_name
-from hailmark.sources.schemas import TRIP_UPDATES
+from hailmark.sources.raw_files import METRIC_COLUMNS, read_raw_trips, with_file_name
 from hailmark.trips import decode_trips
 
 # Totals per month or dataset are megabytes however many rows they count. Left to itself, Spark
@@ -35,8 +34,12 @@ def stream_files(
 
 
 def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw trip files as a stream of decoded trips; `delivered_at` is null where a file has none."""
-    return decode_trips(with_file_name(stream_files(spark, path, TRIP_UPDATES, files_per_batch)))
+    """Raw trip files as a stream of decoded trips, with all that the base table is made from.
+
+    The files that wait are checked as for a batch job, so a faulty one raises `SchemaError`.
+    """
+    schema = read_raw_trips(spark, path, columns=(*METRIC_COLUMNS, "delivered_at")).schema
+    return decode_trips(with_file_name(stream_files(spark, path, schema, files_per_batch)))
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -20,6 +20,7 @@ from hailmark.sources.lake import Lake
 from hailmark.sources.publishers import PublishedFolder, PublishedTable
 from hailmark.sources.schemas import DATASET_LOG, DATASET_META, SchemaError
 from hailmark.sources.source_store import SourceStore
+from hailmark.sources.staging import StagedChange
 from tests.support import data_files, raw_frame, rows_of, stopped_at, trip, write_file
 
 MONTHS = ["2021-11", "2021-12", "2022-01", "2022-02", "2022-03", "2021-11"]
@@ -109,6 +110,16 @@ def test_a_stopped_catch_up_does_not_land_finished_files_again(run):
     assert finished.items() <= data_files(run.lake.store.root).items()
 
 
+def test_a_catch_up_logs_each_file_before_it_moves_the_next_one_in(run):
+    with stopped_at(StagedChange, "publish", 4):
+        run.catch_up()
+    assert stored(run) == {"2021-11": 1}
+    assert logged(run, UPLOAD_COMPLETED) == [1, 6]
+    next_day(run).catch_up()
+    assert stored(run) == SIZES
+    assert logged(run, UPLOAD_COMPLETED) == [1, 2, 4, 5, 6]
+
+
 def test_a_daily_run_stopped_after_landing_resumes_with_the_analysis(run):
     with stopped_at(ingest, "analyze_latest"):
         run.daily()

@@ -106,7 +106,7 @@ def test_compaction_merges_small_files_splits_large_ones_and_leaves_the_rest(fra
     undated, january, february, march = rows_of(compact_base(fragmented, max_rows_per_file=1000))
     assert undated[1:] == march[1:] == (3, 3, 3, 1, 3)
     assert january == ("202201", 1, 1, 1, 1, 1)
-    assert february[:5] == ("202202", 3100, 1, 1, 5) and february[5] <= 1000
+    assert february[:5] == ("202202", 3100, 1, 1, 4) and february[5] <= 1000
     assert rows_of(fragmented.read()) == rows
     assert data_files(f"{fragmented.root}/year_month=202201") == tidy
     compacted = data_files(fragmented.root)
@@ -114,6 +114,15 @@ def test_compaction_merges_small_files_splits_large_ones_and_leaves_the_rest(fra
     assert data_files(fragmented.root) == compacted
 
 
+def test_a_large_month_of_uneven_files_ends_up_within_both_limits(spark, tmp_path):
+    base = base_table(spark, str(tmp_path))
+    for rows in (1, 1, 101, 1, 102, 1, 1, 2):
+        base.append(base_rows(decoded_frame(spark, [trip()] * rows)))
+    (month,) = compact_base(base, max_rows_per_file=100).collect()
+    assert (month.trips, month.files_before) == (210, 8)
+    assert month.files_after <= 5 and month.largest_file_rows <= 100
+
+
 def test_a_compaction_that_would_lose_rows_replaces_nothing(fragmented, monkeypatch):
     files = data_files(fragmented.root)
     monkeypatch.setattr(

@@ -86,8 +86,9 @@ def test_an_append_with_an_id_happens_once(spark, table):
 def test_a_mistyped_root_is_not_an_empty_table(spark, tmp_path):
     absent = PartitionedTable(spark, str(tmp_path / "absent"), SCHEMA)
     assert absent.read(missing_ok=True).isEmpty()
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        absent.read()
+    for partitions in (None, {"202202"}):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            absent.read(partitions)
 
 
 def test_landed_rows_are_unchanged_whatever_their_file_is_called(spark, awkward_dir, tmp_path):
