@@ -51,7 +51,7 @@ OPTION_HELP = {
     "batch_size": "catalog ids per run",
     "catalog": "the files to load (id, dataset_link): a Parquet table or a JDBC URL",
     "checkpoint": "folder in which the stream keeps its progress",
-    "data": "folder of the input tables, each as NAME.parquet",
+    "data": "folder of the input tables, each as NAME.parquet, or the root of a lake",
     "delivered_at": "delivery time of the rows that carry none",
     "files": "number of files to write",
     "files_per_batch": "most files in one batch",

@@ -29,14 +29,14 @@ from hailmark.sources.base_table import (
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_tables import ZONE_RANKING, company_metrics_table, zone_ranking_table
 from hailmark.sources.publishers import PublishedTable
-from hailmark.sources.tables import read_deliveries, read_table, read_tables, read_trips, table_path
+from hailmark.sources.tables import locate, read_deliveries, read_table, read_tables, read_trips
 from hailmark.trips import count_trips, count_with_on_scene
 from hailmark.zones.popularity import zone_counts, zone_ranking
 
 
 def _preprocessed(spark: SparkSession, data_dir: str) -> str:
     base = new_workspace(spark, "base")
-    preprocess(spark, table_path(data_dir, "trips"), base)
+    preprocess(spark, locate(spark, data_dir, "trips"), base)
     return base
 
 

@@ -21,6 +21,10 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 
+    def uri(self) -> str:
+        """The folder's full address, as it stands at the start of the paths that Spark reports."""
+        return self._store.makeQualified(self._path("")).toString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at that path."""
         return self._store.exists(self._path(relative))

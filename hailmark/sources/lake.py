@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailmark.functions.file_names import SOURCE_PREFIX
+from hailmark.sources.filesystem import Folder
 from hailmark.sources.ingest_log import IngestLog
+from hailmark.sources.schemas import TIMESTAMP
 from hailmark.sources.source_store import SourceStore
 
 BASE_PREFIX = "output/preprocess/"
@@ -34,6 +37,25 @@ class Lake:
         self.store.recover()
         self.log.recover()
 
+    def listing(self) -> DataFrame:
+        """The `object_key`, `size_bytes` and `last_modified` of each file that is not empty.
+
+        The parts of a landed file are listed as that one file. A store that keeps old versions
+        shows them only in its own inventory.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        path = F.substr("path", F.lit(len(Folder(self.spark, self.root).uri().rstrip("/")) + 2))
+        landed_file = F.substring_index(path, "/", 3)
+        key = F.when(path.startswith(SOURCE_PREFIX), landed_file).otherwise(path)
+        return (
+            reader.load(self.root)
+            .groupBy(key.alias("object_key"))
+            .agg(
+                F.sum("length").alias("size_bytes"),
+                F.max("modificationTime").cast(TIMESTAMP).alias("last_modified"),
+            )
+        )
+
     def base_folder(self, year: int) -> str:
         """The base table made from the files of `year`."""
         return f"{self.root}/{BASE_PREFIX}{year:04d}"

@@ -5,6 +5,7 @@ ignores other columns. But it fills any absent column with nulls without a word,
 wrong type only hours into a job. So the footer of every file is checked first.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
@@ -60,21 +61,40 @@ def read_raw_trips(
     `columns` and `file_name` are checked; any other column of the files is left out unless
     `keep_others` is set. Raises `SchemaError`, naming file and column.
     """
+    return conform(scan_raw_files(spark, path, columns, keep_others))
+
+
+def scan_raw_files(
+    spark: SparkSession, path: str, columns: Collection[str], keep_others: bool = False
+) -> DataFrame:
+    """A scan of the checked files, whose schema a stream of them can use too. See `conform`."""
     declared = [field for field in TRIP_UPDATES if field.name in (*columns, "file_name")]
     reader = spark.read.option("recursiveFileLookup", True)
-    trips = reader.schema(StructType(declared)).parquet(path)
-    layouts = distinct_layouts(spark, trips.inputFiles())
-    others = _other_columns(layouts.values(), trips.columns) if keep_others else []
+    scan = reader.schema(StructType(declared)).parquet(path)
+    layouts = distinct_layouts(spark, scan.inputFiles())
+    fields = declared + (_other_columns(layouts.values(), scan.columns) if keep_others else [])
     problems = [
         f"{file}: {problem}"
         for file, layout in sorted(layouts.items())
-        for problem in _problems(layout, declared + others)
+        for problem in _problems(layout, fields)
     ]
     if problems:
         raise SchemaError("\n".join(problems))
-    if others:
-        trips = reader.schema(StructType(declared + others)).parquet(path)
-    return with_file_name(trips)
+    if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
+        fields += _other_spellings(layouts.values(), fields)
+    return scan if fields == declared else reader.schema(StructType(fields)).parquet(path)
+
+
+def conform(scan: DataFrame) -> DataFrame:
+    """A batch or streaming scan of raw files, with each column spelled one way and a file name."""
+    spellings = defaultdict(list)
+    for name in scan.columns:
+        spellings[name.lower()].append(name)
+    trips = with_file_name(scan)
+    for name, *variants in spellings.values():
+        if variants:
+            trips = trips.withColumn(name, F.coalesce(name, *variants)).drop(*variants)
+    return trips
 
 
 def with_file_name(scan: DataFrame) -> DataFrame:
@@ -117,6 +137,19 @@ def _other_columns(layouts: Collection[pa.Schema], known: Collection[str]) -> li
     return [StructField(name, _common_type(_stored_types(layouts, name))) for name in spellings]
 
 
+def _other_spellings(
+    layouts: Collection[pa.Schema], fields: Sequence[StructField]
+) -> list[StructField]:
+    """The fields as some files spell them, which a case-sensitive session must read separately."""
+    names = sorted({name for layout in layouts for name in layout.names})
+    return [
+        StructField(name, field.dataType)
+        for field in fields
+        for name in names
+        if name != field.name and name.lower() == field.name.lower()
+    ]
+
+
 def _common_type(stored: Sequence[pa.DataType]) -> DataType:
     candidates = [from_arrow_type(found, prefer_timestamp_ntz=True) for found in stored]
     return max(candidates, key=lambda kind: sum(_is_readable(found, kind) for found in stored))

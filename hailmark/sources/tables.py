@@ -1,16 +1,29 @@
-"""The input tables of a data folder, where each is a Parquet file or folder `NAME.parquet`."""
+"""The input tables of a data folder, where each is a Parquet file or folder `NAME.parquet`.
+
+The root of a lake will do as a data folder too. Unless it holds tables of those names, `trips` are
+then its landed files, `dataset_log` is its log and `lake_objects` is a listing of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailmark.sources.filesystem import Folder
+from hailmark.sources.lake import Lake
 from hailmark.sources.schemas import SCHEMA_BY_TABLE
 from hailmark.trips import decode_trips
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table `name` lies."""
+    """Where a plain data folder holds the table `name`."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of the table `name` lie, for the jobs and streams that take a path."""
+    lake = _lake_in_place_of(spark, data_dir, name)
+    in_lake = {"trips": lake.store.root, "dataset_log": lake.log.root} if lake else {}
+    return in_lake.get(name, table_path(data_dir, name))
+
+
 def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet files at `path`, read with the declared schema of the table `name`."""
     return spark.read.schema(SCHEMA_BY_TABLE[name]).parquet(path)
@@ -18,6 +31,14 @@ def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder."""
+    if lake := _lake_in_place_of(spark, data_dir, name):
+        match name:
+            case "trips":
+                return lake.store.read().drop("year")
+            case "dataset_log":
+                return lake.log.read()
+            case "lake_objects":
+                return lake.listing()
     return read_as(spark, name, table_path(data_dir, name))
 
 
@@ -34,3 +55,11 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `trip_updates`, decoded."""
     return decode_trips(read_table(spark, data_dir, "trip_updates"))
+
+
+def _lake_in_place_of(spark: SparkSession, data_dir: str, name: str) -> Lake | None:
+    """The lake at `data_dir`, if there is one and no table `name` beside it."""
+    if Folder(spark, table_path(data_dir, name)).exists():
+        return None
+    lake = Lake(spark, str(data_dir).rstrip("/"))
+    return lake if Folder(spark, lake.store.root).exists() else None

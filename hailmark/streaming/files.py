@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from hailmark.runtime import cached
 from hailmark.sources.filesystem import Folder, escape_glob
-from hailmark.sources.raw_files import METRIC_COLUMNS, read_raw_trips, with_file_name
+from hailmark.sources.raw_files import METRIC_COLUMNS, conform, scan_raw_files
 from hailmark.trips import decode_trips
 
 # Totals per month or dataset are megabytes however many rows they count. Left to itself, Spark
@@ -38,8 +38,8 @@ def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = N
 
     The files that wait are checked as for a batch job, so a faulty one raises `SchemaError`.
     """
-    schema = read_raw_trips(spark, path, columns=(*METRIC_COLUMNS, "delivered_at")).schema
-    return decode_trips(with_file_name(stream_files(spark, path, schema, files_per_batch)))
+    schema = scan_raw_files(spark, path, (*METRIC_COLUMNS, "delivered_at")).schema
+    return decode_trips(conform(stream_files(spark, path, schema, files_per_batch)))
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

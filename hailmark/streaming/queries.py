@@ -12,7 +12,7 @@ from hailmark.runtime import new_workspace
 from hailmark.sources.base_table import base_table
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
 from hailmark.sources.schemas import DATASET_LOG
-from hailmark.sources.tables import read_table, read_trips, table_path
+from hailmark.sources.tables import locate, read_table, read_trips
 from hailmark.streaming import base, metrics, quotes, status
 from hailmark.streaming.files import stream_files, stream_trips
 from hailmark.trips import count_with_on_scene, requested_before
@@ -24,7 +24,7 @@ def _table_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
 
 
 def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_trips(spark, table_path(data_dir, "trips"))
+    return stream_trips(spark, locate(spark, data_dir, "trips"))
 
 
 def stream_preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def stream_preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of corrected and new files to the base table, and count what it then holds."""
     root, checkpoint = _table_and_checkpoint(spark)
-    preprocess(spark, table_path(data_dir, "trips"), root)
+    preprocess(spark, locate(spark, data_dir, "trips"), root)
     table = base_table(spark, root)
-    deliveries = stream_trips(spark, table_path(data_dir, "trip_updates"))
+    deliveries = stream_trips(spark, locate(spark, data_dir, "trip_updates"))
     base.apply_editions(deliveries, table, checkpoint)
     return count_with_on_scene(table.read(), "file_name", "year_month", "delivered_at")
 
@@ -73,7 +73,7 @@ def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each dataset's loading state current from a stream of the ingest log."""
     root, checkpoint = _table_and_checkpoint(spark)
     table = status.loading_status_table(spark, root)
-    log = stream_files(spark, table_path(data_dir, "dataset_log"), DATASET_LOG)
+    log = stream_files(spark, locate(spark, data_dir, "dataset_log"), DATASET_LOG)
     status.keep_loading_status(log, read_table(spark, data_dir, "dataset_meta"), table, checkpoint)
     return table.read(missing_ok=True).drop("id_block")
 

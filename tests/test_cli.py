@@ -1,6 +1,7 @@
 """The commands, chained as a scheduler would chain them."""
 
 import shlex
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,6 +63,22 @@ def test_from_published_files_to_yearly_metrics(cli, read, tmp_path):
     assert ranking.read_text().splitlines()[2] == "202201,1,2,100.0,1,100.0,1,0.0,0"
 
 
+def test_queries_run_on_a_lake(cli, read, tmp_path):
+    def query(name, *columns):
+        cli(f"query --name {name} --data '@/a lake' --output @/{name}")
+        return read(name, *columns)
+
+    lake = "--lake '@/a lake' --catalog @/dataset_meta.parquet"
+    cli(f"daily {lake} --published @/published --logical-date 2024-01-01")
+    shutil.copy(tmp_path / "dataset_meta.parquet", tmp_path / "a lake")
+    statuses = query("store_reconciliation", "dataset_id", "status")
+    assert statuses == [(1, "ok"), (2, "ok"), (3, "pending")]
+    assert query("stale_years", "year", "status") == [(2021, "missing"), (2022, "current")]
+    assert query("fetch_health_by_day", "tasks", "uploaded") == [(2, 2)]
+    for name in ("top_locations", "market_share", "stream_company_metrics"):
+        assert query(name, "year_month", "trips") == [("202112", 2), ("202201", 2)]
+
+
 def test_ingestion_goes_on_from_an_imported_log(cli, tmp_path):
     done = {"dataset_id": 2, "message": UPLOAD_COMPLETED}
     write_file(tmp_path / "old_log.parquet", "dataset_log", [done])

@@ -32,7 +32,9 @@ def footers_per_task(request, monkeypatch):
     monkeypatch.setattr(footers, "FOOTERS_PER_TASK", request.param)
 
 
-def test_layouts_of_all_years_read_as_the_declared_schema(spark, tmp_path):
+@pytest.mark.parametrize("mind_case", ["false", "true"])
+def test_layouts_of_all_years_read_as_the_declared_schema(spark, settings, tmp_path, mind_case):
+    settings({"spark.sql.caseSensitive": mind_case})
     narrow = {"pulocationid": pa.array([7], pa.int32()), "tips": pa.array([1.5], pa.float32())}
     write(tmp_path / "a.parquet", drop=["on_scene_datetime"], **narrow)
     write(tmp_path / "b.parquet", drop=["pulocationid"], PULocationID=[2**40], airport_fee=[2.5])
