@@ -15,11 +15,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# There are several slices for each task of the shuffle, as long as they don't get too small.
 SLICES_PER_SHUFFLE_PARTITION = 4
+MIN_SLICE_ROWS = 10_000
+MIN_SLICES = 32
+MAX_SLICES = 10_000
 
 # The cuts are estimated from a sample, as for Spark's own range partitioning; all events are
-# totalled. These two bound the sample to four million numbers, whatever the size of the table.
-MAX_SLICES = 10_000
+# totalled. The sample has at most four million numbers, whatever the size of the table.
 _SAMPLE_PER_SLICE = 400
 
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -30,11 +33,13 @@ def balanced_cuts(events: DataFrame, position: str, slices: int | None = None) -
 
     Slices typically differ in size by a twentieth.
     """
+    rows = events.count()
     if slices is None:
         partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES)
+        useful = min(partitions * SLICES_PER_SHUFFLE_PARTITION, rows // MIN_SLICE_ROWS)
+        slices = min(max(useful, MIN_SLICES), MAX_SLICES)
     wanted = slices * _SAMPLE_PER_SLICE
-    sample = events.select(position).sample(wanted / max(events.count(), wanted), seed=1)
+    sample = events.select(position).sample(wanted / max(rows, wanted), seed=1)
     fractions = [number / slices for number in range(1, slices + 1)]
     return sample.approxQuantile(position, fractions, 0.05 / slices)
 

@@ -9,7 +9,7 @@ from hailmark.market.share import company_totals
 from hailmark.operators.keyed import upsert
 from hailmark.operators.ranking import with_share
 from hailmark.plans.redelivery import refresh_ranking
-from hailmark.runtime import cached, distinct_values
+from hailmark.runtime import cut_lineage, distinct_values
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from hailmark.streaming.files import for_changed_totals, for_new_rows
@@ -73,10 +73,10 @@ def keep_hourly_demand(trips: DataFrame, demand: PartitionedTable, checkpoint: s
     def apply(batch: DataFrame, change_id: str) -> None:
         if demand.has_applied(change_id):
             return
-        with cached(_hourly_totals(batch)) as arrived:
-            months = distinct_values(arrived, "year_month")
-            stored = demand.read(months, missing_ok=True).select(arrived.columns)
-            demand.replace(months, _add_up_hours(stored.union(arrived)), change_id=change_id)
+        arrived = cut_lineage(_hourly_totals(batch))
+        months = distinct_values(arrived, "year_month")
+        stored = demand.read(months, missing_ok=True).select(arrived.columns)
+        demand.replace(months, _add_up_hours(stored.union(arrived)), change_id=change_id)
 
     # A batch is handed over with all of its columns computed, so they are pruned here.
     requests = having(trips, "request_ts", "pu_id").select(
