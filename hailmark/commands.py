@@ -150,6 +150,12 @@ def analyze(spark: SparkSession, lake: str, year: int | None = None) -> None:
         yearly.analyze_year(Lake(spark, lake), year)
 
 
+@command
+def analyze_stale(spark: SparkSession, lake: str) -> None:
+    """Analyse the years that have got files since their last analysis, as after a catch-up."""
+    yearly.analyze_stale(Lake(spark, lake))
+
+
 @command
 def backfill(spark: SparkSession, lake: str, name: str) -> None:
     """Analyse every source year; the same name resumes a stopped backfill."""

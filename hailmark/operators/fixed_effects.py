@@ -1,10 +1,11 @@
 """Exact least squares with one effect per level of several factors.
 
-The factor with many levels is absorbed: tasks centre the data within each of its levels
+The factor with the most levels is absorbed: tasks centre the data within each of its levels
 (Frisch and Waugh, 1933) and Spark adds up their normal equations. What is left to solve is a
-system with one unknown per level of the small factors, whatever the number of rows.
+system with one unknown per level of the other factors, whatever the number of rows.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.runtime import collect_bounded
+from hailmark.runtime import TooLargeError, collect_bounded
 
-# Levels of all small factors together: a matrix of 32 MB.
+# Levels of all other factors together: a matrix of 32 MB.
 MAX_LEVELS = 2_000
 
 _ZERO_EIGENVALUE = 1e-12
@@ -44,16 +45,21 @@ class FixedEffects:
         return float(contrast @ self.effects)
 
 
-def fit_fixed_effects(cells: DataFrame, factors: Sequence[str], absorbed: str) -> FixedEffects:
-    """Fit an outcome as the sum of an effect for each of `factors` and for `absorbed`.
+def fit_fixed_effects(cells: DataFrame, compared: str, controls: Sequence[str]) -> FixedEffects:
+    """Fit an outcome as the sum of an effect for the factor `compared` and one for each control.
 
     `cells` has one row per combination of their non-null integer levels, with its number of
     `rows` and their `outcome_sum`. It is read twice, so pass a stored frame.
     """
-    memberships = cells.unpivot("rows", list(factors), "factor", "level")
-    sizes = memberships.groupBy("factor", "level").sum("rows")
-    levels = sorted(collect_bounded(sizes, "factor levels", MAX_LEVELS))
+    memberships = cells.unpivot("rows", [compared, *controls], "factor", "level")
+    sizes = collect_bounded(memberships.groupBy("factor", "level").sum("rows"), "factor levels")
+    widths = Counter(size.factor for size in sizes)
+    absorbed = max(controls, key=lambda control: widths[control])
+    levels = sorted(size for size in sizes if size.factor != absorbed)
+    if len(levels) > MAX_LEVELS:
+        raise TooLargeError(f"more than {MAX_LEVELS:,} factor levels besides those of {absorbed}")
     index = {(factor, level): place for place, (factor, level, _) in enumerate(levels)}
+    factors = [compared, *(control for control in controls if control != absorbed)]
     equations = _normal_equations(cells, factors, absorbed, index)
     # Levels with a handful of rows stand beside levels with billions; scaling evens that out.
     scale = 1 / np.sqrt([rows for _, _, rows in levels])

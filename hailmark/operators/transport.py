@@ -1,87 +1,119 @@
-"""Many independent transportation problems, each solved exactly by successive shortest paths."""
+"""Many independent transportation problems, each solved exactly.
+
+A task solves a problem by successive shortest paths. One with too many lanes for a task is solved
+by column generation: the task gets only a few lanes per node and returns a price for every node,
+Spark then searches all lanes for those that would pay at these prices, and the best are added.
+When no lane pays, the prices prove that the plan is the best over all lanes.
+"""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.runtime import TooLargeError, cut_lineage
+from hailmark.runtime import cut_lineage
+
+# About 100 MB of arrays in a task.
+MAX_LANES_PER_TASK = 1_000_000
 
-# Sources times targets of one problem: a cost matrix of 32 MB.
-MAX_PROBLEM_CELLS = 4_000_000
+# What moving a unit is worth: more than any chain of lanes costs, yet exact in a double.
+_REWARD = 2.0**50
 
 
 def cheapest_transport(
-    lanes: DataFrame, problem: str, max_cells: int = MAX_PROBLEM_CELLS
+    lanes: DataFrame, problem: str, max_lanes_per_task: int = MAX_LANES_PER_TASK
 ) -> DataFrame:
     """The lanes to use, with their `units`: as many units as can be moved, at least total cost.
 
     `lanes` has one row per `problem`, `source` and `target`, with the integer `cost` of moving a
-    unit, the source's `supply` and the target's `demand`. Each problem is solved in one task,
-    so their sizes are checked first.
+    unit, the source's positive `supply` and the target's positive `demand`.
     """
     lanes = cut_lineage(lanes)
-    cells = (F.count_distinct("source") * F.count_distinct("target")).alias("cells")
-    largest = lanes.groupBy(problem).agg(cells).agg(F.max("cells")).first()[0] or 0
-    if largest > max_cells:
-        raise TooLargeError(f"a transport problem has {largest:,} cells, over {max_cells:,}")
+    largest = lanes.groupBy(problem).count().agg(F.max("count")).first()[0] or 0
+    solve = _solve_in_tasks if largest <= max_lanes_per_task else _solve_by_pricing
+    return solve(lanes, problem).where(F.col("units") > 0).select(*lanes.columns, "units")
+
+
+def _solve_by_pricing(lanes: DataFrame, problem: str) -> DataFrame:
+    chosen = _best_per_node(lanes.withColumn("net_cost", F.col("cost")), problem, lanes.columns)
+    net_cost = F.col("source_price") + F.col("cost") - F.col("target_price")
+    while True:
+        plan = cut_lineage(_solve_in_tasks(chosen, problem))
+        priced = lanes
+        for end in ("source", "target"):
+            prices = plan.select(problem, end, f"{end}_price").distinct()
+            priced = priced.join(prices, [problem, end])
+        paying = priced.withColumn("net_cost", net_cost).where(F.col("net_cost") < 0)
+        added = cut_lineage(_best_per_node(paying, problem, lanes.columns))
+        if added.isEmpty():
+            return plan
+        chosen = plan.select(lanes.columns).union(added)
+
+
+def _best_per_node(lanes: DataFrame, problem: str, columns: list[str]) -> DataFrame:
+    """Every source's and every target's lane of least `net_cost`."""
+    best = F.min(F.struct("net_cost", *columns)).alias("best")
+    outgoing, incoming = (lanes.groupBy(problem, end).agg(best) for end in ("source", "target"))
+    return outgoing.union(incoming).select("best.*").select(columns).distinct()
+
+
+def _solve_in_tasks(lanes: DataFrame, problem: str) -> DataFrame:
+    """All `lanes` with their `units`, `source_price` and `target_price`."""
+    price = F.lit(0.0)
+    added = {"units": F.lit(0).cast("long"), "source_price": price, "target_price": price}
     # Few bytes but much computing: a fixed number of partitions keeps them from being merged.
     tasks = 4 * lanes.sparkSession.sparkContext.defaultParallelism
-    schema = lanes.withColumn("units", F.col("supply")).schema
-    return lanes.repartition(tasks, problem).groupBy(problem).applyInPandas(_used_lanes, schema)
-
-
-def _used_lanes(lanes: pd.DataFrame) -> pd.DataFrame:
-    _, first_of_source, rows = np.unique(lanes["source"], return_index=True, return_inverse=True)
-    _, first_of_target, columns = np.unique(lanes["target"], return_index=True, return_inverse=True)
-    supply = lanes["supply"].to_numpy()[first_of_source]
-    demand = lanes["demand"].to_numpy()[first_of_target]
-    cost = np.full((len(supply), len(demand)), np.inf)
-    cost[rows, columns] = lanes["cost"]
-    flow = np.zeros(cost.shape, np.int64)
-    while path := _cheapest_path(cost, flow, supply > 0, demand > 0):
-        sources, targets = path
-        used, undone = (sources, targets), (sources[:-1], targets[1:])
-        units = min(supply[sources[-1]], demand[targets[0]], *flow[undone])
+    problems = lanes.repartition(tasks, problem).groupBy(problem)
+    return problems.applyInPandas(_solve, lanes.withColumns(added).schema)
+
+
+def _solve(lanes: pd.DataFrame) -> pd.DataFrame:
+    # In a fixed order, so that a task that is run again picks the same of equally good plans.
+    lanes = lanes.sort_values(["source", "target"])
+    sources = pd.factorize(lanes["source"])[0]
+    targets = pd.factorize(lanes["target"])[0] + sources.max() + 1
+    is_target = np.arange(targets.max() + 1) > sources.max()
+    left = np.zeros(len(is_target), np.int64)
+    left[sources], left[targets] = lanes["supply"], lanes["demand"]
+    cost, flow = lanes["cost"].to_numpy(float), np.zeros(len(lanes), np.int64)
+    while True:
+        price = np.where(~is_target & (left > 0), 0.0, np.inf)
+        via = _lower_prices(price, sources, targets, cost, flow)
+        offers = np.where(is_target & (left > 0), price, np.inf)
+        start = end = offers.argmin()
+        if np.isinf(offers[end]):
+            break
+        used, undone = [], []
+        while (lane := via[start]) >= 0:
+            (used if is_target[start] else undone).append(lane)
+            start = sources[lane] if is_target[start] else targets[lane]
+        units = min(left[start], left[end], *flow[undone])
         flow[used] += units
         flow[undone] -= units
-        supply[sources[-1]] -= units
-        demand[targets[0]] -= units
-    return lanes.assign(units=flow[rows, columns]).query("units > 0")
+        left[[start, end]] -= units
+    price[is_target] = np.minimum(price[is_target], _REWARD)
+    _lower_prices(price, sources, targets, cost, flow)
+    return lanes.assign(units=flow, source_price=price[sources], target_price=price[targets])
 
 
-def _cheapest_path(
-    cost: np.ndarray, flow: np.ndarray, has_supply: np.ndarray, has_demand: np.ndarray
-) -> tuple[list[int], list[int]] | None:
-    """The cheapest way to move one more unit, which may redirect units already under way.
+def _lower_prices(
+    price: np.ndarray, sources: np.ndarray, targets: np.ndarray, cost: np.ndarray, flow: np.ndarray
+) -> np.ndarray:
+    """Lower `price` to the least cost of getting a unit to each node; returns the lane it comes by.
 
-    Returns the sources and targets of the lanes it uses, from the last lane to the first.
+    A unit may also go back along a lane in use, which undoes a move and refunds its cost.
     """
-    to_source, to_target = np.where(has_supply, 0.0, np.inf), np.full(len(has_demand), np.inf)
-    source_via, target_via = np.full(len(to_source), -1), np.full(len(to_target), -1)
-    refund = np.where(flow > 0, -cost, np.inf).T
-    improved = np.flatnonzero(has_supply)
-    while improved.size:
-        improved = _relax(improved, to_source, cost, to_target, target_via)
-        if improved.size:
-            improved = _relax(improved, to_target, refund, to_source, source_via)
-    offers = np.where(has_demand, to_target, np.inf)
-    if np.isinf(offers.min()):
-        return None
-    sources, targets, target = [], [], offers.argmin()
-    while target >= 0:
-        targets.append(target)
-        sources.append(target_via[target])
-        target = source_via[sources[-1]]
-    return sources, targets
-
-
-def _relax(
-    origins: np.ndarray, near: np.ndarray, cost: np.ndarray, far: np.ndarray, via: np.ndarray
-) -> np.ndarray:
-    """Lower `far` and set `via` wherever a step from `origins` is cheaper; returns those places."""
-    offers = near[origins, None] + cost[origins]
-    improved = np.flatnonzero(offers.min(axis=0) < far)
-    winners = offers[:, improved].argmin(axis=0)
-    far[improved], via[improved] = offers[winners, improved], origins[winners]
-    return improved
+    in_use = np.flatnonzero(flow)
+    forward = (np.arange(len(cost)), sources, targets, cost)
+    backward = (in_use, targets[in_use], sources[in_use], -cost[in_use])
+    via, has_changed = np.full(len(price), -1), True
+    while has_changed:
+        has_changed = False
+        for lanes, tails, heads, step in (forward, backward):
+            offers = price[tails] + step
+            better = np.flatnonzero(offers < price[heads])
+            np.minimum.at(price, heads[better], offers[better])
+            winners = better[offers[better] == price[heads[better]]]
+            via[heads[winners]] = lanes[winners]
+            has_changed |= better.size > 0
+    return via

@@ -63,7 +63,7 @@ def adjusted_waits(trips: DataFrame) -> DataFrame:
     )
     adjusted = []
     if companies:
-        fit = fit_fixed_effects(cells, ["company", "hour", "year_month"], absorbed="pu_id")
+        fit = fit_fixed_effects(cells, "company", controls=["pu_id", "hour", "year_month"])
         baseline = min(companies, key=lambda row: (-row.timed_trips, row.company))
         for row in companies:
             gap = fit.difference("company", row.number, baseline.number)

@@ -180,6 +180,15 @@ def test_analysing_again_overwrites_the_latest_year_and_no_other(spark, lake):
     assert [data_files(lake.base_folder(2019)), data_files(lake.metrics_folder(2019))] == earlier
 
 
+def test_only_years_with_newer_files_are_analysed_as_stale(spark, lake):
+    yearly.analyze_latest(lake)
+    assert yearly.analyze_stale(lake) == [2019]
+    assert yearly.analyze_stale(lake) == []
+    lake.store.land(raw_frame(spark, [trip("2019-11-09")]))
+    assert yearly.analyze_stale(lake) == [2019]
+    assert months_of(spark, lake.base_folder(2019)) == [("201911", 1), ("201912", 3)]
+
+
 def test_a_stopped_backfill_redoes_only_its_unfinished_years(lake):
     with stopped_at(yearly, "publish_all", 2):
         yearly.backfill(lake, "first", years_at_once=1)

@@ -171,6 +171,16 @@ def test_a_company_that_meets_no_other_has_no_adjusted_wait(spark):
     assert dict(adjusted.collect()) == pytest.approx(expected)
 
 
+def test_waits_are_adjusted_even_if_wrong_clocks_make_thousands_of_months(spark):
+    trips = [
+        trip(f"{year}-01-01", wait=year % 500 + extra, hvfhs_license_num=code, pulocationid=zone)
+        for year in range(1000, 4000)
+        for code, zone, extra in (("HV0003", 1, 0), ("HV0003", 2, 200), ("HV0005", 2, 240))
+    ]
+    adjusted = adjusted_waits(decoded_frame(spark, trips)).select("company", "adjusted_wait_sec")
+    assert dict(adjusted.collect()) == pytest.approx({"Uber": 349.5, "Lyft": 389.5})
+
+
 def test_demand_estimate_recovers_the_requests_of_impatient_riders(spark):
     rng, trips = random.Random(6), []
     for zone, longest_wait in ((1, 180), (2, 3000)):

@@ -23,7 +23,6 @@ from hailmark.operators.ranking import with_rank, with_rank_among_many
 from hailmark.operators.running import balanced_cuts, running_totals
 from hailmark.operators.shortest_paths import shortest_paths
 from hailmark.operators.transport import cheapest_transport
-from hailmark.runtime import TooLargeError
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -160,7 +159,8 @@ def test_shortest_paths_prefer_fewer_hops_at_equal_cost(frame, max_broadcast_edg
     assert found == brute_force.all_shortest_paths(graph)
 
 
-def test_transport_moves_most_units_at_least_cost(frame):
+@pytest.mark.parametrize("max_lanes_per_task", [0, 1000])
+def test_transport_moves_most_units_at_least_cost(frame, max_lanes_per_task):
     rng = random.Random(5)
     problems, rows = {}, []
     for problem in range(60):
@@ -170,11 +170,27 @@ def test_transport_moves_most_units_at_least_cost(frame):
         problems[problem] = brute_force.best_transport(costs, supply, demand)
         rows += [(problem, s, t, cost, supply[s], demand[t]) for (s, t), cost in costs.items()]
     lanes = frame("problem source target cost supply demand", rows)
-    plans = cheapest_transport(lanes, "problem").groupBy("problem")
+    plans = cheapest_transport(lanes, "problem", max_lanes_per_task).groupBy("problem")
     totals = plans.agg(F.sum("units"), F.sum(F.col("units") * F.col("cost")))
     assert {problem: (units, cost) for problem, units, cost in totals.collect()} == problems
-    with pytest.raises(TooLargeError):
-        cheapest_transport(lanes, "problem", max_cells=8).collect()
+
+
+def test_a_problem_too_large_for_a_task_gets_an_equally_good_plan(frame):
+    rng = random.Random(8)
+    sources, targets = (
+        [((rng.random(), rng.random()), rng.randint(1, 30)) for _ in range(40)] for _ in range(2)
+    )
+    rows = [
+        (0, source, target, round(1000 * math.dist(here, there)), supply, demand)
+        for source, (here, supply) in enumerate(sources)
+        for target, (there, demand) in enumerate(targets)
+    ]
+    lanes = frame("problem source target cost supply demand", rows)
+    whole, priced = (
+        cheapest_transport(lanes, "problem", limit).selectExpr("sum(units)", "sum(units * cost)")
+        for limit in (len(rows), 0)
+    )
+    assert priced.collect() == whole.collect()
 
 
 @pytest.mark.parametrize("different", [1, 3, 4, 5])
