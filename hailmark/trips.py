@@ -28,16 +28,17 @@ _DECODED_NAMES = {
 
 
 def decode_trips(raw: DataFrame) -> DataFrame:
-    """Raw trips with short column names, plus `company`, `trip_date` and `year_month`.
+    """Raw trips with short column names, plus `company`, `trip_date` and the month.
 
-    No row is dropped. Date and month follow the request time, not the file name.
+    The month comes as the key `year_month` and as the date `month_start`. Like the date, it follows
+    the request time and not the file name. No row is dropped.
     """
-    return (
-        raw.withColumnsRenamed(_DECODED_NAMES)
-        .withColumn("company", company_of("hvfhs_license_num"))
-        .withColumn("trip_date", date_of("request_ts"))
-        .withColumn("year_month", year_month_of("trip_date"))
-    )
+    company_and_date = {
+        "company": company_of("hvfhs_license_num"),
+        "trip_date": date_of("request_ts"),
+    }
+    month = {"year_month": year_month_of("trip_date"), "month_start": F.trunc("trip_date", "month")}
+    return raw.withColumnsRenamed(_DECODED_NAMES).withColumns(company_and_date).withColumns(month)
 
 
 def requested_before(day: date) -> Column:
@@ -64,7 +65,12 @@ def plausibly_timed_trips(trips: DataFrame) -> DataFrame:
 
 def count_trips(trips: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The number of rows per key, as `trips`. Null is a key like any other."""
-    return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
+    count = F.count("*").alias("trips")
+    if "year_month" not in map(str, keys) or "month_start" not in trips.columns:
+        return trips.groupBy(*keys).agg(count)
+    # Making the month's text once per group, and not once per trip, halves the work.
+    counts = trips.withColumn("year_month", F.col("month_start")).groupBy(*keys).agg(count)
+    return counts.withColumn("year_month", year_month_of("year_month"))
 
 
 def count_with_on_scene(trips: DataFrame, *keys: ColumnOrName) -> DataFrame:
