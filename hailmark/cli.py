@@ -10,20 +10,21 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from hailmark.commands import COMMANDS, OPTION_HELP
+from hailmark.commands import COMMANDS
 from hailmark.queries import all_queries, parameters_of, purpose_of
 from hailmark.session import build_session
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, help_text = f"--{parameter.name.replace('_', '-')}", OPTION_HELP[parameter.name]
-    if parameter.annotation is bool:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    declared, help_text = get_args(parameter.annotation)
+    if declared is bool:
         parser.add_argument(flag, action="store_true", help=help_text)
         return
-    if parameter.annotation == Sequence[str]:
+    if declared == Sequence[str]:
         parser.add_argument(flag, action="append", default=[], help=help_text)
         return
-    (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
+    (kind,) = set(get_args(declared) or [declared]) - {NoneType}
     parse = datetime.fromisoformat if kind is datetime else kind
     if parameter.default is parameter.empty:
         parser.add_argument(flag, type=parse, required=True, help=help_text)

@@ -1,7 +1,8 @@
 """The jobs as a scheduler starts them: with nothing but locations and numbers as arguments."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from typing import Annotated
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -44,36 +45,19 @@ _TRIP_STREAMS = {
     "hourly-demand": (metric_streams.keep_hourly_demand, metric_streams.hourly_demand_table),
 }
 
-OPTION_HELP = {
-    "accepted": "table of the sound trips",
-    "base": "root of the base table",
-    "batch_id": "name of this append; a name that was used before appends nothing",
-    "batch_size": "catalog ids per run",
-    "catalog": "the files to load (id, dataset_link): a Parquet table or a JDBC URL",
-    "checkpoint": "folder in which the stream keeps its progress",
-    "data": "folder of the input tables, each as NAME.parquet, or the root of a lake",
-    "delivered_at": "delivery time of the rows that carry none",
-    "files": "number of files to write",
-    "files_per_batch": "most files in one batch",
-    "files_per_step": "files to land between two entries in the log",
-    "history": "root of the company metrics table",
-    "lake": "root of the lake",
-    "logical_date": "time the run stands for; give the same one to resume it",
-    "means": "stored mean waits",
-    "model": "folder of the saved model",
-    "name": "which one",
-    "only_named_months": "drop trips of months that no file is named for",
-    "output": "where to write",
-    "param": "NAME=VALUE for a parameter of the query; may be given several times",
-    "published": "folder of the raw files on offer",
-    "ranking": "root of the zone ranking table",
-    "rejected": "table of the quarantined trips",
-    "rows_per_file": "most rows in one file",
-    "src": "where to read",
-    "table": f"what to keep current: {', '.join(_TRIP_STREAMS)}",
-    "year": "source year; the latest if not given",
-    "zones": "Parquet table of the known zones",
-}
+# The kinds of option that several commands take, each with its help text.
+BaseTable = Annotated[str, "root of the base table"]
+BatchSize = Annotated[int, "catalog ids per run"]
+Catalog = Annotated[str, "the files to load (id, dataset_link): a Parquet table or a JDBC URL"]
+Checkpoint = Annotated[str, "folder in which the stream keeps its progress"]
+LakeRoot = Annotated[str, "root of the lake"]
+MeanWaits = Annotated[str, "table of the stored mean waits"]
+MetricsFolder = Annotated[str, "folder that holds a folder of CSV files per metric"]
+ModelFolder = Annotated[str, "folder of the saved model"]
+Published = Annotated[str, "folder or bucket that holds the catalog's files under their names"]
+RawFiles = Annotated[str, "a raw trip file, or a folder with such files at any depth"]
+RowsPerFile = Annotated[int, "most rows in one file"]
+Table = Annotated[str, "root of the table to write"]
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -82,7 +66,7 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
-def _choose(choices: dict, name: str):
+def _choose[T](choices: Mapping[str, T], name: str) -> T:
     if name not in choices:
         raise SystemExit(f"{name!r} is none of: {', '.join(choices)}")
     return choices[name]
@@ -100,49 +84,80 @@ def _ingest_run(
 
 
 @command
-def preprocess(spark: SparkSession, src: str, output: str, only_named_months: bool = False) -> None:
-    """Turn raw trip files into the base table."""
-    preprocessing.preprocess(spark, src, output, only_named_months=only_named_months)
+def daily(
+    spark: SparkSession,
+    lake: LakeRoot,
+    catalog: Catalog,
+    published: Published,
+    logical_date: Annotated[datetime, "time the run stands for; give the same one to resume it"],
+    batch_size: BatchSize = BATCH_SIZE,
+) -> None:
+    """Land the next batch, then analyse the latest year."""
+    _ingest_run(spark, lake, catalog, published, logical_date).daily(batch_size)
 
 
 @command
-def average_wait(spark: SparkSession, src: str, output: str) -> None:
-    """Publish the mean wait per company and month from a base table."""
-    publish.publish_average_wait(spark, src, output)
+def ingest(
+    spark: SparkSession,
+    lake: LakeRoot,
+    catalog: Catalog,
+    published: Published,
+    batch_size: BatchSize = BATCH_SIZE,
+) -> None:
+    """Land and log the catalog files after the cursor."""
+    outcome = _ingest_run(spark, lake, catalog, published, None).next_batch(batch_size)
+    outcome.show(batch_size, truncate=False)
 
 
 @command
-def eta_rows(
+def catch_up(
     spark: SparkSession,
-    src: str,
-    output: str,
-    files: int | None = None,
-    rows_per_file: int = publish.ETA_ROWS_PER_FILE,
+    lake: LakeRoot,
+    catalog: Catalog,
+    published: Published,
+    files_per_step: Annotated[int, "files to read in one pass"] = FILES_PER_STEP,
 ) -> None:
-    """Publish the per-trip waits for model training from a base table."""
-    publish.publish_eta_rows(spark, src, output, files=files, rows_per_file=rows_per_file)
+    """Land and log every pending catalog file, including failures that the cursor skipped."""
+    _ingest_run(spark, lake, catalog, published, None).catch_up(files_per_step)
 
 
 @command
-def market_share(spark: SparkSession, src: str, output: str) -> None:
-    """Publish the market share per company and month from a base table."""
-    publish.publish_market_share(spark, src, output)
+def land(spark: SparkSession, src: RawFiles, lake: LakeRoot) -> None:
+    """Land raw trip files in the lake under their years, without catalog or log."""
+    Lake(spark, lake).store.land(read_raw_trips(spark, src, keep_others=True))
 
 
 @command
-def popular_location(spark: SparkSession, src: str, output: str) -> None:
-    """Publish the monthly zone ranking from a base table."""
-    publish.publish_popular_location(spark, src, output)
+def append_log(
+    spark: SparkSession,
+    src: Annotated[str, "Parquet table of finished fetches"],
+    lake: LakeRoot,
+    catalog: Catalog,
+    batch_id: Annotated[str | None, "name of this append; one used before appends nothing"] = None,
+) -> None:
+    """Append the messages of a table of finished fetches to the lake's ingest log."""
+    reports = read_as(spark, "fetch_reports", src)
+    messages = report_messages(reports, read_records(spark, "dataset_meta", catalog))
+    Lake(spark, lake).log.append(messages, batch_id)
 
 
 @command
-def land(spark: SparkSession, src: str, lake: str) -> None:
-    """Land raw trip files in the lake under their years, without catalog or log."""
-    Lake(spark, lake).store.land(read_raw_trips(spark, src, keep_others=True))
+def import_log(
+    spark: SparkSession,
+    src: Annotated[str, "the log to copy: a Parquet table or a JDBC URL"],
+    lake: LakeRoot,
+    batch_id: Annotated[str, "name of this import; one used before appends nothing"] = "import",
+) -> None:
+    """Copy an existing ingest log into the lake, to go on from its cursor."""
+    Lake(spark, lake).log.append(read_records(spark, "dataset_log", src), batch_id)
 
 
 @command
-def analyze(spark: SparkSession, lake: str, year: int | None = None) -> None:
+def analyze(
+    spark: SparkSession,
+    lake: LakeRoot,
+    year: Annotated[int | None, "source year; the latest if not given"] = None,
+) -> None:
     """Write the base table and the four metric outputs of one source year."""
     if year is None:
         yearly.analyze_latest(Lake(spark, lake))
@@ -151,82 +166,88 @@ def analyze(spark: SparkSession, lake: str, year: int | None = None) -> None:
 
 
 @command
-def analyze_stale(spark: SparkSession, lake: str) -> None:
+def analyze_stale(spark: SparkSession, lake: LakeRoot) -> None:
     """Analyse the years that have got files since their last analysis, as after a catch-up."""
     yearly.analyze_stale(Lake(spark, lake))
 
 
 @command
-def backfill(spark: SparkSession, lake: str, name: str) -> None:
+def backfill(
+    spark: SparkSession,
+    lake: LakeRoot,
+    name: Annotated[str, "a new name rebuilds all years, an earlier one only those left open"],
+) -> None:
     """Analyse every source year; the same name resumes a stopped backfill."""
     yearly.backfill(Lake(spark, lake), name)
 
 
 @command
-def combine_years(spark: SparkSession, lake: str, output: str) -> None:
-    """Join the market shares and zone rankings of all analysed years into one history."""
+def combine_years(spark: SparkSession, lake: LakeRoot, output: MetricsFolder) -> None:
+    """Join the market shares and zone rankings of all source years, once analysed, into one."""
     publish_history(Lake(spark, lake), output)
 
 
 @command
-def ingest(
-    spark: SparkSession, lake: str, catalog: str, published: str, batch_size: int = BATCH_SIZE
+def preprocess(
+    spark: SparkSession,
+    src: RawFiles,
+    output: BaseTable,
+    only_named_months: Annotated[bool, "drop trips of months that no file is named for"] = False,
 ) -> None:
-    """Land and log the catalog files after the cursor."""
-    outcome = _ingest_run(spark, lake, catalog, published, None).next_batch(batch_size)
-    outcome.show(batch_size, truncate=False)
+    """Turn raw trip files into the base table, in place of the months they have trips in."""
+    preprocessing.preprocess(spark, src, output, only_named_months=only_named_months)
 
 
 @command
-def catch_up(
-    spark: SparkSession,
-    lake: str,
-    catalog: str,
-    published: str,
-    files_per_step: int = FILES_PER_STEP,
-) -> None:
-    """Land and log every pending catalog file, including failures that the cursor skipped."""
-    _ingest_run(spark, lake, catalog, published, None).catch_up(files_per_step)
+def average_wait(spark: SparkSession, src: BaseTable, output: MetricsFolder) -> None:
+    """Publish the mean wait per company and month from a base table."""
+    publish.publish_average_wait(spark, src, output)
 
 
 @command
-def daily(
-    spark: SparkSession,
-    lake: str,
-    catalog: str,
-    published: str,
-    logical_date: datetime,
-    batch_size: int = BATCH_SIZE,
-) -> None:
-    """Land the next batch, then analyse the latest year."""
-    _ingest_run(spark, lake, catalog, published, logical_date).daily(batch_size)
+def market_share(spark: SparkSession, src: BaseTable, output: MetricsFolder) -> None:
+    """Publish the market share per company and month from a base table."""
+    publish.publish_market_share(spark, src, output)
 
 
 @command
-def append_log(
-    spark: SparkSession, src: str, lake: str, catalog: str, batch_id: str | None = None
-) -> None:
-    """Append the messages of a table of finished fetches to the lake's ingest log."""
-    reports = read_as(spark, "fetch_reports", src)
-    messages = report_messages(reports, read_records(spark, "dataset_meta", catalog))
-    Lake(spark, lake).log.append(messages, batch_id)
+def popular_location(spark: SparkSession, src: BaseTable, output: MetricsFolder) -> None:
+    """Publish the monthly zone ranking from a base table."""
+    publish.publish_popular_location(spark, src, output)
 
 
 @command
-def import_log(spark: SparkSession, src: str, lake: str, batch_id: str = "import") -> None:
-    """Copy an ingest log from Parquet or a JDBC URL into the lake, to go on from its cursor."""
-    Lake(spark, lake).log.append(read_records(spark, "dataset_log", src), batch_id)
+def eta_rows(
+    spark: SparkSession,
+    src: BaseTable,
+    output: MetricsFolder,
+    files: Annotated[int | None, "number of files to write, at the cost of a shuffle"] = None,
+    rows_per_file: RowsPerFile = publish.ETA_ROWS_PER_FILE,
+) -> None:
+    """Publish the per-trip waits for model training from a base table."""
+    publish.publish_eta_rows(spark, src, output, files=files, rows_per_file=rows_per_file)
 
 
 @command
-def quarantine(spark: SparkSession, src: str, zones: str, accepted: str, rejected: str) -> None:
+def quarantine(
+    spark: SparkSession,
+    src: RawFiles,
+    zones: Annotated[str, "Parquet table of the known zones"],
+    accepted: Annotated[str, "table to write the sound trips to"],
+    rejected: Annotated[str, "table to write the other trips to, with their verdicts"],
+) -> None:
     """Split raw trip files into a table of sound trips and one of rejected trips."""
     raw = read_raw_trips(spark, src, keep_others=True)
     validation.quarantine(raw, read_as(spark, "zones", zones), accepted, rejected)
 
 
 @command
-def store_metrics(spark: SparkSession, base: str, history: str, ranking: str) -> None:
+def store_metrics(
+    spark: SparkSession,
+    base: BaseTable,
+    history: Annotated[str, "root of the company metrics table"],
+    ranking: Annotated[str, "root of the zone ranking table"],
+) -> None:
     """Build the company metrics and zone ranking tables that apply-deliveries maintains."""
     trips = read_base_trips(spark, base)
     company_metrics_table(spark, history).overwrite(company_metrics(trips))
@@ -236,11 +257,11 @@ def store_metrics(spark: SparkSession, base: str, history: str, ranking: str) ->
 @command
 def apply_deliveries(
     spark: SparkSession,
-    src: str,
-    base: str,
-    history: str | None = None,
-    ranking: str | None = None,
-    delivered_at: datetime | None = None,
+    src: RawFiles,
+    base: BaseTable,
+    history: Annotated[str | None, "company metrics table to update as well"] = None,
+    ranking: Annotated[str | None, "zone ranking table to update as well"] = None,
+    delivered_at: Annotated[datetime | None, "delivery time of the rows that carry none"] = None,
 ) -> None:
     """Merge corrected and new raw files into the base table and the metric tables."""
     raw = read_raw_trips(spark, src, columns=(*METRIC_COLUMNS, "delivered_at"))
@@ -256,7 +277,7 @@ def apply_deliveries(
 
 @command
 def compact(
-    spark: SparkSession, base: str, rows_per_file: int = compaction.MAX_ROWS_PER_FILE
+    spark: SparkSession, base: BaseTable, rows_per_file: RowsPerFile = compaction.MAX_ROWS_PER_FILE
 ) -> None:
     """Rewrite the months of the base table that have too many or too large files."""
     compaction.compact(base_table(spark, base), rows_per_file)
@@ -265,11 +286,11 @@ def compact(
 @command
 def stream(
     spark: SparkSession,
-    table: str,
-    src: str,
-    output: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
+    table: Annotated[str, f"what to keep current: {', '.join(_TRIP_STREAMS)}"],
+    src: RawFiles,
+    output: Table,
+    checkpoint: Checkpoint,
+    files_per_batch: Annotated[int | None, "most files in one batch"] = None,
 ) -> None:
     """Bring a table up to date with the raw trip files that have arrived in a folder."""
     keep_current, table_at = _choose(_TRIP_STREAMS, table)
@@ -278,7 +299,7 @@ def stream(
 
 @command
 def stream_status(
-    spark: SparkSession, lake: str, catalog: str, output: str, checkpoint: str
+    spark: SparkSession, lake: LakeRoot, catalog: Catalog, output: Table, checkpoint: Checkpoint
 ) -> None:
     """Bring the table of loading states up to date with the lake's ingest log."""
     log = stream_files(spark, Lake(spark, lake).log.root, schemas.DATASET_LOG)
@@ -287,32 +308,38 @@ def stream_status(
 
 
 @command
-def store_means(spark: SparkSession, base: str, means: str) -> None:
+def store_means(spark: SparkSession, base: BaseTable, means: MeanWaits) -> None:
     """Store the mean waits of a base table, from which stream-quotes quotes."""
     quotes.store_mean_waits(read_base_trips(spark, base), means)
 
 
 @command
-def stream_quotes(spark: SparkSession, src: str, means: str, output: str, checkpoint: str) -> None:
+def stream_quotes(
+    spark: SparkSession, src: RawFiles, means: MeanWaits, output: Table, checkpoint: Checkpoint
+) -> None:
     """Quote a wait for every request in the raw trip files that have arrived in a folder."""
     quotes.quote_requests(stream_trips(spark, src), means, output, checkpoint)
 
 
 @command
-def train_eta(spark: SparkSession, src: str, model: str) -> None:
+def train_eta(spark: SparkSession, src: MetricsFolder, model: ModelFolder) -> None:
     """Train an arrival-time model on the output of eta-rows and save it in a new folder."""
     eta.train_eta_model(ETA_ROWS.read(spark, src)).save(model)
 
 
 @command
-def score_eta(spark: SparkSession, src: str, model: str, output: str) -> None:
+def score_eta(spark: SparkSession, src: MetricsFolder, model: ModelFolder, output: Table) -> None:
     """Write a saved model's predictions for an output of eta-rows, beside the actual waits."""
     eta.score_eta_model(PipelineModel.load(model), ETA_ROWS.read(spark, src)).write.parquet(output)
 
 
 @command
 def query(
-    spark: SparkSession, name: str, data: str, output: str | None = None, param: Sequence[str] = ()
+    spark: SparkSession,
+    name: Annotated[str, "one of the queries below"],
+    data: Annotated[str, "folder of the input tables, each as NAME.parquet, or the root of a lake"],
+    output: Annotated[str | None, "new folder for the result"] = None,
+    param: Annotated[Sequence[str], "KEY=VALUE for a parameter of the query; may be repeated"] = (),
 ) -> None:
     """Run a query on a folder of tables; write it as a new Parquet folder or show some rows."""
     chosen = _choose(all_queries(), name)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hailmark.functions.calendar import year_of_month
 from hailmark.functions.file_names import file_month
 from hailmark.months import month_range
-from hailmark.sources.footers import distinct_layouts
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, SchemaError, schema_of
 
@@ -49,15 +48,15 @@ def read_base_trips(spark: SparkSession, root: str) -> DataFrame:
 
     Raises `SchemaError` for any other table, which the declared schema would read as all nulls.
     """
-    trips = base_table(spark, root).read()
-    for file, layout in distinct_layouts(spark, trips.inputFiles()[:1]).items():
-        stored = {name.lower() for name in layout.names}
-        if stored.issuperset(map(str.lower, _LEGACY_NAMES.values())):
-            types = {_LEGACY_NAMES.get(f.name, f.name): f.dataType for f in BASE_SCHEMA}
-            return PartitionedTable(spark, root, schema_of(**types)).read().toDF(*trips.columns)
-        if missing := sorted(_LEGACY_NAMES.keys() - stored):
-            raise SchemaError(f"{file}: not a base table, it lacks {', '.join(missing)}")
-    return trips
+    table = base_table(spark, root)
+    missing = [name for name in table.missing_columns() if name not in LINEAGE_COLUMNS]
+    if not missing:
+        return table.read()
+    types = {_LEGACY_NAMES.get(field.name, field.name): field.dataType for field in BASE_SCHEMA}
+    legacy = PartitionedTable(spark, root, schema_of(**types))
+    if set(legacy.missing_columns()) - set(LINEAGE_COLUMNS):
+        raise SchemaError(f"{root} is no base table, it lacks {', '.join(missing)}")
+    return legacy.read().toDF(*BASE_SCHEMA.names)
 
 
 def base_rows(trips: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Listing and renaming through Hadoop, so that any store Spark can write to will do."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,19 @@ class Folder:
 
     def children(self, relative: str = "") -> list[str]:
         """Sorted names in a folder, less those that Spark's readers skip; none if it is absent."""
-        if not self.exists(relative):
-            return []
-        entries = self._store.listStatus(self._path(relative))
+        return sorted(self._visible_names(relative))
+
+    def first_file(self, relative: str = "") -> str | None:
+        """The URI of some file that Spark's readers see below a folder, if there is any."""
+        if self.is_file(relative):
+            return self._store.makeQualified(self._path(relative)).toUri().toString()
+        files = (self.first_file(f"{relative}/{name}") for name in self._visible_names(relative))
+        return next(filter(None, files), None)
+
+    def _visible_names(self, relative: str) -> Iterator[str]:
+        entries = self._store.listStatus(self._path(relative)) if self.exists(relative) else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""

@@ -1,6 +1,8 @@
 """The stored ingest log: append-only Parquet, one folder per append."""
 
+import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,14 @@ from pyspark.sql import functions as F
 from hailmark.runtime import no_rows
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.schemas import DATASET_LOG, TIMESTAMP
-from hailmark.sources.staging import StagedChange, finish_pending_change
 
 
 @dataclass(frozen=True)
 class IngestLog:
-    """Earlier rows are never rewritten, and the rows of an append appear in a single rename."""
+    """Earlier rows are never rewritten, and the rows of an append appear in a single rename.
+
+    So any number of loaders may append at once, and one that stops leaves nothing to repair.
+    """
 
     spark: SparkSession
     root: str
@@ -25,20 +29,17 @@ class IngestLog:
         reader = self.spark.read.schema(DATASET_LOG).option("recursiveFileLookup", True)
         return reader.parquet(self.root)
 
-    def recover(self) -> None:
-        """Complete an append that stopped after its rows were written."""
-        finish_pending_change(Folder(self.spark, self.root))
-
-    def append(self, messages: DataFrame, change_id: str | None = None) -> None:
+    def append(self, messages: DataFrame, append_id: str | None = None) -> None:
         """Append messages, stamped with the insert time unless they have a `logged_at`.
 
-        A second call with the same `change_id` does nothing.
+        A later call with the same `append_id` does nothing.
         """
-        change = StagedChange(self.spark, self.root, change_id)
-        if change.is_published():
+        folder, attempt = Folder(self.spark, self.root), uuid.uuid4().hex
+        hidden, visible = f"_changes/{attempt}", f"append-{quote(append_id or attempt, safe='')}"
+        if folder.exists(visible):
             return
         if "logged_at" not in messages.columns:
             now = F.date_trunc("second", F.current_timestamp()).cast(TIMESTAMP)
             messages = messages.withColumn("logged_at", now)
-        messages.select(DATASET_LOG.names).write.mode("overwrite").parquet(f"{change.path}/rows")
-        change.publish({f"append-{change.id}": "rows"})
+        messages.select(DATASET_LOG.names).write.parquet(f"{self.root}/{hidden}")
+        folder.move(hidden, visible)

@@ -32,11 +32,6 @@ class Lake:
         """The record of what has been landed."""
         return IngestLog(self.spark, f"{self.root}/dataset_log")
 
-    def recover(self) -> None:
-        """Complete the landing and the log append of a run that stopped."""
-        self.store.recover()
-        self.log.recover()
-
     def listing(self) -> DataFrame:
         """The `object_key`, `size_bytes` and `last_modified` of each file that is not empty.
 

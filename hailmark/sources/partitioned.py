@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from hailmark.runtime import no_rows
 from hailmark.sources.filesystem import Folder
+from hailmark.sources.footers import distinct_layouts
+from hailmark.sources.schemas import SchemaError
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
 
 logger = logging.getLogger(__name__)
@@ -50,6 +52,15 @@ class PartitionedTable:
         """Complete the change of a writer that stopped. Call before reading in order to write."""
         finish_pending_change(Folder(self.spark, self.root))
 
+    def missing_columns(self) -> list[str]:
+        """The declared columns that one of the data files lacks; they would be read as nulls."""
+        file = Folder(self.spark, self.root).first_file()
+        if file is None:
+            return []
+        (layout,) = distinct_layouts(self.spark, [file]).values()
+        stored = {name.lower() for name in (*layout.names, self.partition_column)}
+        return [name for name in self.schema.names if name.lower() not in stored]
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the table holds the change with that id."""
         return StagedChange(self.spark, self.root, change_id).is_published()
@@ -66,13 +77,15 @@ class PartitionedTable:
         self, rows: DataFrame, change_id: str | None = None, *, arranged: bool = False
     ) -> None:
         """Add rows. A second call with the same `change_id` does nothing."""
-        change = StagedChange(self.spark, self.root, change_id)
+        change = self._begin_change(change_id)
         if change.is_published():
             return
         self._writer(rows, arranged).parquet(change.path)
-        files = [f"{part}/{name}" for part in change.staged() for name in change.staged(part)]
-        change.publish({file: file for file in files})
-        logger.info("appended %d files to %s", len(files), self.root)
+        written, stored = set(change.staged()), set(Folder(self.spark, self.root).children())
+        # A new month, which has most of a batch's files, takes just one rename.
+        files = {f"{part}/{name}" for part in written & stored for name in change.staged(part)}
+        change.publish({path: path for path in sorted(files | (written - stored))})
+        logger.info("appended to %d partitions of %s", len(written), self.root)
 
     def replace(
         self,
@@ -89,7 +102,7 @@ class PartitionedTable:
         A partition that gets no rows disappears; the files of all others are left untouched.
         `verify` sees the rows as written and may raise to call the change off.
         """
-        change = StagedChange(self.spark, self.root, change_id)
+        change = self._begin_change(change_id)
         writer = self._writer(rows, arranged)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -103,6 +116,13 @@ class PartitionedTable:
         change.publish({name: name if name in written else None for name in sorted(folders)})
         logger.info("replaced %d partitions of %s", len(folders), self.root)
 
+    def _begin_change(self, change_id: str | None) -> StagedChange:
+        """Refuses a table of another schema, whose columns a rewrite would turn into nulls."""
+        change = StagedChange(self.spark, self.root, change_id)
+        if missing := self.missing_columns():
+            raise SchemaError(f"{self.root} is some other table, it lacks {', '.join(missing)}")
+        return change
+
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         rows = rows.select(self.schema.names)
         if not arranged:

@@ -89,7 +89,7 @@ def test_a_refused_file_is_logged_as_ended_but_not_as_uploaded(run):
     assert rows_of(outcomes) == [("refused", 1), ("uploaded", 3)]
 
 
-@pytest.mark.parametrize("rename", [2, 4, 6, 8])
+@pytest.mark.parametrize("rename", range(1, 7))
 def test_a_batch_stopped_before_its_outcome_is_logged_lands_again_without_doubles(run, rename):
     with stopped_at(Folder, "move", rename):
         run.next_batch()
@@ -111,7 +111,7 @@ def test_a_stopped_catch_up_does_not_land_finished_files_again(run):
 
 
 def test_a_catch_up_logs_each_file_before_it_moves_the_next_one_in(run):
-    with stopped_at(StagedChange, "publish", 4):
+    with stopped_at(StagedChange, "publish", 2):
         run.catch_up()
     assert stored(run) == {"2021-11": 1}
     assert logged(run, UPLOAD_COMPLETED) == [1, 6]

@@ -12,6 +12,7 @@ from hailmark.plans.redelivery import apply_deliveries, plan_redelivery, upsert_
 from hailmark.sources.base_table import base_rows, base_table
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
+from hailmark.sources.schemas import SchemaError
 from hailmark.zones.popularity import zone_ranking
 from tests.support import assert_same_rows, data_files, decoded_frame, rows_of, stopped_at, trip
 
@@ -133,6 +134,15 @@ def test_a_compaction_that_would_lose_rows_replaces_nothing(fragmented, monkeypa
     assert data_files(fragmented.root) == files
 
 
+def test_a_table_of_another_schema_is_not_compacted_into_nulls(spark, tmp_path):
+    other = spark.range(4, numPartitions=4).selectExpr("id AS PULocationID", "202203 AS year_month")
+    other.write.partitionBy("year_month").parquet(f"{tmp_path}/other")
+    files = data_files(tmp_path)
+    with pytest.raises(SchemaError, match="lacks company"):
+        compact(base_table(spark, f"{tmp_path}/other"))
+    assert data_files(tmp_path) == files
+
+
 def test_a_compaction_stopped_between_two_renames_loses_no_rows(fragmented):
     rows = rows_of(fragmented.read())
     with stopped_at(Folder, "move", 3):

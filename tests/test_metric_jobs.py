@@ -121,7 +121,7 @@ def test_a_base_table_with_the_legacy_column_names_gives_the_same_files(
 
 def test_a_metric_job_refuses_a_table_that_is_no_base_table(spark, tmp_path):
     write_file(tmp_path / "raw" / "trips.parquet", "trips", TRIPS)
-    with pytest.raises(SchemaError, match="trips.parquet: not a base table, it lacks company"):
+    with pytest.raises(SchemaError, match="raw is no base table, it lacks company"):
         publish.publish_market_share(spark, f"{tmp_path}/raw", str(tmp_path))
 
 

@@ -1,12 +1,13 @@
 """Partitioned tables, the source store and the ingest log, also when a writer is stopped."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hailmark.runtime import local_rows
+from hailmark.runtime import local_rows, run_together
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.ingest_log import IngestLog
 from hailmark.sources.partitioned import PartitionedTable
@@ -123,7 +124,7 @@ def test_log_appends_are_stamped_whole_and_leave_earlier_files_alone(spark, tmp_
     log.append(local_rows(spark, [{"message": "old", "logged_at": long_ago}], DATASET_LOG))
     earlier = data_files(log.root)
     new = local_rows(spark, [{"message": "new"}] * 9, DATASET_LOG).drop("logged_at").repartition(3)
-    with stopped_at(Folder, "move", 2):
+    with stopped_at(Folder, "move"):
         log.append(new, "reports-1")
     assert log.read().count() == 1
     log.append(new, "reports-1")
@@ -131,3 +132,12 @@ def test_log_appends_are_stamped_whole_and_leave_earlier_files_alone(spark, tmp_
     assert [(message, count) for message, _, count in stamps] == [("new", 9), ("old", 1)]
     assert stamps[0][1] > stamps[1][1] == long_ago and stamps[0][1].microsecond == 0
     assert earlier.items() <= data_files(log.root).items()
+
+
+def test_several_loaders_append_to_the_log_at_once(spark, tmp_path):
+    log = IngestLog(spark, str(tmp_path / "log"))
+    line = local_rows(spark, [{"message": "text"}], DATASET_LOG)
+    appends = [partial(log.append, line, f"loader {n}/2024-01-01T06:00") for n in range(8)]
+    for _ in range(2):
+        run_together(spark, appends, at_once=8)
+    assert log.read().count() == 8
