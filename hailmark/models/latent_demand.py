@@ -1,53 +1,76 @@
 """An estimate of all requests, of which the trips are only those that ended in a ride.
 
-The files hold no cancelled or unmatched request, so this rests on an assumption and not on a
-measurement: riders all put up with a short wait, and beyond it the part who still ride halves
-every so many minutes. A ride after a wait that only half would bear then stands for two requests
-(inverse probability weighting; Horvitz and Thompson, 1952). Zones with long waits gain most.
-Set the half-life from a company's own request log if there is one.
+The files hold no cancelled or unmatched request, so both are inferred:
+
+- Cancelled: riders all put up with a short wait, and beyond it the part who still ride halves every
+  so many minutes. A ride after a wait that only half would bear then stands for two requests
+  (inverse probability weighting; Horvitz and Thompson, 1952). That patience is an assumption and
+  not a measurement; set it from a company's own request log if there is one.
+- Never matched: during an outage no ride is left to weigh, so the zone is credited with the trips
+  it would usually have had.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.functions.calendar import year_month_of
 from hailmark.functions.numbers import percent
 from hailmark.functions.waits import wait_seconds
+from hailmark.models.outages import outage_days
 from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC, having
 
+# Each estimate with the patience that it assumes, as a multiple of the half-life given.
+_PATIENCE = {"est_requests": 1.0, "est_requests_low": 2.0, "est_requests_high": 0.5}
+
 
 def estimate_requests(
     trips: DataFrame, grace_min: float = 3.0, half_life_min: float = 20.0
 ) -> DataFrame:
-    """Per zone and month: its `trips`, the estimated requests and the percentage of them lost.
+    """Per zone and month: its `trips`, the estimated requests and how those in excess were lost.
+
+    `est_requests` is the sum of `trips`, `est_cancelled` and `est_unmatched`. The low and high
+    estimates are for riders twice and half as patient, to show how much hangs on the assumption.
+    """
+    outages = outage_days(trips).select(
+        "pu_id",
+        year_month_of("trip_date").alias("year_month"),
+        F.lit(1).alias("outage_days"),
+        *(F.col("expected_trips").alias(name) for name in (*_PATIENCE, "est_unmatched")),
+    )
+    figures = ("trips", "timed_trips", "outage_days", *_PATIENCE, "est_unmatched")
+    lost = F.col("est_requests") - F.col("trips")
+    return (
+        _requests_behind_rides(trips, grace_min * 60, half_life_min * 60)
+        .unionByName(outages, allowMissingColumns=True)
+        .groupBy("pu_id", "year_month")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+        .withColumn("est_cancelled", F.greatest(lost - F.col("est_unmatched"), F.lit(0.0)))
+        .withColumn("lost_pct", percent(lost, "est_requests"))
+    )
+
+
+def _requests_behind_rides(trips: DataFrame, grace_sec: float, half_life_sec: float) -> DataFrame:
+    """Per zone, month and company, the requests that its trips stand for under each patience.
 
-    The low and high estimates are for riders twice and half as patient, to show how much hangs on
-    the assumption. A trip without a plausible wait counts like its company's timed trips in that
-    zone and month, failing that in any month, failing that like any in the zone, else as one.
+    A trip without a plausible wait counts like its company's timed trips in that zone and month,
+    failing that in any month, failing that like any in the zone, else as one.
     """
-    half_lives_sec = {
-        "est_requests": half_life_min * 60,
-        "est_requests_low": half_life_min * 120,
-        "est_requests_high": half_life_min * 30,
-    }
     wait = F.col("wait_sec")
-    is_plausible = wait.between(0, MAX_PLAUSIBLE_WAIT_SEC)
-    excess = F.when(is_plausible, F.greatest(wait - grace_min * 60, F.lit(0)))
+    excess = F.when(wait.between(0, MAX_PLAUSIBLE_WAIT_SEC), F.greatest(wait - grace_sec, F.lit(0)))
     weights = (
-        F.sum(F.pow(F.lit(2), F.col("excess") / half_life)).alias(name)
-        for name, half_life in half_lives_sec.items()
+        F.sum(F.pow(F.lit(2), F.col("excess") / (half_life_sec * patience))).alias(name)
+        for name, patience in _PATIENCE.items()
     )
-    cells = (
+    # One shuffle by zone serves both of the wider windows.
+    return (
         having(trips, "request_ts", "pu_id")
         .withColumn("wait_sec", wait_seconds())
         .withColumn("excess", excess)
         .groupBy("pu_id", "year_month", "company")
         .agg(F.count("*").alias("trips"), F.count("excess").alias("timed_trips"), *weights)
         .repartition("pu_id")
-        .withColumns({name: F.col("trips") * _requests_per_trip(name) for name in half_lives_sec})
+        .withColumns({name: F.col("trips") * _requests_per_trip(name) for name in _PATIENCE})
     )
-    totals = (F.sum(name).alias(name) for name in ("trips", "timed_trips", *half_lives_sec))
-    lost = percent(F.col("est_requests") - F.col("trips"), "est_requests")
-    return cells.groupBy("pu_id", "year_month").agg(*totals).withColumn("lost_pct", lost)
 
 
 def _requests_per_trip(weight: str) -> Column:

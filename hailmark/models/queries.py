@@ -53,5 +53,5 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Data
 def true_demand_estimate(
     spark: SparkSession, data_dir: str, grace_min: float = 3.0, half_life_min: float = 20.0
 ) -> DataFrame:
-    """Monthly requests per zone with those lost to long waits, under an assumed rider patience."""
+    """Monthly requests per zone, with estimates of those cancelled or never matched."""
     return latent_demand.estimate_requests(read_trips(spark, data_dir), grace_min, half_life_min)

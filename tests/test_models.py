@@ -12,6 +12,7 @@ from hailmark.models import queries
 from hailmark.models.eta import train_eta_model, train_promise_model
 from hailmark.models.forecast import forecast_demand
 from hailmark.models.latent_demand import estimate_requests
+from hailmark.sources.tables import read_trips
 from hailmark.trips import plausibly_timed_trips
 from hailmark.waits.comparison import adjusted_waits
 from hailmark.waits.monthly import training_rows
@@ -195,9 +196,36 @@ def test_demand_estimate_recovers_the_requests_of_impatient_riders(spark):
     assert slow.est_requests == pytest.approx(5000, rel=0.04)
 
 
+def test_demand_estimate_fills_an_outage_but_no_quiet_spell_or_calm_after_a_crowd(spark):
+    days = [date(2022, 1, 1) + timedelta(ahead) for ahead in range(90)]
+    requests = {
+        1: days * 50,
+        2: [day for day in days if day.month != 2] * 3,
+        3: days[::20],
+        4: days[::20] + [days[40]] * 400,
+        5: days[::6] * 25,
+        6: [days[3], days[80]] * 25,
+    }
+    trips = [trip(str(day), pulocationid=zone) for zone in requests for day in requests[zone]]
+    (outage,) = estimate_requests(decoded_frame(spark, trips)).where("lost_pct > 0").collect()
+    assert outage[:5] == (2, "202202", 0, 0, 28)
+    assert outage.est_requests == outage.est_unmatched == pytest.approx(28 * 3, rel=0.25)
+
+
+def test_demand_estimate_recovers_a_held_out_month_of_a_zone(spark, sample_dir):
+    trips = read_trips(spark, sample_dir)
+    may = decoded_rows(sample_dir, "year_month = '202205'")
+    ((zone, actual),) = Counter(row.pu_id for row in may).most_common(1)
+    is_held_out = F.expr(f"pu_id <=> {zone} AND year_month <=> '202205'")
+    (month,) = estimate_requests(trips.where(~is_held_out)).where(is_held_out).collect()
+    assert month.est_unmatched == pytest.approx(actual, rel=0.3)
+
+
 def test_demand_estimates_are_ordered_and_lose_no_trip(spark, data_dir):
     estimates = queries.true_demand_estimate(spark, data_dir)
     ladder = F.array("trips", "est_requests_low", "est_requests", "est_requests_high")
     assert estimates.where(~ladder.eqNullSafe(F.array_sort(F.array_compact(ladder)))).isEmpty()
     requests = decoded_rows(data_dir, "request_ts IS NOT NULL AND pu_id IS NOT NULL")
     assert estimates.agg(F.sum("trips")).first()[0] == len(requests)
+    keys = [row[:2] for row in estimates.collect()]
+    assert len(keys) == len(set(keys))
