@@ -46,7 +46,8 @@ def base_table(spark: SparkSession, root: str) -> PartitionedTable:
 def read_base_trips(spark: SparkSession, root: str) -> DataFrame:
     """The trips of a base table, under this library's column names or under the legacy ones.
 
-    Raises `SchemaError` for any other table, which the declared schema would read as all nulls.
+    `root` may also be the folder above the base tables of several years. Raises `SchemaError` for
+    any other table, which the declared schema would read as all nulls.
     """
     table = base_table(spark, root)
     missing = [name for name in table.missing_columns() if name not in LINEAGE_COLUMNS]

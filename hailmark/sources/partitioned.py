@@ -45,8 +45,9 @@ class PartitionedTable:
             paths = [f"{self.root}/{name}" for name in sorted(names) if folder.exists(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*paths).select(self.schema.names)
+        # The second option lets plain folders, such as one per year, lie above the partitions.
+        reader = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
+        return reader.schema(self.schema).parquet(*paths).select(self.schema.names)
 
     def recover(self) -> None:
         """Complete the change of a writer that stopped. Call before reading in order to write."""

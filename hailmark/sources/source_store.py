@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hailmark.functions.file_names import valid_year
 from hailmark.runtime import collect_bounded, no_rows
 from hailmark.sources.filesystem import Folder
-from hailmark.sources.raw_files import with_file_name
+from hailmark.sources.raw_files import read_raw_trips, with_file_name
 from hailmark.sources.schemas import BIGINT, INT, STRING, TRIPS, schema_of
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
 
@@ -103,6 +103,11 @@ class SourceStore:
         )
         return reduce(DataFrame.union, parts)
 
+    def read_checked(self) -> DataFrame:
+        """All stored trips, after a check of every file's schema, as other tools may add files."""
+        require_settled(Folder(self.spark, self.root))
+        return read_raw_trips(self.spark, self.root)
+
     def read_paths(self, paths: Iterable[str]) -> DataFrame:
         """The trips at some paths below the root; a path that does not exist has none."""
         folder = Folder(self.spark, self.root)

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if lake := _lake_in_place_of(spark, data_dir, name):
         match name:
             case "trips":
-                return lake.store.read().drop("year")
+                return lake.store.read_checked()
             case "dataset_log":
                 return lake.log.read()
             case "lake_objects":

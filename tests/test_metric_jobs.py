@@ -180,6 +180,21 @@ def test_analysing_again_overwrites_the_latest_year_and_no_other(spark, lake):
     assert [data_files(lake.base_folder(2019)), data_files(lake.metrics_folder(2019))] == earlier
 
 
+def test_a_metric_job_reads_the_base_tables_of_all_years_as_one(spark, lake, tmp_path):
+    late = trip("2019-12-31", wait=480, file_name="rides_2020-02.parquet")
+    lake.store.land(raw_frame(spark, [late]))
+    yearly.backfill(lake, "first")
+    assert months_of(spark, tmp_path / "output" / "preprocess") == [
+        (None, 1),
+        ("201912", 4),
+        ("202001", 4),
+    ]
+    publish.publish_average_wait(spark, f"{lake.root}/output/preprocess", f"{tmp_path}/all")
+    assert csv_files(tmp_path / "all" / "avg_elapsed_by_month") == [
+        ["Company,year_month,elapsed(m)", "Uber,201912,3.0", ",202001,-1.0"]
+    ]
+
+
 def test_only_years_with_newer_files_are_analysed_as_stale(spark, lake):
     yearly.analyze_latest(lake)
     assert yearly.analyze_stale(lake) == [2019]
