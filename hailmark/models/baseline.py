@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailmark.functions.columns import record
+from hailmark.operators.lookup import look_up
 from hailmark.runtime import materialize
 from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from hailmark.trips import having, plausibly_timed_trips
@@ -46,13 +47,13 @@ def mean_waits(trips: DataFrame) -> DataFrame:
 def with_estimate(requests: DataFrame, means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `eta_sec` and its `basis`, the closest one that has a mean. Works on a stream as well.
 
-    A null key matches nothing. Pass stored `means`, so that Spark knows if it can broadcast them.
+    A null key matches nothing. `means` is read several times, so pass a stored frame.
     """
     quoted = requests
     for basis, keys in BASES.items():
         on, name = [*keys, *by], f"{basis}_mean"
         level = means.where(F.col("basis") == basis).select(*on, F.col("eta_sec").alias(name))
-        quoted = quoted.join(level, on, "left") if on else quoted.withColumn(name, level.scalar())
+        quoted = look_up(quoted, level, on) if on else quoted.withColumn(name, level.scalar())
     offers = (
         F.when(F.isnotnull(f"{basis}_mean"), record(eta_sec=f"{basis}_mean", basis=F.lit(basis)))
         for basis in BASES

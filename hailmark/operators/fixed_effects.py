@@ -2,10 +2,10 @@
 
 The factor with the most levels is absorbed: tasks centre the data within each of its levels
 (Frisch and Waugh, 1933) and Spark adds up their normal equations. What is left to solve is a
-system with one unknown per level of the other factors, whatever the number of rows.
+system with one unknown per level of the other factors, whatever the number of rows. If even those
+are too many, Spark takes out all controls by iteration, and only the compared levels are left.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.runtime import TooLargeError, collect_bounded
+from hailmark.functions.columns import record
+from hailmark.operators.conjugate_gradients import solve_normal_equations
+from hailmark.runtime import collect_bounded, cut_lineage
 
 # Levels of all other factors together: a matrix of 32 MB.
 MAX_LEVELS = 2_000
@@ -49,18 +51,21 @@ def fit_fixed_effects(cells: DataFrame, compared: str, controls: Sequence[str])
     """Fit an outcome as the sum of an effect for the factor `compared` and one for each control.
 
     `cells` has one row per combination of their non-null integer levels, with its number of
-    `rows` and their `outcome_sum`. It is read twice, so pass a stored frame.
+    `rows` and their `outcome_sum`. It is read several times, so pass a stored frame.
     """
     memberships = cells.unpivot("rows", [compared, *controls], "factor", "level")
-    sizes = collect_bounded(memberships.groupBy("factor", "level").sum("rows"), "factor levels")
-    widths = Counter(size.factor for size in sizes)
-    absorbed = max(controls, key=lambda control: widths[control])
-    levels = sorted(size for size in sizes if size.factor != absorbed)
-    if len(levels) > MAX_LEVELS:
-        raise TooLargeError(f"more than {MAX_LEVELS:,} factor levels besides those of {absorbed}")
-    index = {(factor, level): place for place, (factor, level, _) in enumerate(levels)}
+    sizes = cut_lineage(memberships.groupBy("factor", "level").sum("rows"))
+    widths = dict(sizes.groupBy("factor").count().collect())
+    absorbed = max(controls, key=widths.get)
     factors = [compared, *(control for control in controls if control != absorbed)]
-    equations = _normal_equations(cells, factors, absorbed, index)
+    is_small = sum(widths[factor] for factor in factors) <= MAX_LEVELS
+    unknowns = sizes.where(F.col("factor").isin(factors if is_small else [compared]))
+    levels = sorted(collect_bounded(unknowns, "factor levels"))
+    index = {(factor, level): place for place, (factor, level, _) in enumerate(levels)}
+    if is_small:
+        equations = _normal_equations(cells, factors, absorbed, index)
+    else:
+        equations = _equations_without_controls(cells, controls, list(index))
     # Levels with a handful of rows stand beside levels with billions; scaling evens that out.
     scale = 1 / np.sqrt([rows for _, _, rows in levels])
     values, vectors = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
@@ -104,3 +109,30 @@ def _normal_equations(
     equations = np.zeros((len(index), len(index) + 1))
     equations[summed["row"].to_numpy(), summed["column"].to_numpy()] = summed["value"].to_numpy()
     return equations
+
+
+def _equations_without_controls(
+    cells: DataFrame, controls: Sequence[str], levels: Sequence[Level]
+) -> np.ndarray:
+    """The same for just the compared `levels`, less what all controls together explain of them."""
+    is_level = [F.col(factor) == level for factor, level in levels]
+    targets = [*(member.cast("long") * F.col("rows") for member in is_level), F.col("outcome_sum")]
+    sums = F.array(*(F.sum(target.cast("double")) for target in targets))
+    dummies = F.array(*(record(factor=F.lit(name), level=name) for name in controls))
+    members = cells.withColumn("row", F.explode(dummies))
+    matrix = members.withColumn("column", F.explode(dummies)).groupBy("row", "column")
+    fits = solve_normal_equations(
+        matrix.agg(F.sum("rows").alias("value")),
+        members.groupBy("row").agg(sums.alias("right_side")),
+        len(targets),
+    )
+    right, solution, residual = map(F.col, ("right_side", "solution", "residual"))
+    # With the residual's term, the little that the iteration leaves open counts only squared.
+    explained = (
+        F.sum(right[row] * solution[column] + solution[row] * residual[column])
+        for row in range(len(levels))
+        for column in range(len(targets))
+    )
+    whole = (F.sum(F.when(member, target)) for member in is_level for target in targets)
+    equations = np.subtract(cells.agg(*whole).first(), fits.agg(*explained).first())
+    return equations.reshape(len(levels), len(targets))

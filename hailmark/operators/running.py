@@ -3,7 +3,8 @@
 A window over a key sorts all of its rows in one task. Here the time line is first cut into
 slices of about equal row counts. Each key and slice is then a window of its own, which opens
 with the total of the key's earlier slices. No cut can part the rows of one instant, so those of
-a crowded instant are merged before the shuffle.
+a crowded instant are merged before the shuffle. So are all rows once the time line is so dense
+that most instants repeat, as they do in a large table whose clocks show whole seconds.
 """
 
 from collections import Counter
@@ -15,6 +16,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.runtime import materialize
+
+# Merging all events first costs a shuffle of its own, which pays if it shrinks them this much.
+MIN_MERGE_GAIN = 4
+
 # There are several slices for each task of the shuffle, as long as they don't get too small.
 SLICES_PER_SHUFFLE_PARTITION = 4
 MIN_SLICE_ROWS = 10_000
@@ -33,7 +39,10 @@ def balanced_cuts(events: DataFrame, position: str, slices: int | None = None) -
 
     Slices typically differ in size by a twentieth.
     """
-    rows = events.count()
+    return _quantiles(events, position, events.count(), slices)
+
+
+def _quantiles(events: DataFrame, position: str, rows: int, slices: int | None) -> list[float]:
     if slices is None:
         partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         useful = min(partitions * SLICES_PER_SHUFFLE_PARTITION, rows // MIN_SLICE_ROWS)
@@ -64,9 +73,12 @@ def running_totals(
     The `cuts` decide the balance of the work, never its result. They are constants, so a task
     that is run again assigns the same slices.
     """
-    cuts = balanced_cuts(events, position) if cuts is None else cuts
+    aggregates = {**totals, **(measures or {})}
+    if cuts is None:
+        events, count = _merge_if_dense(events, aggregates)
+        cuts = _quantiles(events, position, count, slices=None)
     crowded = [cut for cut, times in Counter(cuts).items() if times > 1]
-    rows = _merge_at(events, position, crowded, {**totals, **(measures or {})})
+    rows = _merge_at(events, position, crowded, aggregates)
     openings = _opening_totals(_with_slice(events, position, cuts), keys, totals)
     # An opening row has no position, so it sorts before all other rows of its slice.
     so_far = (
@@ -89,18 +101,28 @@ def _with_slice(events: DataFrame, position: str, cuts: Sequence[float]) -> Data
     return sliced.withColumn("slice", F.col("slice").cast("int"))
 
 
+def _merge(events: DataFrame, aggregates: Aggregates) -> DataFrame:
+    alike = events.groupBy(*events.drop(*aggregates).columns)
+    merged = alike.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+    return merged.select(events.columns)
+
+
+def _merge_if_dense(events: DataFrame, aggregates: Aggregates) -> tuple[DataFrame, int]:
+    """The events, merged into a stored table if that pays, and about how many rows they are."""
+    identity = F.xxhash64(*events.drop(*aggregates).columns)
+    rows, different = events.agg(F.count("*"), F.approx_count_distinct(identity)).first()
+    if rows > different * MIN_MERGE_GAIN:
+        return materialize(_merge(events, aggregates)), different
+    return events, rows
+
+
 def _merge_at(
     events: DataFrame, position: str, crowded: Sequence[float], aggregates: Aggregates
 ) -> DataFrame:
     if not crowded:
         return events
     is_crowded = F.col(position).cast("double").isin(crowded)
-    merged = (
-        events.where(is_crowded)
-        .groupBy(*(name for name in events.columns if name not in aggregates))
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-    )
-    return events.where(~is_crowded).unionByName(merged)
+    return events.where(~is_crowded).unionByName(_merge(events.where(is_crowded), aggregates))
 
 
 def _opening_totals(sliced: DataFrame, keys: Sequence[str], totals: Aggregates) -> DataFrame:

@@ -7,22 +7,20 @@ replaces all of its earlier rows, in whatever months they lie.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.functions.calendar import wall_clock
 from hailmark.functions.columns import is_any_of
 from hailmark.market.share import company_metrics
 from hailmark.months import Month, shift_months
-from hailmark.operators.keyed import with_change
-from hailmark.runtime import collect_bounded, cut_lineage, local_rows
-from hailmark.sources.base_table import LINEAGE_COLUMNS, arrange_by_month, base_rows
+from hailmark.operators.keyed import line_up, with_change
+from hailmark.operators.lookup import look_up, prune_to
+from hailmark.runtime import cut_lineage, distinct_values, materialize
+from hailmark.sources.base_table import arrange_by_month, base_rows
 from hailmark.sources.partitioned import PartitionedTable
-from hailmark.sources.schemas import STRING, TIMESTAMP, schema_of
 from hailmark.zones.popularity import rank_zones, zone_counts
 
-# Combinations of file, edition and month in one delivery. It also bounds the broadcast below.
-MAX_EDITION_MONTHS = 100_000
-
 
 @dataclass(frozen=True)
 class Redelivery:
@@ -43,36 +41,29 @@ class Redelivery:
         base.replace(self.months, rows, change_id=change_id, arranged=True)
 
 
-@dataclass(frozen=True)
-class _Edition:
-    delivered_at: datetime | None
-    months: set[Month]
-
-    def is_newer_than(self, other: "_Edition") -> bool:
-        """Rows without a delivery time are the first edition of their file."""
-        return (self.delivered_at or datetime.min) > (other.delivered_at or datetime.min)
-
-
-def _newest_editions(trips: DataFrame) -> dict[str, _Edition]:
-    spread = trips.select(*LINEAGE_COLUMNS, "year_month").distinct()
-    newest: dict[str, _Edition] = {}
-    for name, delivered_at, month in collect_bounded(spread, "editions", MAX_EDITION_MONTHS):
-        edition = _Edition(delivered_at, {month})
-        if name not in newest or edition.is_newer_than(newest[name]):
-            newest[name] = edition
-        elif delivered_at == newest[name].delivered_at:
-            newest[name].months.add(month)
-    return newest
-
-
-def _rows_of(editions: dict[str, _Edition], deliveries: DataFrame) -> DataFrame:
-    keys = local_rows(
-        deliveries.sparkSession,
-        ({"name": name, "at": edition.delivered_at} for name, edition in editions.items()),
-        schema_of(name=STRING, at=TIMESTAMP),
+def _edition() -> Column:
+    """A row's delivery time; rows without one are the first edition of their file."""
+    return F.coalesce("delivered_at", wall_clock(datetime.min))
+
+
+def _touched_months(current: DataFrame, deliveries: DataFrame, in_parts: bool) -> DataFrame:
+    """Each file and month that changes, with the winning `edition` and if it `replaces` others."""
+    keys, file = ["file_name", "year_month"], Window.partitionBy("file_name")
+    offered = materialize(deliveries.groupBy(*keys).agg(F.max(_edition()).alias("offered")))
+    same_files = prune_to(current, offered, "file_name")
+    held = same_files.groupBy(*keys).agg(F.max(_edition()).alias("held"))
+    is_further_part = F.lit(in_parts) & F.equal_null("edition", "newest_held")
+    gains = F.col("offered") == F.col("edition")
+    loses = F.col("replaces") & F.isnotnull("held")
+    return materialize(
+        line_up([offered, held], keys)
+        .withColumn("edition", F.max("offered").over(file))
+        .withColumn("newest_held", F.max("held").over(file))
+        .where(F.col("edition") >= F.coalesce("newest_held", "edition"))
+        .withColumn("replaces", ~is_further_part)
+        .where(gains | loses)
+        .select(*keys, "edition", "replaces")
     )
-    matches = [F.col("file_name") == F.col("name"), F.equal_null("delivered_at", "at")]
-    return deliveries.join(F.broadcast(keys), matches, "left_semi")
 
 
 def plan_redelivery(
@@ -84,21 +75,13 @@ def plan_redelivery(
     itself, unless editions come `in_parts`, as on a stream: then its rows are a further part.
     """
     current, deliveries = base_rows(current), base_rows(deliveries)
-    offered = _newest_editions(deliveries)
-    held = _newest_editions(current.where(is_any_of("file_name", offered)))
-    arriving = {
-        name: edition
-        for name, edition in offered.items()
-        if not (name in held and held[name].is_newer_than(edition))
-    }
-    leaving = {
-        name: edition
-        for name, edition in held.items()
-        if name in arriving and (arriving[name].is_newer_than(edition) or not in_parts)
-    }
-    months = set().union(*(edition.months for edition in [*arriving.values(), *leaving.values()]))
-    staying = current.where(is_any_of("year_month", months) & ~is_any_of("file_name", leaving))
-    return Redelivery(months, staying, _rows_of(arriving, deliveries))
+    touched = _touched_months(current, deliveries, in_parts)
+    months = distinct_values(touched, "year_month")
+    in_months = current.where(is_any_of("year_month", months))
+    staying = look_up(in_months, touched.where("replaces"), ["file_name"], "left_anti")
+    editions = deliveries.withColumn("edition", _edition())
+    arriving = look_up(editions, touched, ["file_name", "edition"], "left_semi")
+    return Redelivery(months, staying, arriving.drop("edition"))
 
 
 def upsert_history(history: PartitionedTable, redelivery: Redelivery) -> DataFrame:

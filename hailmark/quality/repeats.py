@@ -8,9 +8,10 @@ before each shuffle, so one trip repeated a billion times costs a row per task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.columns import is_any_of
+from hailmark.functions.columns import record
 from hailmark.operators.fingerprints import FINGERPRINT, fingerprint
-from hailmark.runtime import distinct_values, materialize
+from hailmark.operators.lookup import look_up, prune_to
+from hailmark.runtime import materialize
 from hailmark.sources.base_table import LINEAGE_COLUMNS
 from hailmark.trips import count_trips, decode_trips
 
@@ -45,17 +46,15 @@ def edition_differences(raw: DataFrame, raw_updates: DataFrame) -> DataFrame:
     """
     edition = list(LINEAGE_COLUMNS)
     previous = F.lag("delivered_at").over(Window.partitionBy("file_name").orderBy("delivered_at"))
-    successors = materialize(
-        raw_updates.select(edition).distinct().withColumn("previous_at", previous)
-    )
-    # Unlike the join below, this filter reaches the scan, which then skips all other files.
-    originals = raw.where(is_any_of("file_name", distinct_values(successors, "file_name")))
-    delivered = originals.unionByName(raw_updates, allowMissingColumns=True).withColumnsRenamed(
-        {"file_name": "own_file", "delivered_at": "own_at"}
-    )
-    superseded = delivered.join(
-        successors, [F.col("own_file") == F.col("file_name"), F.equal_null("own_at", "previous_at")]
+    # As a struct, a first edition's missing time matches like any other.
+    follows = record(name="file_name", at=previous)
+    successors = materialize(raw_updates.select(edition).distinct().withColumn("follows", follows))
+    delivered = (
+        prune_to(raw, successors, "file_name")
+        .unionByName(raw_updates, allowMissingColumns=True)
+        .withColumn("follows", record(name="file_name", at="delivered_at"))
     )
+    superseded = look_up(delivered.drop(*edition), successors, ["follows"], "inner")
     keys, is_new = [*edition, *_trip_fingerprint(raw)], F.col("is_new")
     copies = (
         raw_updates.select(*keys, F.lit(True).alias("is_new"))

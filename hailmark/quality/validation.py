@@ -8,6 +8,7 @@ from hailmark.functions.calendar import date_of, is_month_key, year_month_of
 from hailmark.functions.companies import company_of
 from hailmark.functions.file_names import file_month
 from hailmark.functions.waits import wait_seconds
+from hailmark.operators.lookup import look_up
 from hailmark.runtime import cut_lineage, run_together
 from hailmark.sources.schemas import STRING, TRIPS
 from hailmark.trips import count_trips
@@ -45,17 +46,19 @@ def named_month_counts(trips: DataFrame) -> DataFrame:
 
 def with_verdict(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Raw trips with a `verdict`: the first rule that the trip breaks, or 'accepted'."""
-    known = zones.select("locationid")
-    zones_known = F.col("pulocationid").isin(known) & F.col("dolocationid").isin(known)
+    known, located = zones.select("locationid").distinct(), raw
+    for end in ("pulocationid", "dolocationid"):
+        marks = known.toDF(end).withColumn(f"{end}_known", F.lit(True))
+        located = look_up(located, marks, [end])
     verdict = (
         F.when(company_of("hvfhs_license_num").isNull(), "unknown_license")
         .when(F.isnull("request_datetime"), "no_request_time")
-        .when(~F.coalesce(zones_known, F.lit(False)), "unknown_zone")
+        .when(F.isnull("pulocationid_known") | F.isnull("dolocationid_known"), "unknown_zone")
         .when(wait_seconds("request_datetime", "on_scene_datetime") < 0, "negative_wait")
         .when(year_month_of(date_of("request_datetime")) != file_month(), "wrong_month")
         .otherwise(ACCEPTED)
     )
-    return raw.withColumn("verdict", verdict)
+    return located.withColumn("verdict", verdict).drop("pulocationid_known", "dolocationid_known")
 
 
 def quarantine(raw: DataFrame, zones: DataFrame, accepted_path: str, rejected_path: str) -> None:

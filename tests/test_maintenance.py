@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailmark.market.share import company_metrics
+from hailmark.operators import lookup
 from hailmark.plans import compaction
 from hailmark.plans.compaction import RowCountError, compact, compact_base
 from hailmark.plans.redelivery import apply_deliveries, plan_redelivery, upsert_history
@@ -84,6 +85,22 @@ def test_a_file_without_a_delivery_time_is_a_first_edition(tables):
     assert_rebuilt_from(tables, OTHERS + undated)
 
 
+def test_a_delivery_of_too_many_files_to_list_or_broadcast_is_merged_too(tables, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    scraps = [trip("2022-06-01", file_name=str(n)) for n in range(lookup.MAX_PUSHED_VALUES + 1)]
+    assert deliver(tables, OLDER + NEWER + scraps) == {None, "201203", "202203", "202206"}
+    assert_rebuilt_from(tables, OTHERS + NEWER + scraps)
+
+
+def test_only_the_last_of_very_many_editions_arrives(spark, tables):
+    times = spark.range(150_000).select(F.col("id").cast("interval second").alias("later"))
+    first = decoded_frame(spark, OLDER).select(F.struct("*")).scalar()
+    editions = times.select("later", first.alias("trip")).select("later", "trip.*")
+    deliveries = editions.withColumn("delivered_at", F.col("delivered_at") + F.col("later"))
+    arriving = plan_redelivery(tables[0].read(), deliveries).arriving
+    assert rows_of(arriving.select("delivered_at")) == [(datetime(2023, 1, 2, 17, 39, 59),)]
+
+
 @pytest.mark.parametrize("rename", [3, 10, 15, 18])
 def test_a_stopped_redelivery_can_be_run_again(tables, rename):
     with stopped_at(Folder, "move", rename):

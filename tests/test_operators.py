@@ -11,7 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hailmark.operators import lookup
 from hailmark.operators.apportion import apportion
+from hailmark.operators.conjugate_gradients import solve_normal_equations
 from hailmark.operators.correlation import linear_relation
 from hailmark.operators.fingerprints import fingerprint
 from hailmark.operators.histograms import exact_percentiles
@@ -24,7 +26,7 @@ from hailmark.operators.running import balanced_cuts, running_totals
 from hailmark.operators.shortest_paths import shortest_paths
 from hailmark.operators.transport import cheapest_transport
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -85,6 +87,65 @@ def test_the_events_of_a_crowded_instant_are_merged_before_the_window(spark):
     assert rows_of(crowd) == [(0, 99_999, 100_000)]
 
 
+def test_a_dense_time_line_is_merged_to_one_row_per_key_and_instant(spark):
+    events = spark.range(60_000).selectExpr("id % 2 AS key", "id div 20 AS at", "1L AS n")
+    totals = running_totals(events, ["key"], "at", {"n": F.sum})
+    assert rows_of(totals) == [(key, at, 10 * (at + 1)) for key in (0, 1) for at in range(3000)]
+
+
+def test_a_running_total_without_keys_tells_apart_positions_that_a_double_cannot(frame):
+    positions = [-(2**63), -1, 0, *range(2**63 - 5, 2**63)]
+    events = frame("at n", [(at, 1) for at in positions])
+    totals = running_totals(events, [], "at", {"n": F.sum})
+    assert rows_of(totals) == [(at, place) for place, at in enumerate(positions, 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_a_lookup_equals_a_join_whether_broadcast_or_salted(
+    spark, frame, monkeypatch, max_bytes, how
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(lookup, "HOT_KEY_ONE_IN", 20)
+    rows = spark.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 7, id % 50), 1) AS key")
+    table = frame("key name", [(7, "hot"), (8, None), (10, "cold"), (99, "unused"), (None, "none")])
+    table = table.withColumn("key", F.col("key").cast("int"))
+    found = lookup.look_up(rows, table, ["key"], how)
+    assert found.columns[:2] == rows.columns
+    assert_same_rows(found, rows.join(table, "key", how).select(found.columns))
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_a_lookup_in_a_large_table_spreads_a_key_with_a_third_of_the_rows(
+    spark, settings, monkeypatch, hot
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(90_000, numPartitions=64).selectExpr(f"if(id % 3 = 0, {hot}, -id) AS key")
+    found = lookup.look_up(rows, spark.range(1000).selectExpr("id AS key", "id AS value"), ["key"])
+    tasks = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 90_000 and max(tasks) < 18_000
+
+
+def test_few_values_reach_the_scan_and_many_lose_no_row(spark, frame, tmp_path, monkeypatch):
+    spark.range(10).write.parquet(f"{tmp_path}/ids")
+    scan, wanted = spark.read.parquet(f"{tmp_path}/ids"), frame("id", [(3,), (3,), (5,)])
+    assert "In(id, [3,5])" in plan_of(lookup.prune_to(scan, wanted, "id"))
+    monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", 1)
+    assert lookup.prune_to(scan, wanted, "id").count() == 10
+
+
+def test_singular_normal_equations_are_solved_for_several_right_sides(frame):
+    rng = np.random.default_rng(9)
+    design = rng.integers(0, 3, (30, 4)) * [1, 10, 1000, 1]
+    design = np.column_stack([design, design[:, 0] + design[:, 1]]).astype(float)
+    gram, right = design.T @ design, design.T @ np.column_stack([rng.random(30), np.zeros(30)])
+    matrix = frame("row column value", [(*at, value) for at, value in np.ndenumerate(gram)])
+    solved = solve_normal_equations(matrix, frame("row right_side", enumerate(right.tolist())), 2)
+    solution = np.array([row.solution for row in solved.orderBy("row").collect()])
+    assert gram @ solution == pytest.approx(right)
+
+
 def test_percentiles_are_values_of_the_data(frame):
     rng = random.Random(2)
     groups = {size: sorted(rng.randint(-3, 20) for _ in range(size)) for size in (1, 2, 10, 101)}
