@@ -13,7 +13,7 @@ from hailmark.ingestion.catalog import BATCH_SIZE
 from hailmark.ingestion.log import report_messages
 from hailmark.market.share import company_metrics
 from hailmark.models import eta
-from hailmark.plans import compaction, publish, redelivery, yearly
+from hailmark.plans import compaction, publish, redelivery, verification, yearly
 from hailmark.plans import preprocess as preprocessing
 from hailmark.plans.history import publish_history
 from hailmark.plans.ingest import FILES_PER_STEP, IngestRun
@@ -181,6 +181,17 @@ def backfill(
     yearly.backfill(Lake(spark, lake), name)
 
 
+@command
+def verify(
+    spark: SparkSession,
+    lake: LakeRoot,
+    year: Annotated[int | None, "source year; all if not given"] = None,
+) -> None:
+    """Fail unless the outputs account for every landed trip."""
+    checked = Lake(spark, lake)
+    verification.verify_outputs(checked, checked.store.years() if year is None else [year])
+
+
 @command
 def combine_years(spark: SparkSession, lake: LakeRoot, output: MetricsFolder) -> None:
     """Join the market shares and zone rankings of all source years, once analysed, into one."""

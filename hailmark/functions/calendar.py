@@ -65,6 +65,11 @@ def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
     return as_column(day).cast("timestamp_ntz") + as_column(hour).cast("interval hour")
 
 
+def at_second(seconds: ColumnOrName) -> Column:
+    """The inverse of `clock_seconds`."""
+    return F.expr(_EPOCH) + as_column(seconds).cast("interval second")
+
+
 def weekday(day: ColumnOrName) -> Column:
     """A date's day of the week: 1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

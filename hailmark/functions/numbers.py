@@ -1,6 +1,6 @@
 """Percentages and other arithmetic that behaves the same with ANSI mode on or off."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from hailmark.functions.columns import ColumnOrName, as_column
@@ -24,6 +24,12 @@ def published_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.round(percent(part, whole), 2)
 
 
+def mean_of_others(total: str, count: str, peers: WindowSpec) -> Column:
+    """From each row's `total` and `count`, the mean of its other `peers` together; null if none."""
+    totals, counts = (F.sum(name).over(peers) - F.zeroifnull(name) for name in (total, count))
+    return F.try_divide(totals, counts)
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), as_column(value))

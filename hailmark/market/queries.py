@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailmark.market import competition, share
+from hailmark.market import competition, levers, share
 from hailmark.sources.tables import read_trips
 
 
@@ -34,3 +34,13 @@ def share_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The zones where each company has the most competitors' trips to win, month by month."""
     return competition.zones_to_win(read_trips(spark, data_dir), k)
+
+
+def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's monthly fares against those of its competitors on the same routes."""
+    return levers.fares_against_rivals(read_trips(spark, data_dir))
+
+
+def share_response_to_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a company's share of a zone moves when its waits there grow against its competitors'."""
+    return levers.share_response(read_trips(spark, data_dir))

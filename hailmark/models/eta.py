@@ -6,6 +6,7 @@ become one SQL expression, which scores trips at the speed of the scan. It is wr
 `PipelineModel`, which can be saved, loaded and served without this library.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
@@ -43,8 +44,11 @@ _PROMISE_TERMS = {
     "month": "unix_date(trunc(date(request_ts), 'month'))",
 }
 
-# The safety margin is found to a thousandth, which leaves `percentile` few values to count.
-_MARGIN_STEPS = 1000
+# The safety margin is found in steps of its logarithm, which leaves `percentile` few to count.
+_MARGIN_STEPS = 2000
+
+# Spark searches a map entry by entry, so the effects of small values are kept in an array.
+_ARRAY_VALUES = range(1024)
 
 
 def plausible_rows(training_rows: DataFrame) -> DataFrame:
@@ -79,9 +83,9 @@ def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineMod
     """
     promise = mean_wait = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
     if mean_wait is not None:
-        overrun = F.ceil(F.try_divide("wait_sec", F.expr(mean_wait)) * _MARGIN_STEPS)
+        overrun = F.ceil(F.log1p(F.try_divide("wait_sec", F.expr(mean_wait))) * _MARGIN_STEPS)
         steps = waits.agg(F.percentile(overrun, coverage_pct / 100)).first()[0]
-        promise = f"{mean_wait} * {(steps or 0) / _MARGIN_STEPS}D"
+        promise = f"{mean_wait} * {math.expm1((steps or 0) / _MARGIN_STEPS)}D"
     return _as_model("promise_sec", promise, MAX_PLAUSIBLE_WAIT_SEC)
 
 
@@ -114,14 +118,20 @@ def _fit_mean_wait(rows: DataFrame, terms: Mapping[str, str], wait: str) -> str
     for label, effect in zip(encoder.vocabulary, fit.coefficients.toArray().tolist()):
         name, _, value = label.partition("=")
         effects[name][int(value) if value else None] = effect
-    summands = (_effect_sql(sql, effects[name]) for name, sql in terms.items())
+    summands = (effect_sql(sql, effects[name]) for name, sql in terms.items())
     return f"exp({fit.intercept}D + {' + '.join(summands)})"
 
 
-def _effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
+def effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
     """SQL that looks up the effect of the term's value; a value without one has the effect 0."""
-    entries = [f"{value}L, {effect}D" for value, effect in effects.items() if value is not None]
-    lookup = f"coalesce(map({', '.join(entries)})[{term}], 0D)" if entries else "0D"
+    small = [value for value in effects if value in _ARRAY_VALUES]
+    large = [value for value in effects if value is not None and value not in _ARRAY_VALUES]
+    places = [f"{effects.get(value, 0)}D" for value in range(max(small, default=0) + 1)]
+    sources = [f"get(array({', '.join(places)}), try_cast({term} AS INT))"]
+    if large:
+        entries = ", ".join(f"{value}L, {effects[value]}D" for value in large)
+        sources.append(f"map({entries})[{term}]")
+    lookup = f"coalesce({', '.join(sources)}, 0D)"
     return f"if({term} IS NULL, {effects[None]}D, {lookup})" if None in effects else lookup
 
 

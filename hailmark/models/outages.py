@@ -13,9 +13,25 @@ from pyspark.sql import functions as F
 from hailmark.trips import count_trips, having
 
 SURROUNDING_DAYS = 28
+SIGNIFICANCE = 1e-6
 
 
-def outage_days(trips: DataFrame, significance: float = 1e-6) -> DataFrame:
+def outages(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
+    """Each outage with its first and last day and the trips that the zone would have had."""
+    return (
+        outage_days(trips, significance)
+        .groupBy("pu_id", "last_active")
+        .agg(
+            F.min("trip_date").alias("first_day"),
+            F.max("trip_date").alias("last_day"),
+            F.count("*").alias("days"),
+            F.sum("expected_trips").alias("expected_trips"),
+        )
+        .drop("last_active")
+    )
+
+
+def outage_days(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """Each zone and day within an outage, with the `expected_trips` at the zone's usual share.
 
     An outage is a run of days without trips, between two with trips, whose chance is below
@@ -29,7 +45,8 @@ def outage_days(trips: DataFrame, significance: float = 1e-6) -> DataFrame:
         _silent_days(_zone_calendars(trips))
         .where(F.col("days_around") >= SURROUNDING_DAYS)
         .where(log_chance < math.log(significance))
-        .select("pu_id", "trip_date", (own / city * F.col("city_trips")).alias("expected_trips"))
+        .withColumn("expected_trips", own / city * F.col("city_trips"))
+        .select("pu_id", "last_active", "trip_date", "expected_trips")
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailmark.models import baseline, clusters, eta, forecast, latent_demand
-from hailmark.runtime import new_workspace
+from hailmark.models import baseline, clusters, eta, forecast, latent_demand, monitoring, outages
+from hailmark.runtime import materialize, new_workspace
 from hailmark.sources.tables import read_trips
 from hailmark.trips import plausibly_timed_trips, requested_before
 from hailmark.waits.monthly import training_rows
@@ -26,6 +26,21 @@ def eta_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 6, 1
     return eta.score_eta_model(PipelineModel.load(path), training_rows(trips.where(~is_earlier)))
 
 
+def eta_model_scorecard(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 6, 1)
+) -> DataFrame:
+    """For which companies and held-out months the trained model beats the simple estimate."""
+    trips, is_earlier = read_trips(spark, data_dir), requested_before(cutoff)
+    model = eta.train_eta_model(training_rows(trips.where(is_earlier)))
+    means = materialize(baseline.mean_waits(trips.where(is_earlier)))
+    return monitoring.compare_with_baseline(model, means, training_rows(trips.where(~is_earlier)))
+
+
+def eta_training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the exported wait rows moves from one month to the next."""
+    return monitoring.monthly_drift(training_rows(read_trips(spark, data_dir)))
+
+
 def eta_upper_bound_model(
     spark: SparkSession, data_dir: str, last_training_day: int = 24
 ) -> DataFrame:
@@ -50,6 +65,13 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Data
     return clusters.cluster_zones(read_trips(spark, data_dir), k)
 
 
+def zone_outages(
+    spark: SparkSession, data_dir: str, significance: float = outages.SIGNIFICANCE
+) -> DataFrame:
+    """Spells in which a zone has no trips for longer than chance explains."""
+    return outages.outages(read_trips(spark, data_dir), significance)
+
+
 def true_demand_estimate(
     spark: SparkSession, data_dir: str, grace_min: float = 3.0, half_life_min: float = 20.0
 ) -> DataFrame:

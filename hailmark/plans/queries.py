@@ -15,7 +15,7 @@ from hailmark.ingestion.catalog import BATCH_SIZE
 from hailmark.ingestion.log import report_messages
 from hailmark.market.share import company_metrics
 from hailmark.operators.periods import with_values_at
-from hailmark.plans import history, publish, redelivery, yearly
+from hailmark.plans import history, publish, redelivery, verification, yearly
 from hailmark.plans.ingest import IngestRun, landing_status
 from hailmark.plans.preprocess import preprocess
 from hailmark.runtime import new_workspace
@@ -145,6 +145,12 @@ def combine_yearly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_files.POPULAR_LOCATION.read(spark, output)
 
 
+def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse every year, then count whether its outputs account for every landed trip."""
+    lake = _lake_with_all_files(spark, data_dir)
+    return verification.reconcile_outputs(lake, yearly.backfill(lake, "initial"))
+
+
 def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the messages of the finished fetches to a copy of the ingest log."""
     log = _lake_with_log(spark, data_dir).log

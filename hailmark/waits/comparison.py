@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailmark.functions.calendar import hour_of, month_number
 from hailmark.functions.companies import company_name, company_number
-from hailmark.functions.numbers import finite
+from hailmark.functions.numbers import finite, mean_of_others
 from hailmark.functions.waits import wait_seconds
 from hailmark.market.share import company_metrics
 from hailmark.operators.correlation import linear_relation
@@ -28,12 +28,10 @@ def gap_to_rivals(trips: DataFrame) -> DataFrame:
         .withColumn("avg_wait_sec", F.col("wait_sum") / F.col("timed_trips"))
     )
     market = Window.partitionBy("year_month", "pu_id")
-    rival_trips = F.sum("timed_trips").over(market) - F.col("timed_trips")
-    rival_wait = F.sum("wait_sum").over(market) - F.col("wait_sum")
     return totals.withColumns(
         {
-            "rival_trips": rival_trips,
-            "rival_avg_wait_sec": F.try_divide(rival_wait, rival_trips),
+            "rival_trips": F.sum("timed_trips").over(market) - F.col("timed_trips"),
+            "rival_avg_wait_sec": mean_of_others("wait_sum", "timed_trips", market),
             "speed_rank": F.dense_rank().over(market.orderBy("avg_wait_sec")),
         }
     ).drop("wait_sum")

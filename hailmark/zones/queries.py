@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmark.runtime import new_workspace
 from hailmark.sources.tables import read_table, read_trips
-from hailmark.zones import growth, popularity, risers, routes
+from hailmark.zones import crowds, growth, popularity, risers, routes
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,13 @@ def demand_surges(
     return growth.surges(read_trips(spark, data_dir), baseline_days, factor)
 
 
+def crowd_bursts(
+    spark: SparkSession, data_dir: str, factor: int = 20, min_trips: int = 5
+) -> DataFrame:
+    """Crowds that leave a zone within minutes, and how much longer they wait."""
+    return crowds.crowds(read_trips(spark, data_dir), factor, min_trips)
+
+
 def weekly_dropoff_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly ranking of destinations."""
     return popularity.weekly_destinations(read_trips(spark, data_dir))

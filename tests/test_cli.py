@@ -56,6 +56,7 @@ def test_from_published_files_to_yearly_metrics(cli, read, tmp_path):
     cli(f"ingest {lake} --published @/published --batch-size 1")
     cli(f"catch-up {lake} --published @/published")
     cli("backfill --lake @/lake --name all")
+    cli("verify --lake @/lake")
     assert read("lake/source/2022/rides_2022-02.parquet", "airport_fee") == [(2.5,), (2.5,)]
     assert len(list(tmp_path.glob("lake/output/analyze/*/*/_SUCCESS"))) == 8
     cli("combine-years --lake @/lake --output @/history")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailmark.models import queries
-from hailmark.models.eta import train_eta_model, train_promise_model
+from hailmark.models.eta import effect_sql, train_eta_model, train_promise_model
 from hailmark.models.forecast import forecast_demand
 from hailmark.models.latent_demand import estimate_requests
+from hailmark.operators import fixed_effects
 from hailmark.sources.tables import read_trips
 from hailmark.trips import plausibly_timed_trips
 from hailmark.waits.comparison import adjusted_waits
@@ -97,6 +98,32 @@ def test_models_learn_from_next_to_nothing(spark, waits):
         assert eta is None and promise is None
 
 
+def test_every_zone_id_gets_its_own_effect_however_odd(spark):
+    effects = {0: 0.5, 5: -1e-7, 1023: 6.0, 1024: 8.0, -7: -10.0, 2**32 + 5: 12.0, None: 14.0}
+    unseen = dict.fromkeys([-1, 3, 2000, 2**32], 0)
+    trips = decoded_frame(spark, [trip(pulocationid=zone) for zone in effects | unseen])
+    found = trips.selectExpr("pu_id", effect_sql("pu_id", effects))
+    assert dict(found.collect()) == effects | unseen
+
+
+def test_the_scorecard_holds_the_model_against_the_means_on_held_out_trips(spark, tmp_path):
+    history = [trip("2023-05-01", wait=240)] * 3
+    later = [trip("2023-06-01", wait) for wait in (60, 480, None, -600, 9000)]
+    later.append(trip("2023-07-01", 120, hvfhs_license_num=None, pulocationid=None))
+    scorecard = queries.eta_model_scorecard(spark, write_tables(tmp_path, trips=history + later))
+    assert rows_of(scorecard) == [
+        pytest.approx((None, "202307", 1, 2, 2, 2, 0), abs=1e-3),
+        pytest.approx(("Uber", "202306", 2, -0.5, 12.5**0.5, 12.5**0.5, 0), abs=1e-3),
+    ]
+
+
+def test_the_trained_model_beats_the_baseline(spark, sample_dir):
+    months = queries.eta_model_scorecard(spark, sample_dir).toPandas()
+    errors = (months[["rmse_min", "baseline_rmse_min"]] ** 2).mul(months.trips, axis=0).sum()
+    assert errors.rmse_min < errors.baseline_rmse_min
+    assert list(months.skill_pct > 0) == list(months.rmse_min < months.baseline_rmse_min)
+
+
 def test_forecast_reports_actual_and_naive_counts_of_every_known_zone(spark, data_dir):
     requests = decoded_rows(data_dir, "trip_date IS NOT NULL AND pu_id IS NOT NULL")
     counts, first = Counter((row.pu_id, row.trip_date) for row in requests), date(2023, 8, 1)
@@ -163,7 +190,17 @@ def test_adjusted_waits_equal_a_regression_on_single_trips(spark, data_dir):
     ]
 
 
-def test_a_company_that_meets_no_other_has_no_adjusted_wait(spark):
+def test_too_many_zones_and_months_for_one_machine_give_the_same_adjusted_waits(
+    spark, awkward_dir, monkeypatch
+):
+    direct = adjusted_company_wait(spark, awkward_dir)
+    monkeypatch.setattr(fixed_effects, "MAX_LEVELS", 0)
+    assert_same_rows(adjusted_company_wait(spark, awkward_dir), direct)
+
+
+@pytest.mark.parametrize("max_levels", [0, fixed_effects.MAX_LEVELS])
+def test_a_company_that_meets_no_other_has_no_adjusted_wait(spark, monkeypatch, max_levels):
+    monkeypatch.setattr(fixed_effects, "MAX_LEVELS", max_levels)
     rides = [("HV0003", 1, 100), ("HV0003", 1, 100), ("HV0005", 1, 150), ("HV0005", 2, 550)]
     rides += [("HV0002", 2, 560), ("HV0004", 3, 900)]
     trips = [trip(wait=sec, hvfhs_license_num=code, pulocationid=zone) for code, zone, sec in rides]
