@@ -22,6 +22,7 @@ from hailmark.queries import all_queries, parse_parameters
 from hailmark.sources import schemas
 from hailmark.sources.base_table import base_table, read_base_trips
 from hailmark.sources.database import read_records
+from hailmark.sources.filesystem import require_apart
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
@@ -50,11 +51,13 @@ BaseTable = Annotated[str, "root of the base table"]
 BatchSize = Annotated[int, "catalog ids per run"]
 Catalog = Annotated[str, "the files to load (id, dataset_link): a Parquet table or a JDBC URL"]
 Checkpoint = Annotated[str, "folder in which the stream keeps its progress"]
+History = Annotated[str, "root of the company metrics table"]
 LakeRoot = Annotated[str, "root of the lake"]
 MeanWaits = Annotated[str, "table of the stored mean waits"]
 MetricsFolder = Annotated[str, "folder that holds a folder of CSV files per metric"]
 ModelFolder = Annotated[str, "folder of the saved model"]
 Published = Annotated[str, "folder or bucket that holds the catalog's files under their names"]
+Ranking = Annotated[str, "root of the zone ranking table"]
 RawFiles = Annotated[str, "a raw trip file, or a folder with such files at any depth"]
 RowsPerFile = Annotated[int, "most rows in one file"]
 Table = Annotated[str, "root of the table to write"]
@@ -206,6 +209,7 @@ def preprocess(
     only_named_months: Annotated[bool, "drop trips of months that no file is named for"] = False,
 ) -> None:
     """Turn raw trip files into the base table, in place of the months they have trips in."""
+    require_apart(spark, src, output)
     preprocessing.preprocess(spark, src, output, only_named_months=only_named_months)
 
 
@@ -248,18 +252,15 @@ def quarantine(
     rejected: Annotated[str, "table to write the other trips to, with their verdicts"],
 ) -> None:
     """Split raw trip files into a table of sound trips and one of rejected trips."""
+    require_apart(spark, src, zones, accepted, rejected)
     raw = read_raw_trips(spark, src, keep_others=True)
     validation.quarantine(raw, read_as(spark, "zones", zones), accepted, rejected)
 
 
 @command
-def store_metrics(
-    spark: SparkSession,
-    base: BaseTable,
-    history: Annotated[str, "root of the company metrics table"],
-    ranking: Annotated[str, "root of the zone ranking table"],
-) -> None:
+def store_metrics(spark: SparkSession, base: BaseTable, history: History, ranking: Ranking) -> None:
     """Build the company metrics and zone ranking tables that apply-deliveries maintains."""
+    require_apart(spark, base, history, ranking)
     trips = read_base_trips(spark, base)
     company_metrics_table(spark, history).overwrite(company_metrics(trips))
     zone_ranking_table(spark, ranking).overwrite(zone_ranking(trips))
@@ -286,6 +287,15 @@ def apply_deliveries(
     )
 
 
+@command
+def publish_stored(
+    spark: SparkSession, history: History, ranking: Ranking, output: MetricsFolder
+) -> None:
+    """Publish the three monthly summaries from the metric tables, without reading a trip."""
+    tables = company_metrics_table(spark, history), zone_ranking_table(spark, ranking)
+    publish.publish_stored(*tables, output)
+
+
 @command
 def compact(
     spark: SparkSession, base: BaseTable, rows_per_file: RowsPerFile = compaction.MAX_ROWS_PER_FILE
@@ -308,6 +318,18 @@ def stream(
     keep_current(stream_trips(spark, src, files_per_batch), table_at(spark, output), checkpoint)
 
 
+@command
+def stream_eta_rows(
+    spark: SparkSession,
+    src: RawFiles,
+    output: MetricsFolder,
+    checkpoint: Checkpoint,
+    rows_per_file: RowsPerFile = publish.ETA_ROWS_PER_FILE,
+) -> None:
+    """Add the waits in the raw trip files that have arrived in a folder to the training export."""
+    metric_streams.append_eta_rows(stream_trips(spark, src), output, checkpoint, rows_per_file)
+
+
 @command
 def stream_status(
     spark: SparkSession, lake: LakeRoot, catalog: Catalog, output: Table, checkpoint: Checkpoint
@@ -321,6 +343,7 @@ def stream_status(
 @command
 def store_means(spark: SparkSession, base: BaseTable, means: MeanWaits) -> None:
     """Store the mean waits of a base table, from which stream-quotes quotes."""
+    require_apart(spark, base, means)
     quotes.store_mean_waits(read_base_trips(spark, base), means)
 
 

@@ -126,12 +126,14 @@ def effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
     """SQL that looks up the effect of the term's value; a value without one has the effect 0."""
     small = [value for value in effects if value in _ARRAY_VALUES]
     large = [value for value in effects if value is not None and value not in _ARRAY_VALUES]
-    places = [f"{effects.get(value, 0)}D" for value in range(max(small, default=0) + 1)]
-    sources = [f"get(array({', '.join(places)}), try_cast({term} AS INT))"]
+    sources = []
+    if small:
+        places = ", ".join(f"{effects.get(value, 0)}D" for value in range(max(small) + 1))
+        sources.append(f"get(array({places}), try_cast({term} AS INT))")
     if large:
         entries = ", ".join(f"{value}L, {effects[value]}D" for value in large)
         sources.append(f"map({entries})[{term}]")
-    lookup = f"coalesce({', '.join(sources)}, 0D)"
+    lookup = f"coalesce({', '.join([*sources, '0D'])})"
     return f"if({term} IS NULL, {effects[None]}D, {lookup})" if None in effects else lookup
 
 

@@ -32,7 +32,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         joined = rows.join(table, list(keys), how)
     else:
         joined = _salted_join(rows, table, keys, how)
-    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
+    return joined.select(rows["*"], *joined.drop(*rows.columns).columns)
 
 
 def prune_to(scan: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -56,6 +56,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     )
     salts = F.coalesce("salts", F.lit(1))
     # The task's number parts equal rows too, and is the same when a task is run again.
-    salted = left.select(*rows.columns, (F.spark_partition_id() % salts).alias("salt"))
+    salted = left.select(rows["*"], (F.spark_partition_id() % salts).alias("salt"))
     copies = right.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

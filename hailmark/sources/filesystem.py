@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise if one path is or holds another, as Spark empties an output before it reads input."""
+    uris = sorted(f"{Folder(spark, path).uri().rstrip('/')}/" for path in paths)
+    for outer, inner in pairwise(uris):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} overlaps {outer}; give each table a folder of its own")

@@ -8,12 +8,15 @@ from hailmark.functions.waits import wait_seconds
 from hailmark.market.share import company_totals
 from hailmark.operators.keyed import upsert
 from hailmark.operators.ranking import with_share
+from hailmark.plans.publish import ETA_ROWS_PER_FILE
 from hailmark.plans.redelivery import refresh_ranking
 from hailmark.runtime import cut_lineage, distinct_values
+from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
-from hailmark.streaming.files import for_changed_totals, for_new_rows
+from hailmark.streaming.files import drain, for_changed_totals, for_new_rows
 from hailmark.trips import having
+from hailmark.waits.monthly import training_rows
 from hailmark.zones.popularity import zone_counts
 
 HOURLY_DEMAND = schema_of(
@@ -58,6 +61,16 @@ def keep_zone_ranking(trips: DataFrame, ranking: PartitionedTable, checkpoint: s
     for_changed_totals(zone_counts(trips), checkpoint, apply)
 
 
+def append_eta_rows(
+    trips: DataFrame, output: str, checkpoint: str, rows_per_file: int = ETA_ROWS_PER_FILE
+) -> None:
+    """Add the wait of every streamed trip to the CSV export, without rewriting earlier files.
+
+    Spark's readers go by the sink's own log and so see each row once, also after a restart.
+    """
+    drain(ETA_ROWS.stream_writer(training_rows(trips), output, rows_per_file), checkpoint)
+
+
 def hourly_demand_table(spark: SparkSession, root: str) -> PartitionedTable:
     """The requests and waits per zone and hour at `root`."""
     return PartitionedTable(spark, root, HOURLY_DEMAND)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailmark.plans.preprocess import preprocess
 from hailmark.runtime import new_workspace
 from hailmark.sources.base_table import base_table
+from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
 from hailmark.sources.schemas import DATASET_LOG
 from hailmark.sources.tables import locate, read_table, read_trips
@@ -61,6 +62,13 @@ def stream_popular_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(missing_ok=True).drop("prev_trips", "prev_share_pct", "prev_rank")
 
 
+def stream_eta_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the export of per-trip waits current from a stream of trip files."""
+    output, checkpoint = _table_and_checkpoint(spark)
+    metrics.append_eta_rows(_arriving_trips(spark, data_dir), output, checkpoint)
+    return ETA_ROWS.read(spark, output)
+
+
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly requests and waits per zone current from a stream of trip files."""
     root, checkpoint = _table_and_checkpoint(spark)

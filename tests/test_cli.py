@@ -117,6 +117,31 @@ def test_keeping_tables_current(cli, read, tmp_path):
     assert read("ranking", "year_month", "trips") == expected
 
 
+def test_the_incremental_outputs_equal_those_made_from_all_trips(cli, tmp_path):
+    untimed = [trip("2022-04-01", wait=None), trip(None, hvfhs_license_num=None)]
+    write_file(tmp_path / "published" / "untimed.parquet", "trips", untimed)
+    cli("preprocess --src @/published --output @/base")
+    for job in ("average-wait", "market-share", "popular-location", "eta-rows"):
+        cli(f"{job} --src @/base --output @/whole")
+    cli("store-metrics --base @/base --history @/history --ranking @/ranking")
+    cli("publish-stored --history @/history --ranking @/ranking --output @/incremental")
+    cli("stream-eta-rows --src @/published --output @/incremental --checkpoint @/progress")
+
+    def rows_under_headers(output):
+        files = [file.read_text().splitlines() for file in tmp_path.glob(f"{output}/*/*.csv")]
+        return sorted((header, row) for header, *rows in files for row in rows)
+
+    assert rows_under_headers("incremental") == rows_under_headers("whole") != []
+
+
+@pytest.mark.parametrize("accepted", ["@/published/", "file://@/published", "@", "@/bad/good"])
+def test_an_output_that_overlaps_another_table_is_refused(cli, tmp_path, accepted):
+    tables = "--src @/published --zones @/zones.parquet --rejected @/bad"
+    with pytest.raises(ValueError, match="overlaps"):
+        cli(f"quarantine {tables} --accepted {accepted}")
+    assert len(list(tmp_path.glob("published/*"))) == len(MONTHS)
+
+
 def test_quarantine_and_queries(cli, read):
     cli("quarantine --src @/published --zones @/zones.parquet --accepted @/good --rejected @/bad")
     assert read("bad", "verdict", "airport_fee") == [("unknown_zone", 2.5)] * 6

@@ -110,8 +110,9 @@ def test_a_lookup_equals_a_join_whether_broadcast_or_salted(
     rows = spark.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 7, id % 50), 1) AS key")
     table = frame("key name", [(7, "hot"), (8, None), (10, "cold"), (99, "unused"), (None, "none")])
     table = table.withColumn("key", F.col("key").cast("int"))
-    found = lookup.look_up(rows, table, ["key"], how)
-    assert found.columns[:2] == rows.columns
+    found = lookup.look_up(rows.withColumnRenamed("id", "odd.name"), table, ["key"], how)
+    assert found.columns[:2] == ["odd.name", "key"]
+    found = found.withColumnRenamed("odd.name", "id")
     assert_same_rows(found, rows.join(table, "key", how).select(found.columns))
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from hailmark.definitions import definition_files, sql_definition
+from hailmark.operators import lookup, running
 from hailmark.queries import all_queries
 from tests.support import assert_same_rows, run_sql
 
@@ -17,6 +18,26 @@ def test_query_matches_its_definition(spark, request, name, tables):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_definition(name), data_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "edition_changes",
+        "eta_baseline_backtest",
+        "log_append",
+        "peak_waiting_requests",
+        "quarantine_bad_trips",
+        "stream_eta_quotes",
+        "stream_redelivered_files",
+        "wait_by_zone_load",
+    ],
+)
+def test_the_ways_for_large_tables_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", 0)
+    monkeypatch.setattr(running, "MIN_MERGE_GAIN", 0)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(sql_definition(name), awkward_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 def test_query_without_definition_makes_nothing_of_nothing(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
