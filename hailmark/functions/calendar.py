@@ -107,6 +107,11 @@ def month_number(year_month: ColumnOrName = "year_month") -> Column:
     return quotient(key, 100) * MONTHS_PER_YEAR + key % 100 - 1
 
 
+def month_number_of(day: ColumnOrName) -> Column:
+    """The `month_number` of a date's month."""
+    return F.year(day) * MONTHS_PER_YEAR + F.month(day) - 1
+
+
 def month_key(number: ColumnOrName) -> Column:
     """The inverse of `month_number`."""
     number = as_column(number)

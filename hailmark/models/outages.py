@@ -10,13 +10,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.functions.calendar import month_number_of
 from hailmark.trips import count_trips, having
 
 SURROUNDING_DAYS = 28
 SIGNIFICANCE = 1e-6
 
 
-def outages(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
+def outage_spells(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """Each outage with its first and last day and the trips that the zone would have had."""
     return (
         outage_days(trips, significance)
@@ -88,17 +89,23 @@ def _zone_calendars(trips: DataFrame) -> DataFrame:
     """Each zone's `trips` and the `city_trips` on all days from its first trip to its last.
 
     `last_active` is the zone's latest day with trips. Days without any trip at all are left out.
+    A wrong clock can make a gap of centuries, so gaps are crossed by the month and not by the day.
     """
     active = count_trips(having(trips, "trip_date", "pu_id"), "pu_id", "trip_date")
-    city = active.groupBy("trip_date").agg(F.sum("trips").alias("city_trips"))
+    city_months = (
+        active.groupBy("trip_date")
+        .agg(F.sum("trips").alias("city_trips"))
+        .groupBy(month_number_of("trip_date").alias("month"))
+        .agg(F.collect_list(F.struct("trip_date", "city_trips")).alias("days"))
+    )
     next_active = F.lead("trip_date").over(Window.partitionBy("pu_id").orderBy("trip_date"))
-    until = F.coalesce(F.date_sub(next_active, 1), "trip_date")
-    is_active = F.col("trip_date") == F.col("last_active")
+    first, until = F.col("last_active"), F.col("until")
+    days = F.filter("days", lambda day: day["trip_date"].between(first, until))
     return (
-        active.withColumns({"last_active": F.col("trip_date"), "until": until})
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "last_active"))))
-        .withColumn("trip_date", F.date_add("last_active", "offset"))
-        .withColumn("trips", F.when(is_active, F.col("trips")).otherwise(0))
-        .join(city, "trip_date")
-        .drop("until", "offset")
+        active.withColumn("until", F.coalesce(F.date_sub(next_active, 1), "trip_date"))
+        .withColumnRenamed("trip_date", "last_active")
+        .withColumn("month", F.explode(F.sequence(month_number_of(first), month_number_of(until))))
+        .join(city_months, "month")
+        .select("pu_id", "last_active", "trips", F.inline(days))
+        .withColumn("trips", F.when(F.col("trip_date") == first, F.col("trips")).otherwise(0))
     )

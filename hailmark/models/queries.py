@@ -69,7 +69,7 @@ def zone_outages(
     spark: SparkSession, data_dir: str, significance: float = outages.SIGNIFICANCE
 ) -> DataFrame:
     """Spells in which a zone has no trips for longer than chance explains."""
-    return outages.outages(read_trips(spark, data_dir), significance)
+    return outages.outage_spells(read_trips(spark, data_dir), significance)
 
 
 def true_demand_estimate(

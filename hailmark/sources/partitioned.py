@@ -71,7 +71,9 @@ class PartitionedTable:
     ) -> None:
         """Write rows derived from elsewhere, in place of the table or just of their partitions."""
         self.recover()
-        mode = "dynamic" if keep_other_partitions else "static"
+        # The dynamic mode moves every file once more, which a new table can do without.
+        has_others = keep_other_partitions and Folder(self.spark, self.root).exists()
+        mode = "dynamic" if has_others else "static"
         self._writer(rows, arranged).option("partitionOverwriteMode", mode).parquet(self.root)
 
     def append(

@@ -11,7 +11,7 @@ from hailmark.trips import having
 SLOT_SEC = 600
 
 
-def crowds(trips: DataFrame, factor: int = 20, min_trips: int = 5) -> DataFrame:
+def find_crowds(trips: DataFrame, factor: int = 20, min_trips: int = 5) -> DataFrame:
     """Every unbroken run of crowded ten-minute slots in a zone, and how long its riders waited.
 
     A slot is crowded with at least `min_trips` requests and over `factor` times those of the zone's

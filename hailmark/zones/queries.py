@@ -52,7 +52,7 @@ def crowd_bursts(
     spark: SparkSession, data_dir: str, factor: int = 20, min_trips: int = 5
 ) -> DataFrame:
     """Crowds that leave a zone within minutes, and how much longer they wait."""
-    return crowds.crowds(read_trips(spark, data_dir), factor, min_trips)
+    return crowds.find_crowds(read_trips(spark, data_dir), factor, min_trips)
 
 
 def weekly_dropoff_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

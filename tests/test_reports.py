@@ -6,9 +6,9 @@ import pytest
 
 from hailmark.market.levers import fares_against_rivals, share_response
 from hailmark.models.monitoring import monthly_drift
-from hailmark.models.outages import outages
+from hailmark.models.outages import outage_spells
 from hailmark.waits.monthly import training_rows
-from hailmark.zones.crowds import crowds
+from hailmark.zones.crowds import find_crowds
 from tests.support import decoded_frame, rows_of, trip
 
 UBER, LYFT = {"hvfhs_license_num": "HV0003"}, {"hvfhs_license_num": "HV0005"}
@@ -19,7 +19,7 @@ def test_a_crowd_lasts_over_new_year_and_ends_with_a_calm_slot(spark, year):
     times = [f"{year}-12-31 23:59:59.9", f"{year + 1}-01-01 00:00", f"{year + 1}-01-01 00:20"]
     trips = [trip(time, wait=900) for time in times] * 6
     trips += [trip(f"{year}-12-01", wait=100)] * 4 + [trip(times[0], pulocationid=None)] * 9
-    found = crowds(decoded_frame(spark, trips)).drop("pu_id", "usual_trips")
+    found = find_crowds(decoded_frame(spark, trips)).drop("pu_id", "usual_trips")
     assert rows_of(found) == [
         (datetime(year, 12, 31, 23, 50), 20, 12, 900, 100),
         (datetime(year + 1, 1, 1, 0, 20), 10, 6, 900, None),
@@ -60,6 +60,7 @@ def test_an_outage_is_listed_with_its_ends_and_a_quiet_zone_is_not(spark):
     days = [date(2022, 1, 1) + timedelta(ahead) for ahead in range(90)]
     requests = {1: days * 50, 2: [day for day in days if day.month != 2] * 3, 3: days[::20]}
     trips = [trip(str(day), pulocationid=zone) for zone in requests for day in requests[zone]]
-    (outage,) = outages(decoded_frame(spark, [*trips, trip(None)])).collect()
+    trips += [trip(day, pulocationid=4) for day in ("0001-01-01", "9999-12-31", None)]
+    (outage,) = outage_spells(decoded_frame(spark, trips)).collect()
     assert outage[:4] == (2, date(2022, 2, 1), date(2022, 2, 28), 28)
     assert outage.expected_trips == pytest.approx(28 * 3, rel=0.1)
