@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailmark.functions.companies import COMPANIES
 from hailmark.runtime import cut_lineage
-from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC
+from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC, count_trips
 
 MAX_PLAUSIBLE_WAIT_MIN = MAX_PLAUSIBLE_WAIT_SEC // 60
 
@@ -47,9 +47,6 @@ _PROMISE_TERMS = {
 # The safety margin is found in steps of its logarithm, which leaves `percentile` few to count.
 _MARGIN_STEPS = 2000
 
-# Spark searches a map entry by entry, so the effects of small values are kept in an array.
-_ARRAY_VALUES = range(1024)
-
 
 def plausible_rows(training_rows: DataFrame) -> DataFrame:
     """The exported wait rows that a model may learn from or be scored on."""
@@ -84,7 +81,8 @@ def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineMod
     promise = mean_wait = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
     if mean_wait is not None:
         overrun = F.ceil(F.log1p(F.try_divide("wait_sec", F.expr(mean_wait))) * _MARGIN_STEPS)
-        steps = waits.agg(F.percentile(overrun, coverage_pct / 100)).first()[0]
+        histogram = count_trips(waits, overrun.alias("steps"))
+        steps = histogram.agg(F.percentile("steps", coverage_pct / 100, F.col("trips"))).first()[0]
         promise = f"{mean_wait} * {math.expm1((steps or 0) / _MARGIN_STEPS)}D"
     return _as_model("promise_sec", promise, MAX_PLAUSIBLE_WAIT_SEC)
 
@@ -124,16 +122,8 @@ def _fit_mean_wait(rows: DataFrame, terms: Mapping[str, str], wait: str) -> str
 
 def effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
     """SQL that looks up the effect of the term's value; a value without one has the effect 0."""
-    small = [value for value in effects if value in _ARRAY_VALUES]
-    large = [value for value in effects if value is not None and value not in _ARRAY_VALUES]
-    sources = []
-    if small:
-        places = ", ".join(f"{effects.get(value, 0)}D" for value in range(max(small) + 1))
-        sources.append(f"get(array({places}), try_cast({term} AS INT))")
-    if large:
-        entries = ", ".join(f"{value}L, {effects[value]}D" for value in large)
-        sources.append(f"map({entries})[{term}]")
-    lookup = f"coalesce({', '.join([*sources, '0D'])})"
+    entries = [f"{value}L, {effect}D" for value, effect in effects.items() if value is not None]
+    lookup = f"coalesce(map({', '.join(entries)})[{term}], 0D)" if entries else "0D"
     return f"if({term} IS NULL, {effects[None]}D, {lookup})" if None in effects else lookup
 
 

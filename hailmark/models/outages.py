@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailmark.functions.calendar import month_number_of
+from hailmark.runtime import cut_lineage
 from hailmark.trips import count_trips, having
 
 SURROUNDING_DAYS = 28
@@ -91,7 +92,7 @@ def _zone_calendars(trips: DataFrame) -> DataFrame:
     `last_active` is the zone's latest day with trips. Days without any trip at all are left out.
     A wrong clock can make a gap of centuries, so gaps are crossed by the month and not by the day.
     """
-    active = count_trips(having(trips, "trip_date", "pu_id"), "pu_id", "trip_date")
+    active = cut_lineage(count_trips(having(trips, "trip_date", "pu_id"), "pu_id", "trip_date"))
     city_months = (
         active.groupBy("trip_date")
         .agg(F.sum("trips").alias("city_trips"))
