@@ -45,7 +45,7 @@ def mean_waits(trips: DataFrame) -> DataFrame:
 
 
 def with_estimate(requests: DataFrame, means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `eta_sec` and its `basis`, the closest one that has a mean. Works on a stream as well.
+    """Add `eta_sec` and its `basis`, the closest one that has a mean.
 
     A null key matches nothing. `means` is read several times, so pass a stored frame.
     """

@@ -1,68 +1,103 @@
 """Trained arrival-time models: the expected wait, and a wait that most pick-ups stay within.
 
 A slow company is slower by a factor in a slow zone, not by a fixed number of minutes, so both
-models are MLlib regressions of the wait on categorical terms with a log link. The fitted effects
-become one SQL expression, which scores trips at the speed of the scan. It is wrapped in a plain
-`PipelineModel`, which can be saved, loaded and served without this library.
+models multiply factors. Waits also wander from month to month: a month that a model has seen has
+factors of its own. For any other, a company keeps half of how that season and its latest months
+have departed from its usual level.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailmark.functions.companies import COMPANIES
-from hailmark.runtime import cut_lineage
+from hailmark.functions.calendar import date_of, hour_of, month_number_of
+from hailmark.functions.companies import company_number
+from hailmark.models.factors import FACTORS_SCHEMA, Term, refit, with_product
+from hailmark.operators.lookup import look_up
+from hailmark.runtime import materialize, run_together
+from hailmark.sources.filesystem import Folder
 from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC, count_trips
 
 MAX_PLAUSIBLE_WAIT_MIN = MAX_PLAUSIBLE_WAIT_SEC // 60
 
-# The most frequent term values get an effect; rarer and unseen ones count as average.
-MAX_EFFECTS = 1024
+# The terms are nearly independent of each other, so further passes change little.
+SWEEPS = 2
 
-# Every effect is pulled toward the average as if by this many further, average trips.
-PRIOR_TRIPS = 20
+# A month counts half as much toward a company's present level as the one this much later.
+HALF_LIFE_MONTHS = 0.5
 
-# A term is an SQL expression with integer values; null is a value of its own.
-_COMPANY_TERM = f"array_position(array({', '.join(map(repr, COMPANIES))}), company)"
-
-_ETA_TERMS = {
-    "company": _COMPANY_TERM,
-    "pickup": "pu_id",
-    "dropoff": "do_id",
-    "weekday": "weekday(trip_date)",
-}
-
-_PROMISE_TERMS = {
-    "company": _COMPANY_TERM,
-    "pickup": "pu_id",
-    "hour": "hour(request_ts)",
-    "month": "unix_date(trunc(date(request_ts), 'month'))",
-}
+_COMPANY = Term("company", ("company_no",), prior_rows=1)
+_PICKUP = Term("pickup", ("pu_id",), prior_rows=0.5)
+_DROPOFF = Term("dropoff", ("do_id",), prior_rows=2000)
+_WEEKDAY = Term("weekday", ("weekday",), prior_rows=100)
+_HOUR = Term("hour", ("hour",), prior_rows=20)
+_COMPANY_IN_ZONE = Term("company_in_zone", ("company_no", "pu_id"), prior_rows=300)
+_COMPANY_IN_MONTH = Term("company_in_month", ("company_no", "month_no"), prior_rows=20)
+_SEASON = Term("season", ("company_no", "month_of_year"), prior_rows=100, lasting=0.5)
+_RECENT_LEVEL = Term("recent_level", ("company_no",), prior_rows=50, lasting=0.5)
 
 # The safety margin is found in steps of its logarithm, which leaves `percentile` few to count.
 _MARGIN_STEPS = 2000
 
+_DESCRIPTION = "model.json"
+
+
+@dataclass(frozen=True)
+class WaitModel:
+    """Predicts the column `output`: `scale` times a row's factors, and at most `ceiling`.
+
+    A model that had nothing to learn from has no scale, and predicts null.
+    """
+
+    output: str
+    ceiling: float
+    scale: float | None
+    factors: Mapping[Term, DataFrame]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the prediction."""
+        scored = with_product(rows.withColumns(_derived_inputs(rows)), self.factors, look_up)
+        wait = F.lit(self.scale).cast("double") * F.col("product")
+        capped = F.when(wait > self.ceiling, self.ceiling).otherwise(wait)
+        return scored.select(*rows.columns, capped.alias(self.output))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a Parquet table per term into a new folder, and last the file that names them."""
+        folder = Folder(spark, path)
+        if folder.exists(_DESCRIPTION):
+            raise FileExistsError(f"{path} holds a model already")
+        tables = {f"{path}/{term.name}": table for term, table in self.factors.items()}
+        run_together(spark, [partial(table.write.parquet, to) for to, table in tables.items()])
+        terms = [astuple(term) for term in self.factors]
+        described = {"output": self.output, "ceiling": self.ceiling, "scale": self.scale}
+        folder.write_text(_DESCRIPTION, json.dumps(described | {"terms": terms}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WaitModel":
+        """Read what `save` wrote."""
+        described = json.loads(Folder(spark, path).read_text(_DESCRIPTION))
+        terms = [Term(name, tuple(keys), prior) for name, keys, prior in described.pop("terms")]
+        read = spark.read.schema(FACTORS_SCHEMA).parquet
+        return cls(**described, factors={term: read(f"{path}/{term.name}") for term in terms})
+
 
 def plausible_rows(training_rows: DataFrame) -> DataFrame:
     """The exported wait rows that a model may learn from or be scored on."""
     return training_rows.where(F.col("wait_min").between(0, MAX_PLAUSIBLE_WAIT_MIN))
 
 
-def train_eta_model(training_rows: DataFrame) -> PipelineModel:
-    """From exported wait rows, a model that adds `predicted_wait_min` to rows of its four inputs.
-
-    Without any row to learn from, it predicts null.
-    """
-    mean_wait = _fit_mean_wait(plausible_rows(training_rows), _ETA_TERMS, "wait_min")
-    return _as_model("predicted_wait_min", mean_wait, MAX_PLAUSIBLE_WAIT_MIN)
+def train_eta_model(training_rows: DataFrame) -> WaitModel:
+    """From exported wait rows, a model that adds `predicted_wait_min` to rows of its inputs."""
+    fitted = _fit_mean_wait(plausible_rows(training_rows), [_DROPOFF, _WEEKDAY], "wait_min")
+    return WaitModel("predicted_wait_min", MAX_PLAUSIBLE_WAIT_MIN, *fitted)
 
 
-def score_eta_model(model: PipelineModel, training_rows: DataFrame) -> DataFrame:
+def score_eta_model(model: WaitModel, training_rows: DataFrame) -> DataFrame:
     """Per combination of inputs: its trips, their mean wait and the model's prediction."""
     actual = (
         plausible_rows(training_rows)
@@ -72,61 +107,57 @@ def score_eta_model(model: PipelineModel, training_rows: DataFrame) -> DataFrame
     return model.transform(actual)
 
 
-def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> PipelineModel:
+def train_promise_model(waits: DataFrame, coverage_pct: int = 90) -> WaitModel:
     """A model that adds `promise_sec`, a wait that `coverage_pct` of the pick-ups stay within.
 
     `waits` are plausibly timed trips. The promise is the expected wait times a safety margin: the
     factor by which that many of the training trips would have been on time.
     """
-    promise = mean_wait = _fit_mean_wait(waits, _PROMISE_TERMS, "wait_sec")
-    if mean_wait is not None:
-        overrun = F.ceil(F.log1p(F.try_divide("wait_sec", F.expr(mean_wait))) * _MARGIN_STEPS)
-        histogram = count_trips(waits, overrun.alias("steps"))
-        steps = histogram.agg(F.percentile("steps", coverage_pct / 100, F.col("trips"))).first()[0]
-        promise = f"{mean_wait} * {math.expm1((steps or 0) / _MARGIN_STEPS)}D"
-    return _as_model("promise_sec", promise, MAX_PLAUSIBLE_WAIT_SEC)
-
-
-def _fit_mean_wait(rows: DataFrame, terms: Mapping[str, str], wait: str) -> str | None:
-    """The SQL expression of the expected `wait`, or None if there are no rows.
-
-    Trips with equal terms are merged into one weighted row first. That gives the same fit, and
-    the iterations cost no more for a trillion trips than for a billion.
+    fitted = _fit_mean_wait(waits, [_HOUR], "wait_sec")
+    model = WaitModel("promise_sec", MAX_PLAUSIBLE_WAIT_SEC, *fitted)
+    if not model.scale:
+        return model
+    overrun = F.ceil(F.log1p(F.try_divide("wait_sec", "promise_sec")) * _MARGIN_STEPS)
+    histogram = count_trips(model.transform(waits), overrun.alias("steps"))
+    steps = histogram.agg(F.percentile("steps", coverage_pct / 100, F.col("trips"))).first()[0]
+    return replace(model, scale=model.scale * math.expm1(steps / _MARGIN_STEPS))
+
+
+def _derived_inputs(rows: DataFrame) -> dict[str, Column]:
+    """The terms' columns that are worked out from the company and the request's time or date."""
+    timed = "request_ts" in rows.columns
+    day = date_of("request_ts") if timed else F.col("trip_date")
+    return {
+        "company_no": company_number(),
+        "month_no": month_number_of(day),
+        "month_of_year": F.month(day),
+        "weekday": F.weekday(day),
+        "hour": hour_of("request_ts") if timed else F.lit(None).cast("int"),
+    }
+
+
+def _fit_mean_wait(
+    rows: DataFrame, own_terms: Sequence[Term], wait: str
+) -> tuple[float | None, dict[Term, DataFrame]]:
+    """The mean `wait`, or None if there are no rows, and the factors of every level of every term.
+
+    Trips with equal terms are merged into one cell first. That gives the same fit, and the passes
+    cost no more for a trillion trips than for a billion.
     """
-    labels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in terms))
-    cells = cut_lineage(
-        rows.groupBy(*(F.expr(sql).alias(name) for name, sql in terms.items()))
-        .agg(F.count("*").alias("trips"), F.avg(wait).alias("mean_wait"))
-        .select(labels.alias("labels"), "trips", "mean_wait")
-    )
-    trips = cells.agg(F.sum("trips")).first()[0]
-    if not trips:
-        return None
-    vectorizer = CountVectorizer(inputCol="labels", outputCol="features", vocabSize=MAX_EFFECTS)
-    encoder = vectorizer.fit(cells)
-    fit = GeneralizedLinearRegression(
-        family="poisson",
-        link="log",
-        labelCol="mean_wait",
-        weightCol="trips",
-        regParam=max(PRIOR_TRIPS / trips, 1e-9),
-        tol=1e-4,
-    ).fit(encoder.transform(cells))
-    effects = {name: {} for name in terms}
-    for label, effect in zip(encoder.vocabulary, fit.coefficients.toArray().tolist()):
-        name, _, value = label.partition("=")
-        effects[name][int(value) if value else None] = effect
-    summands = (effect_sql(sql, effects[name]) for name, sql in terms.items())
-    return f"exp({fit.intercept}D + {' + '.join(summands)})"
-
-
-def effect_sql(term: str, effects: Mapping[int | None, float]) -> str:
-    """SQL that looks up the effect of the term's value; a value without one has the effect 0."""
-    entries = [f"{value}L, {effect}D" for value, effect in effects.items() if value is not None]
-    lookup = f"coalesce(map({', '.join(entries)})[{term}], 0D)" if entries else "0D"
-    return f"if({term} IS NULL, {effects[None]}D, {lookup})" if None in effects else lookup
-
-
-def _as_model(name: str, prediction: str | None, ceiling: int) -> PipelineModel:
-    value = "double(NULL)" if prediction is None else f"least({prediction}, {ceiling}D)"
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS {name} FROM __THIS__")])
+    main_terms = (_COMPANY, _PICKUP, *own_terms)
+    terms = (*main_terms * SWEEPS, _COMPANY_IN_ZONE, _SEASON)
+    inputs = sorted({name for term in (*terms, _COMPANY_IN_MONTH) for name in term.columns})
+    by_cell = rows.withColumns(_derived_inputs(rows)).groupBy(inputs)
+    cells = materialize(by_cell.agg(F.count("*").alias("rows"), F.sum(wait).alias("total")))
+    # A high percentile and not the maximum, which a single wrong clock would set.
+    latest = F.percentile("month_no", 0.99, F.col("rows"))
+    mean, latest = cells.agg(F.sum("total") / F.sum("rows"), latest).first()
+    if mean is None:
+        return None, {}
+
+    factors = {}
+    for term in terms:
+        factors = refit(cells, mean, factors, term)
+    weight = F.pow(F.lit(0.5), F.zeroifnull(F.abs(F.col("month_no") - latest)) / HALF_LIFE_MONTHS)
+    recent = cells.withColumns({name: F.col(name) * weight for name in ("rows", "total")})
+    return mean, refit(cells, mean, refit(recent, mean, factors, _RECENT_LEVEL), _COMPANY_IN_MONTH)

@@ -2,9 +2,13 @@
 WITH cells AS (
     SELECT month_start,
         unnest(['company', 'pu_id', 'do_id', 'wait_min']) AS feature,
-        unnest([company, pu_id::TEXT, do_id::TEXT, trip_wait_min::BIGINT::TEXT]) AS value
+        unnest([company, pu_id::TEXT, do_id::TEXT, CASE
+            WHEN trip_wait_min < 0 THEN 'negative'
+            WHEN trip_wait_min > 60 THEN 'over an hour'
+            ELSE trip_wait_min::BIGINT::TEXT
+        END]) AS value
     FROM decoded_trips
-    WHERE trip_wait_min BETWEEN 0 AND 60
+    WHERE trip_wait_min IS NOT NULL
 ), later AS (
     SELECT month_start, feature, coalesce(value, '') AS value, count(*) AS trips
     FROM cells

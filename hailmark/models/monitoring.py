@@ -1,18 +1,17 @@
 """Whether an arrival-time model is worth serving, and when to train it again."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailmark.functions.calendar import year_month_of
 from hailmark.functions.companies import company_number
 from hailmark.models.baseline import with_estimate
-from hailmark.models.eta import plausible_rows
+from hailmark.models.eta import MAX_PLAUSIBLE_WAIT_MIN, WaitModel, plausible_rows
 from hailmark.operators.periods import now_and_before
 from hailmark.trips import count_trips
 
 
-def compare_with_baseline(model: PipelineModel, means: DataFrame, held_out: DataFrame) -> DataFrame:
+def compare_with_baseline(model: WaitModel, means: DataFrame, held_out: DataFrame) -> DataFrame:
     """Per company and month of `held_out` wait rows, the errors of the model and of stored `means`.
 
     A positive `bias_min` is a model that predicts too long a wait. `skill_pct` is the part of the
@@ -40,14 +39,16 @@ def monthly_drift(training_rows: DataFrame) -> DataFrame:
     `shift_pct` is the total variation distance: the part of the rows that would need another value
     for both months to look alike. `noise_pct` is about the shift that chance alone would give
     months of these sizes. `new_value_pct` of the rows have a value that the month before lacked.
+    All negative waits count as one value, and so do all of over an hour.
     """
+    wait = F.least(F.greatest("wait_min", F.lit(-1)), F.lit(MAX_PLAUSIBLE_WAIT_MIN + 1))
     features = {
         "company": company_number(),
         "pu_id": F.col("pu_id"),
         "do_id": F.col("do_id"),
-        "wait_min": F.col("wait_min").cast("long"),
+        "wait_min": wait.cast("long"),
     }
-    cells = plausible_rows(training_rows).select(
+    cells = training_rows.select(
         F.trunc("trip_date", "month").alias("month"),
         F.posexplode(F.array(*features.values())).alias("feature", "value"),
     )

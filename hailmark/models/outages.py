@@ -10,16 +10,24 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import month_number_of
-from hailmark.runtime import cut_lineage
+from hailmark.functions.calendar import month_number_of, year_month_of
+from hailmark.quality.validation import delivered_months
+from hailmark.runtime import materialize
 from hailmark.trips import count_trips, having
 
 SURROUNDING_DAYS = 28
 SIGNIFICANCE = 1e-6
 
+# A few days say little about how trips bunch, so it is as if on this many more they had all come
+# in one crowd.
+_DOUBTING_DAYS = 2
+
 
 def outage_spells(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
-    """Each outage with its first and last day and the trips that the zone would have had."""
+    """Each outage with its first and last day and the trips that the zone would have had.
+
+    It is `ongoing` if the zone has had no trip since, up to the last delivered day.
+    """
     return (
         outage_days(trips, significance)
         .groupBy("pu_id", "last_active")
@@ -28,6 +36,7 @@ def outage_spells(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataF
             F.max("trip_date").alias("last_day"),
             F.count("*").alias("days"),
             F.sum("expected_trips").alias("expected_trips"),
+            F.bool_or("ongoing").alias("ongoing"),
         )
         .drop("last_active")
     )
@@ -36,19 +45,20 @@ def outage_spells(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataF
 def outage_days(trips: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """Each zone and day within an outage, with the `expected_trips` at the zone's usual share.
 
-    An outage is a run of days without trips, between two with trips, whose chance is below
-    `significance`. A zone whose history ends within days on both sides has no usual share.
+    An outage is a run of days without trips, after a day with trips, whose chance is below
+    `significance`.
     """
     own, city = F.col("own_around"), F.col("city_around")
     chi_square = F.col("squares_around") * city / own - own
-    crowding = F.greatest(chi_square / (F.col("days_around") - 1), F.lit(1))
+    days = F.col("days_around")
+    dispersion = (chi_square + _DOUBTING_DAYS * own / days) / (days - 1 + _DOUBTING_DAYS)
+    crowding = F.greatest(dispersion, F.lit(1))
     log_chance = own / crowding * F.ln(city / (city + F.col("city_meanwhile")))
     return (
         _silent_days(_zone_calendars(trips))
-        .where(F.col("days_around") >= SURROUNDING_DAYS)
         .where(log_chance < math.log(significance))
         .withColumn("expected_trips", own / city * F.col("city_trips"))
-        .select("pu_id", "last_active", "trip_date", "expected_trips")
+        .select("pu_id", "last_active", "trip_date", "expected_trips", "ongoing")
     )
 
 
@@ -74,7 +84,7 @@ def _silent_days(calendars: DataFrame) -> DataFrame:
     spell, is_silent = Window.partitionBy("pu_id", "last_active"), F.col("trips") == 0
     around = {
         f"{name}_around": F.min_by(f"{name}_before", "day").over(spell)
-        + F.max_by(f"{name}_after", "day").over(spell)
+        + F.zeroifnull(F.max_by(f"{name}_after", "day").over(spell))
         for name in daily
     }
     meanwhile = F.sum(F.when(is_silent, F.col("city_trips"))).over(spell)
@@ -87,12 +97,16 @@ def _silent_days(calendars: DataFrame) -> DataFrame:
 
 
 def _zone_calendars(trips: DataFrame) -> DataFrame:
-    """Each zone's `trips` and the `city_trips` on all days from its first trip to its last.
+    """Each zone's `trips` and the `city_trips` on all delivered days from its first trip on.
 
     `last_active` is the zone's latest day with trips. Days without any trip at all are left out.
-    A wrong clock can make a gap of centuries, so gaps are crossed by the month and not by the day.
+    Deliveries may lie years apart, so gaps are crossed by the month and not by the day.
     """
-    active = cut_lineage(count_trips(having(trips, "trip_date", "pu_id"), "pu_id", "trip_date"))
+    counts = count_trips(having(trips, "trip_date", "pu_id"), "file_name", "pu_id", "trip_date")
+    counts = materialize(counts.withColumn("year_month", year_month_of("trip_date")))
+    delivered = counts.join(delivered_months(counts), "year_month", "left_semi")
+    active = delivered.groupBy("pu_id", "trip_date").agg(F.sum("trips").alias("trips"))
+    last_day = delivered.select(F.max("trip_date")).scalar()
     city_months = (
         active.groupBy("trip_date")
         .agg(F.sum("trips").alias("city_trips"))
@@ -103,10 +117,11 @@ def _zone_calendars(trips: DataFrame) -> DataFrame:
     first, until = F.col("last_active"), F.col("until")
     days = F.filter("days", lambda day: day["trip_date"].between(first, until))
     return (
-        active.withColumn("until", F.coalesce(F.date_sub(next_active, 1), "trip_date"))
+        active.withColumn("until", F.date_sub(next_active, 1))
+        .withColumns({"ongoing": until.isNull(), "until": F.coalesce(until, last_day)})
         .withColumnRenamed("trip_date", "last_active")
         .withColumn("month", F.explode(F.sequence(month_number_of(first), month_number_of(until))))
         .join(city_months, "month")
-        .select("pu_id", "last_active", "trips", F.inline(days))
+        .select("pu_id", "last_active", "ongoing", "trips", F.inline(days))
         .withColumn("trips", F.when(F.col("trip_date") == first, F.col("trips")).otherwise(0))
     )

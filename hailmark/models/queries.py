@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,9 @@ def eta_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 6, 1
     """Train and save an arrival-time model, load it back and predict the trips from a date on."""
     trips, is_earlier = read_trips(spark, data_dir), requested_before(cutoff)
     path = new_workspace(spark, "eta-model")
-    eta.train_eta_model(training_rows(trips.where(is_earlier))).save(path)
-    return eta.score_eta_model(PipelineModel.load(path), training_rows(trips.where(~is_earlier)))
+    eta.train_eta_model(training_rows(trips.where(is_earlier))).save(spark, path)
+    model = eta.WaitModel.load(spark, path)
+    return eta.score_eta_model(model, training_rows(trips.where(~is_earlier)))
 
 
 def eta_model_scorecard(

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hailmark.functions.calendar import date_of, is_month_key, year_month_of
 from hailmark.functions.companies import company_of
-from hailmark.functions.file_names import file_month
+from hailmark.functions.file_names import file_month, is_well_formed
 from hailmark.functions.waits import wait_seconds
 from hailmark.operators.lookup import look_up
 from hailmark.runtime import cut_lineage, run_together
@@ -35,6 +35,16 @@ def in_named_months(trips: DataFrame) -> DataFrame:
     return trips.join(months, "year_month", "left_semi").select(trips.columns)
 
 
+def delivered_months(counts: DataFrame) -> DataFrame:
+    """Each `year_month` that the files cover, from stored counts per `file_name` and month.
+
+    A file covers the month that it is named for, or if there is none, those of its rows. Any other
+    month comes from a wrong clock. The calendar bounds the result, so it is marked for broadcast.
+    """
+    covered = F.when(is_well_formed(), file_month()).otherwise(F.col("year_month"))
+    return F.broadcast(counts.select(covered.alias("year_month")).distinct())
+
+
 def named_month_counts(trips: DataFrame) -> DataFrame:
     """Per month, the trips that `in_named_months` keeps and how many came in another's file."""
     kept = in_named_months(cut_lineage(count_trips(trips, "file_name", "year_month")))

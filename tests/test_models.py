@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailmark.models import queries
-from hailmark.models.eta import effect_sql, train_eta_model, train_promise_model
+from hailmark.models.eta import train_eta_model, train_promise_model
 from hailmark.models.forecast import forecast_demand
 from hailmark.models.latent_demand import estimate_requests
 from hailmark.operators import fixed_effects
@@ -98,12 +98,39 @@ def test_models_learn_from_next_to_nothing(spark, waits):
         assert eta is None and promise is None
 
 
-def test_every_zone_id_gets_its_own_effect_however_odd(spark):
-    effects = {0: 0.5, 5: -1e-7, 1023: 6.0, 1024: 8.0, -7: -10.0, 2**32 + 5: 12.0, None: 14.0}
-    unseen = dict.fromkeys([-1, 3, 2000, 2**32], 0)
-    trips = decoded_frame(spark, [trip(pulocationid=zone) for zone in effects | unseen])
-    found = trips.selectExpr("pu_id", effect_sql("pu_id", effects))
-    assert dict(found.collect()) == effects | unseen
+def test_every_zone_id_gets_its_own_factor_however_odd(spark):
+    waits = {0: 1, 5: 2, 1023: 6, 1024: 8, -7: 10, 2**32 + 5: 12, None: 14}
+    known = [trip(wait=60 * wait, pulocationid=zone) for zone, wait in waits.items()] * 200
+    model = train_eta_model(training_rows(decoded_frame(spark, known)))
+    waits |= dict.fromkeys([-1, 3, 2000, 2**32], np.mean(list(waits.values())))
+    found = model.transform(decoded_frame(spark, [trip(pulocationid=zone) for zone in waits]))
+    assert dict(found.select("pu_id", model.output).collect()) == pytest.approx(waits, abs=0.05)
+
+
+def test_each_of_thousands_of_zones_gets_its_wait_and_so_does_the_busiest(spark):
+    trips = spark.range(400_000).selectExpr(
+        "'Uber' AS company",
+        "if(id < 120000, id % 3000, 3000) AS pu_id",
+        "if(id < 120000, id div 3000, 0) AS do_id",
+        "DATE'2023-05-01' AS trip_date",
+        "TIMESTAMP_NTZ'2023-05-01' AS request_ts",
+        "double(2 + pu_id % 19) AS wait_min",
+        "bigint(60 * wait_min) AS wait_sec",
+    )
+    predicted = train_promise_model(trips).transform(train_eta_model(trips).transform(trips))
+    errors = "max(abs(predicted_wait_min - wait_min))", "max(abs(promise_sec - wait_sec)) / 60"
+    assert max(predicted.selectExpr(*errors).first()) < 0.3
+
+
+def test_a_future_month_leans_toward_the_latest_ones_whatever_a_wrong_clock_says(spark):
+    days = [date(2022, 1, 1) + timedelta(ahead) for ahead in range(181)]
+    history = [trip(str(day), 120 if day.month < 5 else 600) for day in days] * 40
+    waits = training_rows(decoded_frame(spark, [*history, trip("2090-01-01", 0)]))
+    asked = decoded_frame(spark, [trip("2022-02-01"), trip("2022-07-01")])
+    past, future = train_eta_model(waits).transform(asked).orderBy("trip_date").collect()
+    assert past.predicted_wait_min == pytest.approx(2, abs=0.1)
+    # Half of the rise from the mean of 4.7 minutes passes as seasonal, and half of the rest lasts.
+    assert future.predicted_wait_min == pytest.approx(4.7 * (10 / 4.7) ** 0.25, abs=0.3)
 
 
 def test_the_scorecard_holds_the_model_against_the_means_on_held_out_trips(spark, tmp_path):
@@ -249,11 +276,12 @@ def test_demand_estimate_fills_an_outage_but_no_quiet_spell_or_calm_after_a_crow
     assert outage.est_requests == outage.est_unmatched == pytest.approx(28 * 3, rel=0.25)
 
 
-def test_demand_estimate_recovers_a_held_out_month_of_a_zone(spark, sample_dir):
+@pytest.mark.parametrize("held_out", ["202205", "202308"], ids=["midway", "the last"])
+def test_demand_estimate_recovers_a_held_out_month_of_a_zone(spark, sample_dir, held_out):
     trips = read_trips(spark, sample_dir)
-    may = decoded_rows(sample_dir, "year_month = '202205'")
-    ((zone, actual),) = Counter(row.pu_id for row in may).most_common(1)
-    is_held_out = F.expr(f"pu_id <=> {zone} AND year_month <=> '202205'")
+    rows = decoded_rows(sample_dir, f"year_month = '{held_out}'")
+    ((zone, actual),) = Counter(row.pu_id for row in rows).most_common(1)
+    is_held_out = F.expr(f"pu_id <=> {zone} AND year_month <=> '{held_out}'")
     (month,) = estimate_requests(trips.where(~is_held_out)).where(is_held_out).collect()
     assert month.est_unmatched == pytest.approx(actual, rel=0.3)
 

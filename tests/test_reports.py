@@ -64,3 +64,22 @@ def test_an_outage_is_listed_with_its_ends_and_a_quiet_zone_is_not(spark):
     (outage,) = outage_spells(decoded_frame(spark, trips)).collect()
     assert outage[:4] == (2, date(2022, 2, 1), date(2022, 2, 28), 28)
     assert outage.expected_trips == pytest.approx(28 * 3, rel=0.1)
+    assert not outage.ongoing
+
+
+def test_an_outage_lasts_until_the_last_delivered_day_even_after_a_short_history(spark):
+    days = [date(2022, 1, 1) + timedelta(ahead) for ahead in range(90)]
+    requests = {1: days * 50, 2: days[:59] * 3, 3: days[:10] * 20}
+    trips = [trip(str(day), pulocationid=zone) for zone in requests for day in requests[zone]]
+    trips.append(trip("2031-05-05", pulocationid=2, file_name="rides_2022-02.parquet"))
+    assert rows_of(outage_spells(decoded_frame(spark, trips)).drop("expected_trips")) == [
+        (2, date(2022, 3, 1), date(2022, 3, 31), 31, True),
+        (3, date(2022, 1, 11), date(2022, 3, 31), 80, True),
+    ]
+
+
+def test_a_month_of_broken_clocks_shows_as_drift_of_the_wait(spark):
+    waits = {"2022-01-01": [120] * 4, "2022-02-01": [120, -600, -9000, 90_000]}
+    trips = [trip(day, wait) for day in waits for wait in waits[day]]
+    drift = monthly_drift(training_rows(decoded_frame(spark, trips))).where("shift_pct > 0")
+    assert rows_of(drift.drop("noise_pct")) == [("202202", "wait_min", 4, 75, 75)]
