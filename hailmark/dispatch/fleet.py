@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.dispatch.flows import flow_balance, travel_times
-from hailmark.functions.calendar import date_of, hour_of, weekday
+from hailmark.dispatch.flows import travel_times
+from hailmark.functions.calendar import HOURS_PER_DAY, date_of, hour_of, weekday, year_month_of
+from hailmark.functions.columns import record
 from hailmark.operators.apportion import apportion
 from hailmark.operators.transport import cheapest_transport
+from hailmark.quality.validation import delivered_months
 from hailmark.runtime import materialize
 from hailmark.trips import count_trips, having
 
@@ -23,20 +25,22 @@ def allocate_fleet(trips: DataFrame, vehicles: int = 1000) -> DataFrame:
 
 
 def rebalancing_moves(balance: DataFrame, times: DataFrame) -> DataFrame:
-    """Per hour of day, the empty `cars` to send from one zone to another, `drive_sec` away.
+    """Per `weekday` and `hour`, the empty `cars` to send from a zone to one `drive_sec` away.
 
-    Takes the results of `flow_balance` and `travel_times`. No zone gives more than its surplus or
-    gets more than its shortage. Within that, as many cars move as the known roads allow, and no
-    other plan moves that many in less total driving time.
+    Takes each zone's `net_inflow` then, and the result of `travel_times`. No zone gives more than
+    its surplus or gets more than its shortage. Within that, as many cars move as the known roads
+    allow, and no other plan moves that many in less total driving time.
     """
-    balance, net = materialize(balance.select("zone_id", "hour", "net_inflow")), F.col("net_inflow")
+    slot, net = F.col("weekday") * HOURS_PER_DAY + F.col("hour"), F.col("net_inflow")
+    balance = materialize(balance.select("zone_id", slot.alias("slot"), net))
     gaining, losing = balance.where(net > 0), balance.where(net < 0)
-    surplus = gaining.selectExpr("hour", "zone_id AS source", "net_inflow AS supply")
-    shortage = losing.selectExpr("hour", "zone_id AS target", "-net_inflow AS demand")
+    surplus = gaining.selectExpr("slot", "zone_id AS source", "net_inflow AS supply")
+    shortage = losing.selectExpr("slot", "zone_id AS target", "-net_inflow AS demand")
     roads = times.selectExpr("from_id AS source", "to_id AS target", "best_sec AS cost")
-    lanes = roads.join(surplus, "source").join(shortage, ["hour", "target"])
-    return cheapest_transport(lanes, "hour").select(
-        "hour",
+    lanes = roads.join(surplus, "source").join(shortage, ["slot", "target"])
+    return cheapest_transport(lanes, "slot").select(
+        (F.col("slot") / HOURS_PER_DAY).cast("int").alias("weekday"),
+        (F.col("slot") % HOURS_PER_DAY).alias("hour"),
         F.col("source").alias("from_id"),
         F.col("target").alias("to_id"),
         F.col("units").alias("cars"),
@@ -45,7 +49,41 @@ def rebalancing_moves(balance: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def rebalancing_plan(trips: DataFrame) -> DataFrame:
-    """The moves that would have evened out all of `trips`, also as cars on an average day."""
-    days = trips.select(F.count_distinct(date_of("pickup_ts"))).scalar()
-    moves = rebalancing_moves(flow_balance(trips), travel_times(trips))
-    return moves.withColumn("cars_per_day", F.try_divide("cars", days))
+    """The moves that even out each hour of the week, with `cars_per_day` for one such hour.
+
+    `cars` is the total over the `days` of that weekday with any pick-up. Only delivered months
+    count, so a ride with a wrong clock changes nothing.
+    """
+    flows = _monthly_flows(trips)
+    months = delivered_months(flows)
+    delivered = flows.join(months, "year_month", "left_semi")
+    balance = delivered.groupBy("zone_id", "weekday", "hour").agg(F.sum("net").alias("net_inflow"))
+    days = (
+        delivered.groupBy("weekday", "year_month")
+        .agg(F.bit_count(F.bit_or("pickup_days")).alias("days"))
+        .groupBy("weekday")
+        .agg(F.greatest(F.sum("days"), F.lit(1)).alias("days"))
+    )
+    strays = F.broadcast(flows.select("year_month").subtract(months))
+    picked_up = trips.withColumn("year_month", year_month_of(date_of("pickup_ts")))
+    moves = rebalancing_moves(balance, travel_times(picked_up.join(strays, "year_month", "anti")))
+    return moves.join(F.broadcast(days), "weekday").selectExpr("*", "cars / days AS cars_per_day")
+
+
+def _monthly_flows(trips: DataFrame) -> DataFrame:
+    """Per file, month, zone and hour of the week: the cars gained, and a bit per pick-up day."""
+    ends = F.array(
+        record(zone_id="pu_id", at="pickup_ts", net=F.lit(-1)),
+        record(zone_id="do_id", at="dropoff_ts", net=F.lit(1)),
+    )
+    day = F.col("day")
+    calendar = {"month": F.trunc(day, "month"), "weekday": weekday(day), "hour": hour_of("at")}
+    day_bit = F.expr("if(net < 0, shiftleft(1L, day(day)), 0L)")
+    return materialize(
+        having(trips.select("file_name", F.inline(ends)), "zone_id", "at")
+        .withColumn("day", date_of("at"))
+        .withColumns(calendar)
+        .groupBy("file_name", "zone_id", *calendar)
+        .agg(F.sum("net").alias("net"), F.bit_or(day_bit).alias("pickup_days"))
+        .withColumn("year_month", year_month_of("month"))
+    )

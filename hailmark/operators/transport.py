@@ -1,73 +1,76 @@
-"""Many independent transportation problems, each solved exactly.
+"""Many independent transportation problems, each solved exactly by column generation.
 
-A task solves a problem by successive shortest paths. One with too many lanes for a task is solved
-by column generation: the task gets only a few lanes per node and returns a price for every node,
-Spark then searches all lanes for those that would pay at these prices, and the best are added.
-When no lane pays, the prices prove that the plan is the best over all lanes.
+A task gets only the cheapest few lanes of each node. It solves that problem by successive shortest
+paths and returns a price for every node. Spark then searches all lanes for those that would pay at
+these prices, and the best are added. When no lane pays, the prices prove that the plan is the best
+over all lanes. Problems of every size go this one way.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.runtime import cut_lineage
+from hailmark.runtime import TooLargeError, materialize
 
-# About 100 MB of arrays in a task.
-MAX_LANES_PER_TASK = 1_000_000
+# Each pass gives a task at most this many further lanes per node.
+LANES_PER_NODE = 150
+
+# About 500 MB in a task.
+MAX_LANES_PER_TASK = 5_000_000
 
 # What moving a unit is worth: more than any chain of lanes costs, yet exact in a double.
 _REWARD = 2.0**50
 
 
 def cheapest_transport(
-    lanes: DataFrame, problem: str, max_lanes_per_task: int = MAX_LANES_PER_TASK
+    lanes: DataFrame, problem: str, lanes_per_node: int = LANES_PER_NODE
 ) -> DataFrame:
     """The lanes to use, with their `units`: as many units as can be moved, at least total cost.
 
     `lanes` has one row per `problem`, `source` and `target`, with the integer `cost` of moving a
-    unit, the source's positive `supply` and the target's positive `demand`.
+    unit, the source's positive `supply` and the target's positive `demand`. Raises `TooLargeError`
+    before a task would get more than `MAX_LANES_PER_TASK` of them.
     """
-    lanes = cut_lineage(lanes)
-    largest = lanes.groupBy(problem).count().agg(F.max("count")).first()[0] or 0
-    solve = _solve_in_tasks if largest <= max_lanes_per_task else _solve_by_pricing
-    return solve(lanes, problem).where(F.col("units") > 0).select(*lanes.columns, "units")
-
-
-def _solve_by_pricing(lanes: DataFrame, problem: str) -> DataFrame:
-    chosen = _best_per_node(lanes.withColumn("net_cost", F.col("cost")), problem, lanes.columns)
+    lanes = materialize(lanes)
+    chosen = _best_per_node(lanes, problem, F.col("cost"), lanes_per_node)
     net_cost = F.col("source_price") + F.col("cost") - F.col("target_price")
     while True:
-        plan = cut_lineage(_solve_in_tasks(chosen, problem))
-        priced = lanes
+        plan, priced = _solve_in_tasks(chosen, problem), lanes
         for end in ("source", "target"):
             prices = plan.select(problem, end, f"{end}_price").distinct()
             priced = priced.join(prices, [problem, end])
-        paying = priced.withColumn("net_cost", net_cost).where(F.col("net_cost") < 0)
-        added = cut_lineage(_best_per_node(paying, problem, lanes.columns))
+        added = _best_per_node(priced.where(net_cost < 0), problem, net_cost, lanes_per_node)
         if added.isEmpty():
-            return plan
-        chosen = plan.select(lanes.columns).union(added)
+            return plan.where(F.col("units") > 0).select(*lanes.columns, "units")
+        chosen = chosen.union(added.select(lanes.columns))
 
 
-def _best_per_node(lanes: DataFrame, problem: str, columns: list[str]) -> DataFrame:
-    """Every source's and every target's lane of least `net_cost`."""
-    best = F.min(F.struct("net_cost", *columns)).alias("best")
-    outgoing, incoming = (lanes.groupBy(problem, end).agg(best) for end in ("source", "target"))
-    return outgoing.union(incoming).select("best.*").select(columns).distinct()
+def _best_per_node(lanes: DataFrame, problem: str, cost: Column, count: int) -> DataFrame:
+    """The lanes that are among the `count` cheapest of their source or of their target."""
+    ends = (("source", "target"), ("target", "source"))
+    orders = (Window.partitionBy(problem, end).orderBy(cost, other) for end, other in ends)
+    place = F.least(*(F.row_number().over(order) for order in orders))
+    return materialize(lanes.withColumn("place", place).where(f"place <= {count}").drop("place"))
 
 
 def _solve_in_tasks(lanes: DataFrame, problem: str) -> DataFrame:
     """All `lanes` with their `units`, `source_price` and `target_price`."""
+    if not lanes.groupBy(problem).count().where(F.col("count") > MAX_LANES_PER_TASK).isEmpty():
+        raise TooLargeError(f"a problem needs more than {MAX_LANES_PER_TASK:,} lanes in one task")
     price = F.lit(0.0)
     added = {"units": F.lit(0).cast("long"), "source_price": price, "target_price": price}
     # Few bytes but much computing: a fixed number of partitions keeps them from being merged.
     tasks = 4 * lanes.sparkSession.sparkContext.defaultParallelism
     problems = lanes.repartition(tasks, problem).groupBy(problem)
-    return problems.applyInPandas(_solve, lanes.withColumns(added).schema)
+    return materialize(problems.applyInPandas(_solve, lanes.withColumns(added).schema))
 
 
 def _solve(lanes: pd.DataFrame) -> pd.DataFrame:
+    """Meet every demand, from a source or else by going without at the cost of `_REWARD`.
+
+    As all demands are met in the end, their order is free, and one search serves all targets.
+    """
     # In a fixed order, so that a task that is run again picks the same of equally good plans.
     lanes = lanes.sort_values(["source", "target"])
     sources = pd.factorize(lanes["source"])[0]
@@ -77,22 +80,21 @@ def _solve(lanes: pd.DataFrame) -> pd.DataFrame:
     left[sources], left[targets] = lanes["supply"], lanes["demand"]
     cost, flow = lanes["cost"].to_numpy(float), np.zeros(len(lanes), np.int64)
     while True:
-        price = np.where(~is_target & (left > 0), 0.0, np.inf)
+        price = np.where(is_target, _REWARD, np.where(left > 0, 0.0, np.inf))
         via = _lower_prices(price, sources, targets, cost, flow)
-        offers = np.where(is_target & (left > 0), price, np.inf)
-        start = end = offers.argmin()
-        if np.isinf(offers[end]):
+        short = np.flatnonzero(is_target & (left > 0))
+        if not short.size:
             break
-        used, undone = [], []
-        while (lane := via[start]) >= 0:
-            (used if is_target[start] else undone).append(lane)
-            start = sources[lane] if is_target[start] else targets[lane]
-        units = min(left[start], left[end], *flow[undone])
-        flow[used] += units
-        flow[undone] -= units
-        left[[start, end]] -= units
-    price[is_target] = np.minimum(price[is_target], _REWARD)
-    _lower_prices(price, sources, targets, cost, flow)
+        for end in short[np.argsort(price[short], kind="stable")]:
+            start, used, undone = end, [], []
+            while (lane := via[start]) >= 0:
+                (used if is_target[start] else undone).append(lane)
+                start = sources[lane] if is_target[start] else targets[lane]
+            drawn_on = [end] if is_target[start] else [start, end]
+            if units := min([*left[drawn_on], *flow[undone]]):
+                flow[used] += units
+                flow[undone] -= units
+                left[drawn_on] -= units
     return lanes.assign(units=flow, source_price=price[sources], target_price=price[targets])
 
 

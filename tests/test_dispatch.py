@@ -1,21 +1,22 @@
 """Flow ranks, travel times and the rebalancing plan against brute force."""
 
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 
 import pytest
 
-from hailmark.definitions import sql_definition
 from hailmark.dispatch.fleet import rebalancing_plan
 from hailmark.dispatch.queries import fleet_rebalancing_plan, zone_flow_rank, zone_travel_times
 from tests import brute_force
-from tests.support import decoded_frame, decoded_rows, rows_of, run_sql, trip
+from tests.support import decoded_frame, decoded_rows, rows_of, trip
 
 
-def median_legs(data_dir):
-    rides = defaultdict(list)
-    for row in decoded_rows(data_dir, "pu_id <> do_id AND trip_time BETWEEN 1 AND 86400"):
+def median_legs(data_dir, condition="true"):
+    rides, is_leg = defaultdict(list), "pu_id <> do_id AND trip_time BETWEEN 1 AND 86400"
+    for row in decoded_rows(data_dir, f"{is_leg} AND {condition}"):
         rides[row.pu_id, row.do_id].append(row.trip_time)
     return {pair: statistics.median_low(times) for pair, times in rides.items()}
 
@@ -44,23 +45,49 @@ def test_travel_times_are_shortest_paths_over_median_legs(spark, data_dir):
 
 
 def test_rebalancing_stays_within_each_zones_balance_and_leaves_nothing_movable(spark, data_dir):
-    paths = brute_force.all_shortest_paths(median_legs(data_dir))
-    balance = rows_of(run_sql(sql_definition("zone_flow_balance"), data_dir))
-    left = {(hour, zone): net_inflow for zone, hour, _, _, net_inflow, _ in balance}
+    ends = [
+        (row, f"{at.year:04d}{at.month:02d}", (at.isoweekday(), at.hour), zone, cars)
+        for row in decoded_rows(data_dir, "true")
+        for at, zone, cars in zip(
+            (row.pickup_datetime, row.dropoff_datetime), (row.pu_id, row.do_id), (-1, 1)
+        )
+        if at and zone is not None
+    ]
+    is_dated = re.compile(r"[^-]*_([0-9]{4})-(0[1-9]|1[0-2])[^_]*").fullmatch
+    months = {row.file_month if is_dated(row.file_name) else month for row, month, *_ in ends}
+    in_months = f"coalesce(strftime(pickup_datetime, '%Y%m') IN {tuple(months)}, true)"
+    paths = brute_force.all_shortest_paths(median_legs(data_dir, in_months))
+    left = defaultdict(Counter)
+    for _, month, slot, zone, cars in ends:
+        left[slot][zone] += cars * (month in months)
     for move in fleet_rebalancing_plan(spark, data_dir).collect():
-        assert move.cars > 0
+        assert move.cars > 0 and move.cars_per_day == move.cars / move.days
         assert move.drive_sec == paths[move.from_id, move.to_id][0]
-        left[move.hour, move.from_id] -= move.cars
-        left[move.hour, move.to_id] += move.cars
-        assert left[move.hour, move.from_id] >= 0 >= left[move.hour, move.to_id]
-    for hour in range(24):
-        assert not any(left.get((hour, a), 0) > 0 > left.get((hour, b), 0) for a, b in paths)
+        zones = left[move.weekday, move.hour]
+        zones.update({move.from_id: -move.cars, move.to_id: move.cars})
+        assert zones[move.from_id] >= 0 >= zones[move.to_id]
+    assert not any(pair in paths for zones in left.values() for pair in product(+zones, -zones))
+
+
+def rides_at(time, *routes, **columns):
+    times = dict.fromkeys(("pickup_datetime", "dropoff_datetime"), datetime.fromisoformat(time))
+    return [trip(pulocationid=a, dolocationid=b, **times, **columns) for a, b in routes]
 
 
 def test_rebalancing_forgoes_the_nearest_move_when_that_saves_time_overall(spark):
-    at_nine = {name: datetime(2022, 3, 5, 9) for name in ("pickup_datetime", "dropoff_datetime")}
-    rides = [trip(pulocationid=a, dolocationid=b, **at_nine) for a, b in ((3, 1), (4, 2))]
+    rides = rides_at("2022-03-05 09:00", (3, 1), (4, 2))
     roads = {(1, 3): 100, (1, 4): 200, (2, 3): 200, (2, 4): 900}
     rides += [trip(pulocationid=a, dolocationid=b, trip_time=sec) for (a, b), sec in roads.items()]
     plan = rebalancing_plan(decoded_frame(spark, rides))
-    assert rows_of(plan) == [(9, 1, 4, 1, 200, 1.0), (9, 2, 3, 1, 200, 1.0)]
+    assert rows_of(plan) == [(6, 9, 1, 4, 1, 200, 1, 1.0), (6, 9, 2, 3, 1, 200, 1, 1.0)]
+
+
+@pytest.mark.parametrize("wrong_clocks", [[], ["2009-03-02 09:00", "2035-03-03 09:00"]])
+def test_weekdays_do_not_cancel_and_wrong_clocks_change_no_figure(spark, wrong_clocks):
+    rides = rides_at("2022-03-05 09:00", *[(2, 1)] * 3, trip_time=100)
+    for monday in ("2022-03-07 09:00", "2022-03-07 09:59", "2022-03-14 09:30"):
+        rides += rides_at(monday, (1, 2), trip_time=200)
+    for time in wrong_clocks:
+        rides += rides_at(time, *[(1, 2)] * 5, trip_time=900)
+    plan = rebalancing_plan(decoded_frame(spark, rides))
+    assert rows_of(plan) == [(1, 9, 2, 1, 3, 100, 2, 1.5), (6, 9, 1, 2, 3, 200, 1, 3.0)]

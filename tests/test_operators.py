@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hailmark.operators import lookup
+from hailmark.operators import lookup, transport
 from hailmark.operators.apportion import apportion
 from hailmark.operators.conjugate_gradients import solve_normal_equations
 from hailmark.operators.correlation import linear_relation
@@ -25,6 +25,7 @@ from hailmark.operators.ranking import with_rank, with_rank_among_many
 from hailmark.operators.running import balanced_cuts, running_totals
 from hailmark.operators.shortest_paths import shortest_paths
 from hailmark.operators.transport import cheapest_transport
+from hailmark.runtime import TooLargeError
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -221,8 +222,8 @@ def test_shortest_paths_prefer_fewer_hops_at_equal_cost(frame, max_broadcast_edg
     assert found == brute_force.all_shortest_paths(graph)
 
 
-@pytest.mark.parametrize("max_lanes_per_task", [0, 1000])
-def test_transport_moves_most_units_at_least_cost(frame, max_lanes_per_task):
+@pytest.mark.parametrize("lanes_per_node", [1, 1000])
+def test_transport_moves_most_units_at_least_cost(frame, lanes_per_node):
     rng = random.Random(5)
     problems, rows = {}, []
     for problem in range(60):
@@ -232,12 +233,12 @@ def test_transport_moves_most_units_at_least_cost(frame, max_lanes_per_task):
         problems[problem] = brute_force.best_transport(costs, supply, demand)
         rows += [(problem, s, t, cost, supply[s], demand[t]) for (s, t), cost in costs.items()]
     lanes = frame("problem source target cost supply demand", rows)
-    plans = cheapest_transport(lanes, "problem", max_lanes_per_task).groupBy("problem")
+    plans = cheapest_transport(lanes, "problem", lanes_per_node).groupBy("problem")
     totals = plans.agg(F.sum("units"), F.sum(F.col("units") * F.col("cost")))
     assert {problem: (units, cost) for problem, units, cost in totals.collect()} == problems
 
 
-def test_a_problem_too_large_for_a_task_gets_an_equally_good_plan(frame):
+def test_a_few_lanes_per_node_at_a_time_lead_to_an_equally_good_plan(frame, monkeypatch):
     rng = random.Random(8)
     sources, targets = (
         [((rng.random(), rng.random()), rng.randint(1, 30)) for _ in range(40)] for _ in range(2)
@@ -250,9 +251,12 @@ def test_a_problem_too_large_for_a_task_gets_an_equally_good_plan(frame):
     lanes = frame("problem source target cost supply demand", rows)
     whole, priced = (
         cheapest_transport(lanes, "problem", limit).selectExpr("sum(units)", "sum(units * cost)")
-        for limit in (len(rows), 0)
+        for limit in (len(rows), 1)
     )
     assert priced.collect() == whole.collect()
+    monkeypatch.setattr(transport, "MAX_LANES_PER_TASK", 100)
+    with pytest.raises(TooLargeError, match="more than 100 lanes"):
+        cheapest_transport(lanes, "problem")
 
 
 @pytest.mark.parametrize("different", [1, 3, 4, 5])
