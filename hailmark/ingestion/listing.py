@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hailmark.functions.file_names import SOURCE_PREFIX
 from hailmark.ingestion.catalog import completed_ids, with_routing
 from hailmark.sources.lake import BASE_PREFIX, METRICS_PREFIX
+from hailmark.sources.metric_files import ALL_METRICS
 from hailmark.trips import having
 
 
@@ -85,23 +86,28 @@ def year_freshness(listing: DataFrame) -> DataFrame:
     """Per source year, when each stage was last written and whether the outputs are up to date.
 
     The daily run analyses only the latest year, so a December that lands together with January,
-    or a corrected older file, leaves its year 'stale' until a backfill. A year without a base
-    table or without metrics is 'missing', any other 'current'.
+    or a corrected older file, leaves its year 'stale' until a backfill. The four metric jobs fail
+    independently, so `analyzed_at` is the last write of the output that is furthest behind. A year
+    that lacks the base table or any of the four is 'missing', any other 'current'.
     """
+    key = F.col("object_key")
+
+    def last_write(is_wanted: Column) -> Column:
+        return F.max(F.when(is_wanted, F.col("last_modified")))
+
+    folder = F.regexp_extract(key, rf"\A{METRICS_PREFIX}[0-9]+/([^/]*)/", 1)
+    outputs = F.array([last_write(folder == metric.folder) for metric in ALL_METRICS])
     stages = {
-        "landed_at": SOURCE_PREFIX,
-        "preprocessed_at": BASE_PREFIX,
-        "analyzed_at": METRICS_PREFIX,
+        "landed_at": last_write(key.startswith(SOURCE_PREFIX)),
+        "preprocessed_at": last_write(key.startswith(BASE_PREFIX)),
+        # Null sorts first.
+        "analyzed_at": F.sort_array(outputs)[0],
     }
-    key = F.col("object_key")
-    last_writes = (
-        F.max(F.when(key.startswith(prefix), F.col("last_modified"))).alias(name)
-        for name, prefix in stages.items()
-    )
+    year = F.coalesce(*map(_year_below, (SOURCE_PREFIX, BASE_PREFIX, METRICS_PREFIX)))
     years = (
         listing.where(~key.endswith("/"))
-        .groupBy(F.coalesce(*map(_year_below, stages.values())).alias("year"))
-        .agg(*last_writes)
+        .groupBy(year.alias("year"))
+        .agg(*(written.alias(name) for name, written in stages.items()))
     )
     landed, preprocessed, analyzed = map(F.col, stages)
     status = (

@@ -2,15 +2,14 @@
 
 A window over a key sorts all of its rows in one task. Here the time line is first cut into
 slices of about equal row counts. Each key and slice is then a window of its own, which opens
-with the total of the key's earlier slices. No cut can part the rows of one instant, so those of
-a crowded instant are merged before the shuffle. So are all rows once the time line is so dense
-that most instants repeat, as they do in a large table whose clocks show whole seconds.
+with the total of the key's earlier slices. No cut can part the rows of one instant, so equal events
+are merged first if an instant is crowded, or if most instants repeat, as they do in a large table
+whose clocks show whole seconds.
+
+The events are read twice: once for a sample that places the cuts, and once into the shuffle.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +22,12 @@ MIN_MERGE_GAIN = 4
 
 # There are several slices for each task of the shuffle, as long as they don't get too small.
 SLICES_PER_SHUFFLE_PARTITION = 4
-MIN_SLICE_ROWS = 10_000
-MIN_SLICES = 32
+MIN_SLICE_ROWS = 5_000
 MAX_SLICES = 10_000
 
 # The cuts are estimated from a sample, as for Spark's own range partitioning; all events are
-# totalled. The sample has at most four million numbers, whatever the size of the table.
+# totalled. At most four million of the stored sample's numbers are used, whatever its size.
+_SAMPLE_ONE_IN = 64
 _SAMPLE_PER_SLICE = 400
 
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -37,20 +36,9 @@ Aggregates = Mapping[str, Callable[[str], Column]]
 def balanced_cuts(events: DataFrame, position: str, slices: int | None = None) -> list[float]:
     """Quantiles of `position`; a position that fills more than a slice is listed repeatedly.
 
-    Slices typically differ in size by a twentieth.
+    Slices typically differ in size by a tenth or less. A small table needs no cut.
     """
-    return _quantiles(events, position, events.count(), slices)
-
-
-def _quantiles(events: DataFrame, position: str, rows: int, slices: int | None) -> list[float]:
-    if slices is None:
-        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        useful = min(partitions * SLICES_PER_SHUFFLE_PARTITION, rows // MIN_SLICE_ROWS)
-        slices = min(max(useful, MIN_SLICES), MAX_SLICES)
-    wanted = slices * _SAMPLE_PER_SLICE
-    sample = events.select(position).sample(wanted / max(rows, wanted), seed=1)
-    fractions = [number / slices for number in range(1, slices + 1)]
-    return sample.approxQuantile(position, fractions, 0.05 / slices)
+    return _profile(events, position, [position], slices)[0]
 
 
 def running_totals(
@@ -73,28 +61,51 @@ def running_totals(
     The `cuts` decide the balance of the work, never its result. They are constants, so a task
     that is run again assigns the same slices.
     """
-    aggregates = {**totals, **(measures or {})}
+    aggregates, copies = {**totals, **(measures or {})}, 1.0
     if cuts is None:
-        events, count = _merge_if_dense(events, aggregates)
-        cuts = _quantiles(events, position, count, slices=None)
-    crowded = [cut for cut, times in Counter(cuts).items() if times > 1]
-    rows = _merge_at(events, position, crowded, aggregates)
-    openings = _opening_totals(_with_slice(events, position, cuts), keys, totals)
-    # An opening row has no position, so it sorts before all other rows of its slice.
+        cuts, copies = _profile(events, position, events.drop(*aggregates).columns)
+    if copies > MIN_MERGE_GAIN or len(set(cuts)) < len(cuts):
+        events = _merge(events, aggregates)
+    placed = _with_slice(events, position, cuts).repartition(*keys, "slice")
     so_far = (
         Window.partitionBy(*keys, "slice")
         .orderBy(position)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     return (
-        _with_slice(rows, position, cuts)
-        .unionByName(openings, allowMissingColumns=True)
+        placed.withColumn("is_opening", F.lit(False))
+        .unionByName(_openings(placed, keys, position, totals).repartition(*keys, "slice"))
         .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
-        .where(F.isnotnull(position))
-        .drop("slice")
+        .where(~F.col("is_opening"))
+        .select(events.columns)
     )
 
 
+def _profile(
+    events: DataFrame, position: str, identity: Sequence[str], slices: int | None = None
+) -> tuple[list[float], float]:
+    """From one scan: the cuts, and how many events share their `identity` on average.
+
+    Rows drawn at random show the first. The second takes all rows of some identities.
+    """
+    kind = F.when(F.xxhash64(*identity) % _SAMPLE_ONE_IN == 0, F.xxhash64(*identity))
+    drawn = F.rand(seed=1) * _SAMPLE_ONE_IN < 1
+    marked = events.select(position, kind.alias("kind"), drawn.alias("drawn"))
+    sample = materialize(marked.where("drawn OR kind IS NOT NULL"))
+    per_kind = F.try_divide(F.count("kind"), F.approx_count_distinct("kind"))
+    rows, copies = sample.agg(F.count_if("drawn"), F.coalesce(per_kind, F.lit(1.0))).first()
+    if slices is None:
+        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        useful = rows * _SAMPLE_ONE_IN // MIN_SLICE_ROWS
+        slices = min(tasks * SLICES_PER_SHUFFLE_PARTITION, useful, MAX_SLICES)
+    if slices <= 1:
+        return [], copies
+    wanted = slices * _SAMPLE_PER_SLICE
+    positions = sample.where("drawn").sample(wanted / max(rows, wanted), seed=1)
+    fractions = [number / slices for number in range(1, slices + 1)]
+    return positions.approxQuantile(position, fractions, 0.05 / slices), copies
+
+
 def _with_slice(events: DataFrame, position: str, cuts: Sequence[float]) -> DataFrame:
     splits = [float("-inf"), *sorted(set(cuts) or [0.0]), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=position, outputCol="slice").transform(events)
@@ -107,30 +118,20 @@ def _merge(events: DataFrame, aggregates: Aggregates) -> DataFrame:
     return merged.select(events.columns)
 
 
-def _merge_if_dense(events: DataFrame, aggregates: Aggregates) -> tuple[DataFrame, int]:
-    """The events, merged into a stored table if that pays, and about how many rows they are."""
-    identity = F.xxhash64(*events.drop(*aggregates).columns)
-    rows, different = events.agg(F.count("*"), F.approx_count_distinct(identity)).first()
-    if rows > different * MIN_MERGE_GAIN:
-        return materialize(_merge(events, aggregates)), different
-    return events, rows
-
-
-def _merge_at(
-    events: DataFrame, position: str, crowded: Sequence[float], aggregates: Aggregates
+def _openings(
+    placed: DataFrame, keys: Sequence[str], position: str, totals: Aggregates
 ) -> DataFrame:
-    if not crowded:
-        return events
-    is_crowded = F.col(position).cast("double").isin(crowded)
-    return events.where(~is_crowded).unionByName(_merge(events.where(is_crowded), aggregates))
-
-
-def _opening_totals(sliced: DataFrame, keys: Sequence[str], totals: Aggregates) -> DataFrame:
-    """Per key and slice, the `totals` over the key's earlier slices, if it has any."""
+    """Per key and slice, a row before all others with the `totals` of the key's earlier slices."""
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Asking for all columns lets Spark read the events' shuffle again instead of their source.
+    others = placed.drop(*keys, "slice", position, *totals).columns
     return (
-        sliced.groupBy(*keys, "slice")
-        .agg(*(total(name).alias(name) for name, total in totals.items()))
+        placed.groupBy(*keys, "slice")
+        .agg(
+            F.try_subtract(F.min(position), F.lit(1)).alias(position),
+            *(total(name).alias(name) for name, total in totals.items()),
+            *(F.first(name).alias(name) for name in others),
+        )
         .withColumns({name: total(name).over(earlier) for name, total in totals.items()})
-        .where(reduce(or_, map(F.isnotnull, totals)))
+        .withColumn("is_opening", F.lit(True))
     )

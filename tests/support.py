@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -44,6 +45,23 @@ def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: the `jobs` that it ran and their `rows_read` from any files."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, events = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    work.jobs = len(jobs)
+    work.rows_read = sum(events.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def trip(requested: str | None = "2022-03-05 10:00", wait: float | None = 120, **columns) -> dict:
     """A raw trip, requested at that time and waiting that many seconds, in its month's file."""
     request = requested and datetime.fromisoformat(requested)

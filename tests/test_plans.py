@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from hailmark.operators.running import running_totals
 from hailmark.queries import all_queries
 from hailmark.sources.base_table import arrange_by_month, base_rows
-from hailmark.sources.tables import read_trips
+from hailmark.sources.tables import read_table, read_trips
 from hailmark.waits.monthly import training_rows
-from tests.support import plan_of
+from tests.support import plan_of, work_done
 
 QUERIES = all_queries()
 
-REPORT_AREAS = ("ingestion", "quality", "waits", "market", "zones", "dispatch", "models")
+REPORT_AREAS = ("ingestion", "quality", "waits", "market", "zones", "demand", "dispatch", "models")
 REPORTS = [name for name in QUERIES if QUERIES[name].__module__.split(".")[1] in REPORT_AREAS]
 
 
@@ -63,10 +63,28 @@ def test_a_report_reads_just_its_columns_and_reads_them_once(spark, sample_dir,
     ],
 )
 def test_filters_reach_the_scan(spark, awkward_dir, name, pushed):
-    (scan,) = scans(plan_of(QUERIES[name](spark, awkward_dir)))
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    (scan,) = (scan for scan in scans(plan) if awkward_dir in scan)
     assert pushed in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("wait_by_zone_load", "trips", 2),
+        ("peak_waiting_requests", "trips", 2),
+        ("fetch_attempts", "dataset_log", 2),
+        ("pending_datasets", "dataset_log", 1),
+        ("preprocess_trips", "trips", 2),
+        ("land_by_year", "trips", 2),
+    ],
+)
+def test_all_jobs_of_a_query_together_make_few_passes(spark, sample_dir, name, table, passes):
+    with work_done(spark) as work:
+        QUERIES[name](spark, sample_dir).write.format("noop").mode("overwrite").save()
+    assert 0.9 < work.rows_read / read_table(spark, sample_dir, table).count() < passes + 0.2
+
+
 def test_rows_per_trip_are_written_without_a_shuffle(spark, sample_dir):
     trips = read_trips(spark, sample_dir)
     assert not shuffles(plan_of(arrange_by_month(base_rows(trips))))
