@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Annotated
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from hailmark.sources.filesystem import require_apart
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.metric_tables import company_metrics_table, zone_ranking_table
-from hailmark.sources.publishers import PublishedFolder
+from hailmark.sources.publishers import PublishedFiles
 from hailmark.sources.raw_files import METRIC_COLUMNS, read_raw_trips
 from hailmark.sources.tables import read_as
 from hailmark.streaming import base as base_streams
@@ -56,7 +55,7 @@ LakeRoot = Annotated[str, "root of the lake"]
 MeanWaits = Annotated[str, "table of the stored mean waits"]
 MetricsFolder = Annotated[str, "folder that holds a folder of CSV files per metric"]
 ModelFolder = Annotated[str, "folder of the saved model"]
-Published = Annotated[str, "folder or bucket that holds the catalog's files under their names"]
+Published = Annotated[str | None, "folder or bucket with the files whose links Spark cannot open"]
 Ranking = Annotated[str, "root of the zone ranking table"]
 RawFiles = Annotated[str, "a raw trip file, or a folder with such files at any depth"]
 RowsPerFile = Annotated[int, "most rows in one file"]
@@ -76,12 +75,16 @@ def _choose[T](choices: Mapping[str, T], name: str) -> T:
 
 
 def _ingest_run(
-    spark: SparkSession, lake: str, catalog: str, published: str, logical_date: datetime | None
+    spark: SparkSession,
+    lake: str,
+    catalog: str,
+    published: str | None,
+    logical_date: datetime | None,
 ) -> IngestRun:
     return IngestRun(
         Lake(spark, lake),
         read_records(spark, "dataset_meta", catalog),
-        PublishedFolder(spark, published),
+        PublishedFiles(spark, published),
         logical_date or datetime.now(),
     )
 
@@ -91,8 +94,8 @@ def daily(
     spark: SparkSession,
     lake: LakeRoot,
     catalog: Catalog,
-    published: Published,
     logical_date: Annotated[datetime, "time the run stands for; give the same one to resume it"],
+    published: Published = None,
     batch_size: BatchSize = BATCH_SIZE,
 ) -> None:
     """Land the next batch, then analyse the latest year."""
@@ -104,7 +107,7 @@ def ingest(
     spark: SparkSession,
     lake: LakeRoot,
     catalog: Catalog,
-    published: Published,
+    published: Published = None,
     batch_size: BatchSize = BATCH_SIZE,
 ) -> None:
     """Land and log the catalog files after the cursor."""
@@ -117,7 +120,7 @@ def catch_up(
     spark: SparkSession,
     lake: LakeRoot,
     catalog: Catalog,
-    published: Published,
+    published: Published = None,
     files_per_step: Annotated[int, "files to read in one pass"] = FILES_PER_STEP,
 ) -> None:
     """Land and log every pending catalog file, including failures that the cursor skipped."""
@@ -207,10 +210,13 @@ def preprocess(
     src: RawFiles,
     output: BaseTable,
     only_named_months: Annotated[bool, "drop trips of months that no file is named for"] = False,
+    drop_other_files: Annotated[bool, "replace even months with rows of other files"] = False,
 ) -> None:
     """Turn raw trip files into the base table, in place of the months they have trips in."""
     require_apart(spark, src, output)
-    preprocessing.preprocess(spark, src, output, only_named_months=only_named_months)
+    preprocessing.preprocess(
+        spark, src, output, only_named_months=only_named_months, drop_other_files=drop_other_files
+    )
 
 
 @command
@@ -315,7 +321,8 @@ def stream(
 ) -> None:
     """Bring a table up to date with the raw trip files that have arrived in a folder."""
     keep_current, table_at = _choose(_TRIP_STREAMS, table)
-    keep_current(stream_trips(spark, src, files_per_batch), table_at(spark, output), checkpoint)
+    trips = stream_trips(spark, src, files_per_batch, checkpoint)
+    keep_current(trips, table_at(spark, output), checkpoint)
 
 
 @command
@@ -327,7 +334,8 @@ def stream_eta_rows(
     rows_per_file: RowsPerFile = publish.ETA_ROWS_PER_FILE,
 ) -> None:
     """Add the waits in the raw trip files that have arrived in a folder to the training export."""
-    metric_streams.append_eta_rows(stream_trips(spark, src), output, checkpoint, rows_per_file)
+    trips = stream_trips(spark, src, checkpoint=checkpoint)
+    metric_streams.append_eta_rows(trips, output, checkpoint, rows_per_file)
 
 
 @command
@@ -352,19 +360,21 @@ def stream_quotes(
     spark: SparkSession, src: RawFiles, means: MeanWaits, output: Table, checkpoint: Checkpoint
 ) -> None:
     """Quote a wait for every request in the raw trip files that have arrived in a folder."""
-    quotes.quote_requests(stream_trips(spark, src), means, output, checkpoint)
+    requests = stream_trips(spark, src, checkpoint=checkpoint)
+    quotes.quote_requests(requests, means, output, checkpoint)
 
 
 @command
 def train_eta(spark: SparkSession, src: MetricsFolder, model: ModelFolder) -> None:
     """Train an arrival-time model on the output of eta-rows and save it in a new folder."""
-    eta.train_eta_model(ETA_ROWS.read(spark, src)).save(model)
+    eta.train_eta_model(ETA_ROWS.read(spark, src)).save(spark, model)
 
 
 @command
 def score_eta(spark: SparkSession, src: MetricsFolder, model: ModelFolder, output: Table) -> None:
     """Write a saved model's predictions for an output of eta-rows, beside the actual waits."""
-    eta.score_eta_model(PipelineModel.load(model), ETA_ROWS.read(spark, src)).write.parquet(output)
+    trained = eta.WaitModel.load(spark, model)
+    eta.score_eta_model(trained, ETA_ROWS.read(spark, src)).write.parquet(output)
 
 
 @command

@@ -22,14 +22,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """An inner, left, semi or anti join of `rows` with a `table` that has few rows per key.
 
     The table is measured first, so pass a stored frame. A small one is broadcast and the rows stay
-    where they are. With a large one both sides are shuffled and the hot keys are salted, except on
-    a stream, whose keys are not known in advance.
+    where they are. With a large one both sides are shuffled and the hot keys are salted.
     """
     size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if table.agg(size).first()[0] <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(table), list(keys), how)
-    elif rows.isStreaming:
-        joined = rows.join(table, list(keys), how)
     else:
         joined = _salted_join(rows, table, keys, how)
     return joined.select(rows["*"], *joined.drop(*rows.columns).columns)

@@ -1,13 +1,17 @@
 """The base table: decoded trips, reduced to what the metrics need and partitioned by month."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailmark.functions.calendar import year_of_month
+from hailmark.functions.calendar import year_month_of
 from hailmark.functions.file_names import file_month
 from hailmark.months import month_range
+from hailmark.sources.filesystem import Folder
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, SchemaError, schema_of
+from hailmark.sources.staging import StagedChange, UnfinishedChangeError
 
 BASE_SCHEMA = schema_of(
     company=STRING,
@@ -34,13 +38,41 @@ _LEGACY_NAMES = {
     "on_scene_ts": "on_scene_datetime",
 }
 
-# Up to this many tasks, the small files that stray rows make are too few to be worth a second scan.
-MAX_TASKS_WITH_STRAYS = 64
+# A month gets at most this many small files straight from the tasks that find its stray rows.
+STRAY_FILES_PER_MONTH = 16
+
+# Stands for the month of the other stray rows until they are gathered.
+_SET_ASIDE = "strays"
+_ASIDE_FOLDER = f"year_month={_SET_ASIDE}"
+
+
+class BaseTable(PartitionedTable):
+    """A table by month whose writes also gather the rows that `arrange_by_month` has set aside."""
+
+    def write_to(self, path: str, rows: DataFrame, arranged: bool, rows_per_file: int = 0) -> None:
+        """Write `rows`, then read back only those set aside and add them to their months."""
+        super().write_to(path, rows, arranged, rows_per_file)
+        folder = Folder(self.spark, path)
+        if folder.exists(_ASIDE_FOLDER):
+            strays = self.spark.read.schema(self.schema).parquet(f"{path}/{_ASIDE_FOLDER}")
+            strays = strays.withColumn("year_month", year_month_of("trip_date"))
+            strays.hint("rebalance", "year_month").write.parquet(path, "append", "year_month")
+            folder.move(_ASIDE_FOLDER, f"_changes/{_SET_ASIDE}/old")
+
+    def is_written(self) -> bool:
+        """A table whose first writer stopped before it gathered the strays does not count."""
+        return super().is_written() and not Folder(self.spark, self.root).exists(_ASIDE_FOLDER)
+
+    def read_folders(self, names: Iterable[str] | None) -> DataFrame:
+        """Raises rather than read a table in that state."""
+        if Folder(self.spark, self.root).exists(_ASIDE_FOLDER):
+            raise UnfinishedChangeError(f"{self.root} is half written; run its job again")
+        return super().read_folders(names)
 
 
 def base_table(spark: SparkSession, root: str) -> PartitionedTable:
     """The base table at `root`."""
-    return PartitionedTable(spark, root, BASE_SCHEMA)
+    return BaseTable(spark, root, BASE_SCHEMA)
 
 
 def read_base_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -72,12 +104,12 @@ def arrange_by_month(rows: DataFrame) -> DataFrame:
 
     About 99 in 100 rows are of the month that their file is named for. They stay in the task that
     read them, so the table is never shuffled and a huge month is written by as many tasks as read
-    it. Only the strays are gathered, as each task would add a tiny file to each of their months.
+    it. Each task would add a tiny file to each month of its other rows, so all but the first few
+    tasks set those aside in one file, and the table gathers them after the write.
     """
-    if rows.rdd.getNumPartitions() <= MAX_TASKS_WITH_STRAYS:
-        return rows
     is_at_home = F.col("year_month").eqNullSafe(file_month())
-    return rows.where(is_at_home).union(rows.where(~is_at_home).hint("rebalance", "year_month"))
+    stays = (F.spark_partition_id() < STRAY_FILES_PER_MONTH) | is_at_home
+    return rows.withColumn("year_month", F.when(stays, F.col("year_month")).otherwise(_SET_ASIDE))
 
 
 def write_by_year_and_month(trips: DataFrame, root: str) -> None:
@@ -85,9 +117,11 @@ def write_by_year_and_month(trips: DataFrame, root: str) -> None:
 
     All years share one root, so that one read can span them and a year is still one folder.
     """
-    rows = arrange_by_month(base_rows(trips)).withColumn("year", year_of_month())
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("year", "year_month").parquet(root)
+    change, table = StagedChange(trips.sparkSession, root), base_table(trips.sparkSession, root)
+    table.write_to(change.path, arrange_by_month(base_rows(trips)), arranged=True)
+    months = {name: name.partition("=")[2] for name in change.staged()}
+    years = {name: month[:4] if month.isdigit() else month for name, month in months.items()}
+    change.publish({f"year={year}/{name}": name for name, year in years.items()})
 
 
 def read_month_range(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:

@@ -6,6 +6,9 @@ from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
+# A store answers each call slowly but many at a time.
+CALLS_AT_ONCE = 32
+
 
 def escape_glob(name: str) -> str:
     """A file name in the form in which Spark's readers take it literally, not as a pattern."""
@@ -76,6 +79,22 @@ class Folder:
         finally:
             stream.close()
 
+    def read_end(self, relative: str, most: int) -> bytes:
+        """The last bytes of a file."""
+        path = self._path(relative)
+        stream = self._store.open(path)
+        try:
+            stream.seek(max(self._store.getFileStatus(path).getLen() - most, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_times(self, relative: str) -> dict[str, float]:
+        """When each of the `children` of a folder was last written, in seconds since 1970."""
+        entries = self._store.listStatus(self._path(relative))
+        times = {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+        return {name: time for name, time in times.items() if not name.startswith(("_", "."))}
+
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Raise if one path is or holds another, as Spark empties an output before it reads input."""

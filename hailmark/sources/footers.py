@@ -4,8 +4,10 @@ Spark takes one footer for all files, and with `mergeSchema` it neither says whi
 notices a column that only some files lack.
 """
 
-import logging
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -13,28 +15,49 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from hailmark.runtime import collect_bounded, local_rows
+from hailmark.sources.filesystem import CALLS_AT_ONCE, Folder
 from hailmark.sources.schemas import STRING, SchemaError, schema_of
 
-logger = logging.getLogger(__name__)
-
 # One task reads this many footers; fewer than that are not worth a job.
 FOOTERS_PER_TASK = 256
 
 # Arrow's name for each Hadoop URI scheme that it can open.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
+# A Parquet file ends with its footer, four bytes for the footer's length, and this mark.
+_PARQUET_MARK = b"PAR1"
+
+
+class CheckedFiles:
+    """A record of the files whose footers have passed, so that a later run skips them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._folder = Folder(spark, root)
+
+    def read(self) -> set[str]:
+        """Their URIs."""
+        lists = map(self._folder.read_text, self._folder.children())
+        return {file for listed in lists for file in listed.split("\n")[:-1]}
+
+    def add(self, files: Collection[str]) -> None:
+        """Record more. If this is stopped halfway, some are merely checked again."""
+        if files:
+            self._folder.write_text(uuid.uuid4().hex, "".join(f"{file}\n" for file in files))
 
-def distinct_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, pa.Schema]:
-    """Each different schema among the URIs `files`, under the first file that has it."""
+
+def distinct_layouts(spark: SparkSession, files: Collection[str]) -> dict[str, pa.Schema]:
+    """Each different schema among the URIs `files`, under the first file that has it.
+
+    This takes at most one job. Python tasks cannot reach a store that only Hadoop's client opens,
+    so there the application asks for the ends of many files at once.
+    """
     files = sorted(files, reverse=True)
     if files and not _arrow_can_open(files[0]):
-        logger.warning("Arrow cannot open %s; checking each file with a job of its own", files[0])
-        inferred = {spark.read.parquet(unquote(file)).schema: file for file in files}
-        return {file: to_arrow_schema(schema) for schema, file in inferred.items()}
-    if len(files) <= FOOTERS_PER_TASK:
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            examples = dict(zip(pool.map(partial(_read_by_hadoop, spark), files), files)).items()
+    elif len(files) <= FOOTERS_PER_TASK:
         examples = {_read_layout(file): file for file in files}.items()
     else:
         listing = local_rows(spark, ({"file": file} for file in files), schema_of(file=STRING))
@@ -65,8 +88,21 @@ def _add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read_layout(file: str) -> bytes:
     uri = urlsplit(file)
     store, path = FileSystem.from_uri(uri._replace(scheme=_ARROW_SCHEMES[uri.scheme]).geturl())
+    with store.open_input_file(path) as content:
+        return _layout_in(content, file)
+
+
+def _read_by_hadoop(spark: SparkSession, file: str) -> bytes:
+    stored = Folder(spark, unquote(file))
+    end = stored.read_end("", 8)
+    if end[4:] == _PARQUET_MARK:
+        end = stored.read_end("", int.from_bytes(end[:4], "little") + 8)
+    return _layout_in(pa.BufferReader(end), file)
+
+
+def _layout_in(content: pa.NativeFile, file: str) -> bytes:
     try:
-        layout = pq.read_schema(path, filesystem=store)
+        layout = pq.read_schema(content)
     except pa.ArrowInvalid as error:
         raise SchemaError(f"{file}: not a Parquet file") from error
     return layout.remove_metadata().serialize().to_pybytes()

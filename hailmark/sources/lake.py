@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailmark.functions.file_names import SOURCE_PREFIX
+from hailmark.functions.file_names import SOURCE_PREFIX, target_key
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.ingest_log import IngestLog
 from hailmark.sources.schemas import TIMESTAMP
@@ -35,14 +35,15 @@ class Lake:
     def listing(self) -> DataFrame:
         """The `object_key`, `size_bytes` and `last_modified` of each file that is not empty.
 
-        The parts of a landed file are listed as that one file. A store that keeps old versions
-        shows them only in its own inventory.
+        The parts of a landed file are listed as that one file, under its target key even if the
+        store could not hold that. A store that keeps old versions shows them only in its own
+        inventory.
         """
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         path = F.substr("path", F.lit(len(Folder(self.spark, self.root).uri().rstrip("/")) + 2))
         landed_file = F.substring_index(path, "/", 3)
         key = F.when(path.startswith(SOURCE_PREFIX), landed_file).otherwise(path)
-        return (
+        stored = (
             reader.load(self.root)
             .groupBy(key.alias("object_key"))
             .agg(
@@ -50,6 +51,10 @@ class Lake:
                 F.max("modificationTime").cast(TIMESTAMP).alias("last_modified"),
             )
         )
+        is_escaped = F.substring_index("object_key", "/", -1) == F.col("stored_name")
+        named = stored.join(self.store.escaped_names(), is_escaped, "left")
+        true_key = F.coalesce(target_key(), "object_key")
+        return named.withColumn("object_key", true_key).select(stored.columns)
 
     def base_folder(self, year: int) -> str:
         """The base table made from the files of `year`."""

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hailmark.runtime import no_rows
@@ -49,6 +49,10 @@ class PartitionedTable:
         reader = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
         return reader.schema(self.schema).parquet(*paths).select(self.schema.names)
 
+    def is_written(self) -> bool:
+        """Whether there is a table at the root."""
+        return Folder(self.spark, self.root).exists()
+
     def recover(self) -> None:
         """Complete the change of a writer that stopped. Call before reading in order to write."""
         finish_pending_change(Folder(self.spark, self.root))
@@ -66,15 +70,42 @@ class PartitionedTable:
         """Whether the table holds the change with that id."""
         return StagedChange(self.spark, self.root, change_id).is_published()
 
-    def overwrite(
-        self, rows: DataFrame, *, keep_other_partitions: bool = False, arranged: bool = False
-    ) -> None:
-        """Write rows derived from elsewhere, in place of the table or just of their partitions."""
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Write rows derived from elsewhere in place of the whole table."""
         self.recover()
-        # The dynamic mode moves every file once more, which a new table can do without.
-        has_others = keep_other_partitions and Folder(self.spark, self.root).exists()
-        mode = "dynamic" if has_others else "static"
-        self._writer(rows, arranged).option("partitionOverwriteMode", mode).parquet(self.root)
+        self.write_to(self.root, rows, arranged)
+
+    def overwrite_partitions(
+        self,
+        rows: DataFrame,
+        *,
+        arranged: bool = False,
+        verify: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Write rows in place of just the partitions that they fall in.
+
+        `verify` sees the rows as written and those they would replace, and may raise to stop that.
+        """
+        if not self.is_written():
+            self.overwrite(rows, arranged=arranged)
+            return
+        change = StagedChange(self.spark, self.root)
+        self.write_to(change.path, rows, arranged)
+        if verify:
+            written = self.spark.read.schema(self.schema).parquet(change.path)
+            verify(written, self.read_folders(change.staged()))
+        change.publish({name: name for name in change.staged()})
+
+    def write_to(self, path: str, rows: DataFrame, arranged: bool, rows_per_file: int = 0) -> None:
+        """Make `path`, which is the root or a staging folder, hold `rows` in partition folders."""
+        rows = rows.select(self.schema.names)
+        if not arranged:
+            rows = rows.hint("rebalance", self.partition_column)
+        # Static in any session, so that a replay inherits nothing that a stopped try has staged.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(self.partition_column).parquet(path)
 
     def append(
         self, rows: DataFrame, change_id: str | None = None, *, arranged: bool = False
@@ -83,7 +114,7 @@ class PartitionedTable:
         change = self._begin_change(change_id)
         if change.is_published():
             return
-        self._writer(rows, arranged).parquet(change.path)
+        self.write_to(change.path, rows, arranged)
         written, stored = set(change.staged()), set(Folder(self.spark, self.root).children())
         # A new month, which has most of a batch's files, takes just one rename.
         files = {f"{part}/{name}" for part in written & stored for name in change.staged(part)}
@@ -97,7 +128,7 @@ class PartitionedTable:
         *,
         change_id: str | None = None,
         arranged: bool = False,
-        rows_per_file: int | None = None,
+        rows_per_file: int = 0,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make `rows`, which may derive from the table itself, the whole content of `partitions`.
@@ -106,10 +137,7 @@ class PartitionedTable:
         `verify` sees the rows as written and may raise to call the change off.
         """
         change = self._begin_change(change_id)
-        writer = self._writer(rows, arranged)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(change.path)
+        self.write_to(change.path, rows, arranged, rows_per_file)
         folders = {self._folder_name(partition) for partition in partitions}
         written = set(change.staged())
         if written - folders:
@@ -126,13 +154,5 @@ class PartitionedTable:
             raise SchemaError(f"{self.root} is some other table, it lacks {', '.join(missing)}")
         return change
 
-    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if not arranged:
-            rows = rows.hint("rebalance", self.partition_column)
-        # Static in any session, so that a replay inherits nothing that a stopped try has staged.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        return writer.partitionBy(self.partition_column)
-
     def _folder_name(self, partition: str | int | None) -> str:
         return f"{self.partition_column}={_NULL_PARTITION if partition is None else partition}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from hailmark.sources.footers import distinct_layouts
+from hailmark.sources.footers import CheckedFiles, distinct_layouts
 from hailmark.sources.schemas import (
     BIGINT,
     DOUBLE,
@@ -65,13 +65,21 @@ def read_raw_trips(
 
 
 def scan_raw_files(
-    spark: SparkSession, path: str, columns: Collection[str], keep_others: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Collection[str],
+    keep_others: bool = False,
+    checked: CheckedFiles | None = None,
 ) -> DataFrame:
-    """A scan of the checked files, whose schema a stream of them can use too. See `conform`."""
+    """A scan of the checked files, whose schema a stream of them can use too. See `conform`.
+
+    With a record of files that were `checked` before, only new ones and one per layout are opened.
+    """
     declared = [field for field in TRIP_UPDATES if field.name in (*columns, "file_name")]
     reader = spark.read.option("recursiveFileLookup", True)
     scan = reader.schema(StructType(declared)).parquet(path)
-    layouts = distinct_layouts(spark, scan.inputFiles())
+    files = set(scan.inputFiles()) - (checked.read() if checked else set())
+    layouts = distinct_layouts(spark, files)
     fields = declared + (_other_columns(layouts.values(), scan.columns) if keep_others else [])
     problems = [
         f"{file}: {problem}"
@@ -80,6 +88,8 @@ def scan_raw_files(
     ]
     if problems:
         raise SchemaError("\n".join(problems))
+    if checked:
+        checked.add(files - layouts.keys())
     if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
         fields += _other_spellings(layouts.values(), fields)
     return scan if fields == declared else reader.schema(StructType(fields)).parquet(path)

@@ -88,6 +88,17 @@ FETCH_REPORTS = schema_of(
 
 LAKE_OBJECTS = schema_of(object_key=STRING, size_bytes=BIGINT, last_modified=TIMESTAMP)
 
+UNSERVED_REQUESTS = schema_of(
+    request_id=BIGINT,
+    hvfhs_license_num=STRING,
+    request_datetime=TIMESTAMP,
+    matched_datetime=TIMESTAMP,
+    ended_datetime=TIMESTAMP,
+    pulocationid=BIGINT,
+    dolocationid=BIGINT,
+    outcome=STRING,
+)
+
 SCHEMA_BY_TABLE = {
     "trips": TRIPS,
     "trip_updates": TRIP_UPDATES,
@@ -96,4 +107,5 @@ SCHEMA_BY_TABLE = {
     "dataset_log": DATASET_LOG,
     "fetch_reports": FETCH_REPORTS,
     "lake_objects": LAKE_OBJECTS,
+    "unserved_requests": UNSERVED_REQUESTS,
 }

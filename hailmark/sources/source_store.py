@@ -5,39 +5,52 @@ has copied to such a path is read just the same.
 """
 
 import hashlib
+import json
 import logging
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hailmark.functions.file_names import valid_year
-from hailmark.runtime import collect_bounded, no_rows
-from hailmark.sources.filesystem import Folder
+from hailmark.functions.file_names import year_text
+from hailmark.operators.fingerprints import fingerprint
+from hailmark.runtime import no_rows
+from hailmark.sources.filesystem import Folder, escape_glob
 from hailmark.sources.raw_files import read_raw_trips, with_file_name
-from hailmark.sources.schemas import BIGINT, INT, STRING, TRIPS, schema_of
+from hailmark.sources.schemas import INT, TRIPS
 from hailmark.sources.staging import StagedChange, finish_pending_change, require_settled
 
 logger = logging.getLogger(__name__)
 
-# Takes the place of the year for files whose name holds none.
+# Takes the place of the year where the text in that place cannot be a folder.
 NO_YEAR_FOLDER = "unrouted"
 
-_SAFE_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,198}[A-Za-z0-9]")
+# Followed by the SHA-256 of a name that cannot be a folder.
+ESCAPED_NAME = "name~"
 
+# Spark's listing passes over some names, Hadoop refuses a colon, and stores limit the length.
+_UNFIT_NAME = re.compile(rf"\A(\Z|[._]|{ESCAPED_NAME})|[\x00-\x1f\x7f:/\\]|\._COPYING_\Z")
+_MAX_NAME_BYTES = 240
 
-def stored_path(year: str | None, file_name: str) -> str:
-    """Where a file lies below the root.
 
-    A name that a store or Spark's listing would not take literally is replaced by its digest;
-    the rows themselves always keep the true name.
+def stored_path(year: str, file_name: str) -> str:
+    """Where a file lies below the root: at its target key, as far as a store can hold that.
+
+    `year` is whatever the name has in that place. The rows always keep the true name.
     """
-    if not _SAFE_FOLDER_NAME.fullmatch(file_name):
-        file_name = f"name~{hashlib.sha256(file_name.encode()).hexdigest()}"
-    return f"{year or NO_YEAR_FOLDER}/{file_name}"
+    if _is_fit(year) and _is_fit(file_name):
+        return f"{year}/{file_name}"
+    digest = hashlib.sha256(file_name.encode()).hexdigest()
+    return f"{year if _is_fit(year) else NO_YEAR_FOLDER}/{ESCAPED_NAME}{digest}"
+
+
+def _is_fit(name: str) -> bool:
+    return len(name.encode()) <= _MAX_NAME_BYTES and not _UNFIT_NAME.search(name)
 
 
 @dataclass(frozen=True)
@@ -48,38 +61,69 @@ class SourceStore:
     root: str
 
     def land(
-        self, raw: DataFrame, after_each: Callable[[str], None] | None = None
+        self, raw: DataFrame, after_each: Callable[[str, str], None] | None = None
     ) -> dict[str, str]:
         """Store raw trips unchanged, each file in place of its earlier rows.
 
         One pass without a shuffle writes all files, a large one from many tasks. They show up in
         their years only when complete: all together, or one by one if there is an `after_each` to
-        call with each name. Returns the `stored_path` of each file name.
+        call with each name and path. A file that is stored with the same rows already is left as it
+        is, so that streams over the store do not take it twice. Returns each file's `stored_path`.
         """
         change = StagedChange(self.spark, self.root)
         files = self._stage(raw, change)
-        paths = {file.file_name: stored_path(file.year, file.file_name) for file in files}
-        slots = {file.file_name: f"landing_slot={file.landing_slot}" for file in files}
+        paths = {name: stored_path(year, name) for name, year, _ in files}
+        slots = {name: f"landing_slot={slot}" for name, _, slot in files}
+        staged = {name: f"{change.path}/{slot}" for name, slot in slots.items()}
+        new = paths.keys() - self._unchanged(raw.schema, paths, staged)
         if after_each:
             for part, name in enumerate(sorted(paths)):
-                change.publish({paths[name]: slots[name]}, part)
-                after_each(name)
+                change.publish({paths[name]: slots[name]} if name in new else {}, part)
+                after_each(name, paths[name])
         else:
-            change.publish({paths[name]: slots[name] for name in paths})
-        logger.info("landed %d files in %s", len(paths), self.root)
+            change.publish({paths[name]: slots[name] for name in sorted(new)})
+        logger.info("landed %d files in %s, %d of them new", len(paths), self.root, len(new))
         return paths
 
-    def _stage(self, raw: DataFrame, change: StagedChange) -> list[Row]:
-        """Write each file into a folder named by a hash, as its name may be unfit for a path."""
-        slotted = raw.withColumn("landing_slot", F.xxhash64("file_name"))
+    def _stage(self, raw: DataFrame, change: StagedChange) -> list[list[str]]:
+        """Write each file into a folder named by a hash, as its name may be unfit for a path.
+
+        Returns the name, the year and the hash of each.
+        """
+        seen = Observation()
+        files = F.transform(
+            F.collect_set("file_name"),
+            lambda name: F.array(name, year_text(name), F.xxhash64(name).cast("string")),
+        )
+        # The write itself notes the names, so nothing is read again to learn them.
+        observed = raw.observe(seen, F.to_json(files).alias("files"))
+        slotted = observed.withColumn("landing_slot", F.xxhash64("file_name"))
         slotted.write.partitionBy("landing_slot").parquet(change.path)
-        reader = self.spark.read.schema(schema_of(file_name=STRING, landing_slot=BIGINT))
-        written = reader.parquet(change.path).distinct().withColumn("year", valid_year())
-        files = collect_bounded(written, "landed files")
-        if len(files) != len(change.staged()):
+        slots = change.staged()
+        files = json.loads(seen.get["files"]) if slots else []
+        if len(files) != len(slots):
             raise RuntimeError("two file names share a landing slot; land them one after the other")
         return files
 
+    def _unchanged(
+        self, schema: StructType, paths: Mapping[str, str], staged: Mapping[str, str]
+    ) -> set[str]:
+        """The files whose stored rows equal their staged ones; none if one cannot be read."""
+        folder = Folder(self.spark, self.root)
+        present = [name for name, path in paths.items() if folder.exists(path)]
+        if not present:
+            return set()
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        old = reader.parquet(*(f"{self.root}/{escape_glob(paths[name])}" for name in present))
+        new = reader.parquet(*(staged[name] for name in present))
+        sums = [F.sum(part.cast("decimal(20,0)")) for part in fingerprint(schema.names)]
+        old, new = (with_file_name(rows).groupBy("file_name").agg(*sums) for rows in (old, new))
+        try:
+            return {row.file_name for row in new.intersect(old).collect()}
+        except Py4JJavaError:
+            logger.warning("could not compare with the stored files, so all are replaced")
+            return set()
+
     def recover(self) -> None:
         """Complete a landing that stopped while its files were being moved in."""
         finish_pending_change(Folder(self.spark, self.root))
@@ -96,13 +140,22 @@ class SourceStore:
 
     def read(self) -> DataFrame:
         """All stored trips, with the `year` of the folder they lie in."""
-        folders = {year: f"{year:04d}" for year in self.years()} | {None: NO_YEAR_FOLDER}
+        folders = {year: {f"{year:04d}"} for year in self.years()}
+        folders[None] = set(Folder(self.spark, self.root).children()).difference(*folders.values())
         parts = (
-            self.read_paths([folder]).withColumn("year", F.lit(year).cast(INT))
-            for year, folder in folders.items()
+            self.read_paths(names).withColumn("year", F.lit(year).cast(INT))
+            for year, names in folders.items()
         )
         return reduce(DataFrame.union, parts)
 
+    def escaped_names(self) -> DataFrame:
+        """Each true `file_name` that could not be a folder, with the `stored_name` in its place."""
+        folder = Folder(self.spark, self.root)
+        paths = (f"{year}/{name}" for year in folder.children() for name in folder.children(year))
+        rows = self.read_paths(path for path in paths if f"/{ESCAPED_NAME}" in path)
+        stored_name = F.concat(F.lit(ESCAPED_NAME), F.sha2("file_name", 256))
+        return rows.select("file_name").distinct().withColumn("stored_name", stored_name)
+
     def read_checked(self) -> DataFrame:
         """All stored trips, after a check of every file's schema, as other tools may add files."""
         require_settled(Folder(self.spark, self.root))
@@ -111,8 +164,8 @@ class SourceStore:
     def read_paths(self, paths: Iterable[str]) -> DataFrame:
         """The trips at some paths below the root; a path that does not exist has none."""
         folder = Folder(self.spark, self.root)
-        present = [f"{self.root}/{path}" for path in sorted(set(paths)) if folder.exists(path)]
+        present = sorted(filter(folder.exists, set(paths)))
         if not present:
             return no_rows(self.spark, TRIPS)
         reader = self.spark.read.schema(TRIPS).option("recursiveFileLookup", True)
-        return with_file_name(reader.parquet(*present))
+        return with_file_name(reader.parquet(*(f"{self.root}/{escape_glob(p)}" for p in present)))

@@ -14,14 +14,17 @@ Spark's readers skip `_changes`. A root takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
-from hailmark.sources.filesystem import Folder
+from hailmark.sources.filesystem import CALLS_AT_ONCE, Folder
 
 _PENDING = "_changes/pending.json"
 _RECEIPT = "published.json"
+_MOVES_PER_THREAD = 16
 
 
 class UnfinishedChangeError(RuntimeError):
@@ -68,17 +71,32 @@ def finish_pending_change(folder: Folder) -> None:
         return
     change = json.loads(folder.read_text(_PENDING))
     home = change["home"]
-    for target, source in change["moves"].items():
-        staged = None if source is None else f"{home}/new/{source}"
-        if staged and not folder.exists(staged):
-            continue
-        if folder.exists(target):
-            folder.move(target, f"{home}/old/{target}")
-        if staged:
-            folder.move(staged, target)
+
+    def exchange(moves: Iterable[tuple[str, str | None]]) -> None:
+        for target, source in moves:
+            staged = None if source is None else f"{home}/new/{source}"
+            if staged and not folder.exists(staged):
+                continue
+            if folder.exists(target):
+                folder.move(target, f"{home}/old/{target}")
+            if staged:
+                folder.move(staged, target)
+
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        list(pool.map(exchange, batched(change["moves"].items(), _MOVES_PER_THREAD)))
     folder.move(_PENDING, f"{home}/{change['receipt']}")
 
 
+def add_files_once(
+    spark: SparkSession, root: str, change_id: str, write: Callable[[str], None]
+) -> None:
+    """Add the files that `write` puts at a path to the plain folder `root`, unless done before."""
+    change = StagedChange(spark, root, change_id)
+    if not change.is_published():
+        write(change.path)
+        change.publish({name: name for name in change.staged()})
+
+
 def require_settled(folder: Folder) -> None:
     """Raise rather than let a reader see half of a change."""
     if folder.exists(_PENDING):

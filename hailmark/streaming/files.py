@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from hailmark.runtime import cached
 from hailmark.sources.filesystem import Folder, escape_glob
+from hailmark.sources.footers import CheckedFiles
 from hailmark.sources.raw_files import METRIC_COLUMNS, conform, scan_raw_files
 from hailmark.trips import decode_trips
 
@@ -21,32 +22,41 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at or below `path` as a stream."""
+    """The Parquet files at or below `path` as a stream, in a session of its own.
+
+    That session starts with the settings of `spark`, and what a stream changes in them reaches no
+    other job.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     if Folder(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{escape_glob(name)}}}"
     # By default Spark ignores files whose modification time is a week behind the newest.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = session.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
-def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_trips(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
     """Raw trip files as a stream of decoded trips, with all that the base table is made from.
 
     The files that wait are checked as for a batch job, so a faulty one raises `SchemaError`.
+    Given the stream's `checkpoint`, a restart checks only the files that are new.
     """
-    schema = scan_raw_files(spark, path, (*METRIC_COLUMNS, "delivered_at")).schema
+    checked = CheckedFiles(spark, f"{checkpoint}/checked-files") if checkpoint else None
+    schema = scan_raw_files(spark, path, (*METRIC_COLUMNS, "delivered_at"), checked=checked).schema
     return decode_trips(conform(stream_files(spark, path, schema, files_per_batch)))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream until all waiting files are in."""
-    _await_end(_start(writer, checkpoint))
-
-
 def for_new_rows(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None]
 ) -> None:
@@ -56,7 +66,7 @@ def for_new_rows(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{query_id}-{number}")
 
-    drain(stream.writeStream.foreachBatch(apply_with_id), checkpoint)
+    _await_end(_start(stream.writeStream.foreachBatch(apply_with_id), checkpoint))
 
 
 def for_changed_totals(

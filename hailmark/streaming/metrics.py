@@ -14,7 +14,7 @@ from hailmark.runtime import cut_lineage, distinct_values
 from hailmark.sources.metric_files import ETA_ROWS
 from hailmark.sources.partitioned import PartitionedTable
 from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
-from hailmark.streaming.files import drain, for_changed_totals, for_new_rows
+from hailmark.streaming.files import for_changed_totals, for_new_rows
 from hailmark.trips import having
 from hailmark.waits.monthly import training_rows
 from hailmark.zones.popularity import zone_counts
@@ -66,9 +66,13 @@ def append_eta_rows(
 ) -> None:
     """Add the wait of every streamed trip to the CSV export, without rewriting earlier files.
 
-    Spark's readers go by the sink's own log and so see each row once, also after a restart.
+    Spark's file sink is not used, as its log would hide from readers what a batch job exported.
     """
-    drain(ETA_ROWS.stream_writer(training_rows(trips), output, rows_per_file), checkpoint)
+
+    def append(batch: DataFrame, change_id: str) -> None:
+        ETA_ROWS.append(batch, output, change_id, rows_per_file)
+
+    for_new_rows(training_rows(trips), checkpoint, append)
 
 
 def hourly_demand_table(spark: SparkSession, root: str) -> PartitionedTable:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmark.models.baseline import MEANS_SCHEMA, mean_waits, with_estimate
 from hailmark.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
-from hailmark.streaming.files import drain
+from hailmark.sources.staging import add_files_once
+from hailmark.streaming.files import for_new_rows
 
 QUOTES = schema_of(
     company=STRING, request_ts=TIMESTAMP, pu_id=BIGINT, do_id=BIGINT, eta_sec=DOUBLE, basis=STRING
@@ -17,10 +18,17 @@ def store_mean_waits(history: DataFrame, path: str) -> None:
 
 
 def quote_requests(requests: DataFrame, means_path: str, output: str, checkpoint: str) -> None:
-    """Append one quote per request to the table at `output`; the file sink makes it exactly one."""
-    means = requests.sparkSession.read.schema(MEANS_SCHEMA).parquet(means_path)
-    quotes = with_estimate(requests, means).select(QUOTES.names)
-    drain(quotes.writeStream.format("parquet").option("path", output), checkpoint)
+    """Append exactly one quote per request to the table at `output`.
+
+    The means are looked up batch by batch, where the hot zones can be told and salted.
+    """
+
+    def quote(batch: DataFrame, change_id: str) -> None:
+        means = batch.sparkSession.read.schema(MEANS_SCHEMA).parquet(means_path)
+        writer = with_estimate(batch, means).select(QUOTES.names).write.mode("overwrite")
+        add_files_once(batch.sparkSession, output, change_id, writer.parquet)
+
+    for_new_rows(requests.select("company", "request_ts", "pu_id", "do_id"), checkpoint, quote)
 
 
 def read_quotes(spark: SparkSession, output: str) -> DataFrame:

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from hailmark.functions.messages import FETCH_ENDED, FETCH_STARTED, UPLOAD_COMPLETED
 from hailmark.ingestion.catalog import after_cursor, cursor, retry_queue
-from hailmark.ingestion.log import attempts
+from hailmark.ingestion.listing import reconcile
+from hailmark.ingestion.log import attempts, upload_statistics
 from hailmark.plans import ingest
 from hailmark.plans.ingest import IngestRun
 from hailmark.runtime import local_rows
+from hailmark.sources.base_table import base_table
 from hailmark.sources.database import read_records
 from hailmark.sources.filesystem import Folder
 from hailmark.sources.lake import Lake
-from hailmark.sources.publishers import PublishedFolder, PublishedTable
+from hailmark.sources.publishers import PublishedFiles, PublishedTable
 from hailmark.sources.schemas import DATASET_LOG, DATASET_META, SchemaError
 from hailmark.sources.source_store import SourceStore
 from hailmark.sources.staging import StagedChange
+from hailmark.streaming.base import append_to_base
+from hailmark.streaming.files import stream_trips
+from tests.awkward_data import ODD_FILE_NAMES
 from tests.support import data_files, raw_frame, rows_of, stopped_at, trip, write_file
 
 MONTHS = ["2021-11", "2021-12", "2022-01", "2022-02", "2022-03", "2021-11"]
@@ -129,11 +134,65 @@ def test_a_daily_run_stopped_after_landing_resumes_with_the_analysis(run):
     assert next_day(run).daily() == [2022]
 
 
+def test_a_restart_that_lands_a_file_again_doubles_nothing_in_a_stream(spark, run, tmp_path):
+    table, checkpoint = base_table(spark, f"{tmp_path}/base"), f"{tmp_path}/checkpoint"
+    with stopped_at(IngestRun, "_log_ends"):
+        run.next_batch()
+    append_to_base(stream_trips(spark, run.lake.store.root), table, checkpoint)
+    run.next_batch()
+    append_to_base(stream_trips(spark, run.lake.store.root), table, checkpoint)
+    assert table.read().count() == 3 and logged(run, UPLOAD_COMPLETED) == [1, 2]
+
+
+def test_a_half_copied_file_in_the_store_is_replaced(run, tmp_path):
+    (tmp_path / "source/2021").mkdir(parents=True)
+    (tmp_path / "source/2021/rides_2021-12.parquet").write_text("PAR1 cut off for the test")
+    run.next_batch()
+    assert stored(run) == {"2021-11": 1, "2021-12": 2}
+
+
+def test_pending_files_are_fetched_page_by_page_and_logged_with_their_parts(run, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_PAGE", 2)
+    run.catch_up(files_per_step=3)
+    assert stored(run) == SIZES
+    folders = (f"{run.lake.store.root}/{month[:4]}/rides_{month}.parquet" for month in MONTHS)
+    statistics = upload_statistics(run.lake.log.read()).orderBy("dataset_id").collect()
+    assert [row.chunks for row in statistics] == [len(data_files(folder)) for folder in folders]
+    assert all(row.upload_sec == row.total_sec for row in statistics)
+
+
+def catalog_of(spark, links):
+    rows = ({"id": number, "dataset_link": link} for number, link in enumerate(links, 1))
+    return local_rows(spark, rows, DATASET_META)
+
+
+def test_odd_names_land_at_their_target_keys_and_reconcile(spark, tmp_path):
+    plain = {"café 1_2022-01": 2022, "hv-rides_2022-02.parquet": "hv", "a_2022-03?v=2": 2022}
+    names = [*plain, *filter(None, ODD_FILE_NAMES)]
+    catalog = catalog_of(spark, (f"https://files.example.org/{name}" for name in names))
+    publisher = PublishedTable(raw_frame(spark, [trip(file_name=name) for name in names]))
+    lake = Lake(spark, str(tmp_path))
+    IngestRun(lake, catalog, publisher).next_batch(len(names))
+    assert all((tmp_path / f"source/{year}/{name}").is_dir() for name, year in plain.items())
+    statuses = reconcile(catalog, lake.log.read(), lake.listing()).groupBy("status").count()
+    assert rows_of(statuses) == [("ok", len(names))]
+
+
+def test_files_are_read_where_their_links_say(spark, tmp_path):
+    first = write_file(tmp_path / "a/rides_2022-01.parquet", "trips", [trip("2022-01-01")])
+    second = write_file(tmp_path / "b [2]/rides_2022-02.parquet", "trips", [trip("2022-02-01")] * 2)
+    links = [f"{tmp_path}/gone/rides_2022-01.parquet", first, f"file://{second}", "https://x/y"]
+    lake = Lake(spark, f"{tmp_path}/lake")
+    run = IngestRun(lake, catalog_of(spark, links), PublishedFiles(spark))
+    run.catch_up()
+    assert stored(run) == {"2022-01": 1, "2022-02": 2}
+
+
 def test_a_folder_of_files_is_read_only_where_asked(spark, tmp_path):
     odd_name = "a [1]{2,3}*%20_2022-01.parquet"
     for name in (odd_name, "a 12%20_2022-01.parquet", "b.parquet"):
         write_file(tmp_path / name, "trips", [trip(file_name=None)])
-    raw = PublishedFolder(spark, str(tmp_path)).read({odd_name, "absent.parquet", "", ".."})
+    raw = PublishedFiles(spark, str(tmp_path)).read({odd_name, "absent.parquet", "", ".."})
     assert len(raw.inputFiles()) == 1
     assert rows_of(raw.select("file_name")) == [(odd_name,)]
 
@@ -142,7 +201,7 @@ def test_a_broken_file_stays_pending_and_does_not_stop_the_others(spark, run, tm
     folder = tmp_path / "published"
     write_file(folder / "rides_2022-02.parquet", "trips", [trip("2022-02-01")])
     (folder / "rides_2021-12.parquet").write_text("Made up for the test: an error page.")
-    replace(run, publisher=PublishedFolder(spark, str(folder))).catch_up()
+    replace(run, publisher=PublishedFiles(spark, str(folder))).catch_up()
     assert stored(run) == {"2022-02": 1}
     assert logged(run, UPLOAD_COMPLETED) == [4]
     assert "rides_2021-12.parquet: not a Parquet file" in caplog.text

@@ -5,16 +5,18 @@ from pathlib import Path
 import pytest
 
 from hailmark.plans import publish, yearly
-from hailmark.plans.preprocess import preprocess
+from hailmark.plans.preprocess import RowsWouldBeLostError, preprocess
 from hailmark.sources.base_table import (
-    MAX_TASKS_WITH_STRAYS,
+    STRAY_FILES_PER_MONTH,
     base_table,
     read_month_range,
     write_by_year_and_month,
 )
+from hailmark.sources.filesystem import Folder
 from hailmark.sources.lake import Lake
 from hailmark.sources.metric_files import MARKET_SHARE
 from hailmark.sources.schemas import SchemaError
+from hailmark.sources.staging import UnfinishedChangeError
 from tests.support import (
     data_files,
     decoded_frame,
@@ -22,6 +24,7 @@ from tests.support import (
     rows_of,
     stopped_at,
     trip,
+    work_done,
     write_file,
 )
 
@@ -125,18 +128,38 @@ def test_a_metric_job_refuses_a_table_that_is_no_base_table(spark, tmp_path):
         publish.publish_market_share(spark, f"{tmp_path}/raw", str(tmp_path))
 
 
-def test_many_tasks_write_a_file_each_and_the_strays_of_a_month_share_one(spark, tmp_path):
-    parts, name = MAX_TASKS_WITH_STRAYS + 6, "rides_2020-01.parquet"
+def test_many_tasks_read_once_write_a_file_each_and_gather_their_strays(spark, tmp_path):
+    parts, name = 70, "rides_2020-01.parquet"
     rows = [trip(day, file_name=name) for day in ("2020-01-05", "2020-01-06", "2019-12-31", None)]
     for part in range(parts):
         write_file(tmp_path / "raw" / f"{part}.parquet", "trips", rows)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     root = tmp_path / "base"
-    preprocess(session, f"{tmp_path}/raw", str(root))
+    with work_done(spark) as work:
+        preprocess(session, f"{tmp_path}/raw", str(root))
+    assert work.rows_read == 4 * parts + 2 * (parts - STRAY_FILES_PER_MONTH)
     assert months_of(spark, root) == [(None, parts), ("201912", parts), ("202001", 2 * parts)]
     assert len(data_files(root / "year_month=202001")) == parts
-    assert len(data_files(root)) == parts + 2
+    assert len(data_files(root)) == parts + 2 * (STRAY_FILES_PER_MONTH + 1)
+
+    with stopped_at(Folder, "move"):
+        preprocess(session, f"{tmp_path}/raw", f"{tmp_path}/stopped")
+    with pytest.raises(UnfinishedChangeError):
+        months_of(spark, tmp_path / "stopped")
+    preprocess(session, f"{tmp_path}/raw", f"{tmp_path}/stopped")
+    assert months_of(spark, tmp_path / "stopped") == months_of(spark, root)
+
+
+def test_a_late_row_of_the_next_year_cannot_wipe_out_a_month_unasked(spark, tmp_path):
+    root, late = str(tmp_path / "base"), trip("2019-12-31", file_name="rides_2020-01.parquet")
+    preprocess(spark, write_file(tmp_path / "2019.parquet", "trips", TRIPS[:3]), root)
+    next_year = write_file(tmp_path / "2020.parquet", "trips", [*TRIPS[3:7], late])
+    with pytest.raises(RowsWouldBeLostError, match="rides_2019-12.parquet"):
+        preprocess(spark, next_year, root)
+    assert months_of(spark, root) == [("201912", 3)]
+    preprocess(spark, next_year, root, drop_other_files=True)
+    assert months_of(spark, root) == [("201912", 1), ("202001", 4)]
 
 
 def test_preprocessing_again_replaces_only_the_months_it_writes(spark, tmp_path):
@@ -204,6 +227,15 @@ def test_only_years_with_newer_files_are_analysed_as_stale(spark, lake):
     assert months_of(spark, lake.base_folder(2019)) == [("201911", 1), ("201912", 3)]
 
 
+def test_one_failed_metric_job_leaves_its_year_to_be_analysed_again(spark, lake):
+    yearly.analyze_year(lake, 2019)
+    for _ in ("output absent", "output old"):
+        with stopped_at(publish, "publish_market_share"):
+            yearly.analyze_latest(lake)
+        assert yearly.analyze_stale(lake) == [2020]
+    assert yearly.analyze_stale(lake) == []
+
+
 def test_a_stopped_backfill_redoes_only_its_unfinished_years(lake):
     with stopped_at(yearly, "publish_all", 2):
         yearly.backfill(lake, "first", years_at_once=1)

@@ -10,7 +10,7 @@ import pytest
 from hailmark.sources import footers, raw_files
 from hailmark.sources.raw_files import read_raw_trips
 from hailmark.sources.schemas import TRIPS, SchemaError
-from tests.support import rows_of
+from tests.support import rows_of, work_done
 
 NOON = datetime(2022, 3, 5, 12)
 
@@ -94,11 +94,16 @@ def test_an_undeclared_column_that_drifts_is_kept_in_its_widest_type(spark, tmp_
     [("_ARROW_SCHEMES", {}), ("FileSystem", Mock(**{"from_uri.side_effect": OSError}))],
     ids=["unknown store", "no client"],
 )
-def test_a_store_that_arrow_cannot_open_is_checked_through_spark(
+def test_a_store_that_arrow_cannot_open_is_checked_without_a_job_per_file(
     spark, tmp_path, monkeypatch, name, stand_in
 ):
     monkeypatch.setattr(footers, name, stand_in)
     write(tmp_path / "a.parquet")
     write(tmp_path / "bad.parquet", drop=["dolocationid"])
-    with pytest.raises(SchemaError, match="bad.parquet: required column dolocationid"):
+    with work_done(spark) as work:
+        with pytest.raises(SchemaError, match="bad.parquet: required column dolocationid"):
+            read_raw_trips(spark, str(tmp_path))
+    assert work.jobs == 0
+    (tmp_path / "note.parquet").write_text("Made up for the test: no Parquet.")
+    with pytest.raises(SchemaError, match="note.parquet: not a Parquet file"):
         read_raw_trips(spark, str(tmp_path))
