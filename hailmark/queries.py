@@ -17,6 +17,7 @@ AREAS = (
     "waits",
     "market",
     "zones",
+    "demand",
     "dispatch",
     "models",
     "streaming",
