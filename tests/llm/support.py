@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  words",
-    "ÉCOLE Straße İstanbul ΣΊΣΥΦΟΣ é",
-    "no break space\u0085and\x1fothers 　 ᠎ x",
+    "ÉCOLE Straße İstanbul ΣΊΣΥΦΟΣ e\u0301",
+    "no\u00a0break\u2003space\u0085and\x1fothers \u3000 \u180e x",
     "nul\x00byte and 😀 日本語のテキスト",
     "it's <|endoftext|> we'll  <|startoftext|>.\n\n  x  ",
     "same line\r\nsame line\r\nsame line\n\n\n \n \nsame line",

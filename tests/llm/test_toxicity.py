@@ -28,7 +28,7 @@ def labels_of(spark, rows):
         ("IDIOT!! idiots, idiotic", {"idiot*": 3}),
         ("1d10t l0s3r 1oser tr@sh a$s", {"idiot*": 1, "loser": 2, "trash": 1, "ass": 1}),
         ("іdіоt ｌｏｓｅｒ ТRАЅН 𝐭𝐫𝐚𝐬𝐡", {"idiot*": 1, "loser": 1, "trash": 2}),
-        ("lósér tra​sh lo­ser", {"loser": 2, "trash": 1}),
+        ("lósér tra\u200bsh lo\u00adser", {"loser": 2, "trash": 1}),
         ("trash$$$ loser!You Shut\n  UP", {"trash": 1, "loser": 1, "shut up": 1}),
         ("closer classic trashy 455 fall", {}),
         ("a tr4sh can, you trash; idiot-proof", {"trash": 1}),
