@@ -15,6 +15,9 @@ from hailmark.runtime import collect_bounded, materialize
 # The rows of one key are spread over up to this many tasks.
 SALTS = 1024
 
+# The 64-bit words of a bitmap of keys; some 25 MB as a broadcast table when all are in use.
+BITMAP_WORDS = 2**19
+
 # A classifier learns to tell apart at most this many labels.
 MAX_CLASSES = 2_000
 
@@ -101,6 +104,20 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def may_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """At least those `rows` whose `key` occurs in `others`, to spare the rest a join's shuffle.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. The more keys there are,
+    the more other rows get through, but no matching row is ever lost.
+    """
+    hashed = F.xxhash64(key)
+    slot = F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = F.broadcast(others.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi")
+
+
 def class_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` of (`doc_id`, `label`), an equal quota for each label, chosen by hash.
 

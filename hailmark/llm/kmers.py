@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import parts_for_text, store
+from hailmark.llm.frames import may_match, parts_for_text, store
 from hailmark.llm.words import (
     RollingHash,
     Words,
@@ -57,10 +57,10 @@ def repeated_kmers(
     repeats = store(by_bucket.applyInArrow(_match_bucket, schema))
 
     # An echo points to the first occurrence in its own block, which may itself be a repeat.
-    direct = repeats.where(~F.col("is_echo")).select(*_PLACES)
+    direct, echoes = repeats.where("NOT is_echo").select(*_PLACES), repeats.where("is_echo")
     onward = direct.toDF("source_id", "source_position", "first_id", "first_position")
-    echoes = repeats.where("is_echo").join(onward, ["source_id", "source_position"], "left")
-    resolved = echoes.select(
+    onward = may_match(onward, echoes, "source_id")
+    resolved = echoes.join(onward, ["source_id", "source_position"], "left").select(
         "doc_id",
         "position",
         F.coalesce("first_id", "source_id"),

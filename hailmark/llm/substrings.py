@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import annotate, quoted, salt_of, salted_join, store, text_of
+from hailmark.llm.frames import annotate, may_match, quoted, salt_of, salted_join, store, text_of
 from hailmark.llm.kmers import TEXT_BYTES_PER_BUCKET, repeated_kmers
 from hailmark.llm.words import Words, merge_ranges
 
@@ -55,7 +55,7 @@ def remove_repeated_passages(
         raise ValueError("k must be at least 1")
     rows = _addressed(docs)
     texts = rows.where("doc_id IS NOT NULL").select("doc_id", "base", text_of().alias("text"))
-    walks = store(_walks(repeated_kmers(texts, k, bytes_per_bucket)))
+    walks = store(_covering(_walks(repeated_kmers(texts, k, bytes_per_bucket)), k))
     unitigs = store(_unitigs(walks))
     claims = store(_claims(walks, unitigs, _spelled(unitigs, texts, k), k))
 
@@ -116,6 +116,17 @@ def _walks(edges: DataFrame) -> DataFrame:
     )
 
 
+def _covering(walks: DataFrame, k: int) -> DataFrame:
+    """At most two walks for every k words of a text, which cover the same words as all of them.
+
+    A text that circles on one edge, such as a word said over and over, starts a walk at every word.
+    Walks that start within k words overlap, so the first and the last of them will do.
+    """
+    near = Window.partitionBy("doc_id", "base", F.floor(F.col("start") / k))
+    is_needed = F.col("start").isin(F.min("start").over(near), F.max("start").over(near))
+    return walks.withColumn("is_needed", is_needed).where("is_needed").drop("is_needed")
+
+
 def _unitigs(walks: DataFrame) -> DataFrame:
     """The maximal paths from `head` to `tail` that are walked again and nowhere entered or left."""
     turns = walks.select(
@@ -137,7 +148,8 @@ def _unitigs(walks: DataFrame) -> DataFrame:
 def _spelled(unitigs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """Per source, the words of its unitigs in order: one per edge, and those of the last node."""
     paths = F.sort_array(F.collect_list(F.array("head", "tail"))).alias("paths")
-    sources = unitigs.groupBy(_SOURCE).agg(paths).join(texts.toDF(*_SOURCE, "text"), _SOURCE)
+    candidates = may_match(texts.toDF(*_SOURCE, "text"), unitigs, "source_id")
+    sources = unitigs.groupBy(_SOURCE).agg(paths).join(candidates, _SOURCE)
     schema = "edge_words array<string>, tail_words array<string>"
     return annotate(sources, schema, partial(_spell, k=k), F.col("paths")).drop("text", "paths")
 
