@@ -16,18 +16,29 @@ from hailmark.runtime import TooLargeError
 # The file is broadcast, so executors need no copy of it.
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# A worker remembers this many chunks, of up to that length, in about 100 MB; then it starts anew.
-MAX_REMEMBERED_CHUNKS = 650_000
+# A worker remembers this many chunks, of up to that length, in about 150 MB; then it starts anew.
+MAX_REMEMBERED_CHUNKS = 1_000_000
 MAX_REMEMBERED_BYTES = 48
 
 _BLANK = byte_class(rb"[ \n]")
-_PUNCTUATION = byte_class(rb"[.,;:!?]")
 _VISIBLE = byte_class(rb"[!-~]")
 _LETTER = byte_class(rb"[A-Za-z]")
+# ASCII punctuation, less what special tokens are made of.
+_PUNCTUATION = byte_class(rb"[!-/:;=?@^`{}~]")
 # The last byte but one of a character beyond ASCII that is certainly no white space.
 _BEFORE_VISIBLE_END = byte_class(rb"[^\x00-\x81\x9A\xA0\xC2]")
+# The first byte of an accented Latin or a Cyrillic letter, and the last of the exceptions: × and ÷,
+# and İ, whose lower case ends in a mark.
+_LETTER_LEAD = byte_class(rb"[\xC3-\xC9\xD0\xD1]")
+_SIGN_END = byte_class(rb"[\x97\xB0\xB7]")
 
-_PROBE_PARTS = ("a", "the", "I", "é", "12", "'s", ".", ",", "!?", " ", "  ", "\n", "\t", " ")
+# Each byte in lower case, and a line feed as a space.
+_FOLDED = bytes(range(256)).lower().replace(b"\n", b" ")
+_FIRST_MARK_LEAD = 0xCC
+
+# A text with all mixes of some kinds of characters, on which to try what a tokenizer ignores.
+_PROBE_PARTS = ("a", "the", "I", "é", "12", "'s", ".", "#", "!?", " ", "  ", "\n", "\t", "\xa0")
+_PROBE = "".join(map("".join, product(_PROBE_PARTS, repeat=3)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,7 +50,8 @@ class Vocabulary:
     """A JSON file of the `tokenizers` library, without truncation or padding.
 
     Texts are cut into chunks where a word ends, as no token spans such a place, and what a chunk
-    gives is remembered. A tokenizer for which that changes the ids gets whole texts as chunks.
+    gives is remembered. A tokenizer for which that changes the ids gets whole texts as chunks. For
+    one that ignores case and line breaks, chunks that differ only in those are one.
     """
 
     def __init__(self, path: str | Path):
@@ -66,6 +78,7 @@ class Vocabulary:
     ) -> tuple[pa.Array, np.ndarray]:
         """What `convert` makes of every chunk of the texts, and where each text's chunks start."""
         data, offsets = bytes_of(texts)
+        data = self._folded(data)
         cuts = _word_ends(data, offsets) if self._may_cut else np.unique(offsets)
         chunks = cut_at(data, cuts).dictionary_encode()
         if len(self._remembered) > MAX_REMEMBERED_CHUNKS:
@@ -79,16 +92,33 @@ class Vocabulary:
             values.append(value)
         return pa.array(values, kind).take(chunks.indices), np.searchsorted(cuts, offsets)
 
+    @cached_property
+    def _special_strings(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
     @cached_property
     def _may_cut(self) -> bool:
-        """Whether cutting leaves the ids alone, tried on all mixes of some kinds of characters."""
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        mixes = map("".join, product(_PROBE_PARTS, repeat=3))
-        probe = "".join([*mixes, *(f"a {token} a.  {token}.\n" for token in added)])
+        """Whether cutting leaves the ids alone."""
+        probe = _PROBE + "".join(f"a {token} a.  {token}.\n" for token in self._special_strings)
         data, offsets = bytes_of(pa.array([probe]))
         chunks = cut_at(data, _word_ends(data, offsets)).to_pylist()
         return [i for chunk in chunks for i in self.encode(chunk.decode())] == self.encode(probe)
 
+    @cached_property
+    def _ignores_case(self) -> bool:
+        return self.encode(_PROBE.lower().replace("\n", " ")) == self.encode(_PROBE)
+
+    def _folded(self, data: np.ndarray) -> np.ndarray:
+        """The bytes folded if that changes no id. Special tokens do mind the case."""
+        if not self._ignores_case:
+            return data
+        folded = data.tobytes().translate(_FOLDED)
+        if any(token.encode().translate(_FOLDED) in folded for token in self._special_strings):
+            return data
+        # Some combining marks compose with a small letter but not with its capital.
+        before_mark = np.append(data[1:] >= _FIRST_MARK_LEAD, False)[: len(data)]
+        return np.where(before_mark, data, np.frombuffer(folded, np.uint8))
+
 
 def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The `offsets`, each blank after a visible character, and each mark after a letter."""
@@ -97,6 +127,8 @@ def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut[blanks] = _VISIBLE[data[blanks - 1]] | (
         (data[blanks - 1] >= 0x80) & _BEFORE_VISIBLE_END[data[blanks - 2]]
     )
-    is_cut[marks] = _LETTER[data[marks - 1]]
+    is_cut[marks] = _LETTER[data[marks - 1]] | (
+        _LETTER_LEAD[data[marks - 2]] & ~_SIGN_END[data[marks - 1]]
+    )
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -15,7 +15,8 @@ from hailmark.llm.token_counts import TokenCounter, count_after_merging, count_t
 from hailmark.llm.vocabulary import tokenizer_file
 from tests.llm.support import ODD_TEXTS, column, numbered, prose, read_rows, write_corpus
 
-PARTS = [*" \n\t.,!?'aZé1 \u0085 　́\x1c", "  ", "'ll", "the", "<|endoftext|>"]
+PARTS = [*" \n\t.,!?'aZé1\u00a0\u0085\u2028\u3000\u0301\x1c", "  ", "'ll", "the", "<|endoftext|>"]
+PARTS += [*"#×÷ßЯİ-", "'S", "J\u030c", "<|ENDOFTEXT|>"]
 
 
 def library_counts(path, texts):
@@ -55,6 +56,11 @@ def test_any_texts_count_as_the_library_counts_them(counter, texts):
     assert counter(pa.array(texts)).tolist() == [len(counter.encode(text)) for text in texts]
 
 
+def test_no_cut_after_any_character_of_the_common_scripts_changes_a_count(counter):
+    texts = [f"T{chr(code)}. {chr(code)}  {chr(code)}\n" for code in range(0x3100)]
+    assert counter(pa.array(texts)).tolist() == [len(counter.encode(text)) for text in texts]
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert count_after_merging(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
     assert count_after_merging(list("abc"), {("a", "b"): 0, ("b", "c"): 1, ("ab", "c"): 2}) == 1
