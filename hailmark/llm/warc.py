@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailmark.llm.frames import salt_of, salted_aggregates, salted_join, store
 from hailmark.llm.warc_source import COLUMN_TYPES, FILE_BYTES, WarcDataSource
+from hailmark.sources.filesystem import Folder
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -31,7 +32,7 @@ def read_warc(
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     records = spark.read.load(
-        path,
+        Folder(spark, path).uri(),
         format="warc",
         schema=", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns),
         partitionBytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
@@ -44,7 +45,8 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Add rows with columns like those of `read_warc` to the archives in a folder."""
     records.sparkSession.dataSource.register(WarcDataSource)
-    records.write.save(path, format="warc", mode="append", fileBytes=file_bytes)
+    folder = Folder(records.sparkSession, path).uri()
+    records.write.save(folder, format="warc", mode="append", fileBytes=file_bytes)
 
 
 def page_records(

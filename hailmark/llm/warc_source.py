@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import responses
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -57,6 +58,7 @@ HEADER_FIELDS = {
 PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 128 * 2**20
 
+_ADDRESS = re.compile(r"(\w+):(?=/)(//[^/]*)?(.*)", re.DOTALL)
 _BLOCK_COLUMNS = ("http_status", "http_content_type", "payload")
 _PUSHABLE = {(name,) for name in COLUMN_TYPES.keys() - {"headers", *_BLOCK_COLUMNS}}
 _BATCH_BYTES = 8 * 2**20
@@ -140,7 +142,7 @@ class WarcReader(api.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _records(self, path: str) -> Iterator[dict]:
-        store, _ = fs.FileSystem.from_uri(self._path)
+        store, _ = _open_store(self._path)
         with io.BufferedReader(store.open_input_file(path), 2**16) as file:
             try:
                 yield from self._wanted(RecordStream(file), path)
@@ -183,7 +185,7 @@ class WarcWriter(api.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         """Write the task's rows, and start a new file whenever one is full."""
-        store, folder = fs.FileSystem.from_uri(self._path)
+        store, folder = _open_store(self._path)
         store.create_dir(folder)
         slices = (batch[at : at + 256] for batch in iterator for at in range(0, len(batch), 256))
         rows = chain.from_iterable(rows.to_pylist() for rows in slices)
@@ -199,7 +201,7 @@ class WarcWriter(api.DataSourceArrowWriter):
 
     def commit(self, messages: list[WrittenFiles]) -> None:
         """Show the files to readers."""
-        store, folder = fs.FileSystem.from_uri(self._path)
+        store, folder = _open_store(self._path)
         store.create_dir(folder)
         names = [name for message in messages for name in message.names]
         with ThreadPoolExecutor(32) as pool:
@@ -221,12 +223,18 @@ def _record(row: dict) -> bytes:
 
 
 def _absolute(path: str) -> str:
-    return path if re.match(r"\w+:/", path) else os.path.abspath(path)
+    return path if _ADDRESS.match(path) else f"file:{os.path.abspath(path)}"
+
+
+def _open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path within it, for an address as Hadoop writes it: without escapes."""
+    scheme, host, path = _ADDRESS.match(address).groups("//")
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{host}{quote(path)}")
 
 
 def _archives(path: str) -> list[fs.FileInfo]:
     """The file at `path`, or the archives below it that are neither hidden nor empty."""
-    store, root = fs.FileSystem.from_uri(path)
+    store, root = _open_store(path)
     if (single := store.get_file_info(root)).is_file:
         return [single] if single.size else []
     return [

@@ -58,8 +58,9 @@ def test_odd_rows_come_back_with_their_payloads_from_standard_gzip_files(spark,
     pages = [(2, "a\r\nWARC-Type: x", nested), (None, None, nested), *[(3, "b", long_html)] * 2]
     pages += [(4, "c", "tiny"), (5, "d", "tiny")]
     frame = spark.createDataFrame(pages, PAGES).withColumns({"salt": F.lit(1), "page": F.lit(1)})
-    write_warc(page_records(frame, min_revisit_bytes=5), str(tmp_path), file_bytes=100)
-    assert bag(read_pages(spark, str(tmp_path)), "*") == Counter(
+    folder = tmp_path / "an odd %20 folder #é"
+    write_warc(page_records(frame, min_revisit_bytes=5), str(folder), file_bytes=100)
+    assert bag(read_pages(spark, str(folder)), "*") == Counter(
         [
             (2, "a%0D%0AWARC-Type: x", "response", None, nested.encode()),
             (None, "about:blank", "revisit", 2, nested.encode()),
@@ -69,9 +70,9 @@ def test_odd_rows_come_back_with_their_payloads_from_standard_gzip_files(spark,
             (5, "d", "response", None, b"tiny"),
         ]
     )
-    contents = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")]
+    contents = [gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz")]
     assert [content[:10] for content in contents] == [b"WARC/1.1\r\n"] * 6
-    assert read_warc(spark, str(tmp_path), columns=["record_id"]).distinct().count() == 6
+    assert read_warc(spark, str(folder), columns=["record_id"]).distinct().count() == 6
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
