@@ -45,8 +45,9 @@ def near_duplicate_groups(
     `component_id` is null only if no member has an id. Other columns are ignored.
     """
     prints = with_simhash(docs.select("doc_id", "text"), shingle_words)
-    prints = store(prints.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), "simhash"))
-    prints = prints.withColumn("salt", salt_of("doc_id"))
+    # The salt is stored, so the task's number may part rows that agree in everything else.
+    text_hash, salt = F.xxhash64(text_of()), salt_of("doc_id", F.spark_partition_id())
+    prints = store(prints.select("doc_id", text_hash.alias("text_hash"), "simhash", salt))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     classes = store(
         prints.groupBy(F.col("simhash").alias("code")).agg(
