@@ -4,8 +4,8 @@ The files hold no cancelled or unmatched request, so both are inferred:
 
 - Cancelled: riders all put up with a short wait, and beyond it the part who still ride halves every
   so many minutes. A ride after a wait that only half would bear then stands for two requests
-  (inverse probability weighting; Horvitz and Thompson, 1952). That patience is an assumption and
-  not a measurement; set it from a company's own request log if there is one.
+  (inverse probability weighting; Horvitz and Thompson, 1952). That patience cannot be measured
+  from trips. Read it off `demand.requests.patience` wherever lost requests are logged.
 - Never matched: during an outage no ride is left to weigh, so the zone is credited with the trips
   it would usually have had.
 """
@@ -19,12 +19,16 @@ from hailmark.functions.waits import wait_seconds
 from hailmark.models.outages import outage_days
 from hailmark.trips import MAX_PLAUSIBLE_WAIT_SEC, having
 
+# Close to the patience in the sample city's log of lost requests, for waits of up to half an hour.
+GRACE_MIN = 2.0
+HALF_LIFE_MIN = 15.0
+
 # Each estimate with the patience that it assumes, as a multiple of the half-life given.
 _PATIENCE = {"est_requests": 1.0, "est_requests_low": 2.0, "est_requests_high": 0.5}
 
 
 def estimate_requests(
-    trips: DataFrame, grace_min: float = 3.0, half_life_min: float = 20.0
+    trips: DataFrame, grace_min: float = GRACE_MIN, half_life_min: float = HALF_LIFE_MIN
 ) -> DataFrame:
     """Per zone and month: its `trips`, the estimated requests and how those in excess were lost.
 

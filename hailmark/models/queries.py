@@ -73,7 +73,10 @@ def zone_outages(
 
 
 def true_demand_estimate(
-    spark: SparkSession, data_dir: str, grace_min: float = 3.0, half_life_min: float = 20.0
+    spark: SparkSession,
+    data_dir: str,
+    grace_min: float = latent_demand.GRACE_MIN,
+    half_life_min: float = latent_demand.HALF_LIFE_MIN,
 ) -> DataFrame:
     """Monthly requests per zone, with estimates of those cancelled or never matched."""
     return latent_demand.estimate_requests(read_trips(spark, data_dir), grace_min, half_life_min)

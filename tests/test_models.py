@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hailmark.definitions import sql_definition
 from hailmark.models import queries
 from hailmark.models.eta import train_eta_model, train_promise_model
 from hailmark.models.forecast import forecast_demand
@@ -20,7 +21,15 @@ from hailmark.waits.monthly import training_rows
 from hailmark.waits.queries import adjusted_company_wait
 from tests import brute_force
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, decoded_frame, decoded_rows, rows_of, trip, write_tables
+from tests.support import (
+    assert_same_rows,
+    decoded_frame,
+    decoded_rows,
+    rows_of,
+    run_sql,
+    trip,
+    write_tables,
+)
 
 PLAUSIBLE = "wait_sec BETWEEN 0 AND 3600"
 PLAUSIBLE_MINUTES = "trip_wait_min BETWEEN 0 AND 60"
@@ -254,12 +263,26 @@ def test_demand_estimate_recovers_the_requests_of_impatient_riders(spark):
             if rng.random() < 0.5 ** (max(wait - 180, 0) / 1200):
                 trips.append(trip(wait=rng.choice([wait, wait, None]), pulocationid=zone))
     trips.append(trip(wait=None, pulocationid=3))
-    quick, slow, untimed = estimate_requests(decoded_frame(spark, trips)).orderBy("pu_id").collect()
+    estimates = estimate_requests(decoded_frame(spark, trips), grace_min=3, half_life_min=20)
+    quick, slow, untimed = estimates.orderBy("pu_id").collect()
     assert (quick.est_requests, quick.lost_pct, untimed.est_requests) == (5000, 0, 1)
     assert slow.trips < 3000
     assert slow.est_requests == pytest.approx(5000, rel=0.04)
 
 
+def test_estimated_cancellations_come_near_the_logged_ones_that_it_never_saw(spark, sample_dir):
+    sql = f"""
+        SELECT pu_id, sum(rider_cancelled + driver_cancelled)::BIGINT
+        FROM ({sql_definition("request_completion")}) WHERE pu_id IS NOT NULL GROUP BY pu_id
+    """
+    logged = dict(rows_of(run_sql(sql, sample_dir)))
+    zones = queries.true_demand_estimate(spark, sample_dir).toPandas().groupby("pu_id")
+    estimated, trips = zones.est_cancelled.sum(), zones.trips.sum()
+    actual = np.array([logged[zone] for zone in trips.index])
+    assert estimated.sum() == pytest.approx(actual.sum(), rel=0.15)
+    assert abs(estimated - actual).sum() < abs(trips * actual.sum() / trips.sum() - actual).sum()
+
+
 def test_demand_estimate_fills_an_outage_but_no_quiet_spell_or_calm_after_a_crowd(spark):
     days = [date(2022, 1, 1) + timedelta(ahead) for ahead in range(90)]
     requests = {
