@@ -1,13 +1,14 @@
 """Building small tables and comparing results."""
 
 import io
+import json
 import math
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -47,19 +48,27 @@ def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block: the `jobs` that it ran and their `rows_read` from any files."""
-    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield work
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, events = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    work.jobs = len(jobs)
-    work.rows_read = sum(events.lastStageAttempt(stage).inputRecords() for stage in stages)
+    """After the block: the `jobs` that it ran and their `rows_read`, by Spark's event log."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, SimpleNamespace()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 def trip(requested: str | None = "2022-03-05 10:00", wait: float | None = 120, **columns) -> dict:
