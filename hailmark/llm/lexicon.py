@@ -41,7 +41,8 @@ HOMOGLYPHS = {
 DIGIT_LETTERS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOL_DIGITS = {"!": "1", "@": "4", "$": "5"}
 
-STEM_MARK = "*"
+# What may follow a stem within its word: anything, or at least one more character.
+ANY_ENDING, SOME_ENDING = "*", "+"
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _SYMBOL = re.compile(f"[{re.escape(''.join(SYMBOL_DIGITS))}]")
@@ -79,7 +80,8 @@ class Folding(dict):
 class TermMatcher:
     """Counts words and phrases with one Aho-Corasick automaton, outside of `exceptions`.
 
-    They match as whole words, but a stem such as `idiot*` matches every word that begins with it.
+    They match as whole words. But `idiot*` matches every word that begins so, and `dumb+` every
+    such word except `dumb` itself.
     """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
@@ -91,7 +93,8 @@ class TermMatcher:
         automaton = ahocorasick.Automaton()
         for phrase, is_term in self._phrases:
             if words := self._folding.readings(phrase)[0]:
-                spelling = _line(words)[: -1 if phrase.endswith(STEM_MARK) else None]
+                is_stem = phrase.endswith((ANY_ENDING, SOME_ENDING))
+                spelling = _line(words).rstrip() if is_stem else _line(words)
                 key = _skeleton(spelling)
                 automaton.add_word(key, [*automaton.get(key, []), (spelling, phrase, is_term)])
         automaton.make_automaton()
@@ -109,7 +112,8 @@ class TermMatcher:
         for last, candidates in self._automaton.iter(_skeleton(line)):
             for spelling, phrase, is_term in candidates:
                 start = last + 1 - len(spelling)
-                if not _reads_as(line[start : last + 1], spelling):
+                is_bare = phrase.endswith(SOME_ENDING) and line[last + 1] == ord(" ")
+                if is_bare or not _reads_as(line[start : last + 1], spelling):
                     continue
                 if is_term:
                     hits.append((phrase, slice(start + 1, last)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.llm.frames import annotate, class_sample, store
-from hailmark.llm.lexicon import STEM_MARK, Folding, TermMatcher
+from hailmark.llm.lexicon import SOME_ENDING, Folding, TermMatcher
 
 # Everyday phrases in which a word that is also an insult is harmless.
 EXCEPTIONS = (
@@ -38,8 +38,9 @@ EXCEPTIONS = (
     "trash can",
 )
 
-# The likelihood-ratio statistic that chance exceeds once in a hundred times.
+# The likelihood-ratio statistics that chance exceeds once in 100 and once in 100,000 times.
 MIN_EVIDENCE = 6.63
+SURE_EVIDENCE = 19.51
 
 # Insults are inflected and compounded, so the beginnings of words are candidates too.
 STEM_LENGTHS = range(4, 9)
@@ -113,7 +114,7 @@ def _with_candidates(docs: DataFrame, stem_lengths: Sequence[int] = ()) -> DataF
 
     def candidates(text: str) -> list[str]:
         words = set(folding.readings(text)[0])
-        stems = {word[:n] + STEM_MARK for word in words for n in stem_lengths if n <= len(word)}
+        stems = {word[:n] + SOME_ENDING for word in words for n in stem_lengths if n < len(word)}
         return sorted(words | stems)
 
     def compute(texts: pa.Array) -> dict[str, list]:
@@ -151,7 +152,7 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     )
     typical = counts.where((toxic * all_clean > clean * all_toxic) & (evidence >= MIN_EVIDENCE))
     # Of terms with equal evidence, the one that matches the fewest other words comes first.
-    narrowness = F.length(F.rtrim("term", F.lit(STEM_MARK))).desc()
+    narrowness = F.length(F.rtrim("term", F.lit(SOME_ENDING))).desc()
     ranked = typical.orderBy(evidence.desc(), narrowness, "term").select("term", evidence)
     chosen = {}
     for term, statistic in ranked.take(max_terms):
@@ -161,7 +162,7 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _covers(stem: str, term: str) -> bool:
-    return stem.endswith(STEM_MARK) and term.startswith(stem[:-1])
+    return stem.endswith(SOME_ENDING) and term.startswith(stem[:-1]) and term != stem[:-1]
 
 
 def _entropy(some: Column, others: Column) -> Column:
@@ -173,13 +174,21 @@ def _entropy(some: Column, others: Column) -> Column:
 def _fit(
     examples: pa.Table, terms: Mapping[str, float], penalty: float, sweeps: int = 60
 ) -> tuple[list[float], float]:
-    """Non-negative weights and the bias, by damped Newton steps on one of them at a time."""
+    """Non-negative weights and the bias, by damped Newton steps on one of them at a time.
+
+    The sure terms share a common weight besides their own. An insult that the sample shows only in
+    the company of others would otherwise get none.
+    """
     labels, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()
     found = examples["terms"].chunk(0)
     rows = np.repeat(np.arange(len(found)), np.diff(found.offsets))
     values = found.items.to_numpy() / np.sqrt(examples["n_words"].to_numpy()[rows])
     term_of = pc.index_in(found.keys, pa.array(list(terms))).to_numpy()
     columns = [(rows[term_of == term], values[term_of == term]) for term in range(len(terms))]
+    is_sure = np.array(list(terms.values())) >= SURE_EVIDENCE
+    common = np.bincount(rows, values * is_sure[term_of])
+    columns = [(np.flatnonzero(common), common[common > 0]), *columns]
+    costs = [penalty / evidence for evidence in (max(terms.values()), *terms.values())]
 
     def newton_step(at: np.ndarray | slice, inputs: np.ndarray, cost: float) -> float:
         chances = _sigmoid(logits[at])
@@ -189,17 +198,16 @@ def _fit(
         return float(np.clip(slope / curvature, -longest, longest))
 
     bias = math.log(importance[labels == 1].sum() / importance[labels == 0].sum())
-    weights, logits = [0.0] * len(terms), np.full(len(labels), bias)
+    weights, logits = np.zeros(len(columns)), np.full(len(labels), bias)
     for _ in range(sweeps):
-        for term, ((at, inputs), evidence) in enumerate(zip(columns, terms.values())):
-            step = newton_step(at, inputs, penalty / evidence) if len(at) else 0.0
-            step = max(step, -weights[term])
+        for term, ((at, inputs), cost) in enumerate(zip(columns, costs)):
+            step = max(newton_step(at, inputs, cost), -weights[term]) if len(at) else 0.0
             weights[term] += step
             logits[at] += step * inputs
         step = newton_step(slice(None), np.ones(1), 0.0)
         bias += step
         logits += step
-    return weights, bias
+    return (weights[0] * is_sure + weights[1:]).tolist(), bias
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

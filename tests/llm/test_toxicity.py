@@ -15,7 +15,7 @@ from hailmark.llm.queries import toxicity_scores
 from hailmark.llm.toxicity import EXCEPTIONS, Lexicon, learn_lexicon, score_toxicity
 from tests.llm.support import ODD_TEXTS, column, numbered, prose, read_rows
 
-TERMS = ["idiot*", "loser", "trash", "ass", "shut up", "fail"]
+TERMS = ["idiot*", "loser", "trash", "ass", "shut up", "fail", "dumb+"]
 
 
 def labels_of(spark, rows):
@@ -30,6 +30,7 @@ def labels_of(spark, rows):
         ("іdіоt ｌｏｓｅｒ ТRАЅН 𝐭𝐫𝐚𝐬𝐡", {"idiot*": 1, "loser": 1, "trash": 2}),
         ("lósér tra\u200bsh lo\u00adser", {"loser": 2, "trash": 1}),
         ("trash$$$ loser!You Shut\n  UP", {"trash": 1, "loser": 1, "shut up": 1}),
+        ("dumb, dumber and DUMBEST dumb", {"dumb+": 2}),
         ("closer classic trashy 455 fall", {}),
         ("a tr4sh can, you trash; idiot-proof", {"trash": 1}),
     ],
@@ -66,7 +67,7 @@ def test_a_toxic_text_with_many_near_copies_does_not_crowd_out_the_insults(spark
     texts += [prose(n, 30) for n in range(100, 500)]
     labels = labels_of(spark, ((n, int(n < 480)) for n in range(len(texts))))
     lexicon = learn_lexicon(numbered(spark, texts), labels, max_terms=40)
-    assert lexicon.weights.keys() == {"blorp", "zink*"}
+    assert lexicon.weights.keys() == {"blorp", "zink+"}
 
 
 @pytest.mark.parametrize("rows", [[], [(0, 1)], [(0, 0), (1, None), (None, 1), (77, 1), (0, 0)]])
