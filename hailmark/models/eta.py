@@ -81,7 +81,7 @@ class WaitModel:
     def load(cls, spark: SparkSession, path: str) -> "WaitModel":
         """Read what `save` wrote."""
         described = json.loads(Folder(spark, path).read_text(_DESCRIPTION))
-        terms = [Term(name, tuple(keys), prior) for name, keys, prior in described.pop("terms")]
+        terms = [Term(name, tuple(keys), *rest) for name, keys, *rest in described.pop("terms")]
         read = spark.read.schema(FACTORS_SCHEMA).parquet
         return cls(**described, factors={term: read(f"{path}/{term.name}") for term in terms})
 
