@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailmark.llm.decontamination import find_contamination
-from hailmark.llm.frames import quoted, store
+from hailmark.llm.frames import store
 from hailmark.llm.queries import read_corpus_table, training_pieces
 from hailmark.llm.repetition import judge_repetition
 from hailmark.llm.simhash import drop_near_duplicates
@@ -77,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the rest as `row`, where no column of an operator can replace it."""
-    row = F.struct(*map(quoted, docs.columns)).withField("text", F.lit(""))
+    row = F.struct("*").withField("text", F.lit(""))
     return docs.select("doc_id", "text", row.alias("row"))
 
 

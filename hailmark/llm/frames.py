@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from hailmark.runtime import collect_bounded, materialize
 # The rows of one key are spread over up to this many tasks.
 SALTS = 1024
 
+# Beyond this many parts, a task takes several in turn.
+MAX_TASKS = 100_000
+
 # The 64-bit words of a bitmap of keys; some 25 MB as a broadcast table when all are in use.
 BITMAP_WORDS = 2**19
 
@@ -50,13 +53,8 @@ def annotate(
 
     # Unlike the fields of a struct, a generator keeps later filters from calling Python again.
     added = F.inline(F.array(by_block(F.struct(text_of(), *inputs))))
-    kept = [name for name in docs.columns if name.lower() not in result.names]
-    return docs.select(*map(quoted, kept), added)
-
-
-def quoted(name: str) -> Column:
-    """The column of exactly that name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    replaced = [docs[name] for name in docs.columns if name.lower() in result.names]
+    return docs.select("*", added).drop(*replaced)
 
 
 def parts_for_text(docs: DataFrame, bytes_per_part: int) -> int:
@@ -65,6 +63,11 @@ def parts_for_text(docs: DataFrame, bytes_per_part: int) -> int:
     return math.ceil((size or 1) / bytes_per_part)
 
 
+def in_parts(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """`rows` grouped by a column that numbers the `parts` from 0, dealt evenly over the tasks."""
+    return rows.repartitionById(min(parts, MAX_TASKS), part).groupBy(part)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and free the shuffle files that it took to compute them.
 

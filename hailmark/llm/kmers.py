@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import may_match, parts_for_text, store
+from hailmark.llm.frames import in_parts, may_match, parts_for_text, store
 from hailmark.llm.words import (
     RollingHash,
     Words,
@@ -53,8 +53,7 @@ def repeated_kmers(
         "bucket int, noisy binary, steady binary, echoes binary",
     )
     schema = ", ".join([*(f"{name} long" for name in _PLACES), "is_echo boolean"])
-    by_bucket = packed.repartitionById(buckets, "bucket").groupBy("bucket")
-    repeats = store(by_bucket.applyInArrow(_match_bucket, schema))
+    repeats = store(in_parts(packed, "bucket", buckets).applyInArrow(_match_bucket, schema))
 
     # An echo points to the first occurrence in its own block, which may itself be a repeat.
     direct, echoes = repeats.where("NOT is_echo").select(*_PLACES), repeats.where("is_echo")

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import parts_for_text, text_of
+from hailmark.llm.frames import in_parts, parts_for_text, text_of
 from hailmark.llm.vocabulary import Vocabulary
 from hailmark.llm.words import bytes_of, cut_at, offsets_of, text_blocks
 
@@ -77,12 +77,10 @@ def pack_documents(
     pools = parts_for_text(texts, bytes_per_pool)
     pool = F.pmod(F.xxhash64("doc_id", "copy", "doc_tokens", "start"), F.lit(pools)).cast("int")
     tokenize = partial(_tokenize, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
+    pieces = texts.mapInArrow(tokenize, _PIECES).withColumn("pool", pool)
     return (
-        texts.mapInArrow(tokenize, _PIECES)
-        .withColumn("pool", pool)
-        .repartitionById(pools, "pool")
-        .groupBy("pool")
-        .applyInArrow(lambda pieces: _pack_pool(pieces, capacity, cost), _PLACED)
+        in_parts(pieces, "pool", pools)
+        .applyInArrow(lambda pooled: _pack_pool(pooled, capacity, cost), _PLACED)
         .withColumn("cost", cost(F.col("length")))
     )
 

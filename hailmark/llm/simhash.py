@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.llm.components import connected_components
-from hailmark.llm.frames import annotate, quoted, salt_of, salted_aggregates, store, text_of
+from hailmark.llm.frames import annotate, salt_of, salted_aggregates, store, text_of
 from hailmark.llm.hamming import near_pairs
 from hailmark.llm.words import Words
 
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = store(groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key")))
     key = F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 

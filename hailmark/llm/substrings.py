@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import annotate, may_match, quoted, salt_of, salted_join, store, text_of
+from hailmark.llm.frames import annotate, may_match, salt_of, salted_join, store, text_of
 from hailmark.llm.kmers import TEXT_BYTES_PER_BUCKET, repeated_kmers
 from hailmark.llm.words import Words, merge_ranges
 
@@ -73,7 +73,7 @@ def _addressed(docs: DataFrame) -> DataFrame:
 
     `base` is 0 unless the id fails to name one text. It then comes from the text's hash.
     """
-    others = F.struct(*map(quoted, docs.columns)).withField("text", F.lit(""))
+    others = F.struct("*").withField("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others.alias("row"))
     mark = F.xxhash64(text_of())
     ids = rows.dropna(subset="doc_id").groupBy("doc_id")

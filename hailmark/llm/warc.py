@@ -110,6 +110,7 @@ def read_pages(spark: SparkSession, path: str, *of_payload: Column) -> DataFrame
     revisits = store(revisits.select(*page, F.col("refers_to").alias("record_id")))
 
     targets = responses.select("record_id", F.col("page_id").alias("refers_to"), "content")
+    targets = targets.dropDuplicates(["record_id"])
     revisits = salted_join(revisits, targets, ["record_id"], salt_of("page_id", "url"), "left")
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", "url", "record_type", "refers_to", "content.*")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from hailmark.llm import frames
 from hailmark.llm.packing import AttentionCost, assemble_sequences, assign_by_cost, pack_documents
 from hailmark.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from hailmark.llm.vocabulary import tokenizer_file
@@ -57,10 +58,12 @@ def test_odd_and_long_texts_come_back_from_the_sequences(spark, name):
     assert len(pools) > 1 and sum(64 - row.n_tokens for row in sequences.values()) < 64 * len(pools)
 
 
-def test_the_result_does_not_depend_on_the_partitions(spark):
+def test_the_result_does_not_depend_on_the_partitions_or_the_tasks(spark, monkeypatch):
     rows, path = [(n, prose(n, n % 9)) for n in range(200)], tokenizer_file(PACKING_TOKENIZER)
-    one, many = (pack_documents(documents(spark, rows, parts), path, 2, 50) for parts in (1, 5))
-    assert bag(one.drop("token_ids"), "*") == bag(many.drop("token_ids"), "*")
+    expected = bag(pack_documents(documents(spark, rows, 1), path, 2, 50, bytes_per_pool=999), "*")
+    monkeypatch.setattr(frames, "MAX_TASKS", 2)
+    found = pack_documents(documents(spark, rows, 5), path, 2, 50, bytes_per_pool=999)
+    assert bag(found, "*") == expected
 
 
 def test_repeated_rows_and_null_ids_are_all_packed_and_spread_over_the_pools(spark):
