@@ -42,6 +42,9 @@ EXCEPTIONS = (
 MIN_EVIDENCE = 6.63
 SURE_EVIDENCE = 19.51
 
+# A term must be this many times as common among toxic documents as among the others.
+MIN_RATE_RATIO = 3
+
 # Insults are inflected and compounded, so the beginnings of words are candidates too.
 STEM_LENGTHS = range(4, 9)
 
@@ -150,7 +153,8 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
         - _entropy(toxic, clean)
         - _entropy(all_toxic - toxic, all_clean - clean)
     )
-    typical = counts.where((toxic * all_clean > clean * all_toxic) & (evidence >= MIN_EVIDENCE))
+    is_telling = toxic * all_clean > MIN_RATE_RATIO * clean * all_toxic
+    typical = counts.where(is_telling & (evidence >= MIN_EVIDENCE))
     # Of terms with equal evidence, the one that matches the fewest other words comes first.
     narrowness = F.length(F.rtrim("term", F.lit(SOME_ENDING))).desc()
     ranked = typical.orderBy(evidence.desc(), narrowness, "term").select("term", evidence)
