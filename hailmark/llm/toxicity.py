@@ -48,6 +48,7 @@ MIN_RATE_RATIO = 3
 # Insults are inflected and compounded, so the beginnings of words are candidates too.
 STEM_LENGTHS = range(4, 9)
 
+_STORY_HASHES = 4
 _TERMS = "n_words long, terms map<string, long>"
 
 
@@ -127,15 +128,22 @@ def _with_candidates(docs: DataFrame, stem_lengths: Sequence[int] = ()) -> DataF
 
 
 def _one_per_story(sample: DataFrame) -> DataFrame:
-    """One row per label and id, less most copies and near copies.
+    """One row per label and id, less copies and near copies.
 
     Every word of a text that is copied a thousand times would otherwise look typical of its label.
-    Such copies mostly agree in their few smallest word hashes.
+    Such copies mostly agree in their few smallest word hashes, and those that differ under one
+    hash function are caught by the next.
     """
-    texts = sample.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
-    story = F.slice(F.sort_array(F.transform("candidates", lambda word: F.xxhash64(word))), 1, 4)
-    stories = _with_candidates(texts).groupBy("label", story)
-    return stories.agg(F.min_by(F.struct(texts.columns), "doc_id").alias("first")).select("first.*")
+    texts = store(sample.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")))
+    keys = [
+        F.expr(f"slice(sort_array(transform(candidates, word -> xxhash64({seed}, word))), 1, 4)")
+        for seed in range(_STORY_HASHES)
+    ]
+    stories = _with_candidates(texts).select("doc_id", "label", F.array(keys).alias("keys"))
+    for seed in range(_STORY_HASHES):
+        first = F.min(F.struct("*")).alias("first")
+        stories = stories.groupBy("label", F.col("keys")[seed]).agg(first).select("first.*")
+    return texts.join(F.broadcast(stories), ["doc_id", "label"], "left_semi")
 
 
 def _typical_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
