@@ -27,9 +27,7 @@ def stream_files(
     That session starts with the settings of `spark`, and what a stream changes in them reaches no
     other job.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     if Folder(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, slash, name = path.rpartition("/")
