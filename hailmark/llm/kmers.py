@@ -127,9 +127,11 @@ def _match_bucket(packed: pa.Table) -> pa.Table:
 
 def _earliest_equal(values: np.ndarray) -> np.ndarray:
     """For each value, the index at which it occurs first."""
-    kinds = pa.array(values).dictionary_encode().indices.to_numpy()
-    # Kinds are numbered in order of appearance, so each first occurrence sets a new maximum.
-    return np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))[kinds]
+    order = np.argsort(values)
+    ordered, earliest = values[order], np.empty_like(order)
+    runs = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    earliest[order] = np.repeat(np.minimum.reduceat(order, runs), np.diff(runs, append=len(order)))
+    return earliest
 
 
 def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
