@@ -79,10 +79,10 @@ def drop_near_duplicates(
     Of rows that are equal in id and text, any one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = store(groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key")))
-    key = F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
+    firsts = groups.where("is_first").select(F.concat_ws(" ", "doc_id", "text_hash").alias("key"))
+    key = F.concat_ws(" ", "doc_id", F.xxhash64(text_of()))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.dropDuplicates(["key"]).join(store(firsts).distinct(), "key").select("row.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
