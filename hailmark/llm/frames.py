@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hailmark.llm.words import text_blocks
+from hailmark.llm.words import BLOCK_BYTES, text_blocks
 from hailmark.runtime import collect_bounded, materialize
 
 # The rows of one key are spread over up to this many tasks.
@@ -24,6 +24,7 @@ BITMAP_WORDS = 2**19
 # A classifier learns to tell apart at most this many labels.
 MAX_CLASSES = 2_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,6 +41,7 @@ def annotate(
     `compute` gets Arrow arrays for one block of rows, the texts and then the other `inputs`, and
     returns one array or list per column. No other column leaves the JVM.
     """
+    _bound_batches(docs)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -57,6 +59,29 @@ def annotate(
     return docs.select("*", added).drop(*replaced)
 
 
+def map_blocks(
+    texts: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> DataFrame:
+    """The rows that `compute` makes of each block of a frame whose `text` is never null."""
+    _bound_batches(texts)
+
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compute(batch[rows]) for rows in text_blocks(batch["text"]))
+            pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(by_block, schema)
+
+
+def _bound_batches(texts: DataFrame) -> None:
+    """Unless the session has chosen a size, send Python two blocks at a time and not 64 MB.
+
+    Each batch is held outside the executor's heap, and again in the Python worker.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, 2 * BLOCK_BYTES)
+
+
 def parts_for_text(docs: DataFrame, bytes_per_part: int) -> int:
     """Into how many parts the texts must be dealt for each to get about `bytes_per_part`."""
     size = docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0]

@@ -5,7 +5,6 @@ not as rows. A block of texts sends each k-mer once, so that a passage in a thir
 costs its bucket one record per block.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,16 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import in_parts, may_match, parts_for_text, store
-from hailmark.llm.words import (
-    RollingHash,
-    Words,
-    bytes_of,
-    cut_at,
-    offsets_of,
-    scramble,
-    text_blocks,
-)
+from hailmark.llm.frames import in_parts, map_blocks, may_match, parts_for_text, store
+from hailmark.llm.words import RollingHash, Words, bytes_of, cut_at, offsets_of, scramble
 
 # A bucket gets the k-mers of this much text, and takes about ten times as much memory.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
@@ -48,9 +39,10 @@ def repeated_kmers(
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parts_for_text(texts, bytes_per_bucket), tasks)
     # In sorted order, a task that is run again forms the same blocks as before.
-    packed = texts.sortWithinPartitions("doc_id", "base").mapInArrow(
-        partial(_pack_blocks, k=k, buckets=buckets),
+    packed = map_blocks(
+        texts.sortWithinPartitions("doc_id", "base"),
         "bucket int, noisy binary, steady binary, echoes binary",
+        partial(_pack_block, k=k, buckets=buckets),
     )
     schema = ", ".join([*(f"{name} long" for name in _PLACES), "is_echo boolean"])
     repeats = store(in_parts(packed, "bucket", buckets).applyInArrow(_match_bucket, schema))
@@ -68,14 +60,6 @@ def repeated_kmers(
     return direct.union(resolved).where(F.col("source_id") < F.col("doc_id"))
 
 
-def _pack_blocks(
-    batches: Iterator[pa.RecordBatch], k: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_blocks(batch["text"]):
-            yield _pack_block(batch[rows], k, buckets)
-
-
 def _pack_block(block: pa.RecordBatch, k: int, buckets: int) -> pa.RecordBatch:
     """Per bucket, the block's first occurrence of each k-mer, and its later ones as echoes."""
     words = Words(block["text"])

@@ -5,11 +5,12 @@ step waits for its costliest sequence. So pieces are taken in descending order,
 the cheapest sequence that has room for it.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import count
 from pathlib import Path
 from struct import pack
 
@@ -19,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import in_parts, parts_for_text, text_of
+from hailmark.llm.frames import in_parts, map_blocks, parts_for_text, text_of
 from hailmark.llm.vocabulary import Vocabulary
-from hailmark.llm.words import bytes_of, cut_at, offsets_of, text_blocks
+from hailmark.llm.words import bytes_of, cut_at, offsets_of
 
 SEQUENCE_TOKENS = 4096
 
@@ -77,7 +78,7 @@ def pack_documents(
     pools = parts_for_text(texts, bytes_per_pool)
     pool = F.pmod(F.xxhash64("doc_id", "copy", "doc_tokens", "start"), F.lit(pools)).cast("int")
     tokenize = partial(_tokenize, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
-    pieces = texts.mapInArrow(tokenize, _PIECES).withColumn("pool", pool)
+    pieces = map_blocks(texts, _PIECES, tokenize).withColumn("pool", pool)
     return (
         in_parts(pieces, "pool", pools)
         .applyInArrow(lambda pooled: _pack_pool(pooled, capacity, cost), _PLACED)
@@ -107,8 +108,8 @@ def assign_by_cost(
     Returns (piece, start within it, length, sequence, offset). The pieces that fit nowhere wait
     until all smaller ones are placed, and are then cut to fill the largest gaps.
     """
-    count = -(-sum(lengths) // capacity)
-    costs, used, placed, waiting = [0.0] * count, [0] * count, [], []
+    sequences = range(-(-sum(lengths) // capacity))
+    costs, used, placed, waiting = [0.0] * len(sequences), [0] * len(sequences), [], []
 
     def place(piece: int, start: int, length: int, sequence: int) -> None:
         placed.append((piece, start, length, sequence, used[sequence]))
@@ -117,7 +118,7 @@ def assign_by_cost(
         heappush(emptiest, (used[sequence], sequence))
 
     # A sequence that has room for one piece has it for all later ones, until it gets one.
-    emptiest, cheapest = [(0, sequence) for sequence in range(count)], []
+    emptiest, cheapest = [(0, sequence) for sequence in sequences], []
     for piece, length in enumerate(lengths):
         while emptiest and emptiest[0][0] + length <= capacity:
             _, sequence = heappop(emptiest)
@@ -127,7 +128,7 @@ def assign_by_cost(
         else:
             waiting.append(piece)
 
-    emptiest = list(zip(used, range(count)))
+    emptiest = list(zip(used, sequences))
     heapify(emptiest)
     for piece in waiting:
         start = 0
@@ -140,27 +141,18 @@ def assign_by_cost(
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int, capacity: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Rows that share an id are numbered, so that they do not all meet in one pool.
-        seen, copies = Counter(), []
-        for doc_id in batch["doc_id"].to_pylist():
-            copies.append(seen[doc_id])
-            seen[doc_id] += 1
-        batch = batch.append_column("copy", pa.array(copies, pa.int64()))
-        for rows in text_blocks(batch["text"]):
-            yield _cut_to_capacity(batch[rows], vocabulary.value, end_id, capacity)
-
-
-def _cut_to_capacity(
-    block: pa.RecordBatch, vocabulary: Vocabulary, end_id: int, capacity: int
+    block: pa.RecordBatch, vocabulary: Broadcast, end_id: int, capacity: int
 ) -> pa.RecordBatch:
+    """The documents of a block as pieces of at most `capacity` ids."""
+
     def encode(chunk: str) -> bytes:
-        ids = vocabulary.encode(chunk)
+        ids = vocabulary.value.encode(chunk)
         return pack(f"<{len(ids)}I", *ids)
 
-    chunks, firsts = vocabulary.map_chunks(block["text"], encode, pa.large_binary())
+    # Rows that share an id are numbered, so that they do not all meet in one pool.
+    numbers = defaultdict(count)
+    copies = np.array([next(numbers[doc_id]) for doc_id in block["doc_id"].to_pylist()])
+    chunks, firsts = vocabulary.value.map_chunks(block["text"], encode, pa.binary())
     data, offsets = bytes_of(chunks)
     bounds = offsets[firsts] // _ID.itemsize
     ids, tokens = np.insert(data.view(_ID), bounds[1:], end_id), np.diff(bounds) + 1
@@ -171,7 +163,7 @@ def _cut_to_capacity(
     return pa.record_batch(
         {
             "doc_id": block["doc_id"].take(owners),
-            "copy": block["copy"].take(owners),
+            "copy": copies[owners],
             "doc_tokens": tokens[owners],
             "start": starts,
             "token_ids": cut_at(ids, cuts).cast(pa.binary()),

@@ -8,17 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hailmark.llm.words import byte_class, bytes_of, cut_at
+from hailmark.llm.words import byte_class, bytes_of, cut_at, hashes_of
 from hailmark.runtime import TooLargeError
 
 # The file is broadcast, so executors need no copy of it.
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# A worker remembers this many chunks, of up to that length, in about 150 MB; then it starts anew.
-MAX_REMEMBERED_CHUNKS = 1_000_000
-MAX_REMEMBERED_BYTES = 48
+# A worker remembers this much, about a million chunks, and then starts anew.
+MAX_REMEMBERED_BYTES = 40 * 2**20
 
 _BLANK = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[!-~]")
@@ -46,6 +46,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Memo:
+    """Applies a function to chunks, and keeps its results in a third of the space of a dict."""
+
+    def __init__(self, convert: Callable[[str], object], kind: pa.DataType):
+        self._convert = convert
+        self._chunks, self._values = pa.array([b""]), pa.array([convert("")], kind)
+        # Sorted hashes and the places of their chunks. The last entry ends every search.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the chunks and their results."""
+        return self._chunks.nbytes + self._values.nbytes
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        distinct, hashes = distinct.cast(pa.binary()), hashes_of(distinct)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(places), distinct))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._chunks) + np.arange(len(new))
+        values = [self._convert(chunk.decode()) for chunk in distinct.take(new).to_pylist()]
+        self._values = pa.concat_arrays([self._values, pa.array(values, self._values.type)])
+        self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return self._values.take(places)
+
+
 class Vocabulary:
     """A JSON file of the `tokenizers` library, without truncation or padding.
 
@@ -58,7 +87,7 @@ class Vocabulary:
         if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
             raise TooLargeError(f"{path} has more than {MAX_TOKENIZER_BYTES:,} bytes")
         self.definition = Path(path).read_text(encoding="utf-8")
-        self._remembered = {}
+        self._memo: _Memo | None = None
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -81,16 +110,9 @@ class Vocabulary:
         data = self._folded(data)
         cuts = _word_ends(data, offsets) if self._may_cut else np.unique(offsets)
         chunks = cut_at(data, cuts).dictionary_encode()
-        if len(self._remembered) > MAX_REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        known, values = self._remembered, []
-        for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-            if (value := known.get(chunk)) is None:
-                value = convert(chunk.decode())
-                if len(chunk) <= MAX_REMEMBERED_BYTES:
-                    known[chunk] = value
-            values.append(value)
-        return pa.array(values, kind).take(chunks.indices), np.searchsorted(cuts, offsets)
+        if self._memo is None or self._memo.nbytes > MAX_REMEMBERED_BYTES:
+            self._memo = _Memo(convert, kind)
+        return self._memo(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, offsets)
 
     @cached_property
     def _special_strings(self) -> list[str]:

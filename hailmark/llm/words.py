@@ -53,6 +53,11 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each byte string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(values)), np.uint64)
+
+
 def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as sorted ranges that neither overlap nor touch."""
     starts, stops = np.sort(starts), np.sort(stops)
@@ -119,8 +124,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.ids]
+        return hashes_of(self._encoded.dictionary)[self.ids]
 
     def code_points(self) -> np.ndarray:
         """The length of each word in characters."""

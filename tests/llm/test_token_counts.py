@@ -69,7 +69,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 
 def test_forgetting_chunks_changes_no_count(counter, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_REMEMBERED_CHUNKS", 3)
+    monkeypatch.setattr(vocabulary, "MAX_REMEMBERED_BYTES", 300)
     for text in (prose(seed, 30, 20) for seed in range(5)):
         assert counter(pa.array([text]))[0] == len(counter.encode(text))
 
