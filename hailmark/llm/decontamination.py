@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import annotate, parts_for_text, store, text_of
+from hailmark.llm.frames import annotate, parts_for_text, per_worker, store, text_of
 from hailmark.llm.words import Words, byte_class, merge_ranges, offsets_of
 
 WINDOW_WORDS = 10
@@ -64,7 +64,7 @@ def find_contamination(
 
 
 def _scan(docs: DataFrame, scanner: "_Scanner") -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+    shared = per_worker(docs, scanner)
     schema = f"n_words long, hit_spans {_SPANS}, hit_items array<string>"
     earlier = F.col("hit_spans"), F.col("hit_items")
     return annotate(docs, schema, lambda *columns: shared.value.scan(*columns), *earlier)

@@ -1,9 +1,11 @@
 """The DataFrame steps that the corpus operators share."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -82,6 +84,21 @@ def _bound_batches(texts: DataFrame) -> None:
         texts.sparkSession.conf.set(_BATCH_BYTES, 2 * BLOCK_BYTES)
 
 
+def per_worker(docs: DataFrame, helper: object) -> Broadcast:
+    """Broadcast a small object, so that what it builds or remembers lasts from task to task.
+
+    Its class travels with it, as executors have no copy of the package.
+    """
+    return docs.sparkSession.sparkContext.broadcast(_WithClass(cloudpickle.dumps(helper)))
+
+
+class _WithClass(bytes):
+    """A cloudpickle that a plain pickle, such as a broadcast's, restores as the object itself."""
+
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def parts_for_text(docs: DataFrame, bytes_per_part: int) -> int:
     """Into how many parts the texts must be dealt for each to get about `bytes_per_part`."""
     size = docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from hailmark.llm.frames import annotate
+from hailmark.llm.frames import annotate, per_worker
 from hailmark.llm.license_texts import TEMPLATES
 from hailmark.llm.words import merge_ranges
 
@@ -61,7 +61,7 @@ def scan_licenses(
     A null or empty text has two empty lists. Each row is scanned alone, so ids and repeated rows
     play no part. Columns of these names are replaced.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(templates, cues))
+    scanner = per_worker(docs, LicenseScanner(templates, cues))
     return annotate(docs, _RESULT, lambda texts: scanner.value.scan(texts))
 
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import in_parts, map_blocks, parts_for_text, text_of
+from hailmark.llm.frames import in_parts, map_blocks, parts_for_text, per_worker, text_of
 from hailmark.llm.vocabulary import Vocabulary
 from hailmark.llm.words import bytes_of, cut_at, offsets_of
 
@@ -73,7 +73,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
+    vocabulary = per_worker(docs, Vocabulary(tokenizer_path))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     pools = parts_for_text(texts, bytes_per_pool)
     pool = F.pmod(F.xxhash64("doc_id", "copy", "doc_tokens", "start"), F.lit(pools)).cast("int")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailmark.llm.frames import annotate, text_of
+from hailmark.llm.frames import annotate, per_worker, text_of
 from hailmark.llm.vocabulary import Vocabulary
 from hailmark.llm.words import offsets_of
 
@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     Each row is counted alone, so ids and repeated rows play no part. A null or empty text has 0 of
     both. Columns of these names are replaced.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_path))
+    counter = per_worker(docs, TokenCounter(tokenizer_path))
     counted = annotate(docs, "n_tokens long", lambda texts: {"n_tokens": counter.value(texts)})
     return counted.withColumn("n_bytes", F.octet_length(text_of()).cast("long"))
 

@@ -1,7 +1,11 @@
 """The stages together, and what all operators promise on empty tables and clashing columns."""
 
 import inspect
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +79,20 @@ def test_other_columns_change_no_result_whatever_their_names(spark, name):
     assert len(expected) == len(rows)
 
 
+def test_workers_need_no_copy_of_the_package(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from hailmark.llm import queries
+from hailmark.session import build_session
+spark = build_session("elsewhere", {{"spark.master": "local[2]"}})
+for name in ("packed_pieces", "license_notices", "benchmark_overlap", "document_tokens"):
+    assert getattr(queries, name)(spark, {sample_dir!r}).collect()
+"""
+    plain = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=plain, check=True, timeout=300)
+
+
 def test_broken_utf8_is_read_as_the_replacement_character(spark):
     docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF2062') AS text")
     assert OPERATORS["tokens"](docs).drop("text").first().n_bytes == 6
