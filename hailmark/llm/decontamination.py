@@ -1,8 +1,13 @@
-"""Finding benchmark text in a corpus with one Aho-Corasick automaton and one pass over the text."""
+"""Finding benchmark text in a corpus with one Aho-Corasick automaton and one pass over the text.
+
+The automaton holds each test item once, cut into pieces of half a window, and not once for every
+window that a word lies in. Every window contains a whole piece, so the automaton misses none, and
+the words around each of its matches tell exactly which windows occur.
+"""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -12,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.llm.frames import annotate, parts_for_text, per_worker, store, text_of
-from hailmark.llm.words import Words, byte_class, merge_ranges, offsets_of
+from hailmark.llm.words import RollingHash, Words, byte_class, merge_ranges, offsets_of
 
 WINDOW_WORDS = 10
 
-# Benchmark text per automaton, which takes some 600 times as much memory in each Python worker.
-BYTES_PER_AUTOMATON = 2**19
+# Benchmark text per automaton, which takes some 35 times as much memory in each Python worker.
+BYTES_PER_AUTOMATON = 8 * 2**20
 
 # Digits, a-z and everything beyond ASCII.
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -76,26 +81,54 @@ def _normalised(texts: pa.Array) -> tuple[Words, str]:
     return words, " " + words.spaced.tobytes().decode("latin-1")
 
 
+class _Windows:
+    """The items' windows in the order of their hashes, to look up the words around a match."""
+
+    def __init__(self, ids: Sequence[str | None], words: Words, window: int):
+        short = (words.counts > 0) & (words.counts < window)
+        starts = np.concatenate([words.window_starts(window), words.bounds[:-1][short]])
+        lengths = np.minimum(words.counts, window)[words.text_of[starts]]
+        hashes = RollingHash(words.hashes()).of(starts, lengths)
+        order = np.argsort(hashes)
+        self._ids, self._words, self._hashes = ids, words, hashes[order]
+        self._ranges = np.column_stack([starts, starts + lengths])[order]
+
+    def among(self, words: Words, ranges: np.ndarray) -> Iterator[tuple[int, int, set]]:
+        """Those (start, stop) `ranges` of `words` that spell a window, each with its items."""
+        hashes = RollingHash(words.hashes()).of(ranges[:, 0], ranges[:, 1] - ranges[:, 0])
+        lows, highs = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        items_with = cache(self._items_with)
+        for start, stop, low, high in np.column_stack([ranges, lows, highs])[lows < highs].tolist():
+            if ids := items_with(words.phrase(start, stop), low, high):
+                yield start, stop, ids
+
+    def _items_with(self, phrase: bytes, low: int, high: int) -> set:
+        return {
+            self._ids[self._words.text_of[start]]
+            for start, stop in self._ranges[low:high].tolist()
+            if self._words.phrase(start, stop) == phrase
+        }
+
+
 class _Scanner:
     """Travels as the items' texts; each Python worker builds the automaton from them once."""
 
     def __init__(self, items: pa.Table, window: int):
         self._ids, self._texts = items["item_id"].to_pylist(), items["text"].to_pylist()
-        self._window = window
+        self._window, self._piece = window, (window + 1) // 2
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
+    def _index(self) -> tuple[ahocorasick.Automaton, _Windows]:
+        """The automaton gives the number of words of each piece. A short item is one piece."""
         words, line = _normalised(pa.array(self._texts, pa.string()))
-        automaton, offsets = ahocorasick.Automaton(), words.spaced_offsets.tolist()
-        for item_id, first, count in zip(self._ids, words.bounds.tolist(), words.counts.tolist()):
-            length = max(min(count, self._window), 1)
-            for start in range(first, first + count - length + 1):
-                pattern = line[offsets[start] : offsets[start + length] + 1]
-                if pattern not in automaton:
-                    automaton.add_word(pattern, (length, set()))
-                automaton.get(pattern)[1].add(item_id)
+        windows = _Windows(self._ids, words, self._window)
+        automaton, offsets = ahocorasick.Automaton(ahocorasick.STORE_INTS), words.spaced_offsets
+        for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
+            length = self._piece if count >= self._window else max(count, 1)
+            for start in range(first, first + count - length + 1, length):
+                automaton.add_word(line[offsets[start] : offsets[start + length] + 1], length)
         automaton.make_automaton()
-        return automaton
+        return automaton, windows
 
     def scan(self, texts: pa.Array, spans: pa.Array, items: pa.Array) -> dict[str, Sequence]:
         """The `spans` and `items` found so far, with those of this automaton added."""
@@ -113,16 +146,25 @@ class _Scanner:
         return {"n_words": words.counts, "hit_spans": spans, "hit_items": items}
 
     def _matches_by_text(self, words: Words, line: str) -> dict[int, list[tuple[int, int, set]]]:
-        """The range of words and the items of each occurrence that lies within one text."""
-        matches = list(self._automaton.iter(line)) if len(self._automaton) else []
-        stops = np.searchsorted(words.spaced_offsets, [last for last, _ in matches])
-        rows, bounds = np.searchsorted(words.bounds, stops) - 1, words.bounds.tolist()
+        """The range of words and the items of each occurrence of a window."""
+        automaton, windows = self._index
         by_text = defaultdict(list)
-        for (_, (length, ids)), stop, row in zip(matches, stops.tolist(), rows.tolist()):
-            if stop - length >= bounds[row]:
-                by_text[row].append((stop - length, stop, ids))
+        matches = list(automaton.iter(line)) if len(automaton) else []
+        if matches:
+            lasts, lengths = np.array(matches).T
+            ranges = self._around(words, np.searchsorted(words.spaced_offsets, lasts), lengths)
+            for start, stop, ids in windows.among(words, ranges):
+                by_text[words.text_of[start]].append((start, stop, ids))
         return by_text
 
+    def _around(self, words: Words, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Within one text: each matched piece, which may be a short item, and the windows on it."""
+        shifts = np.arange(self._piece, self._window + 1)
+        starts = np.unique(stops[lengths == self._piece, None] - shifts)
+        ranges = np.hstack([[stops - lengths, stops], [starts, starts + self._window]]).T
+        ranges = ranges[(ranges[:, 0] >= 0) & (ranges[:, 1] <= len(words))]
+        return ranges[words.text_of[ranges[:, 0]] == words.text_of[ranges[:, 1] - 1]]
+
 
 def _original_spans(words: Words, row: int, starts: np.ndarray, stops: np.ndarray) -> list[dict]:
     begin, end = words.text_offsets[row : row + 2]

@@ -35,6 +35,22 @@ def test_short_overlapping_and_odd_items_match_the_sql(spark, tmp_path):
     assert_same_rows(benchmark_overlap(spark, folder), expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 7, 10, 13])
+def test_a_window_is_found_wherever_it_lies_in_its_item_and_one_word_less_is_not(spark, window):
+    item = prose(5, 3 * window + 2).split()
+    quotes = [item[start : start + window] for start in range(len(item) - window + 1)]
+    texts = [" ".join(["so", *quote[cut:], "on"]) for cut in (0, 1) for quote in quotes]
+    benchmark = items(spark, [(1, " ".join(item))])
+    found = find_contamination(numbered(spark, texts), benchmark, window=window)
+    assert column(found, "n_hit") == [window] * len(quotes) + [0] * len(quotes)
+
+
+def test_a_short_item_that_is_also_a_piece_of_a_long_one_names_only_itself(spark):
+    benchmark = items(spark, [(1, "a b c d e f g h i j k"), (2, "a b c d e")])
+    docs = numbered(spark, ["a b c d e f", "f g h i j", "a b c d e f g h i j"])
+    assert column(find_contamination(docs, benchmark), "hit_items") == [["2"], [], ["1", "2"]]
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     schema = "item_id string, question string, answer string"
     benchmark = spark.createDataFrame([("q1", "Où est la gare?", "Près du pont.")], schema)
