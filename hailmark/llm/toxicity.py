@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hailmark.llm.frames import annotate, class_sample, store
 from hailmark.llm.lexicon import SOME_ENDING, Folding, TermMatcher
+from hailmark.runtime import TooLargeError, collect_bounded
 
 # Everyday phrases in which a word that is also an insult is harmless.
 EXCEPTIONS = (
@@ -84,27 +85,32 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_docs: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 100_000,
     penalty: float = 2.0,
 ) -> Lexicon:
     """Learn terms and weights from the `docs` that `labels` (`doc_id`, `toxic` as 0 or 1) names.
 
-    The sample has at most `max_docs` documents, half for each label. Spark finds the `max_terms`
-    words and stems most typical of the toxic ones. A logistic regression then keeps those that the
+    The sample has at most `max_docs` documents, half for each label. Spark finds all words and
+    stems that are typical of the toxic ones. A logistic regression then keeps those that the
     others do not explain, with an L1 `penalty` that is divided by each term's evidence. Labels with
     a null or without a document are ignored; without both kinds of label the lexicon is empty.
+
+    The lexicon goes to every task, so one of more than `max_terms` raises a TooLargeError.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     chosen = class_sample(known.where(F.col("label").isin(0, 1)), max_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = store(_one_per_story(sample))
-    terms = _typical_terms(sample, max_terms)
+    terms = _typical_terms(sample)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
     found = annotate(sample, _TERMS, partial(_find_terms, matcher=TermMatcher(terms, exceptions)))
     examples = found.select("doc_id", "label", "weight", "n_words", "terms").toArrow()
     weights, bias = _fit(examples.sort_by("doc_id").combine_chunks(), terms, penalty)
-    return Lexicon({term: w for term, w in zip(terms, weights) if w > 0}, bias, exceptions)
+    kept = {term: weight for term, weight in zip(terms, weights) if weight > 0}
+    if len(kept) > max_terms:
+        raise TooLargeError(f"more than {max_terms:,} terms have a weight; raise the penalty")
+    return Lexicon(kept, bias, exceptions)
 
 
 def _find_terms(texts: pa.Array, matcher: TermMatcher) -> dict[str, list]:
@@ -113,13 +119,13 @@ def _find_terms(texts: pa.Array, matcher: TermMatcher) -> dict[str, list]:
 
 
 def _with_candidates(docs: DataFrame, stem_lengths: Sequence[int] = ()) -> DataFrame:
-    """`docs` with the distinct folded words of each text, and their stems of those lengths."""
+    """`docs` with each text's distinct folded words, and each word's stems of those lengths."""
     folding = Folding()
 
     def candidates(text: str) -> list[str]:
         words = set(folding.readings(text)[0])
-        stems = {word[:n] + SOME_ENDING for word in words for n in stem_lengths if n < len(word)}
-        return sorted(words | stems)
+        stems = [word[:n] + SOME_ENDING for word in words for n in stem_lengths if n < len(word)]
+        return [*words, *stems]
 
     def compute(texts: pa.Array) -> dict[str, list]:
         return {"candidates": [candidates(text) for text in texts.to_pylist()]}
@@ -146,37 +152,46 @@ def _one_per_story(sample: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(stories), ["doc_id", "label"], "left_semi")
 
 
-def _typical_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
+def _typical_terms(sample: DataFrame) -> dict[str, float]:
     """The terms that toxic documents have more often than chance explains, with the evidence.
 
-    Of a stem and the terms that it covers, only the surest is taken.
+    A document counts once for each different word that a term matches in it. So a family of insults
+    shows even if each is rare, and a word that is said over and over proves no more for that. Of a
+    stem and the terms that it covers, only the surest is taken.
     """
-    toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    all_toxic, all_clean = sample.agg(toxic, clean).first()
     terms = _with_candidates(sample, STEM_LENGTHS).withColumn("term", F.explode("candidates"))
-    counts = terms.groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean"))
+    toxic_id = F.when(F.col("label") == 1, F.col("doc_id"))
+    counts = store(
+        terms.groupBy("term").agg(
+            F.count(toxic_id).alias("toxic"),
+            F.count_if(F.col("label") == 0).alias("clean"),
+            (F.min(toxic_id) < F.max(toxic_id)).alias("recurs"),
+        )
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
+    all_toxic, all_clean = counts.agg(*(F.zeroifnull(F.sum(n)) for n in (toxic, clean))).first()
     evidence = 2 * (
-        _entropy(F.lit(all_toxic), F.lit(all_clean))
+        _entropy(F.lit(all_toxic).cast("long"), F.lit(all_clean))
         - _entropy(toxic, clean)
         - _entropy(all_toxic - toxic, all_clean - clean)
     )
-    is_telling = toxic * all_clean > MIN_RATE_RATIO * clean * all_toxic
-    typical = counts.where(is_telling & (evidence >= MIN_EVIDENCE))
-    # Of terms with equal evidence, the one that matches the fewest other words comes first.
-    narrowness = F.length(F.rtrim("term", F.lit(SOME_ENDING))).desc()
-    ranked = typical.orderBy(evidence.desc(), narrowness, "term").select("term", evidence)
-    chosen = {}
-    for term, statistic in ranked.take(max_terms):
-        if not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen[term] = statistic
+    is_telling = F.col("recurs") & (toxic * all_clean > MIN_RATE_RATIO * clean * all_toxic)
+    typical = counts.where(is_telling & (evidence >= MIN_EVIDENCE)).select("term", evidence)
+    return _surest(dict(collect_bounded(typical, "typical terms")))
+
+
+def _surest(evidence: Mapping[str, float]) -> dict[str, float]:
+    """The terms that neither cover nor lie under a surer one. Of equals, the narrower wins."""
+    letters = {term: len(term.rstrip(SOME_ENDING)) for term in evidence}
+    chosen, covering = {}, set()
+    for term in sorted(evidence, key=lambda term: (-evidence[term], -letters[term], term)):
+        stems = {term[:n] + SOME_ENDING for n in range(letters[term])}
+        if term not in covering and chosen.keys().isdisjoint(stems):
+            chosen[term] = evidence[term]
+            covering |= stems
     return chosen
 
 
-def _covers(stem: str, term: str) -> bool:
-    return stem.endswith(SOME_ENDING) and term.startswith(stem[:-1]) and term != stem[:-1]
-
-
 def _entropy(some: Column, others: Column) -> Column:
     """The nats that it takes to tell these many things of one kind from those of another."""
     both, one, other = (n * F.log(F.greatest(n, F.lit(1))) for n in (some + others, some, others))
@@ -196,7 +211,9 @@ def _fit(
     rows = np.repeat(np.arange(len(found)), np.diff(found.offsets))
     values = found.items.to_numpy() / np.sqrt(examples["n_words"].to_numpy()[rows])
     term_of = pc.index_in(found.keys, pa.array(list(terms))).to_numpy()
-    columns = [(rows[term_of == term], values[term_of == term]) for term in range(len(terms))]
+    order = np.argsort(term_of, kind="stable")
+    by_term = np.split(order, np.searchsorted(term_of[order], range(1, len(terms))))
+    columns = [(rows[own], values[own]) for own in by_term]
     is_sure = np.array(list(terms.values())) >= SURE_EVIDENCE
     common = np.bincount(rows, values * is_sure[term_of])
     columns = [(np.flatnonzero(common), common[common > 0]), *columns]

@@ -6,6 +6,7 @@ The insults here, plain and disguised, are made up for the tests.
 import math
 import os
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hailmark.llm.lexicon import TermMatcher
 from hailmark.llm.queries import toxicity_scores
 from hailmark.llm.toxicity import EXCEPTIONS, Lexicon, learn_lexicon, score_toxicity
+from hailmark.runtime import TooLargeError
 from tests.llm.support import ODD_TEXTS, column, numbered, prose, read_rows
 
 TERMS = ["idiot*", "loser", "trash", "ass", "shut up", "fail", "dumb+"]
@@ -70,6 +72,28 @@ def test_a_toxic_text_with_many_near_copies_does_not_crowd_out_the_insults(spark
     assert lexicon.weights.keys() == {"blorp", "zink+"}
 
 
+def test_a_family_of_rare_insults_is_learned_from_three_documents(spark):
+    endings = ["a b c d", "e f g h", "i j k l"]
+    texts = [f"{prose(n, 30)} zink{own.replace(' ', ' zink')}" for n, own in enumerate(endings)]
+    texts += [f"{prose(n, 30)} blorp" for n in range(3, 60)]
+    texts += [prose(n, 30) for n in range(60, 120)]
+    labels = labels_of(spark, ((n, int(n < 60)) for n in range(len(texts))))
+    assert learn_lexicon(numbered(spark, texts), labels).weights.keys() == {"blorp", "zink+"}
+
+
+def test_thousands_of_insults_all_get_a_weight_or_the_bound_raises(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjkmnpqrs", repeat=3)]
+    rng, texts = random.Random(3), []
+    for _ in range(25):
+        mixed = rng.sample(insults, len(insults))
+        texts += [" ".join(mixed[start::49]) for start in range(49)]
+    labels = labels_of(spark, ((n, int(n < len(texts))) for n in range(2 * len(texts))))
+    docs = numbered(spark, texts + [prose(n, 56) for n in range(len(texts))])
+    assert learn_lexicon(docs, labels).weights.keys() == set(insults)
+    with pytest.raises(TooLargeError):
+        learn_lexicon(docs, labels, max_terms=2_000)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 1)], [(0, 0), (1, None), (None, 1), (77, 1), (0, 0)]])
 def test_without_both_kinds_of_label_nothing_is_toxic(spark, rows):
     docs = numbered(spark, ["you loser", None])
