@@ -22,8 +22,11 @@ from hailmark.llm.words import merge_ranges
 
 # Every notice has one of these, and a long one has them throughout.
 CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|cc[ -]by"
+# The surroundings of a cue and the size of a block. Both grow if a template needs more, with room
+# for this many characters of wrapped and indented text for each of its own.
 CONTEXT_CHARS = 320
-MAX_BLOCK_CHARS = 8_000
+BLOCK_CHARS = 8_000
+LAYOUT_FACTOR = 1.25
 
 # A template that is present saves about half a byte for each of its own.
 MIN_SAVING_PER_BYTE = 0.12
@@ -74,6 +77,10 @@ class LicenseScanner:
         if uncued := [name for name, text in wordings if not self._cues.search(text)]:
             raise ValueError(f"no cue would lead to a wording of {', '.join(uncued)}")
         self._templates = [(name, _words(text)[0]) for name, text in wordings]
+        reach = max((_reach(text, self._cues) for _, text in wordings), default=0)
+        longest = max((len(text) for _, text in wordings), default=0)
+        self._context = max(CONTEXT_CHARS, int(LAYOUT_FACTOR * reach))
+        self._step = max(BLOCK_CHARS // 2, int(LAYOUT_FACTOR * longest))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -111,10 +118,10 @@ class LicenseScanner:
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The surroundings of all cues. A long stretch of them gives blocks that half overlap."""
         cues = np.array([cue.start() for cue in self._cues.finditer(text)], np.int64)
-        for start, stop in zip(*merge_ranges(cues - CONTEXT_CHARS, cues + CONTEXT_CHARS)):
-            start, step = max(int(start), 0), MAX_BLOCK_CHARS // 2
+        for start, stop in zip(*merge_ranges(cues - self._context, cues + self._context)):
+            start, step = max(int(start), 0), self._step
             for begin in range(start, max(stop - step, start + 1), step):
-                yield begin, min(begin + MAX_BLOCK_CHARS, int(stop))
+                yield begin, min(begin + 2 * step, int(stop))
 
     def _matches(self, text: str, begin: int, end: int) -> Iterator[tuple[int, dict]]:
         """For each winner whose wording is in the block: how closely, and the notice."""
@@ -136,6 +143,12 @@ class LicenseScanner:
                 yield len(wording) - len(missing) - len(changed), notice
 
 
+def _reach(text: str, cues: re.Pattern) -> float:
+    """How far a character of the text can be from the nearest of its cues."""
+    places = [cue.start() for cue in cues.finditer(text)]
+    return max(places[0], len(text) - places[-1], *np.diff(places) / 2)
+
+
 def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """The lower-cased words and versions with their places, less the numbers of clauses."""
     found = list(_WORD.finditer(_CLAUSE_NUMBER.sub(lambda number: " " * len(number[0]), text)))

@@ -86,3 +86,10 @@ def test_own_templates_need_a_cue(spark):
     with pytest.raises(ValueError, match="no cue"):
         scan_licenses(docs, own)
     assert scan_licenses(docs, own, cues="freely").first().licenses == ["House"]
+
+
+def test_a_template_longer_than_a_block_is_found_though_its_cues_lie_far_apart():
+    wording = f"Example License {prose(1, 700)} under this license {prose(2, 700)}"
+    text = f"{prose(3, 2000)}\n{textwrap.fill(wording, subsequent_indent='# ')}\n{prose(4, 2000)}"
+    (notice,) = LicenseScanner({"Example": [wording]}, CUES).notices(text)
+    assert notice["confirmed"] and notice["missing_words"] == notice["added_words"] == []
