@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmark.llm.frames import annotate, parts_for_text, per_worker, store, text_of
-from hailmark.llm.words import RollingHash, Words, byte_class, merge_ranges, offsets_of
+from hailmark.llm.words import Words, byte_class, merge_ranges, offsets_of
 
 WINDOW_WORDS = 10
 
@@ -87,15 +87,15 @@ class _Windows:
     def __init__(self, ids: Sequence[str | None], words: Words, window: int):
         short = (words.counts > 0) & (words.counts < window)
         starts = np.concatenate([words.window_starts(window), words.bounds[:-1][short]])
-        lengths = np.minimum(words.counts, window)[words.text_of[starts]]
-        hashes = RollingHash(words.hashes()).of(starts, lengths)
+        stops = starts + np.minimum(words.counts, window)[words.text_of[starts]]
+        hashes = words.phrase_hashes(starts, stops)
         order = np.argsort(hashes)
         self._ids, self._words, self._hashes = ids, words, hashes[order]
-        self._ranges = np.column_stack([starts, starts + lengths])[order]
+        self._ranges = np.column_stack([starts, stops])[order]
 
     def among(self, words: Words, ranges: np.ndarray) -> Iterator[tuple[int, int, set]]:
         """Those (start, stop) `ranges` of `words` that spell a window, each with its items."""
-        hashes = RollingHash(words.hashes()).of(ranges[:, 0], ranges[:, 1] - ranges[:, 0])
+        hashes = words.phrase_hashes(*ranges.T)
         lows, highs = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
         items_with = cache(self._items_with)
         for start, stop, low, high in np.column_stack([ranges, lows, highs])[lows < highs].tolist():

@@ -5,7 +5,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +90,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
     starts = np.concatenate([words.window_starts(shingle_words), words.bounds[:-1][short]])
     owners = words.text_of[starts]
     stops = np.minimum(starts + shingle_words, words.bounds[1:][owners])
-    spaced, digest = words.spaced.tobytes(), xxhash.xxh64_intdigest
-    ranges = zip(words.spaced_offsets[starts].data, (words.spaced_offsets[stops] - 1).data)
-    hashes = np.array([digest(spaced[start:stop], HASH_SEED) for start, stop in ranges], "<u8")
+    hashes = words.phrase_hashes(starts, stops, HASH_SEED)
 
     # Counting the values of each byte takes an eighth of the work of counting each bit.
     shingles = np.bincount(owners, minlength=len(texts))[:, None]

@@ -139,6 +139,12 @@ class Words:
         """One or more consecutive words, joined by single spaces."""
         return self.spaced[self.spaced_offsets[start] : self.spaced_offsets[stop] - 1].tobytes()
 
+    def phrase_hashes(self, starts: np.ndarray, stops: np.ndarray, seed: int = 0) -> np.ndarray:
+        """The XXH64 of the `phrase` from each start to its stop."""
+        spaced, digest = self.spaced.tobytes(), xxhash.xxh64_intdigest
+        ranges = zip(self.spaced_offsets[starts].data, (self.spaced_offsets[stops] - 1).data)
+        return np.array([digest(spaced[start:stop], seed) for start, stop in ranges], "<u8")
+
     def total_by_text(self, words: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         """Per text, the number of the given words that it holds, or the sum of their amounts."""
         return np.bincount(self.text_of[words], amounts, len(self.counts)).astype(np.int64)
