@@ -5,12 +5,10 @@ step waits for its costliest sequence. So pieces are taken in descending order,
 the cheapest sequence that has room for it.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import count
 from pathlib import Path
 from struct import pack
 
@@ -78,7 +76,7 @@ def pack_documents(
     pools = parts_for_text(texts, bytes_per_pool)
     pool = F.pmod(F.xxhash64("doc_id", "copy", "doc_tokens", "start"), F.lit(pools)).cast("int")
     tokenize = partial(_tokenize, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
-    pieces = map_blocks(texts, _PIECES, tokenize).withColumn("pool", pool)
+    pieces = map_blocks(_with_copy_numbers(texts), _PIECES, tokenize).withColumn("pool", pool)
     return (
         in_parts(pieces, "pool", pools)
         .applyInArrow(lambda pooled: _pack_pool(pooled, capacity, cost), _PLACED)
@@ -140,6 +138,18 @@ def assign_by_cost(
     return placed
 
 
+def _with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """`texts` with a number `copy` that parts rows of one id, lest they all meet in one pool.
+
+    They are numbered in sorted order. A task that is run again may get its rows in another order,
+    and would lose or double pieces if it then sent them to other pools.
+    """
+    if texts.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+        return texts.withColumn("copy", F.lit(0).cast("long"))
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.withColumn("copy", F.monotonically_increasing_id())
+
+
 def _tokenize(
     block: pa.RecordBatch, vocabulary: Broadcast, end_id: int, capacity: int
 ) -> pa.RecordBatch:
@@ -149,9 +159,6 @@ def _tokenize(
         ids = vocabulary.value.encode(chunk)
         return pack(f"<{len(ids)}I", *ids)
 
-    # Rows that share an id are numbered, so that they do not all meet in one pool.
-    numbers = defaultdict(count)
-    copies = np.array([next(numbers[doc_id]) for doc_id in block["doc_id"].to_pylist()])
     chunks, firsts = vocabulary.value.map_chunks(block["text"], encode, pa.binary())
     data, offsets = bytes_of(chunks)
     bounds = offsets[firsts] // _ID.itemsize
@@ -163,7 +170,7 @@ def _tokenize(
     return pa.record_batch(
         {
             "doc_id": block["doc_id"].take(owners),
-            "copy": copies[owners],
+            "copy": block["copy"].take(owners),
             "doc_tokens": tokens[owners],
             "start": starts,
             "token_ids": cut_at(ids, cuts).cast(pa.binary()),

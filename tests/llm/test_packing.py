@@ -74,6 +74,23 @@ def test_repeated_rows_and_null_ids_are_all_packed_and_spread_over_the_pools(spa
     assert len(pools) == 4 and max(pools.values()) < 650
 
 
+def test_rows_that_share_an_id_are_placed_alike_in_whatever_order_a_task_gets_them(spark):
+    rows = [(None if n % 2 else 7, prose(n % 50, n % 9)) for n in range(200)]
+    path = tokenizer_file(PACKING_TOKENIZER)
+    first, again = (
+        bag(pack_documents(documents(spark, own, 1), path, 2, 50, bytes_per_pool=999), "*")
+        for own in (rows, rows[::-1])
+    )
+    assert first == again
+
+
+def test_a_repeated_row_is_spread_over_more_pools_than_one_task_has_copies(spark):
+    docs = spark.range(0, 40, 1, 20).selectExpr("7 AS doc_id", "'the the' AS text")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 2, 9, bytes_per_pool=40)
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces.collect())
+    assert pools.total() == 40 and max(pools.values()) < 14
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(seed):
     rng, cost = random.Random(seed), AttentionCost(1, 0.05)
