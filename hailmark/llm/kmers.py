@@ -5,6 +5,8 @@ not as rows. A block of texts sends each k-mer once, so that a passage in a thir
 costs its bucket one record per block.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,16 +20,26 @@ from hailmark.llm.words import RollingHash, Words, bytes_of, cut_at, offsets_of,
 # A bucket gets the k-mers of this much text, and takes about ten times as much memory.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
+# A block has some ten k-mers for each of this many buckets. If there are more, it sends its k-mers
+# to groups of buckets, which deal them on, so that rows stay well filled at any size.
+MAX_FANOUT = 2**15
+
 # A k-mer travels in two records, to keep the bytes that compress apart from those that do not.
 _NOISY = np.dtype([("kmer", "<u8"), ("low", "<u2")])
 _STEADY = np.dtype([("doc_id", "<i8"), ("high", "<i8")])
+# Which bucket of its group a k-mer is bound for.
+_MEMBER = np.dtype("<u2")
+_PACKED = "bucket int, noisy binary, steady binary, echoes binary"
 
 _PLACES = ("doc_id", "position", "source_id", "source_position")
 _REPEAT = np.dtype([(name, "<i8") for name in _PLACES])
 
 
 def repeated_kmers(
-    texts: DataFrame, k: int, bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET
+    texts: DataFrame,
+    k: int,
+    bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """The k-mers at (`doc_id`, `position`) that a document with a smaller id has too.
 
@@ -38,14 +50,19 @@ def repeated_kmers(
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parts_for_text(texts, bytes_per_bucket), tasks)
+    group_size = 1 if buckets <= max_fanout else math.isqrt(buckets)
     # In sorted order, a task that is run again forms the same blocks as before.
     packed = map_blocks(
         texts.sortWithinPartitions("doc_id", "base"),
-        "bucket int, noisy binary, steady binary, echoes binary",
-        partial(_pack_block, k=k, buckets=buckets),
+        f"{_PACKED}, members binary",
+        partial(_pack_block, k=k, buckets=buckets, group_size=group_size),
     )
+    if group_size > 1:
+        groups = packed.repartitionById(math.ceil(buckets / group_size), "bucket")
+        packed = groups.mapInArrow(partial(_deal_group, group_size=group_size), _PACKED)
+    by_bucket = in_parts(packed.drop("members"), "bucket", buckets)
     schema = ", ".join([*(f"{name} long" for name in _PLACES), "is_echo boolean"])
-    repeats = store(in_parts(packed, "bucket", buckets).applyInArrow(_match_bucket, schema))
+    repeats = store(by_bucket.applyInArrow(_match_bucket, schema))
 
     # An echo points to the first occurrence in its own block, which may itself be a repeat.
     direct, echoes = repeats.where("NOT is_echo").select(*_PLACES), repeats.where("is_echo")
@@ -60,8 +77,8 @@ def repeated_kmers(
     return direct.union(resolved).where(F.col("source_id") < F.col("doc_id"))
 
 
-def _pack_block(block: pa.RecordBatch, k: int, buckets: int) -> pa.RecordBatch:
-    """Per bucket, the block's first occurrence of each k-mer, and its later ones as echoes."""
+def _pack_block(block: pa.RecordBatch, k: int, buckets: int, group_size: int) -> pa.RecordBatch:
+    """Per group of buckets, the block's first occurrence of each k-mer; later ones as echoes."""
     words = Words(block["text"])
     starts, word_hashes = words.window_starts(k), words.hashes()
     kmers = RollingHash(word_hashes).of(starts, k)
@@ -74,7 +91,8 @@ def _pack_block(block: pa.RecordBatch, k: int, buckets: int) -> pa.RecordBatch:
     is_first = earliest == np.arange(len(kmers))
     firsts, echoes = np.flatnonzero(is_first), np.flatnonzero(~is_first)
     firsts = firsts[np.argsort(bucket[firsts].astype(np.min_scalar_type(buckets)), kind="stable")]
-    used, sizes = np.unique(bucket[firsts], return_counts=True)
+    used, sizes = np.unique(bucket[firsts] // group_size, return_counts=True)
+    members = (bucket[firsts] % group_size).astype(_MEMBER)
     sources = earliest[echoes]
     noisy = _records(_NOISY, kmers[firsts], positions[firsts] & 0xFFFF)
     steady = _records(_STEADY, doc_ids[firsts], positions[firsts] >> 16)
@@ -87,16 +105,40 @@ def _pack_block(block: pa.RecordBatch, k: int, buckets: int) -> pa.RecordBatch:
             "noisy": cut_at(noisy, offsets_of(sizes)).cast(pa.binary()),
             "steady": cut_at(steady, offsets_of(sizes)).cast(pa.binary()),
             "echoes": cut_at(echoes, shares).cast(pa.binary()),
+            "members": cut_at(members, offsets_of(sizes)).cast(pa.binary()),
         }
     )
 
 
+def _deal_group(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
+    """Repack one group's rows by bucket. Where a record goes does not depend on their order."""
+    for batch in batches:
+        noisy, steady, echoes = _unpacked(pa.table(batch))
+        members = bytes_of(batch["members"])[0].view(_MEMBER)
+        anywhere = (scramble(echoes["doc_id"]) % group_size).astype(_MEMBER)
+        first = batch["bucket"][0].as_py() * group_size
+        dealt = {
+            "bucket": np.arange(first, first + group_size, dtype=np.int32),
+            "noisy": _by_member(noisy, members, group_size),
+            "steady": _by_member(steady, members, group_size),
+            "echoes": _by_member(echoes, anywhere, group_size),
+        }
+        yield pa.record_batch(dealt).take(np.union1d(members, anywhere))
+
+
+def _by_member(records: np.ndarray, members: np.ndarray, group_size: int) -> pa.Array:
+    sizes = np.bincount(members, minlength=group_size)
+    return cut_at(records[np.argsort(members, kind="stable")], offsets_of(sizes)).cast(pa.binary())
+
+
+def _unpacked(packed: pa.Table) -> list[np.ndarray]:
+    layouts = {"noisy": _NOISY, "steady": _STEADY, "echoes": _REPEAT}
+    return [bytes_of(packed[name].combine_chunks())[0].view(own) for name, own in layouts.items()]
+
+
 def _match_bucket(packed: pa.Table) -> pa.Table:
     """Point every k-mer of a bucket but the first of its kind to that first."""
-    noisy, steady, echoes = (
-        bytes_of(packed[name].combine_chunks())[0].view(layout)
-        for name, layout in (("noisy", _NOISY), ("steady", _STEADY), ("echoes", _REPEAT))
-    )
+    noisy, steady, echoes = _unpacked(packed)
     kind = _earliest_equal(np.ascontiguousarray(noisy["kmer"]))
     shared = np.flatnonzero(np.bincount(kind)[kind] > 1)
     doc_ids = steady["doc_id"][shared]

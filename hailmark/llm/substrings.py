@@ -27,6 +27,9 @@ from hailmark.llm.words import Words, merge_ranges
 
 WINDOW_WORDS = 13
 
+# A much quoted source is sent to one more task for every this many walks along it.
+WALKS_PER_TASK = 50_000
+
 # A position is a text's `base` plus the number of a word in these many low bits.
 _WORD_BITS = 31
 _SOURCE = ["source_id", "source_base"]
@@ -128,28 +131,33 @@ def _covering(walks: DataFrame, k: int) -> DataFrame:
 
 
 def _unitigs(walks: DataFrame) -> DataFrame:
-    """The maximal paths from `head` to `tail` that are walked again and nowhere entered or left."""
+    """The maximal paths from `head` to `tail` that are walked again and nowhere entered or left.
+
+    `salts` is the number of tasks that share the walks along the path's source.
+    """
     turns = walks.select(
         *_SOURCE, F.stack(F.lit(2), "head", F.lit(1), "tail", F.lit(-1)).alias("node", "entering")
     )
     along = Window.partitionBy(_SOURCE).orderBy("node")
+    all_walks = F.sum("turns").over(Window.partitionBy(_SOURCE)) / 2
     junctions = (
         turns.groupBy(*_SOURCE, "node")
-        .agg(F.sum("entering").alias("entering"))
+        .agg(F.sum("entering").alias("entering"), F.count("*").alias("turns"))
         .withColumns({"rank": F.row_number().over(along), "walks": F.sum("entering").over(along)})
+        .withColumn("salts", F.ceil(all_walks / WALKS_PER_TASK))
     )
-    heads = junctions.where(F.col("walks") > 0).select(*_SOURCE, "rank", "node")
+    heads = junctions.where(F.col("walks") > 0).select(*_SOURCE, "rank", "node", "salts")
     tails = junctions.select(*_SOURCE, F.col("rank") - 1, "node").toDF(*_SOURCE, "rank", "tail")
-    return heads.join(tails, [*_SOURCE, "rank"]).select(
-        *_SOURCE, F.col("node").alias("head"), "tail", F.row_number().over(along).alias("unitig")
-    )
+    paths = heads.join(tails, [*_SOURCE, "rank"]).withColumn("unitig", F.row_number().over(along))
+    return paths.select(*_SOURCE, F.col("node").alias("head"), "tail", "unitig", "salts")
 
 
 def _spelled(unitigs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """Per source, the words of its unitigs in order: one per edge, and those of the last node."""
     paths = F.sort_array(F.collect_list(F.array("head", "tail"))).alias("paths")
     candidates = may_match(texts.toDF(*_SOURCE, "text"), unitigs, "source_id")
-    sources = unitigs.groupBy(_SOURCE).agg(paths).join(candidates, _SOURCE)
+    sources = unitigs.groupBy(_SOURCE).agg(paths, F.max("salts").alias("salts"))
+    sources = sources.join(candidates, _SOURCE)
     schema = "edge_words array<string>, tail_words array<string>"
     return annotate(sources, schema, partial(_spell, k=k), F.col("paths")).drop("text", "paths")
 
@@ -166,8 +174,9 @@ def _spell(texts: pa.Array, paths: pa.Array, k: int) -> dict[str, list]:
 
 def _claims(walks: DataFrame, unitigs: DataFrame, spelled: DataFrame, k: int) -> DataFrame:
     """Per text, its walks, each with the SHA-256 of what its unitigs spell at their source."""
-    firsts = unitigs.select(*_SOURCE, "head", F.col("unitig").alias("first"))
+    firsts = unitigs.select(*_SOURCE, "head", F.col("unitig").alias("first"), "salts")
     lasts = unitigs.select(*_SOURCE, "tail", F.col("unitig").alias("last"))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     wording = F.concat_ws(
         " ",
         F.slice("edge_words", F.col("first"), F.col("last") - F.col("first") + 1),
@@ -178,7 +187,8 @@ def _claims(walks: DataFrame, unitigs: DataFrame, spelled: DataFrame, k: int) ->
         .distinct()
         .join(firsts, [*_SOURCE, "head"])
         .join(lasts, [*_SOURCE, "tail"])
-        .join(spelled, _SOURCE)
+        .withColumn("salt", F.pmod(F.xxhash64("head", "tail"), F.col("salts")))
+        .join(spelled.withColumn("salt", each_salt), [*_SOURCE, "salt"])
         .select(*_ROUTE, F.unhex(F.sha2(wording, 256)).alias("digest"))
     )
     claim = F.struct(

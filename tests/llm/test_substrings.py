@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from hailmark.llm import substrings
 from hailmark.llm.definitions import PASSAGE_REMOVAL_SQL
+from hailmark.llm.kmers import repeated_kmers
 from hailmark.llm.queries import passage_removal
 from hailmark.llm.substrings import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
+    bag,
     column,
     documents,
     numbered,
@@ -71,6 +73,28 @@ def test_a_third_of_the_corpus_are_near_copies_and_one_text_is_very_long(spark):
     assert outcome(remove_repeated_passages(documents(spark, rows, 7))) == brute_force(rows, 13)
 
 
+@pytest.mark.parametrize("max_fanout", [1, 100])
+def test_kmers_find_their_first_occurrence_directly_or_through_groups(spark, max_fanout):
+    texts, first, expected = ["", "a " * 30, *(prose(n, n, 5) for n in range(90))], {}, Counter()
+    for doc_id, words in enumerate(map(words_of, texts)):
+        for at in range(len(words) - 3):
+            source = first.setdefault(tuple(words[at : at + 4]), (doc_id, at))
+            expected[doc_id, at, *source] += source[0] < doc_id
+    docs = numbered(spark, texts).withColumn("base", F.lit(0).cast("long"))
+    assert bag(repeated_kmers(docs, 4, 700, max_fanout), "*") == +expected
+
+
+def test_the_quotations_of_one_source_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "WALKS_PER_TASK", 40)
+    rng, source = random.Random(1), prose(0, 400).split()
+    quotes = [" ".join(source[rng.randrange(350) :][: rng.randint(10, 50)]) for _ in range(300)]
+    rows = list(enumerate([" ".join(source), *quotes, prose(1, 20), prose(1, 20)]))
+    assert outcome(remove_repeated_passages(documents(spark, rows))) == brute_force(rows, 13)
+    walks = spark.range(101).selectExpr("id DIV 100 source_id", "0 source_base", "id head")
+    unitigs = substrings._unitigs(walks.withColumn("tail", F.col("head") + 5))
+    assert set(bag(unitigs, "source_id", "salts")) == {(0, 3), (1, 1)}
+
+
 def test_cuts_keep_the_layout_and_name_their_sources(spark):
     texts = ["x a b c y", " a b c\nrest  here ", "one\ttwo a b c\nthree\n", "c y z a b c y", None]
     result = remove_repeated_passages(numbered(spark, texts), k=3).cache()
