@@ -3,11 +3,13 @@
 import re
 import struct
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 2**24
+# Some servers answer crawlers with a small body that inflates to gigabytes.
+MAX_INFLATED_BYTES = 2**26
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose only extra field is "sl": the member's length, and that of its content. The
@@ -16,6 +18,9 @@ _SIZED_HEADER = "<4s6x6sII"
 _SIZED_BYTES = struct.calcsize(_SIZED_HEADER)
 _SIZED_START, _SIZED_FIELD = _GZIP_MAGIC + b"\x08\x04", b"\x0c\x00sl\x08\x00"
 _HEADER_STEP, _BLOCK_STEP = 2**9, 2**16
+_MEMBER_START = _GZIP_MAGIC + b"\x08"
+# The most bytes in a row that a deflate stream can hold as they are (RFC 1951, stored blocks).
+_LONGEST_STORED = 2**16 - 1
 
 
 class WarcError(ValueError):
@@ -51,14 +56,19 @@ def gzip_member(content: bytes, level: int) -> bytes:
 
 
 def http_message(block: bytes) -> tuple[int | None, str | None, bytes]:
-    """The status, content type and decoded body. A body that belies its headers stays as it is."""
+    """The status, content type and decoded body.
+
+    A body that belies its headers, or inflates beyond `MAX_INFLATED_BYTES`, stays as it is.
+    """
     head, _, body = block.partition(BLANK_LINE)
     first_line, fields = parse_headers(head)
     try:
         if "chunked" in fields.get("transfer-encoding", "").lower():
             body = _unchunked(body)
         if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            body = zlib.decompress(body, wbits=zlib.MAX_WBITS | 32)
+            inflater = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+            body = inflated if inflater.eof else body
     except (ValueError, zlib.error):
         pass
     status = re.match(r"HTTP/\S+ (\d{3})", first_line)
@@ -88,6 +98,22 @@ class RecordStream:
         self._inflater = None
         self._member_start = self._member_end = self._member_left = 0
 
+    def headers(self, start: int, stop: int) -> Iterator[tuple[int, dict[str, str]]]:
+        """What `next_header` gives, from the first entry in a range of bytes to the first after it.
+
+        An entry is the start of the file, or a gzip member that starts with a record. So ranges
+        that divide a file give each of its records once, wherever their borders lie.
+        """
+        entries = filter(self._is_entry, self._possible_members(start, stop))
+        if (entry := next(entries, None) if start else 0) is None:
+            return
+        self._seek(entry)
+        tried = None
+        for offset, fields in iter(self.next_header, None):
+            if offset >= stop and offset != tried and self._is_entry(tried := offset):
+                return
+            yield offset, fields
+
     def next_header(self) -> tuple[int, dict[str, str]] | None:
         """The next record's fields and where it, or its gzip member, starts; None at the end."""
         while not (ahead := self._ahead.lstrip(b"\r\n")):
@@ -123,6 +149,31 @@ class RecordStream:
             while left > 0:
                 left -= len(self._more(min(left, _BLOCK_STEP)))
 
+    def _possible_members(self, start: int, stop: int) -> Iterator[int]:
+        for begin in range(start, stop, _BLOCK_STEP):
+            self._file.seek(begin)
+            data = self._file.read(min(_BLOCK_STEP, stop - begin) + len(_MEMBER_START) - 1)
+            yield from (begin + found.start() for found in re.finditer(_MEMBER_START, data))
+
+    def _is_entry(self, offset: int) -> bool:
+        """Whether a member starts there, with a record, and is not part of an archived archive.
+
+        The members of such a payload are interrupted within `_LONGEST_STORED` bytes, so a longer
+        run of members with right checksums belongs to the file itself.
+        """
+        position = self._file.tell()
+        trial = RecordStream(self._file)
+        try:
+            trial._seek(offset)
+            starts_record = more = self._zipped and trial._decode(_HEADER_STEP).startswith(b"WARC/")
+            while more and trial._member_start <= offset + _LONGEST_STORED:
+                more = trial._decode(_BLOCK_STEP)
+            return starts_record
+        except WarcError:
+            return False
+        finally:
+            self._file.seek(position)
+
     def _seek(self, position: int) -> None:
         if position > self._size:
             raise WarcError("the last record is cut short")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import responses
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -101,6 +101,20 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(self.options["path"], size, int(self.options.get("compressionLevel", 3)))
 
 
+@dataclass(frozen=True)
+class FileRange:
+    """Bytes of one archive. Their records start at the first place in them where reading can."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        """The number of bytes."""
+        return self.stop - self.start
+
+
 class WarcReader(api.DataSourceReader):
     """Decides on each record by its header, and touches the block only of those that are wanted."""
 
@@ -114,20 +128,18 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not _is_pushable(condition)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, the largest first, packed up to the partition size.
-
-        A record's start cannot be told from payload that looks like one, so files are not split.
-        """
+        """Files and ranges of large files, the largest first, packed up to the partition size."""
         on_file = [own for own in self._filters if _positive(own).attribute == ("file",)]
+        ranges = chain.from_iterable(map(self._ranges, _archives(self._path)))
         groups, room = [], 0
-        for file in sorted(_archives(self._path), key=lambda file: (-file.size, file.path)):
-            if all(_holds(condition, {"file": file.path}) for condition in on_file):
-                if file.size > room:
+        for part in sorted(ranges, key=lambda part: (-part.size, part.path)):
+            if all(_holds(condition, {"file": part.path}) for condition in on_file):
+                if part.size > room:
                     groups.append([])
                     room = self._partition_bytes
-                groups[-1].append(file.path)
-                room -= file.size
-        return [api.InputPartition(files) for files in groups or [[]]]
+                groups[-1].append(part)
+                room -= part.size
+        return [api.InputPartition(parts) for parts in groups or [[]]]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         """The wanted records of the partition's files, in batches of a bounded size."""
@@ -141,17 +153,23 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _records(self, path: str) -> Iterator[dict]:
+    def _ranges(self, file: fs.FileInfo) -> list[FileRange]:
+        """A plain file stays whole, as a record cannot be told from payload that looks like one."""
+        count = max(round(file.size / self._partition_bytes), 1) if file.extension == "gz" else 1
+        borders = [file.size * n // count for n in range(count + 1)]
+        return [FileRange(file.path, start, stop) for start, stop in pairwise(borders)]
+
+    def _records(self, part: FileRange) -> Iterator[dict]:
         store, _ = _open_store(self._path)
-        with io.BufferedReader(store.open_input_file(path), 2**16) as file:
+        with io.BufferedReader(store.open_input_file(part.path), 2**16) as file:
             try:
-                yield from self._wanted(RecordStream(file), path)
+                yield from self._wanted(RecordStream(file), part)
             except WarcError as error:
-                raise WarcError(f"{path}: {error}") from error
+                raise WarcError(f"{part.path}: {error}") from error
 
-    def _wanted(self, stream: RecordStream, path: str) -> Iterator[dict]:
-        needs_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
-        for offset, fields in iter(stream.next_header, None):
+    def _wanted(self, stream: RecordStream, part: FileRange) -> Iterator[dict]:
+        needs_block, path = any(name in self._schema.names for name in _BLOCK_COLUMNS), part.path
+        for offset, fields in stream.headers(part.start, part.stop):
             length = int(fields["content-length"])
             row = {column: fields.get(name.lower()) for column, name in HEADER_FIELDS.items()}
             row |= {"file": path, "offset": offset, "content_length": length, "headers": fields}

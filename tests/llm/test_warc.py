@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from pyspark.sql.types import StructType
 
 from hailmark.llm.queries import archived_pages
 from hailmark.llm.warc import page_records, read_pages, read_warc, write_warc
-from hailmark.llm.warc_records import RecordStream, WarcError, gzip_member, http_message
+from hailmark.llm.warc_records import (
+    MAX_INFLATED_BYTES,
+    RecordStream,
+    WarcError,
+    gzip_member,
+    http_message,
+)
 from hailmark.llm.warc_source import WarcReader
 from tests.llm.support import ODD_TEXTS, bag, prose, read_rows
 from tests.support import plan_of
@@ -127,10 +134,59 @@ def test_partitions_pack_whole_files_and_leave_out_hidden_ones(tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     planned = [part.value for part in WarcReader(str(tmp_path), StructType(), 100).partitions()]
-    names = [[path.removeprefix(f"{tmp_path}/") for path in part] for part in planned]
+    names = [[file.path.removeprefix(f"{tmp_path}/") for file in part] for part in planned]
     assert names == [["a.warc"], ["b.warc", "sub/c.warc.gz"]]
 
 
+def blocks_by_range(archive, step):
+    found = []
+    for start, stop in pairwise([*range(0, len(archive), step), len(archive)]):
+        stream = RecordStream(io.BytesIO(archive))
+        lengths = (int(fields["content-length"]) for _, fields in stream.headers(start, stop))
+        found.append([stream.read_block(length) for length in lengths])
+    return found
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("step", [7, 50, 100_000])
+def test_ranges_of_a_file_give_each_record_once_in_every_layout(layout, step):
+    assert sum(blocks_by_range(LAYOUTS[layout], step), []) == BLOCKS
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_the_members_of_an_archived_archive_are_not_taken_for_records(level):
+    noise = [random.Random(n).randbytes(300 * n) for n in range(40)]
+    members = [gzip.compress(record("resource", "http://inner", block)) for block in noise]
+    blocks = [b"".join(members), *noise, members[3], b"".join(members[:9])]
+    archive = b"".join(gzip.compress(record("resource", None, block), level) for block in blocks)
+    found = blocks_by_range(archive, 1000)
+    assert sum(found, []) == blocks and max(map(len, found)) <= 3
+
+
+def test_damage_just_after_a_border_is_not_passed_over():
+    members = [gzip.compress(record("x", None, random.Random(n).randbytes(999))) for n in range(9)]
+    # The checksum of one member is overwritten on purpose.
+    members[5] = members[5][:-8] + bytes(8)
+    with pytest.raises(WarcError, match="broken gzip member"):
+        blocks_by_range(b"".join(members), 4000)
+
+
+def test_a_large_file_is_shared_among_tasks(spark, settings, tmp_path):
+    blocks = [random.Random(n).randbytes(2000) for n in range(400)]
+    archive = b"".join(gzip.compress(record("resource", None, block)) for block in blocks)
+    (tmp_path / "a.warc.gz").write_bytes(archive)
+    settings({"spark.sql.files.maxPartitionBytes": str(len(archive) // 4)})
+    rows = read_warc(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.payload for row in rows) == sorted(blocks)
+    assert max(Counter(row.task for row in rows).values()) <= 101
+
+
+def test_a_body_that_would_fill_the_memory_stays_compressed():
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
+    body = gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1)
+    assert http_message(head + body)[2] == body
+
+
 def test_http_bodies_are_decoded_unless_their_headers_are_wrong():
     head = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
     body = gzip.compress(b"page")
