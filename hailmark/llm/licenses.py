@@ -124,12 +124,21 @@ class LicenseScanner:
                 yield begin, min(begin + 2 * step, int(stop))
 
     def _matches(self, text: str, begin: int, end: int) -> Iterator[tuple[int, dict]]:
-        """For each winner whose wording is in the block: how closely, and the notice."""
+        """For each winner whose wording is in the block: how closely, and the notice.
+
+        Only the notice's own words are compressed. A small dictionary makes the text around them
+        compress worse, which would cancel the saving.
+        """
         words, spans = _words(text[begin:end])
-        for saved, name, wording in self.rank(words):
+        present = set(words)
+        for name, wording in self._templates:
+            may_lack = (1 - MIN_MATCHED) * len(wording)
+            if sum(word not in present for word in wording) > may_lack:
+                continue
             first, stop, missing, added = _differences(wording, words)
             changed = missing + added
-            if len(missing) <= (1 - MIN_MATCHED) * len(wording):
+            winners = self.rank(words[first:stop]) if len(missing) <= may_lack else []
+            if saved := next((own[0] for own in winners if own[2] is wording), None):
                 slight = len(changed) <= MAX_CHANGED * len(wording)
                 notice = {
                     "license": name,

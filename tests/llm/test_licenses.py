@@ -46,6 +46,17 @@ def test_every_wording_is_told_from_its_relatives_in_any_surroundings(scanner, n
         assert verdicts(scanner, text) == [(name, True, [], [])]
 
 
+@pytest.mark.parametrize(("name", "number"), WORDINGS)
+def test_a_notice_saves_the_same_in_any_length_of_prose_full_of_cues(scanner, name, number):
+    wording = TEMPLATES[name][number]
+    (alone,) = scanner.notices(wording)
+    for paragraphs in (1, 4, 8, 20):
+        around = " copyright ".join(prose(n, 62) for n in range(paragraphs))
+        text = f"{around}\n{wording}\n{around}"
+        assert verdicts(scanner, text) == [(name, True, [], [])]
+        assert scanner.notices(text)[0]["bytes_saved"] == alone["bytes_saved"]
+
+
 def test_the_template_that_is_present_saves_the_most(scanner):
     words = "this is free and unencumbered software released into the public domain".split()
     assert scanner.rank([*prose(1, 50).split(), *words])[0][1] == "Unlicense"
