@@ -1,14 +1,18 @@
 """License scans by conditional compression.
 
-A block of text that holds a license compresses much better when the license's wording is the
-compressor's dictionary, however it is wrapped or edited. The bytes saved rank the templates, and a
-comparison word by word then tells which of the winners it is and whether its terms were changed.
+Words that hold a license compress much better when the license's wording is the compressor's
+dictionary, however they are wrapped or edited. Each range that has most of a wording is compressed
+alone. The bytes saved rank the templates, and a comparison word by word then tells which of the
+winners it is and whether its terms were changed.
 """
 
+import heapq
+import math
 import re
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
-from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,9 @@ from hailmark.llm.words import merge_ranges
 
 # Every notice has one of these, and a long one has them throughout.
 CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|cc[ -]by"
-# The surroundings of a cue and the size of a block. Both grow if a template needs more, with room
-# for this many characters of wrapped and indented text for each of its own.
+# The surroundings of a cue. They grow if a template needs more, with room for this many characters
+# of wrapped and indented text for each of its own.
 CONTEXT_CHARS = 320
-BLOCK_CHARS = 8_000
 LAYOUT_FACTOR = 1.25
 
 # A template that is present saves about half a byte for each of its own.
@@ -33,6 +36,8 @@ MIN_SAVING_PER_BYTE = 0.12
 # The share of a template's words that a notice must have, and that may differ in a confirmed one.
 MIN_MATCHED = 0.75
 MAX_CHANGED = 0.10
+# The words that a notice may have for each of its template's. Words further apart are no notice.
+SPREAD = 3
 
 # Versions, and words that change what a license allows. No confirmed notice differs in these.
 DECISIVE = re.compile(
@@ -68,6 +73,78 @@ def scan_licenses(
     return annotate(docs, _RESULT, lambda texts: scanner.value.scan(texts))
 
 
+class Wording:
+    """A template's words, and the ranges of other words that have most of them in order."""
+
+    def __init__(self, words: list[str]):
+        self.words, self.line = words, _line(words)
+        self._needed, self.room = math.ceil(MIN_MATCHED * len(words)), SPREAD * len(words)
+        self._openers = set(words[: len(words) - self._needed + 1])
+        self._bits: dict[str, int] = {}
+        for place, word in enumerate(words):
+            self._bits[word] = self._bits.get(word, 0) | 1 << place
+
+    def starts(self, words: list[str]) -> Iterator[int]:
+        """Each place that can open a notice and has enough of the template's words after it."""
+        shared = [place for place, word in enumerate(words) if word in self._bits]
+        for first, last in zip(shared, shared[self._needed - 1 :]):
+            if last - first < self.room and words[first] in self._openers:
+                yield first
+
+    def closest(self, words: list[str]) -> tuple[int, int] | None:
+        """The closeness and length of the best notice that these words begin with, if any.
+
+        The closeness is the number of matched words less those that are missing or added.
+        """
+        fits, row, matched = [], 0, 0
+        for length, word in enumerate(words, 1):
+            if word in self._bits and (row := self._next_row(row, word)).bit_count() > matched:
+                matched += 1
+                if matched >= self._needed:
+                    changed = len(self.words) + length - 2 * matched
+                    fits.append((matched - changed, length))
+        return max(fits, default=None)
+
+    def differences(
+        self, words: list[str], found: range, free: range
+    ) -> tuple[int, int, list[str], list[str]]:
+        """The range of a notice, the words it lacks and those it adds.
+
+        The range that was `found` grows over `free` words if the wording goes on there, so that an
+        insertion near one of its ends is not taken for the end.
+        """
+        pairs = self._pairs(range(len(self.words)), words, found)
+        head, tail = range(min(pairs)), range(max(pairs) + 1, len(self.words))
+        slack = int(MAX_CHANGED * len(self.words))
+        before = range(max(found.start - SPREAD * len(head) - slack, free.start), found.start)
+        after = range(found.stop, min(found.stop + SPREAD * len(tail) + slack, free.stop))
+        pairs |= self._pairs(head, words, before) | self._pairs(tail[::-1], words, after[::-1])
+        matched = set(pairs.values())
+        first, stop = min(matched), max(matched) + 1
+        missing = [word for i, word in enumerate(self.words) if i not in pairs]
+        return first, stop, missing, [words[i] for i in range(first, stop) if i not in matched]
+
+    def _next_row(self, row: int, word: str) -> int:
+        """One step of the longest common subsequence (Allison and Dix), a bit per matched word."""
+        either = row | self._bits.get(word, 0)
+        return either & (either ^ (either - (row << 1 | 1)))
+
+    def _pairs(self, own: range, words: list[str], places: range) -> dict[int, int]:
+        """The most of the `own` words that stand at those places in order, each with its place."""
+        part = Wording([self.words[i] for i in own])
+        rows = list(accumulate((words[place] for place in places), part._next_row, initial=0))
+        pairs, i, j = {}, len(own), len(places)
+        while i and j:
+            if part.words[i - 1] == words[places[j - 1]]:
+                i, j = i - 1, j - 1
+                pairs[own[i]] = places[j]
+            elif rows[j] >> (i - 1) & 1:
+                j -= 1
+            else:
+                i -= 1
+        return pairs
+
+
 class LicenseScanner:
     """Holds one compressor per template, which each Python worker makes once."""
 
@@ -76,16 +153,14 @@ class LicenseScanner:
         wordings = [(name, text) for name, texts in sorted(templates.items()) for text in texts]
         if uncued := [name for name, text in wordings if not self._cues.search(text)]:
             raise ValueError(f"no cue would lead to a wording of {', '.join(uncued)}")
-        self._templates = [(name, _words(text)[0]) for name, text in wordings]
+        self._templates = [(name, Wording(_words(text)[0])) for name, text in wordings]
         reach = max((_reach(text, self._cues) for _, text in wordings), default=0)
-        longest = max((len(text) for _, text in wordings), default=0)
         self._context = max(CONTEXT_CHARS, int(LAYOUT_FACTOR * reach))
-        self._step = max(BLOCK_CHARS // 2, int(LAYOUT_FACTOR * longest))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         raw = zstandard.DICT_TYPE_RAWCONTENT
-        known = [zstandard.ZstdCompressionDict(_line(words), raw) for _, words in self._templates]
+        known = [zstandard.ZstdCompressionDict(wording.line, raw) for _, wording in self._templates]
         return [zstandard.ZstdCompressor(_LEVEL, dictionary) for dictionary in [None, *known]]
 
     def scan(self, texts: pa.Array) -> dict[str, list]:
@@ -97,59 +172,72 @@ class LicenseScanner:
 
     def notices(self, text: str) -> list[dict]:
         """The notices of one text, in order and without overlap."""
-        found = [match for block in self._blocks(text) for match in self._matches(text, *block)]
-        found.sort(key=lambda match: (-match[0], -match[1]["bytes_saved"]))
-        chosen, taken = [], bytearray(len(text))
-        for _, notice in found:
-            start, stop = notice["start"], notice["stop"]
-            if not any(taken[start:stop]):
-                taken[start:stop] = b"\1" * (stop - start)
-                chosen.append(notice)
-        return sorted(chosen, key=lambda notice: notice["start"])
-
-    def rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
-        """The templates that save enough on these words, most first: bytes, license and words."""
+        return [notice for block in self._blocks(text) for notice in self._matches(text, *block)]
+
+    def rank(self, words: list[str]) -> list[tuple[int, str, Wording]]:
+        """The templates that save enough on these words, most first: bytes, license and wording."""
         line = _line(words)
         plain, *sizes = (len(compressor.compress(line)) for compressor in self._compressors)
         savings = [(plain - size, *template) for size, template in zip(sizes, self._templates)]
-        winners = [own for own in savings if own[0] >= MIN_SAVING_PER_BYTE * len(_line(own[2]))]
+        winners = [own for own in savings if own[0] >= MIN_SAVING_PER_BYTE * len(own[2].line)]
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The surroundings of all cues. A long stretch of them gives blocks that half overlap."""
+        """The surroundings of all cues, joined where they meet."""
         cues = np.array([cue.start() for cue in self._cues.finditer(text)], np.int64)
         for start, stop in zip(*merge_ranges(cues - self._context, cues + self._context)):
-            start, step = max(int(start), 0), self._step
-            for begin in range(start, max(stop - step, start + 1), step):
-                yield begin, min(begin + 2 * step, int(stop))
+            yield max(int(start), 0), int(stop)
+
+    def _matches(self, text: str, begin: int, end: int) -> Iterator[dict]:
+        """The notices of one block, in order."""
+        words, spans = _words(text[begin:end])
+        chosen = sorted(self._choose(words), key=lambda choice: choice[0].start)
+        limits, stop = [found.start for found, *_ in chosen[1:]] + [len(words)], 0
+        for (found, saved, name, wording), limit in zip(chosen, limits):
+            first, stop, missing, added = wording.differences(words, found, range(stop, limit))
+            changed = missing + added
+            slight = len(changed) <= MAX_CHANGED * len(wording.words)
+            yield {
+                "license": name,
+                "confirmed": slight and not any(map(DECISIVE.fullmatch, changed)),
+                "start": begin + int(spans[first, 0]),
+                "stop": begin + int(spans[stop - 1, 1]),
+                "bytes_saved": saved,
+                "missing_words": missing,
+                "added_words": added,
+            }
+
+    def _choose(self, words: list[str]) -> Iterator[tuple[range, int, str, Wording]]:
+        """Ranges without overlap, the closest first, each with its winner from `rank`.
 
-    def _matches(self, text: str, begin: int, end: int) -> Iterator[tuple[int, dict]]:
-        """For each winner whose wording is in the block: how closely, and the notice.
+        Every start waits in a queue as if a perfect notice followed. In its turn it is compared
+        with the words that are still free, and waits again if it is less close than that.
 
-        Only the notice's own words are compressed. A small dictionary makes the text around them
+        Only a range's own words are compressed: a small dictionary makes the text around them
         compress worse, which would cancel the saving.
         """
-        words, spans = _words(text[begin:end])
-        present = set(words)
-        for name, wording in self._templates:
-            may_lack = (1 - MIN_MATCHED) * len(wording)
-            if sum(word not in present for word in wording) > may_lack:
+        wordings, taken = [wording for _, wording in self._templates], bytearray(len(words))
+        queue = sorted(
+            (-len(wording.words), -len(wording.words), first, number)
+            for number, wording in enumerate(wordings)
+            for first in wording.starts(words)
+        )
+        while queue:
+            _, _, first, number = hoped = heapq.heappop(queue)
+            end = first + wordings[number].room
+            clash = taken.find(1, first, end)
+            if not (fit := wordings[number].closest(words[first : end if clash < 0 else clash])):
                 continue
-            first, stop, missing, added = _differences(wording, words)
-            changed = missing + added
-            winners = self.rank(words[first:stop]) if len(missing) <= may_lack else []
-            if saved := next((own[0] for own in winners if own[2] is wording), None):
-                slight = len(changed) <= MAX_CHANGED * len(wording)
-                notice = {
-                    "license": name,
-                    "confirmed": slight and not any(map(DECISIVE.fullmatch, changed)),
-                    "start": begin + spans[first][0],
-                    "stop": begin + spans[stop - 1][1],
-                    "bytes_saved": saved,
-                    "missing_words": missing,
-                    "added_words": added,
-                }
-                yield len(wording) - len(missing) - len(changed), notice
+            closeness, length = fit
+            if (actual := (-closeness, -length, first, number)) != hoped:
+                heapq.heappush(queue, actual)
+                continue
+            own = words[first : first + length]
+            for saved, name, wording in self.rank(own):
+                if wording.closest(own) == fit:
+                    taken[first : first + length] = b"\1" * length
+                    yield range(first, first + length), saved, name, wording
+                    break
 
 
 def _reach(text: str, cues: re.Pattern) -> float:
@@ -158,26 +246,17 @@ def _reach(text: str, cues: re.Pattern) -> float:
     return max(places[0], len(text) - places[-1], *np.diff(places) / 2)
 
 
-def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+def _words(text: str) -> tuple[list[str], np.ndarray]:
     """The lower-cased words and versions with their places, less the numbers of clauses."""
-    found = list(_WORD.finditer(_CLAUSE_NUMBER.sub(lambda number: " " * len(number[0]), text)))
-    words = [word[0].lower().replace("licenc", "licens") for word in found]
-    return words, [word.span() for word in found]
+    words, places, distinct = [], array("q"), {}
+    for found in _WORD.finditer(_CLAUSE_NUMBER.sub(lambda number: " " * len(number[0]), text)):
+        word = found[0].lower().replace("licenc", "licens")
+        # Equal words share one string, as a block can be as long as its text.
+        words.append(distinct.setdefault(word, word))
+        places.extend(found.span())
+    return words, np.asarray(places).reshape(-1, 2)
 
 
 def _line(words: list[str]) -> bytes:
     """The words as the compressor gets them. It finds no match in the last eight bytes."""
     return f" {' '.join(words)} ".encode() + bytes(range(8))
-
-
-def _differences(wording: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]]:
-    """The range of `words` that is most like `wording`, the words it lacks and those it adds."""
-    anchor = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
-    low = max(anchor.b - 3 * anchor.a, 0)
-    near = words[low : anchor.b + anchor.size + 3 * (len(wording) - anchor.a - anchor.size)]
-    same = SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks()
-    in_wording = {run.a + i for run in same for i in range(run.size)}
-    in_words = {low + run.b + i for run in same for i in range(run.size)}
-    first, stop = min(in_words, default=0), max(in_words, default=-1) + 1
-    missing = [word for i, word in enumerate(wording) if i not in in_wording]
-    return first, stop, missing, [words[i] for i in range(first, stop) if i not in in_words]

@@ -1,6 +1,7 @@
 """License notices that are planted, reworded or absent. All of them are made up for the tests."""
 
 import textwrap
+from itertools import permutations
 
 import pytest
 
@@ -71,6 +72,48 @@ def test_a_slight_change_is_reported_and_a_decisive_one_is_not_confirmed(scanner
     assert verdicts(scanner, older) == [("Apache-2.0", False, ["2.0"], [])]
 
 
+@pytest.mark.parametrize("copies", [20, 1000])
+def test_each_copy_of_a_notice_is_found_at_its_place(scanner, copies):
+    line = "A component: Released under the MIT License.\n"
+    found = [(n["license"], n["confirmed"], n["start"]) for n in scanner.notices(line * copies)]
+    assert found == [("MIT", True, n * len(line) + line.index("under")) for n in range(copies)]
+
+
+@pytest.mark.parametrize(("name", "number"), WORDINGS)
+def test_no_wording_hides_the_one_that_follows_it(scanner, name, number):
+    for other, own in WORDINGS:
+        text = f"{TEMPLATES[name][number]}\n{TEMPLATES[other][own]}"
+        assert verdicts(scanner, text) == [(name, True, [], []), (other, True, [], [])]
+
+
+def test_neighbouring_copies_keep_their_own_changes(scanner):
+    text = TEMPLATES["MIT"][0]
+    copies = {
+        text: ("MIT", True, [], []),
+        text.replace("hereby", "not hereby"): ("MIT", False, [], ["not"]),
+        text.replace("furnished", "").replace("substantial", "large"): (
+            ("MIT", True, ["furnished", "substantial"], ["large"])
+        ),
+        text.replace("whom", "which"): ("MIT", True, ["whom"], ["which"]),
+    }
+    for order in permutations(copies):
+        assert verdicts(scanner, "\n".join(order)) == [copies[copy] for copy in order]
+
+
+def test_a_long_fragment_does_not_hide_a_copy_with_shorter_runs(scanner):
+    text = TEMPLATES["MIT"][0]
+    fragment, copy = text[: text.index("The above")], text.replace("whom", "which")
+    expected = [("MIT", True, ["whom"], ["which"])]
+    assert verdicts(scanner, f"{fragment}{' copyright' * 400} {copy}") == expected
+
+
+def test_a_decisive_insertion_near_either_end_belongs_to_the_notice(scanner):
+    added = "not ever by whichever means"
+    for word in ("hereby", "KIND"):
+        text = TEMPLATES["MIT"][0].replace(word, f"{added} {word}")
+        assert verdicts(scanner, f"{text}\n{text}") == [("MIT", False, [], added.split())] * 2
+
+
 def test_numbered_clauses_and_british_spelling_change_nothing(scanner):
     text = TEMPLATES["BSD-2-Clause"][0].replace("Redistributions", "\n1. Redistributions")
     assert verdicts(scanner, text) == [("BSD-2-Clause", True, [], [])]
