@@ -28,6 +28,9 @@ def read_warc(
 
     Conditions on the file and the header columns are pushed into the reader, which passes over the
     payloads of all other records. A folder without archives gives no rows; a broken one raises.
+
+    HTTP bodies are decoded. One that is damaged, has an unknown encoding or inflates beyond 64 MB
+    stays encoded, and `payload_encoding` says how, such as `gzip`. For all others it is null.
     """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -98,12 +101,14 @@ def read_pages(spark: SparkSession, path: str, *of_payload: Column) -> DataFrame
 
     A revisit gets the payload of its response, and that page's id as `refers_to`; both are null if
     the response is not among these archives. Named expressions `of_payload` take the payload's
-    place. They are computed once per response, so that the payloads need not be shuffled.
+    place. They are computed once per response, so that the payloads need not be shuffled, and may
+    use `payload_encoding` to tell the payloads that `read_warc` left encoded.
     """
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
     page = [page_id, F.col("target_uri").alias("url"), "record_type"]
     header = ["record_type", "record_id", "target_uri", "refers_to", "headers"]
-    responses = read_warc(spark, path, "record_type = 'response'", [*header, "payload"])
+    body = ["payload", "payload_encoding"]
+    responses = read_warc(spark, path, "record_type = 'response'", [*header, *body])
     content = F.struct(*of_payload or ["payload"]).alias("content")
     responses = store(responses.select(*page, "record_id", content))
     revisits = read_warc(spark, path, "record_type = 'revisit'", header)

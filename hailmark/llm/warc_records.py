@@ -1,9 +1,12 @@
 """The bytes of WARC records (ISO 28500), plain or in gzip members."""
 
+import gzip
+import io
 import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
@@ -21,6 +24,8 @@ _HEADER_STEP, _BLOCK_STEP = 2**9, 2**16
 _MEMBER_START = _GZIP_MAGIC + b"\x08"
 # The most bytes in a row that a deflate stream can hold as they are (RFC 1951, stored blocks).
 _LONGEST_STORED = 2**16 - 1
+# How a body begins that really has one of these encodings.
+_OPENINGS = {"gzip": _GZIP_MAGIC, "x-gzip": _GZIP_MAGIC, "chunked": rb"[0-9a-fA-F]+[ \t]*[;\r\n]"}
 
 
 class WarcError(ValueError):
@@ -55,24 +60,41 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return header + body + trailer
 
 
-def http_message(block: bytes) -> tuple[int | None, str | None, bytes]:
-    """The status, content type and decoded body.
+def http_response(block: bytes) -> tuple[int | None, str | None, bytes, str | None]:
+    """The status, content type and body, and the encodings that the body still has, if any.
 
-    A body that belies its headers, or inflates beyond `MAX_INFLATED_BYTES`, stays as it is.
+    An encoding stays if it is unknown, or if the body is damaged or inflates beyond
+    `MAX_INFLATED_BYTES`. Several are listed in the order in which they were applied.
     """
     head, _, body = block.partition(BLANK_LINE)
     first_line, fields = parse_headers(head)
-    try:
-        if "chunked" in fields.get("transfer-encoding", "").lower():
-            body = _unchunked(body)
-        if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            inflater = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
-            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
-            body = inflated if inflater.eof else body
-    except (ValueError, zlib.error):
-        pass
+    declared = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}"
+    left = [name for name in re.findall(r"[^,\s]+", declared.lower()) if name != "identity"]
+    while left and (decoded := _decoded(body, left[-1])) is not None:
+        body = decoded
+        left.pop()
     status = re.match(r"HTTP/\S+ (\d{3})", first_line)
-    return status and int(status[1]), fields.get("content-type"), body
+    return status and int(status[1]), fields.get("content-type"), body, ", ".join(left) or None
+
+
+def http_message(block: bytes) -> tuple[int | None, str | None, bytes]:
+    """The status, content type and body of `http_response`."""
+    return http_response(block)[:3]
+
+
+def _decoded(body: bytes, encoding: str) -> bytes | None:
+    """The body without that encoding, or None. One that belies its header is already without."""
+    with suppress(ValueError, EOFError, zlib.error, gzip.BadGzipFile):
+        if encoding == "chunked":
+            return _unchunked(body)
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            inflater = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+            inflated = inflater.decompress(body, MAX_INFLATED_BYTES + 1)
+            if inflater.unused_data.startswith(_GZIP_MAGIC):
+                inflated = gzip.GzipFile(fileobj=io.BytesIO(body)).read(MAX_INFLATED_BYTES + 1)
+            if inflater.eof or inflated:
+                return inflated if inflater.eof and len(inflated) <= MAX_INFLATED_BYTES else None
+    return None if body and re.match(_OPENINGS.get(encoding, b""), body) else body
 
 
 def _unchunked(body: bytes) -> bytes:

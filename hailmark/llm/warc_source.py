@@ -24,7 +24,7 @@ from hailmark.llm.warc_records import (
     WarcError,
     format_headers,
     gzip_member,
-    http_message,
+    http_response,
 )
 
 COLUMN_TYPES = {
@@ -42,6 +42,7 @@ COLUMN_TYPES = {
     "http_status": "int",
     "http_content_type": "string",
     "payload": "binary",
+    "payload_encoding": "string",
 }
 
 # The columns that are header fields, with the names that the standard gives them.
@@ -59,7 +60,7 @@ PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 128 * 2**20
 
 _ADDRESS = re.compile(r"(\w+):(?=/)(//[^/]*)?(.*)", re.DOTALL)
-_BLOCK_COLUMNS = ("http_status", "http_content_type", "payload")
+_BLOCK_COLUMNS = ("http_status", "http_content_type", "payload", "payload_encoding")
 _PUSHABLE = {(name,) for name in COLUMN_TYPES.keys() - {"headers", *_BLOCK_COLUMNS}}
 _BATCH_BYTES = 8 * 2**20
 _BYTES_PER_ROW = 2**10
@@ -177,7 +178,7 @@ class WarcReader(api.DataSourceReader):
             if not (wanted and needs_block):
                 stream.skip_block(length)
             elif (row["content_type"] or "").lower().startswith("application/http"):
-                row |= zip(_BLOCK_COLUMNS, http_message(stream.read_block(length)))
+                row |= zip(_BLOCK_COLUMNS, http_response(stream.read_block(length)))
             else:
                 row["payload"] = stream.read_block(length)
             if wanted:
@@ -230,8 +231,14 @@ def _record(row: dict) -> bytes:
     block = row.get("payload") or b""
     if row.get("http_status") is not None:
         status = f"HTTP/1.1 {row['http_status']} {responses.get(row['http_status'], '')}"
-        http = {"Content-Type": row.get("http_content_type")}
-        length = {} if row.get("payload") is None else {"Content-Length": len(block)}
+        encoding = row.get("payload_encoding") or ""
+        chunked = encoding.endswith("chunked")
+        http = {
+            "Content-Type": row.get("http_content_type"),
+            "Content-Encoding": encoding.removesuffix("chunked").rstrip(", ") or None,
+            "Transfer-Encoding": "chunked" if chunked else None,
+        }
+        length = {} if chunked or row.get("payload") is None else {"Content-Length": len(block)}
         block = format_headers(status, http | length) + block
     fields = {name: row[column] for column, name in HEADER_FIELDS.items() if column in row}
     fields["Content-Length"] = len(block)

@@ -192,3 +192,35 @@ def test_http_bodies_are_decoded_unless_their_headers_are_wrong():
     body = gzip.compress(b"page")
     chunked = b"5;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (body[:5], len(body) - 5, body[5:])
     assert http_message(head + chunked) == http_message(head + b"page") == (404, None, b"page")
+
+
+def test_payloads_left_encoded_are_marked_and_stay_so_when_written_again(spark, tmp_path):
+    # All bodies are made up for the test, and two are cut short on purpose.
+    small, huge = gzip.compress(b"page"), gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1)
+    zipped, chunk = "Content-Encoding: gzip", b"ff\r\n" + small
+    cases = [
+        ("Server: example", small, small, None),
+        ("Content-Encoding: identity", b"page", b"page", None),
+        (zipped, small, b"page", None),
+        (zipped, small * 2, b"pagepage", None),
+        (zipped, b"page", b"page", None),
+        (zipped, b"", b"", None),
+        (zipped, huge, huge, "gzip"),
+        (zipped, small + huge, small + huge, "gzip"),
+        (zipped, small[:-9], small[:-9], "gzip"),
+        (f"{zipped}\r\nTransfer-Encoding: chunked", chunk, chunk, "gzip, chunked"),
+        ("Content-Encoding: BR", b"\x8b\x01", b"\x8b\x01", "br"),
+    ]
+    blocks = [f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body for head, body, *_ in cases]
+    rows = [("response", str(n), "application/http", block) for n, block in enumerate(blocks)]
+    schema = "record_type string, target_uri string, content_type string, payload binary"
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    write_warc(spark.createDataFrame(rows, schema), first)
+    write_warc(read_warc(spark, first), second)
+    expected = Counter((str(n), *case[2:]) for n, case in enumerate(cases))
+    names = ("payload", "payload_encoding")
+    for folder in (first, second):
+        assert bag(read_warc(spark, folder), "target_uri", *names) == expected
+    assert bag(read_pages(spark, first, *map(F.col, names)), "url", *names) == expected
+    marked = read_warc(spark, first, "payload_encoding = 'gzip'", ["payload_encoding"])
+    assert marked.count() == 3
