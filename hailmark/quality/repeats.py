@@ -2,12 +2,15 @@
 
 Trips have no id, so two rows are the same trip if they agree in every column but those that say
 how they were delivered. Rows are shuffled as fingerprints of those columns. Copies are counted
-before each shuffle, so one trip repeated a billion times costs a row per task.
+before they are brought together, so one trip repeated a billion times arrives as a row per task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailmark.functions.calendar import year_month_of
 from hailmark.functions.columns import record
 from hailmark.operators.fingerprints import FINGERPRINT, fingerprint
 from hailmark.operators.lookup import look_up, prune_to
@@ -15,20 +18,34 @@ from hailmark.runtime import materialize
 from hailmark.sources.base_table import LINEAGE_COLUMNS
 from hailmark.trips import count_trips, decode_trips
 
+# Nearly every trip is a group of its own, so a task's memory follows the rows that it is given.
+ROWS_PER_TASK = 400_000
+
 
 def _trip_fingerprint(raw: DataFrame) -> list[Column]:
     return fingerprint([name for name in raw.columns if name not in LINEAGE_COLUMNS])
 
 
 def repeat_counts(raw: DataFrame) -> DataFrame:
-    """Per company and month: different trips, and repeats within a file and across files."""
+    """Per company and month: different trips, and repeats within a file and across files.
+
+    The rows are counted first, so that each task groups about `ROWS_PER_TASK` of them at any size.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(raw.count() / ROWS_PER_TASK), cores)
     trips = decode_trips(raw.select("*", *_trip_fingerprint(raw)))
-    trip = ["company", "year_month", *FINGERPRINT]
+    trip = ["company", "month_start", *FINGERPRINT]
+    # Copies that different tasks have read are counted apart, which spreads a much repeated trip.
+    dealt = trips.withColumn("reader", F.spark_partition_id())
+    dealt = dealt.repartition(tasks, *FINGERPRINT, "reader")
     return (
-        count_trips(trips, *trip, "file_name")
+        count_trips(dealt, *trip, "file_name", "reader")
+        .repartition(tasks, *FINGERPRINT)
+        .groupBy(*trip, "file_name")
+        .agg(F.sum("trips").alias("trips"))
         .groupBy(*trip)
         .agg(F.sum("trips").alias("rows"), F.count("*").alias("files"))
-        .groupBy("company", "year_month")
+        .groupBy("company", year_month_of("month_start").alias("year_month"))
         .agg(
             F.sum("rows").alias("trips"),
             F.count("*").alias("distinct_trips"),

@@ -48,7 +48,7 @@ def stopped_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block: the `jobs` that it ran and their `rows_read`, by Spark's event log."""
+    """After the block: its `jobs`, `rows_read` and the metrics of its `tasks`, by the event log."""
     context, java, work = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, SimpleNamespace()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -69,6 +69,7 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
     work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.tasks = tasks
 
 
 def trip(requested: str | None = "2022-03-05 10:00", wait: float | None = 120, **columns) -> dict:
