@@ -55,3 +55,12 @@ def test_a_backfill_sorts_trips_neither_to_land_nor_to_store_them_by_month(plain
     counts = rows_of(shares.select("source_year", "year_month", "trips"))
     assert counts == [(2021, "202112", 2), (2022, "202201", 2), (2022, "202202", 2)]
     assert memory_of_copying(work) == 0
+
+
+def test_rankings_are_combined_without_a_sort_of_the_trips(plain, tmp_path):
+    data = write_tables(tmp_path, trips=monthly_trips(2) * 2)
+    with work_done(plain) as work:
+        ranking = queries.combine_yearly_rankings(plain, data)
+    ranks = rows_of(ranking.select("year_month", "trips", "prev_rank"))
+    assert ranks == [("202112", 2, None), ("202201", 2, 1)]
+    assert memory_of_copying(work) == 0
