@@ -64,3 +64,19 @@ def test_rankings_are_combined_without_a_sort_of_the_trips(plain, tmp_path):
     ranks = rows_of(ranking.select("year_month", "trips", "prev_rank"))
     assert ranks == [("202112", 2, None), ("202201", 2, 1)]
     assert memory_of_copying(work) == 0
+
+
+@pytest.mark.parametrize("session", ["plain", "spark"])
+def test_one_task_lands_years_of_mixed_files_without_a_sort(request, session, tmp_path):
+    session = request.getfixturevalue(session)
+    data = write_tables(tmp_path, trips=monthly_trips(25) * 2)
+    with work_done(session) as work:
+        landed = queries.land_by_year(session, data)
+    assert rows_of(landed) == [(2021, 1, 2), (2022, 12, 24), (2023, 12, 24)]
+    assert memory_of_copying(work) == 0
+
+
+def test_a_task_lands_more_files_than_it_may_keep_open(plain, tmp_path):
+    files = OPEN_FILES_PER_TASK + 3
+    landed = queries.land_by_year(plain, write_tables(tmp_path, trips=monthly_trips(files) * 2))
+    assert rows_of(landed.groupBy().sum("files", "trips")) == [(files, 2 * files)]
