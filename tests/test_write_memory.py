@@ -80,3 +80,15 @@ def test_a_task_lands_more_files_than_it_may_keep_open(plain, tmp_path):
     files = OPEN_FILES_PER_TASK + 3
     landed = queries.land_by_year(plain, write_tables(tmp_path, trips=monthly_trips(files) * 2))
     assert rows_of(landed.groupBy().sum("files", "trips")) == [(files, 2 * files)]
+
+
+def test_the_daily_run_restores_lands_and_analyses_without_a_sort_of_the_trips(plain, tmp_path):
+    trips = monthly_trips(4)
+    catalog = [{"id": n, "dataset_link": f"/{row['file_name']}"} for n, row in enumerate(trips, 1)]
+    log = [{"dataset_id": n, "message": "S3 upload completed."} for n in (1, 2)]
+    data = write_tables(tmp_path, trips=trips * 2, dataset_meta=catalog, dataset_log=log)
+    with work_done(plain) as work:
+        overview = queries.daily_ingest_and_analyze(plain, data)
+    counts = rows_of(overview.select("year_month", "trips"))
+    assert counts == [("202201", 2), ("202202", 2), ("202203", 2)]
+    assert memory_of_copying(work) == 0
