@@ -66,6 +66,16 @@ def test_rankings_are_combined_without_a_sort_of_the_trips(plain, tmp_path):
     assert memory_of_copying(work) == 0
 
 
+def test_rankings_are_combined_without_a_sort_where_sparks_default_is_spelled_out(plain, tmp_path):
+    plain.conf.set(OPEN_FILES, plain.conf.get(OPEN_FILES))
+    data = write_tables(tmp_path, trips=monthly_trips(2) * 2)
+    with work_done(plain) as work:
+        ranking = queries.combine_yearly_rankings(plain, data)
+    ranks = rows_of(ranking.select("year_month", "trips", "prev_rank"))
+    assert ranks == [("202112", 2, None), ("202201", 2, 1)]
+    assert memory_of_copying(work) == 0
+
+
 @pytest.mark.parametrize("session", ["plain", "spark"])
 def test_one_task_lands_years_of_mixed_files_without_a_sort(request, session, tmp_path):
     session = request.getfixturevalue(session)
