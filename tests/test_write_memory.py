@@ -3,7 +3,11 @@
 import pytest
 
 from hailmark.plans import queries
+from hailmark.plans.ingest import IngestRun
 from hailmark.session import OPEN_FILES_PER_TASK, files_kept_open
+from hailmark.sources.lake import Lake
+from hailmark.sources.publishers import PublishedTable
+from hailmark.sources.tables import read_table
 from tests.support import rows_of, trip, work_done, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -102,3 +106,20 @@ def test_the_daily_run_restores_lands_and_analyses_without_a_sort_of_the_trips(p
     counts = rows_of(overview.select("year_month", "trips"))
     assert counts == [("202201", 2), ("202202", 2), ("202203", 2)]
     assert memory_of_copying(work) == 0
+
+
+def test_more_files_than_a_task_may_keep_open_are_restored_without_a_sort(plain, tmp_path):
+    trips = monthly_trips(OPEN_FILES_PER_TASK + 4)
+    catalog = [{"id": n, "dataset_link": f"/{row['file_name']}"} for n, row in enumerate(trips, 1)]
+    log = [{"dataset_id": row["id"], "message": "S3 upload completed."} for row in catalog[:-2]]
+    data = write_tables(tmp_path, trips=trips * 2, dataset_meta=catalog, dataset_log=log)
+    lake = Lake(plain, str(tmp_path / "lake"))
+    lake.log.append(read_table(plain, data, "dataset_log"))
+    publisher = PublishedTable(read_table(plain, data, "trips"))
+    run = IngestRun(lake, read_table(plain, data, "dataset_meta"), publisher)
+    with work_done(plain) as work:
+        run.restore_store()
+        run.daily()
+    stored = rows_of(lake.store.read().groupBy("file_name").count())
+    assert stored == [(row["file_name"], 2) for row in trips]
+    assert memory_of_copying(work) == 0
